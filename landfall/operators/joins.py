@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import column
 from landfall.operators.frames import planned_bytes
 from landfall.sources.scratch import materialize
 
@@ -49,6 +50,7 @@ def salted_join(
         .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(slices)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
     copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import utc_date
+from landfall.functions.logic import total
 from landfall.functions.text import cleaned
 from landfall.operators.frames import fan_out, spread
 from landfall.profiling.values import FIELD
@@ -60,38 +61,26 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def heavy_hitters(staged: DataFrame, entity: Entity, share: float = 0.01) -> DataFrame:
     """Every value that makes up ``share`` of its field's non-blank values, and none under half that share.
 
-    A frequent-items sketch that tracks ``20 / share`` values miscounts by under ``share / 4``,
-    so cutting at three quarters of the share separates the two for certain.
+    Each group of tasks lists its top values from a frequent-items sketch, and the lists are added up. The
+    sketch miscounts by under a tenth of the share and the end of a list hides no more than another tenth,
+    so a cut at three quarters of the share separates the two kinds of value for certain.
     """
-    tracked, listed = math.ceil(20 / share), math.ceil(2 / share) + 1
-    names = entity.field_names
-    partial = (
-        _trimmed(staged, entity)
-        .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("_group")
-        .agg(
-            *(F.count(name).alias(f"_count_{name}") for name in names),
-            *(F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in names),
-        )
-    )
-    merged = partial.agg(
-        *(F.sum(f"_count_{name}").alias(f"_count_{name}") for name in names),
-        *(F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name) for name in names),
-    )
-    fields = (
-        F.when(
-            F.col(f"_count_{name}") > 0,
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"_count_{name}").alias("populated"),
-                F.call_function("approx_top_k_estimate", F.col(name), F.lit(listed)).alias("top"),
-            ),
-        )
-        for name in names
+    sizes = F.lit(math.ceil(10 / share) + 1), F.lit(math.ceil(40 / share))
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("populated"),
+            F.call_function("approx_top_k", F.col(name), *sizes).alias("top"),
+        ).alias(name)
+        for name in entity.field_names
     )
+    groups = _trimmed(staged, entity).withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    lists = fan_out(groups.agg(*summaries), [F.lit(entity.name).alias("entity")], map(F.col, entity.field_names))
     return (
-        fan_out(merged, [F.lit(entity.name).alias("entity")], fields)
-        .select(*FIELD, F.inline("top").alias("field_value", "estimated_count"), "populated")
+        lists.select("*", F.posexplode("top").alias("place", "entry"))
+        .groupBy(*FIELD, F.col("entry.item").alias("field_value"))
+        .agg(F.sum("entry.count").alias("estimated_count"), total("populated", F.col("place") == 0).alias("populated"))
+        .withColumn("populated", F.sum("populated").over(Window.partitionBy("column_name")))
         .where(F.col("field_value").isNotNull() & (F.col("estimated_count") >= 0.75 * share * F.col("populated")))
     )
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.reference_sql import reference_sql
+from landfall.reference_sql import reference_sql, statements
 from landfall.sources.tables import local_table
+from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
 
 LOAD_TIME = datetime(2026, 6, 2, tzinfo=timezone.utc)
@@ -41,13 +46,72 @@ def run_duckdb(data_dir: str, sql: str) -> pa.Table:
 
 
 @cache
-def expected(data_dir: str, statement: str) -> pa.Table:
-    """The result of one of the library's DuckDB statements."""
-    return run_duckdb(data_dir, reference_sql(statement))
+def _duckdb_table(data_dir: str, name: str) -> pa.Table:
+    return run_duckdb(data_dir, reference_sql(name) if name in statements() else f"SELECT * FROM {name}")
 
 
-def input_rows(data_dir: str, table: str) -> list[dict]:
-    return run_duckdb(data_dir, f"SELECT * FROM {table}").to_pylist()
+class Dataset(NamedTuple):
+    """A folder of input tables and the session in which jobs run on it."""
+
+    spark: SparkSession
+    folder: str
+
+    def run(self, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return job(self.spark, self.folder)
+
+    def expected(self, name: str) -> pa.Table:
+        """The result of one of the library's DuckDB statements, or an input table."""
+        return _duckdb_table(self.folder, name)
+
+    def rows(self, name: str) -> list[dict]:
+        return self.expected(name).to_pylist()
+
+
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def report_rows(warehouse: Warehouse, name: str) -> list[dict]:
+    """A CSV report as Python reads it, in the order of its files."""
+    files = sorted(Path(warehouse.root, "reports", name).glob("*.csv"))
+    return [row for file in files for row in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
+
+
+def edit_distance(left: str, right: str) -> int:
+    costs = list(range(len(right) + 1))
+    for done, char in enumerate(left, start=1):
+        previous, costs = costs, [done]
+        for place, other in enumerate(right):
+            costs.append(min(previous[place] + (char != other), previous[place + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def clusters_of(links: Iterable[tuple]) -> set[frozenset]:
+    clusters = set()
+    for link in map(frozenset, links):
+        touched = {cluster for cluster in clusters if cluster & link}
+        clusters = (clusters - touched) | {link.union(*touched)}
+    return clusters
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scale_hazards(rows: DataFrame) -> list[str]:
+    """The steps of a plan that would not scale: cross joins, row-wise Python, and windows over a whole table."""
+    whole_table_window = r"Window .*\n(?:.*(?:Sort|QueryStage).*\n)*.*Exchange SinglePartition"
+    return re.findall(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{whole_table_window}", physical_plan(rows))
 
 
 def _plain(value):
