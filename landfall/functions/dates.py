@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.text import matches_whole
+
 # The accepted date formats. With the year last, slashes put the month first and dashes the day.
 DATE_FORMS = ("Y-M-D", "Y/M/D", "M/D/Y", "D-M-Y")
 
-_PARTS = {"Y": "(?<Y>(?!0000)[0-9]{4})", "M": "(?<M>[0-9]{1,2})", "D": "(?<D>[0-9]{1,2})"}
-_SECONDS_PER_HOUR = 3_600
-_SECONDS_PER_DAY = 86_400
-
-
-def _pattern(form: str) -> str:
-    return r"\A" + re.sub("[YMD]", lambda part: _PARTS[part.group()], form) + r"\z"
+_PARTS = {"Y": "((?!0000)[0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
+_PATTERNS = {form: form.translate(str.maketrans(_PARTS)) for form in DATE_FORMS}
 
+# One expression for all forms. The groups of the forms that do not match are empty, so a part of
+# the ISO date is all the groups for that part in a row, and text in no form becomes two dashes.
+_ANY_FORM = rf"(?s)\A(?:{'|'.join(_PATTERNS.values())}|.*)\z"
+_GROUPS = list(enumerate(filter(str.isalpha, "".join(DATE_FORMS)), start=1))
+_AS_ISO = "-".join("".join(f"${number}" for number, part in _GROUPS if part == wanted) for wanted in "YMD")
 
-def _as_iso(text: Column, form: str) -> Column:
-    return text if form == "Y-M-D" else F.regexp_replace(text, _pattern(form), "${Y}-${M}-${D}")
+_SECONDS_PER_HOUR = 3_600
+_SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column) -> Column:
     """The calendar day that trimmed text names in one of ``DATE_FORMS``, otherwise null."""
-    iso = F.coalesce(*(F.when(text.rlike(_pattern(form)), _as_iso(text, form)) for form in DATE_FORMS))
-    return iso.try_cast("date")
+    return F.nullif(F.regexp_replace(text, _ANY_FORM, _AS_ISO), F.lit("--")).try_cast("date")
 
 
 def date_form(text: Column) -> Column:
     """Which of ``DATE_FORMS`` trimmed text is written in, whether or not that day exists; otherwise null."""
-    return F.coalesce(*(F.when(text.rlike(_pattern(form)), form) for form in DATE_FORMS))
+    return F.coalesce(*(F.when(matches_whole(text, pattern), form) for form, pattern in _PATTERNS.items()))
 
 
 def utc_date(instant: Column) -> Column:

@@ -40,6 +40,7 @@ def round_exact(number: Column, places: int = 2) -> Column:
     is not finite or has more than 26 whole digits. ``number`` is used many times, so pass a plain column.
     """
     scale = 10**places
+    number = F.when(F.abs(number) < float(10**MAX_WHOLE_DIGITS), number)
     # Every step is exact in doubles: whole multiples of 2**40 are set aside, and the rest is
     # scaled in two halves that are short enough to lose no bit.
     limbs = F.rint(number / _LIMB)
@@ -50,11 +51,10 @@ def round_exact(number: Column, places: int = 2) -> Column:
     units = F.rint(tie + F.signum(above_tie) / 4)
 
     def whole(value: Column) -> Column:
-        return value.try_cast("long").cast(DecimalType(19, 0))
+        return value.cast("long").cast(DecimalType(19, 0))
 
     exact = whole(limbs) * F.lit(Decimal(_LIMB)) + whole(units) * F.lit(Decimal(1).scaleb(-places))
-    in_range = F.abs(number) < float(10**MAX_WHOLE_DIGITS)
-    return F.when(in_range, exact.cast(DecimalType(MAX_WHOLE_DIGITS + places, places)))
+    return exact.cast(DecimalType(MAX_WHOLE_DIGITS + places, places))
 
 
 def double_text(number: Column) -> Column:
@@ -62,8 +62,8 @@ def double_text(number: Column) -> Column:
 
     Magnitudes from 1e16 and below 1e-4 take an exponent: ``-1e+16``, ``2.5e-05``.
     """
-    spellings = [F.format_string(f"%.{decimals}e", number) for decimals in (0, 14, 15, 16)]
-    scientific = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in spellings))
+    spellings = F.split(F.format_string("%1$.0e %1$.14e %1$.15e %1$.16e", number), " ")
+    scientific = F.get(F.filter(spellings, lambda text: text.try_cast("double") == number), 0)
     positional = scientific.try_cast(DecimalType(38, 21)).cast("string")
     size = F.abs(number)
     return (

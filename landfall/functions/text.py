@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # The Unicode White_Space characters and the separators U+001C to U+001F. U+3000 is the last of them.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 
 def column(name: str) -> Column:
@@ -20,10 +21,10 @@ def column(name: str) -> Column:
 def clean_text(text: Column) -> Column:
     """Trim white space from both ends; a blank becomes null.
 
-    Trimming a set of characters is several times dearer than looking at both ends first.
+    Trimming slows down with the size of the character set, so ASCII text gets only the ASCII part of it.
     """
-    unpadded = text.between("!", "\x7f") & F.substring(text, -1, 1).between("!", "\x7f")
-    return F.when(unpadded, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
+    padding = F.when(F.octet_length(text) == F.length(text), _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
+    return F.nullif(F.btrim(text, padding), F.lit(""))
 
 
 @cache

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.logic import how_many
-from landfall.functions.text import cleaned, names_where
-from landfall.loading.keys import accepted
+from landfall.functions.text import names_where
+from landfall.loading.keys import keyed
 from landfall.loading.targets import conform
 from landfall.operators.joins import lookup_join
 from landfall.spec import Entity
@@ -22,7 +22,7 @@ def conflicts(staged: DataFrame, entity: Entity) -> DataFrame:
     keeping the first record would load other values.
     """
     key, names = entity.natural_key, entity.attribute_names
-    records = accepted(staged, entity).withColumn(key, cleaned(key))
+    records = keyed(staged, entity)
     repeated = records.groupBy(key).count().where(F.col("count") > 1).select(key)
     versions = (
         conform(lookup_join(records, repeated, key, "left_semi"), entity)
@@ -54,7 +54,7 @@ def best_records(staged: DataFrame, entity: Entity) -> DataFrame:
     key, names = entity.natural_key, entity.attribute_names
     position = F.struct(*POSITION).alias("_position")
     latest = (F.max(F.when(F.col(name).isNotNull(), F.struct(position, name))).alias(name) for name in names)
-    grouped = conform(accepted(staged, entity), entity).groupBy(key).agg(F.max(position).alias("_last"), *latest)
+    grouped = conform(keyed(staged, entity), entity).groupBy(key).agg(F.max(position).alias("_last"), *latest)
     recovered = (F.col(name).isNotNull() & (F.col(name)["_position"] != F.col("_last")) for name in names)
     values = (F.col(name)[name].alias(name) for name in names)
     return grouped.select(key, *values, how_many(recovered).alias("recovered_fields"))

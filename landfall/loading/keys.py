@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ NULL_TEXT = "None"
 REJECT_MESSAGE = "A key is blank, so the record was not loaded"
 
 
+@cache
 def has_keys(entity: Entity) -> Column:
     """Whether a staged record is accepted: none of its key fields is blank."""
     return all_of(cleaned(name).isNotNull() for name in entity.key_fields)
@@ -28,6 +30,11 @@ def accepted(staged: DataFrame, entity: Entity) -> DataFrame:
     return staged.where(has_keys(entity))
 
 
+def keyed(staged: DataFrame, entity: Entity) -> DataFrame:
+    """The accepted records with their natural key trimmed."""
+    return accepted(staged, entity).withColumn(entity.natural_key, cleaned(entity.natural_key))
+
+
 def rejected(staged: DataFrame, entity: Entity) -> DataFrame:
     """One exception, with its lineage, for each record that is not accepted.
 
@@ -49,7 +56,7 @@ def rejected(staged: DataFrame, entity: Entity) -> DataFrame:
 
 def natural_keys(staged: DataFrame, entity: Entity) -> DataFrame:
     """The keys that the entity's target will have, at the cost of reading only the key fields."""
-    return accepted(staged, entity).select(cleaned(entity.natural_key).alias(entity.natural_key)).distinct()
+    return keyed(staged, entity).select(entity.natural_key).distinct()
 
 
 def survivors(staged: DataFrame, entity: Entity, fields: Iterable[str] | None = None) -> DataFrame:
@@ -62,8 +69,8 @@ def survivors(staged: DataFrame, entity: Entity, fields: Iterable[str] | None =
     key = entity.natural_key
     carried = [name for name in (entity.field_names if fields is None else fields) if name != key]
     grouped = (
-        accepted(staged, entity)
-        .groupBy(cleaned(key).alias(key))
+        keyed(staged, entity)
+        .groupBy(key)
         .agg(
             F.max(F.struct(*POSITION, *carried)).alias("_last"),
             F.min(F.struct(*POSITION)).alias("_first"),

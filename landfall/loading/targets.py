@@ -19,10 +19,11 @@ from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
 def conform(records: DataFrame, entity: Entity) -> DataFrame:
     """Trim and convert those of the entity's fields that are present, and add the amounts they allow.
 
-    Each step is a projection of its own, so that the next reads its result instead of repeating it.
+    The natural key is taken as ``keyed`` left it, so rows that are partitioned by it stay so. Each step
+    is a projection of its own, so that the next reads its result instead of repeating it.
     """
     present = set(records.columns)
-    fields = [field for field in entity.fields if field.name in present]
+    fields = [field for field in entity.fields if field.name in present - {entity.natural_key}]
     amounts = [amount for amount in entity.amounts if present.issuperset(amount.inputs)]
     steps = (
         {field.name: cleaned(field.name) for field in fields},

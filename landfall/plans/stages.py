@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.loading.targets import store_targets
+from landfall.operators.frames import spread
 from landfall.plans.run_log import write_metrics
 from landfall.profiling.columns import incomplete
 from landfall.reconciliation.counts import compare_counts, count_rows
@@ -16,6 +17,7 @@ from landfall.session import concurrently, for_each
 from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Model, Run, Tables
+from landfall.spec.entities import POSITION
 from landfall.validation.exceptions import (
     EXCEPTIONS,
     count_by_rule,
@@ -47,7 +49,11 @@ def profile(warehouse: Warehouse, columns: DataFrame, entities: Sequence[Entity]
 
 def load_staging(warehouse: Warehouse, staging: Tables, run: Run) -> dict[Entity, DataFrame]:
     """Store the records unchanged, one table per entity, and log how many were stored."""
-    stored = for_each(warehouse.spark, staging, lambda entity: warehouse.write(entity.staging_table, staging[entity]))
+
+    def store(entity: Entity) -> DataFrame:
+        return warehouse.write(entity.staging_table, spread(staging[entity], *POSITION))
+
+    stored = for_each(warehouse.spark, staging, store)
     write_metrics(warehouse, run, "load_staging", list(staging), {"rows_loaded": count_rows(stored, "rows")})
     return stored
 

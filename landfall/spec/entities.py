@@ -91,6 +91,8 @@ class Entity:
         unknown = {*self.key_fields, *inputs, *checked} - set(self.field_names)
         if unknown:
             raise ValueError(f"Entity {self.name} has no field {', '.join(sorted(unknown))}")
+        if not all(isinstance(field.conversion, Text) for field in self.fields if field.name in self.key_fields):
+            raise ValueError(f"The key fields of {self.name} are compared as trimmed text and take no conversion")
 
     def __repr__(self) -> str:
         return f"Entity({self.name!r})"

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.loading.keys import accepted, rejected
+from landfall.loading.keys import keyed, rejected
 from landfall.loading.targets import conform
 from landfall.session import for_each
 from landfall.sources.commits import AppendTable
@@ -36,7 +36,7 @@ class ArrivalCheck(StreamingJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         entity = self.entity
-        checked = check_rows(conform(accepted(batch, entity), entity), entity, self.parents, self.today)
+        checked = check_rows(conform(keyed(batch, entity), entity), entity, self.parents, self.today)
         found = rejected(batch, entity).unionByName(checked.violations(*POSITION).drop("_rule_no"))
         failing = self.exceptions.commit(found, number).where(F.col("severity") == ERROR).select(*POSITION)
         outputs = {

@@ -13,6 +13,7 @@ from landfall.loading.keys import rejected
 from landfall.operators.frames import union_all
 from landfall.operators.numbering import number_rows
 from landfall.sources.csv_records import HEADER_ROW, read_lines, to_records
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ERROR, WARN, Entity, Run, Tables
@@ -62,7 +63,8 @@ def stamp_exceptions(exceptions: DataFrame, run: Run) -> DataFrame:
 
 def number_exceptions(exceptions: DataFrame, run: Run, start: int = 1) -> DataFrame:
     """Gathered exceptions in the form of the exceptions table, with gap-free ids from ``start``."""
-    numbered = number_rows(exceptions, LOG_ORDER, "exception_id", start)
+    # A sort samples its input first, which would check every row a second time.
+    numbered = number_rows(materialize(exceptions), LOG_ORDER, "exception_id", start)
     return stamp_exceptions(numbered, run).select("exception_id", "run_id", *REPORT_COLUMNS)
 
 

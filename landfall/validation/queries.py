@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.text import cleaned
-from landfall.loading.keys import accepted, staged_before
+from landfall.loading.keys import keyed, staged_before
 from landfall.operators.frames import union_all
 from landfall.plans import stages
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, PRODUCTS, REHEARSAL_CUTOFF, RETAIL, read_staging
 from landfall.session import for_each
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Check, CodeSet, Entity, NotFuture, Pattern, Range, Reference, Required
@@ -97,7 +97,7 @@ def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the defect log as sorted CSV, and return it as read back from the files."""
-    log = exceptions.stamp_exceptions(_found(spark, data_dir), CUTOVER_RUN)
+    log = exceptions.stamp_exceptions(materialize(_found(spark, data_dir)), CUTOVER_RUN)
     folder = exceptions.write_exception_report(Warehouse.scratch(spark), log, exceptions.LOG_ORDER)
     return exceptions.read_exception_report(spark, folder)
 
@@ -155,7 +155,7 @@ def orphan_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def screen(field: str) -> DataFrame:
         parent = RETAIL[ORDERS.parents[field]]
-        keys = accepted(staging[parent], parent).select(cleaned(parent.natural_key).alias("key"))
+        keys = keyed(staging[parent], parent).select(parent.natural_key)
         return screen_keys(staging[ORDERS], field, warehouse.write(parent.name, summarize_keys(keys)))
 
     return union_all(for_each(spark, ORDERS.parents, screen).values())

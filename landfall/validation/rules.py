@@ -9,7 +9,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
 
 from landfall.functions.logic import any_of
 from landfall.functions.numbers import double_text
@@ -17,7 +16,7 @@ from landfall.loading.keys import NULL_TEXT, natural_keys
 from landfall.loading.targets import target_rows
 from landfall.operators.frames import union_all
 from landfall.operators.joins import lookup_join
-from landfall.spec import Entity, Reference, Rule, Tables
+from landfall.spec import Check, Entity, Reference, Rule, Tables
 
 VIOLATION_COLUMNS = ("entity", "natural_key", "rule_id", "severity", "field", "bad_value", "message")
 
@@ -26,8 +25,25 @@ ParentKeys = Mapping[str, DataFrame]
 
 
 @cache
-def _value_text(field: str, kind: DataType) -> Column:
-    return double_text(F.col(field)) if isinstance(kind, DoubleType) else F.col(field).cast("string")
+def _breach(check: Check, field: str, today: date, found: str) -> Column:
+    """Whether a row breaks a check. For a reference, the column ``found`` is null where the parent is missing."""
+    value = F.col(field)
+    fails = F.col(found).isNull() if isinstance(check, Reference) else check.fails(value, today)
+    return F.when(value.isNull(), check.null_fails).otherwise(fails)
+
+
+@cache
+def _describe(rules: tuple[Rule, ...], doubles: frozenset[str]) -> dict[str, Column]:
+    """The columns that describe a violation of the rule at place ``_rule_no``."""
+    about = {
+        name: F.get(F.lit([getattr(rule, name) for rule in rules]).cast("array<string>"), "_rule_no")
+        for name in ("rule_id", "severity", "field", "message")
+    }
+    texts = (
+        F.when(about["field"] == name, double_text(F.col(name)) if name in doubles else F.col(name).cast("string"))
+        for name in dict.fromkeys(rule.field for rule in rules)
+    )
+    return {**about, "bad_value": F.coalesce(*texts, F.lit(NULL_TEXT))}
 
 
 @dataclass(frozen=True)
@@ -46,17 +62,9 @@ class CheckedRows:
         """One row per row and broken rule: ``VIOLATION_COLUMNS``, the rule's place ``_rule_no``, and ``keep``."""
         flags = F.array(*self.broken.values()).cast("array<boolean>")
         found = self.rows.select("*", F.posexplode(flags).alias("_rule_no", "_broken")).where("_broken")
-
-        def of_rule(name: str) -> Column:
-            listed = F.lit([getattr(rule, name) for rule in self.broken]).cast("array<string>")
-            return F.get(listed, "_rule_no").alias(name)
-
-        field, schema = of_rule("field"), self.rows.schema
-        names = dict.fromkeys(rule.field for rule in self.broken)
-        texts = (F.when(field == name, _value_text(name, schema[name].dataType)) for name in names)
-        bad_value = F.coalesce(*texts, F.lit(NULL_TEXT)).alias("bad_value")
-        about = (of_rule("rule_id"), of_rule("severity"), field, bad_value, of_rule("message"))
-        return found.select(*self.entity.identity, *about, "_rule_no", *keep)
+        about = _describe(tuple(self.broken), frozenset(name for name, kind in self.rows.dtypes if kind == "double"))
+        described = (about[name].alias(name) for name in VIOLATION_COLUMNS if name in about)
+        return found.select(*self.entity.identity, *described, "_rule_no", *keep)
 
 
 def check_rows(
@@ -65,15 +73,11 @@ def check_rows(
     """Check conformed rows against the entity's rules, or against ``rules``. No row is removed or repeated."""
     broken = {}
     for number, rule in enumerate(entity.rules if rules is None else rules):
-        value = F.col(rule.field)
+        found = f"_parent_found_{number}"
         if isinstance(rule.check, Reference):
-            found = f"_parent_found_{number}"
             keys = parents[rule.check.parent].toDF(rule.field).withColumn(found, F.lit(True))
             rows = lookup_join(rows, keys, rule.field)
-            fails = F.col(found).isNull()
-        else:
-            fails = rule.check.fails(value, today)
-        broken[rule] = F.when(value.isNull(), rule.check.null_fails).otherwise(fails)
+        broken[rule] = _breach(rule.check, rule.field, today, found)
     return CheckedRows(entity, rows, broken)
 
 
