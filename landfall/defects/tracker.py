@@ -38,7 +38,8 @@ def gate_defects(exceptions: DataFrame, tracker: DataFrame) -> DataFrame:
 
     Tickets and errors are counted per subject in one aggregation, so repeats on either side never multiply.
     """
-    tickets = tracker.distinct().select(*_ticket_subject(), (~is_closed()).alias("open"), is_blocking().alias("blocking"))
+    state = ((~is_closed()).alias("open"), is_blocking().alias("blocking"))
+    tickets = tracker.select("defect_id", *_ticket_subject(), *state).distinct()
     errors = exceptions.where(F.col("severity") == ERROR).select(*SUBJECT, F.lit(True).alias("error"))
     subjects = (
         union_all([tickets, errors])

@@ -34,12 +34,13 @@ def rank_anomalies(rows: DataFrame, key: str, aspects: Mapping[str, Aspect]) ->
     histograms = binned.unpivot([], list(aspects), "aspect", "cell").groupBy("aspect", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "cell.group"))
     model = materialize(histograms.select("aspect", "cell", F.log(commonest / F.col("count")).alias("surprise")))
+    judged = binned
     for name in aspects:
         surprises = model.where(F.col("aspect") == name).drop("aspect").toDF(name, f"_{name}")
-        binned = lookup_join(binned, surprises, name, "inner")
+        judged = lookup_join(judged, surprises, name, "inner", census=binned)
     score = sum((F.col(f"_{name}") for name in aspects), F.lit(0.0))
     reasons = F.array(*(F.struct(F.col(f"_{name}").alias("surprise"), F.lit(name).alias("name")) for name in aspects))
-    scored = binned.select(
+    scored = judged.select(
         key, score.alias("anomaly_score"), F.when(score > 0, F.array_max(reasons)["name"]).alias("main_reason")
     )
     return number_rows(scored, [F.desc("anomaly_score"), key], "review_rank")

@@ -58,7 +58,7 @@ def orders_in_context(orders: DataFrame, customers: DataFrame, products: DataFra
     """Orders with what ``order_aspects`` needs to know about their customer and product."""
     buyers = customers.select("customer_id", "segment", "credit_limit")
     articles = products.select("product_id", "category", F.col("unit_price").alias("list_price"))
-    return lookup_join(lookup_join(orders, buyers, "customer_id"), articles, "product_id")
+    return lookup_join(lookup_join(orders, buyers, "customer_id"), articles, "product_id", census=orders)
 
 
 def order_aspects() -> dict[str, Aspect]:

@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.logic import any_of
 from landfall.learning import features
 from landfall.learning.anomalies import rank_anomalies
 from landfall.learning.classifier import held_out_accuracy, predict_labels
 from landfall.learning.rule_mining import suggest_rules
 from landfall.loading.targets import target_rows
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, PRODUCTS, REHEARSAL_CUTOFF, read_staging
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import read_table
 from landfall.sources.warehouse import Warehouse
 from landfall.validation.rules import check_staged
@@ -48,7 +48,7 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_staging(spark, data_dir)
     checked = check_staged(staging, ORDERS, CUTOVER_RUN.today, ORDERS.columns)
     orders = features.orders_in_context(
-        checked.rows.where(~any_of(checked.broken.values())),
+        materialize(checked.passing().select(*ORDERS.columns)),
         target_rows(staging[CUSTOMERS], CUSTOMERS, ["segment", "credit_limit"]),
         target_rows(staging[PRODUCTS], PRODUCTS, ["category", "unit_price"]),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,33 +27,37 @@ class Extracts:
 
     def __init__(self, lines: DataFrame, entities: Sequence[Entity]):
         self._lines = lines
+        self._reading = Lock()
         self.entities = entities
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, entities: Sequence[Entity]) -> Extracts:
         return cls(read_lines(spark.read, folder), entities)
 
-    @cached_property
-    def _entity(self) -> Column:
-        """The entity of a row's file. The longest name wins, so ``order_lines_1`` is no ``order`` file."""
+    def _entity_of_file(self) -> Column:
+        """The longest fitting name wins, so that ``order_lines_1`` is no ``order`` file."""
         file = F.col("file_name")
         names = sorted((entity.name for entity in self.entities), key=len, reverse=True)
         return F.coalesce(*(F.when(file.startswith(f"{name}_") | (file == f"{name}.csv"), name) for name in names))
 
     @cached_property
-    def _records(self) -> DataFrame:
-        return to_records(self._lines.where(self._entity.isNotNull())).withColumn("entity", self._entity)
+    def _headers_and_records(self) -> tuple[DataFrame, DataFrame]:
+        entity, is_header = self._entity_of_file(), F.col("record_no") == HEADER_ROW
+        records = to_records(self._lines.where(entity.isNotNull())).withColumn("entity", entity)
+        headers = records.where(is_header).select("file_name", "entity", F.col("fields").alias("header"))
+        return materialize(headers), records.where(~is_header)
 
-    @cached_property
+    @property
     def headers(self) -> DataFrame:
         """One row per file: ``file_name``, ``entity`` and the names in its ``header``."""
-        first = self._records.where(F.col("record_no") == HEADER_ROW)
-        return materialize(first.select("file_name", "entity", F.col("fields").alias("header")))
+        with self._reading:
+            return self._headers_and_records[0]
 
     @property
     def records(self) -> DataFrame:
         """One row per data record: ``file_name``, ``entity``, ``record_no`` from 2, and its ``fields``."""
-        return self._records.where(F.col("record_no") > HEADER_ROW)
+        with self._reading:
+            return self._headers_and_records[1]
 
     def staged(self, entity: Entity, loaded_at: datetime) -> DataFrame:
         """An entity's records in its staging schema.

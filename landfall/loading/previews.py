@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import date_form, parse_date
 from landfall.functions.numbers import parse_number, truncate_to_long
 from landfall.functions.text import cleaned
+from landfall.loading.targets import trimmed
 from landfall.operators.frames import fan_out, spread, union_all
 from landfall.spec import Date, Entity, Field, Integer, Lower, Number, Tables, Upper
 from landfall.spec.entities import POSITION
@@ -35,8 +36,8 @@ def staged_cells(staging: Tables, fields: Iterable[Field]) -> DataFrame:
 
 def clean_table(staged: DataFrame, entity: Entity) -> DataFrame:
     """All records, still as text, with every field trimmed and in its standard case."""
-    trimmed = staged.withColumns({name: cleaned(name) for name in entity.field_names})
-    return trimmed.withColumns({field.name: field.converted for field in fields_converted_by([entity], Lower, Upper)})
+    cased = {field.name: field.converted for field in fields_converted_by([entity], Lower, Upper)}
+    return trimmed(staged, entity).withColumns(cased)
 
 
 def text_changes(staged: DataFrame, entity: Entity) -> DataFrame:

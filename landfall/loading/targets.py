@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import cleaned
 from landfall.loading.keys import survivors
+from landfall.operators.joins import lookup_join
 from landfall.operators.numbering import number_rows
 from landfall.session import for_each
 from landfall.sources.warehouse import Warehouse
@@ -16,6 +17,11 @@ from landfall.spec import Entity, Run, Tables
 from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
 
 
+def trimmed(staged: DataFrame, entity: Entity) -> DataFrame:
+    """All records with every field trimmed, and blanks as null."""
+    return staged.withColumns({name: cleaned(name) for name in entity.field_names})
+
+
 def conform(records: DataFrame, entity: Entity) -> DataFrame:
     """Trim and convert those of the entity's fields that are present, and add the amounts they allow.
 
@@ -44,6 +50,13 @@ def target_rows(staged: DataFrame, entity: Entity, columns: Iterable[str] | None
     return conform(survivors(staged, entity, None if columns is None else entity.fields_behind(columns)), entity)
 
 
+def with_parent(rows: DataFrame, entity: Entity, staging: Tables, field: str, columns: Sequence[str]) -> DataFrame:
+    """Add conformed columns of the parent that a foreign key of the entity's rows refers to; null if it is missing."""
+    parent = next(other for other in staging if other.name == entity.parents[field])
+    lookup = target_rows(staging[parent], parent, columns).select(F.col(parent.natural_key).alias(field), *columns)
+    return lookup_join(rows, lookup, field, census=trimmed(staging[entity], entity))
+
+
 def assign_surrogate_keys(rows: DataFrame, entity: Entity, start: int = 1) -> DataFrame:
     """Number survivors without gaps, in the order in which their keys first appeared in the source."""
     return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start)

@@ -57,12 +57,15 @@ def _compare(
     """Each field's place in ``LEVELS``, null if a side is blank, and the log probability of them all by chance."""
     fields = records.columns[1:]
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, records.toDF(*(f"{name}_{side}" for name in records.columns)), f"id_{side}", "inner")
+        renamed = records.toDF(*(f"{name}_{side}" for name in records.columns))
+        pairs = lookup_join(materialize(pairs), renamed, f"id_{side}", "inner")
+    pairs = census = materialize(pairs)
     levels, log_chance = [], F.lit(0.0)
     for name in fields:
         a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
         shared = values.where((F.col("scope") == name) & (F.col("holders") > 1))
-        pairs = lookup_join(pairs, shared.select("text", "holders").toDF(f"{name}_a", f"{name}_holders"), f"{name}_a")
+        holders = shared.select("text", "holders").toDF(f"{name}_a", f"{name}_holders")
+        pairs = lookup_join(pairs, holders, f"{name}_a", census=census)
         level = F.when(a == b, 0).when(F.levenshtein(a, b, 1) == 1, 1).when(a != b, 2)
         chance = F.when(level == 0, (F.col(f"{name}_holders") - 1) / max(count - 1, 1))
         log_chance += F.log(chance.when(level == 1, close_chances.get(name, 1.0)).otherwise(1.0))

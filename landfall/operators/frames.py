@@ -32,6 +32,14 @@ def fan_out(rows: DataFrame, keep: Sequence[Column | str], cases: Iterable[Colum
     return exploded.where(F.col("_case").isNotNull()).select("*", "_case.*").drop("_case")
 
 
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are dear to compute.
+
+    Spark would move a plain filter below the projections and repeat their expressions inside it.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: the bytes of the files behind the rows, with no credit for filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,45 +12,55 @@ from landfall.operators.frames import planned_bytes
 from landfall.sources.scratch import materialize
 
 ROWS_PER_SALT = 10_000
+_SIGHTINGS_PER_SALT = 50
 _SLICES_PER_PARTITION = 4
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that no hot key in ``rows`` can unbalance.
 
     The lookup is broadcast only if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
     If its sources are larger than that, it is written out to learn its true size. If it is still too
-    large, both sides are shuffled and the most frequent keys are salted.
+    large, both sides are shuffled and the hot keys are salted.
+
+    Finding those takes a pass over ``rows``. Where they are dear to compute, give as ``census`` a table
+    with about the same key frequencies, such as their source. It affects only the balance, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+        if not _fits_broadcast(lookup):
+            return salted_join(rows, lookup, hot_keys(rows if census is None else census, keys), how)
+    return rows.join(F.broadcast(lookup), keys, how)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into slices and copies its lookup rows to every slice.
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys that a sample shows to be frequent, each with the number of ``_salts`` to spread it over.
 
-    A key outside the ``n`` most frequent holds under ``1 / n`` of the rows, so the list of hot keys is
-    bounded by the number of partitions. The salt is a hash of the row, which a retried task repeats.
+    A key outside the ``n`` most frequent holds under ``1 / n`` of the rows, so a list of a few keys per
+    shuffle partition is enough, whatever the size of the table.
     """
     slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
-    hot = materialize(
-        frequent.orderBy(F.desc("_rows"))
-        .limit(slices)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(slices)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    fraction = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt)
+    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(slices))
+    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts.alias("_salts"), F.count("*").alias("_seen"))
+    return materialize(seen.where(F.col("_salts") > 1).orderBy(F.desc("_seen")).limit(slices).drop("_seen"))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """A shuffle join that cuts each of the ``hot_keys`` into slices and copies its lookup rows to every slice.
+
+    The salt is a hash of the row, which a retried task repeats.
+    """
+    keys, salts = hot.drop("_salts").columns, F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
-    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt)
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from landfall.plans import stages
 from landfall.plans.run_log import LOGGED_STEPS, RUN_LOG, read_run_log
 from landfall.profiling.columns import profile_fields, profile_files
 from landfall.profiling.values import count_values
+from landfall.session import for_each
 from landfall.sources.files import read_note, write_note
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ERROR, WARN, Entity, Model, Run, Tables
@@ -50,6 +52,7 @@ class Migration:
         self.run = run
         self.source = source
         self.finished: tuple[str, ...] = ()
+        self._progress_lock = Lock()
 
     @classmethod
     def resume(cls, warehouse: Warehouse, model: Model, source: Source | None = None) -> Migration:
@@ -63,10 +66,14 @@ class Migration:
         return migration
 
     def complete(self, wanted: Sequence[str] = STAGES) -> Migration:
-        """Run those of the stages that have not finished."""
-        for stage in wanted:
-            if stage not in self.finished:
-                self.run_stage(stage)
+        """Run those of the stages that have not finished, the profile beside the others."""
+
+        def run_in_turn(chain: Sequence[str]) -> None:
+            for stage in chain:
+                if stage in wanted and stage not in self.finished:
+                    self.run_stage(stage)
+
+        for_each(self.warehouse.spark, [("profile",), LOAD_CHAIN], run_in_turn)
         return self
 
     def run_stage(self, stage: str) -> None:
@@ -80,10 +87,10 @@ class Migration:
             place = LOAD_CHAIN.index(stage)
             self._require(*LOAD_CHAIN[:place])
             outdated = LOAD_CHAIN[place:]
-        self._record([name for name in self.finished if name not in outdated])
+        self._record(without=outdated)
         log.info("%s: %s", self.run.run_id, stage)
         self._execute(stage)
-        self._record([*self.finished, stage])
+        self._record(done=stage)
 
     def _execute(self, stage: str) -> None:
         warehouse, run, source = self.warehouse, self.run, self.source
@@ -106,10 +113,11 @@ class Migration:
     def _progress_path(warehouse: Warehouse) -> str:
         return f"{warehouse.root}/progress.json"
 
-    def _record(self, finished: Sequence[str]) -> None:
-        self.finished = tuple(finished)
-        progress = {"run_id": self.run.run_id, "started_at": self.run.started_at.isoformat(), "finished": finished}
-        write_note(self.warehouse.spark, self._progress_path(self.warehouse), json.dumps(progress))
+    def _record(self, done: str | None = None, without: Sequence[str] = ()) -> None:
+        with self._progress_lock:
+            self.finished = tuple(stage for stage in STAGES if stage in (*self.finished, done) and stage not in without)
+            progress = {"started_at": self.run.started_at.isoformat(), "finished": self.finished}
+            write_note(self.warehouse.spark, self._progress_path(self.warehouse), json.dumps(progress))
 
     def _require(self, *needed: str) -> None:
         missing = [stage for stage in needed if stage not in self.finished]

@@ -2,54 +2,56 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import names_where
-from landfall.loading.targets import assign_surrogate_keys
 from landfall.operators.frames import union_all
 from landfall.operators.joins import lookup_join
-from landfall.session import for_each
+from landfall.session import concurrently
+from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.warehouse import Warehouse
-from landfall.spec import ERROR, Entity, Model, Run, Tables
-from landfall.spec.entities import LOADED_AT, POSITION
-from landfall.validation.rules import check_staged
+from landfall.spec import ERROR, Entity, Model, Tables
+from landfall.validation.rules import CheckedRows, ParentKeys, check_targets
 
 REASONS = ("disposition", "error_rules", "blocked_parents")
 
 
-def _dispose(staging: Tables, entity: Entity, judged: Tables, run: Run) -> DataFrame:
-    checked = check_staged(staging, entity, run.today, entity.columns)
+def _dispose(target: DataFrame, checked: CheckedRows, withheld_keys: ParentKeys) -> DataFrame:
     errors = {rule.rule_id: broken for rule, broken in checked.broken.items() if rule.severity == ERROR}
-    rows = checked.rows.withColumn("error_rules", names_where(errors))
-    parents = {parent.name: parent for parent in judged}
-    for field, name in entity.parents.items():
-        blocked = judged[parents[name]].where(F.col("disposition") != "release")
-        keys = blocked.select(F.col(parents[name].natural_key).alias(field), F.lit(True).alias(f"_blocked_{field}"))
-        rows = lookup_join(rows, keys, field)
-    rows = rows.withColumn("blocked_parents", names_where({name: F.col(f"_blocked_{name}") for name in entity.parents}))
+    rows, blocked = checked.rows, {}
+    for field, parent in checked.entity.parents.items():
+        keys = withheld_keys[parent].toDF(field).withColumn(f"_blocked_{field}", F.lit(True))
+        rows = lookup_join(rows, keys, field, census=target)
+        blocked[field] = F.col(f"_blocked_{field}")
+    reasoned = rows.withColumns({"error_rules": names_where(errors), "blocked_parents": names_where(blocked)})
     disposition = F.when(F.col("error_rules") != "", "quarantine").when(F.col("blocked_parents") != "", "hold")
-    return rows.withColumn("disposition", disposition.otherwise("release"))
+    return reasoned.withColumn("disposition", disposition.otherwise("release"))
 
 
-def split_for_cutover(warehouse: Warehouse, staging: Tables, run: Run) -> DataFrame:
-    """Store each target in two parts, ``released`` and ``withheld``, and return every row's disposition.
+@scratch_scope()
+def split_for_cutover(warehouse: Warehouse, targets: Tables, today: date) -> DataFrame:
+    """Store each stored target in two parts, ``released`` and ``withheld``, and return every row's disposition.
 
     A row with an error goes into quarantine, and a row whose parent is not released is held back, so the
-    released tables pass validation on their own. Surrogate keys are those of the whole target.
+    released tables pass validation on their own. Withheld rows carry their ``REASONS``.
     """
-    judged: dict[Entity, DataFrame] = {}
-    for entity in staging:
-        judged[entity] = _dispose(staging, entity, judged, run)
-
-    def publish(entity: Entity) -> DataFrame:
-        rows = assign_surrogate_keys(judged[entity], entity).withColumn(LOADED_AT, F.lit(run.started_at))
-        columns, fit = [entity.surrogate_key, *entity.columns, *POSITION, LOADED_AT], F.col("disposition") == "release"
-        parts = {"released": rows.where(fit).select(*columns), "withheld": rows.where(~fit).select(*columns, *REASONS)}
-        for_each(warehouse.spark, parts, lambda part: warehouse.section(part).write(entity.target_table, parts[part]))
-        return rows.select(*entity.identity, *REASONS)
-
-    return union_all(for_each(warehouse.spark, judged, publish).values())
+    withheld_keys, listings = {}, []
+    fit = F.col("disposition") == "release"
+    for entity, checked in check_targets(targets, today).items():
+        target, name = targets[entity], entity.target_table
+        rows = materialize(_dispose(target, checked, withheld_keys).select(*target.columns, *REASONS))
+        released, withheld = concurrently(
+            warehouse.spark,
+            partial(warehouse.section("released").write, name, rows.where(fit).drop(*REASONS)),
+            partial(warehouse.section("withheld").write, name, rows.where(~fit)),
+        )
+        withheld_keys[entity.name] = withheld.select(entity.natural_key)
+        listings += [withheld.select(*entity.identity, *REASONS), released.select(*entity.identity)]
+    return union_all(listings).fillna(dict(zip(REASONS, ("release", "", ""))))
 
 
 def sample_for_rehearsal(

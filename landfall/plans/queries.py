@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.loading.keys import staged_before
-from landfall.loading.targets import build_target
+from landfall.loading.targets import build_target, store_targets
 from landfall.operators.frames import side_by_side, union_all
 from landfall.plans import publishing, signoff
 from landfall.plans.ad_hoc import run_sql
@@ -173,8 +173,9 @@ def cutover_signoff_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutover_clean_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the rows fit for cutover, quarantine those with errors, and hold the orders that depend on those."""
-    staging = read_staging(spark, data_dir)
-    return publishing.split_for_cutover(Warehouse.scratch(spark), staging, CUTOVER_RUN).drop("blocked_parents")
+    warehouse = Warehouse.scratch(spark)
+    targets = store_targets(warehouse, read_staging(spark, data_dir), CUTOVER_RUN)
+    return publishing.split_for_cutover(warehouse, targets, CUTOVER_RUN.today).drop("blocked_parents")
 
 
 def rehearsal_subset(spark: SparkSession, data_dir: str) -> DataFrame:

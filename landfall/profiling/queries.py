@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.loading.targets import target_rows
+from landfall.loading.targets import target_rows, with_parent
 from landfall.operators.frames import union_all
-from landfall.operators.joins import lookup_join
 from landfall.plans import stages
 from landfall.profiling import columns, relations, sketches
 from landfall.profiling.drift import drift
@@ -16,7 +15,7 @@ from landfall.profiling.numeric import numeric_stats
 from landfall.profiling.outliers import high_outliers
 from landfall.profiling.typed import profile_table
 from landfall.profiling.values import FIELD, Frequencies, count_values
-from landfall.retail import CUTOVER_RUN, ORDERS, PRODUCTS, REHEARSAL_CUTOFF, RETAIL, read_staged, read_staging
+from landfall.retail import CUTOVER_RUN, ORDERS, REHEARSAL_CUTOFF, RETAIL, read_staged, read_staging
 from landfall.session import for_each
 from landfall.sources.tables import read_tables
 from landfall.sources.warehouse import Warehouse
@@ -138,8 +137,7 @@ def profile_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the order measures for each product category."""
     staging = read_staging(spark, data_dir)
     orders = target_rows(staging[ORDERS], ORDERS, ["product_id", *ORDER_MEASURES])
-    categories = target_rows(staging[PRODUCTS], PRODUCTS, ["category"]).select("product_id", "category")
-    rows = lookup_join(orders, categories, "product_id")
+    rows = with_parent(orders, ORDERS, staging, "product_id", ["category"])
     return sketches.approximate_quantiles(rows, "category", ORDER_MEASURES, PERCENTILES)
 
 

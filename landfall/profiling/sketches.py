@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import utc_date
 from landfall.functions.logic import total
-from landfall.functions.text import cleaned
+from landfall.loading.targets import trimmed
 from landfall.operators.frames import fan_out, spread
 from landfall.profiling.values import FIELD
 from landfall.spec import Entity
@@ -24,10 +24,6 @@ QUANTILE_ACCURACY = 5_000
 _MERGE_GROUPS = 100
 
 
-def _trimmed(staged: DataFrame, entity: Entity) -> DataFrame:
-    return spread(staged, *POSITION).withColumns({name: cleaned(name) for name in entity.field_names})
-
-
 def daily_sketches(staged: DataFrame, entity: Entity) -> DataFrame:
     """Per field and UTC load day, the number of non-blank values and a HyperLogLog ``sketch`` of them."""
     summaries = (
@@ -38,7 +34,8 @@ def daily_sketches(staged: DataFrame, entity: Entity) -> DataFrame:
         ).alias(name)
         for name in entity.field_names
     )
-    days = _trimmed(staged, entity).groupBy(utc_date(F.col(LOADED_AT)).alias("_day")).agg(*summaries)
+    records = trimmed(spread(staged, *POSITION), entity)
+    days = records.groupBy(utc_date(F.col(LOADED_AT)).alias("_day")).agg(*summaries)
     keep = [F.lit(entity.name).alias("entity"), F.col("_day").alias("load_date")]
     return fan_out(days, keep, map(F.col, entity.field_names))
 
@@ -74,7 +71,8 @@ def heavy_hitters(staged: DataFrame, entity: Entity, share: float = 0.01) -> Dat
         ).alias(name)
         for name in entity.field_names
     )
-    groups = _trimmed(staged, entity).withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    records = trimmed(spread(staged, *POSITION), entity)
+    groups = records.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
     lists = fan_out(groups.agg(*summaries), [F.lit(entity.name).alias("entity")], map(F.col, entity.field_names))
     return (
         lists.select("*", F.posexplode("top").alias("place", "entry"))

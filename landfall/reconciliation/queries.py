@@ -6,21 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.loading.keys import natural_keys, staged_before
-from landfall.loading.targets import store_targets, target_rows
+from landfall.loading.targets import store_targets, target_rows, with_parent
 from landfall.operators.frames import union_all
-from landfall.operators.joins import lookup_join
 from landfall.reconciliation import counts, deliveries, differences, summary, totals
 from landfall.reconciliation.integrity import ForeignKey, audit_foreign_keys
-from landfall.retail import (
-    COMPLETED_NET,
-    CUSTOMERS,
-    CUTOVER_RUN,
-    ORDERS,
-    PRODUCTS,
-    REHEARSAL_CUTOFF,
-    read_staged,
-    read_staging,
-)
+from landfall.retail import COMPLETED_NET, CUSTOMERS, CUTOVER_RUN, ORDERS, REHEARSAL_CUTOFF, read_staged, read_staging
 from landfall.sources.tables import read_table, read_tables
 from landfall.sources.warehouse import Warehouse
 from landfall.validation.exceptions import find_exceptions
@@ -79,9 +69,9 @@ def control_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals by currency, month and status, with subtotals and a grand total."""
     staging, amounts = read_staging(spark, data_dir), ["gross_amount", "net_amount"]
     orders = target_rows(staging[ORDERS], ORDERS, ["product_id", "order_date", "status", *amounts])
-    currencies = target_rows(staging[PRODUCTS], PRODUCTS, ["currency"]).select("product_id", "currency")
-    priced = lookup_join(orders, currencies, "product_id").withColumn("order_month", F.trunc("order_date", "month"))
-    rolled = totals.roll_up(priced, ["currency", "order_month", "status"], amounts)
+    priced = with_parent(orders, ORDERS, staging, "product_id", ["currency"])
+    monthly = priced.withColumn("order_month", F.trunc("order_date", "month"))
+    rolled = totals.roll_up(monthly, ["currency", "order_month", "status"], amounts)
     return rolled.withColumnRenamed("row_count", "order_count")
 
 

@@ -77,17 +77,20 @@ class KeyedTable(AppendTable):
             self._folder.write(f"snapshot-{number}", self._current(number + 1))
         return stored.select(*rows.columns)
 
-    def _current(self, before: int | None) -> DataFrame:
+    def _current(self, before: int | None, keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
         commits, snapshots = self.commits(before), self._numbers("snapshot", before)
         base = self._folder.read(f"snapshot-{snapshots[-1]}") if snapshots else self._read_commits(commits[:1])
         later = [number for number in commits if number > max(snapshots, default=commits[0])]
+        rows = wanted(base)
         if later:
-            changes = self._read_commits(later)
+            changes = wanted(self._read_commits(later))
             newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))) == 1
             latest = changes if len(later) == 1 else changes.withColumn("_newest", newest).where("_newest")
-            untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-            base = untouched.select(*base.columns).unionByName(latest.select(*base.columns))
-        return base.where(~F.col(DELETED))
+            rows = rows.join(changes.select(*self.key), self.key, "left_anti").unionByName(latest.drop("_newest"))
+        return rows.select(*base.columns).where(~F.col(DELETED))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._current(before).drop(COMMIT, DELETED)
@@ -97,8 +100,8 @@ class KeyedTable(AppendTable):
         return super().read()
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in its columns.
+        """The rows that match ``keys``, a table of some or all of the key columns.
 
         Narrowing the table to a batch's keys first spares it the shuffle of an outer join with that batch.
         """
-        return self.read(before).join(keys, keys.columns, "left_semi")
+        return self._current(before, keys).drop(COMMIT, DELETED)

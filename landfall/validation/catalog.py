@@ -126,7 +126,7 @@ def check_catalog(staging: Tables, catalog: Catalog, run: Run) -> list[CheckedRo
         rows = target_rows(staging[entity], entity, fields)
         if entity.surrogate_key in fields:
             rows = assign_surrogate_keys(rows, entity)
-        checked.append(check_rows(rows, entity, parents, run.today, rules))
+        checked.append(check_rows(rows, entity, parents, run.today, rules, staging[entity]))
     return checked
 
 

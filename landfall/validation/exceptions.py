@@ -120,5 +120,6 @@ def read_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """A written report with each record's place in it as ``report_row``. Empty fields read as null."""
     records = to_records(read_lines(spark.read, folder)).where(F.col("record_no") > HEADER_ROW)
     fields = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(REPORT_COLUMNS))
-    report = number_rows(records, ["file_name", "record_no"], "report_row").select("report_row", *fields)
+    order = [F.length("file_name"), "file_name", "record_no"]
+    report = number_rows(records, order, "report_row").select("report_row", *fields)
     return report.withColumn("source_row", F.col("source_row").cast("long"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from landfall.functions.logic import any_of
 from landfall.functions.numbers import double_text
 from landfall.loading.keys import NULL_TEXT, natural_keys
-from landfall.loading.targets import target_rows
-from landfall.operators.frames import union_all
+from landfall.loading.targets import conform, target_rows
+from landfall.operators.frames import filter_computed, union_all
 from landfall.operators.joins import lookup_join
 from landfall.spec import Check, Entity, Reference, Rule, Tables
 
@@ -58,6 +58,10 @@ class CheckedRows:
         """Whether a row breaks any rule of that severity."""
         return any_of(condition for rule, condition in self.broken.items() if rule.severity == severity)
 
+    def passing(self) -> DataFrame:
+        """The rows that break no rule at all."""
+        return filter_computed(self.rows, ~any_of(self.broken.values()))
+
     def violations(self, *keep: str) -> DataFrame:
         """One row per row and broken rule: ``VIOLATION_COLUMNS``, the rule's place ``_rule_no``, and ``keep``."""
         flags = F.array(*self.broken.values()).cast("array<boolean>")
@@ -68,15 +72,24 @@ class CheckedRows:
 
 
 def check_rows(
-    rows: DataFrame, entity: Entity, parents: ParentKeys, today: date, rules: Sequence[Rule] | None = None
+    rows: DataFrame,
+    entity: Entity,
+    parents: ParentKeys,
+    today: date,
+    rules: Sequence[Rule] | None = None,
+    staged: DataFrame | None = None,
 ) -> CheckedRows:
-    """Check conformed rows against the entity's rules, or against ``rules``. No row is removed or repeated."""
+    """Check conformed rows against the entity's rules, or against ``rules``. No row is removed or repeated.
+
+    For rows that are not stored, give the ``staged`` records behind them, where hot keys are cheaper to find.
+    """
+    census = rows if staged is None else conform(staged, entity)
     broken = {}
     for number, rule in enumerate(entity.rules if rules is None else rules):
         found = f"_parent_found_{number}"
         if isinstance(rule.check, Reference):
             keys = parents[rule.check.parent].toDF(rule.field).withColumn(found, F.lit(True))
-            rows = lookup_join(rows, keys, rule.field)
+            rows = lookup_join(rows, keys, rule.field, census=census)
         broken[rule] = _breach(rule.check, rule.field, today, found)
     return CheckedRows(entity, rows, broken)
 
@@ -105,7 +118,7 @@ def check_staged(
     rows = target_rows(staging[entity], entity, [*(rule.field for rule in rules), *columns])
     named = {rule.check.parent for rule in rules if isinstance(rule.check, Reference)}
     parents = staged_keys({parent: staged for parent, staged in staging.items() if parent.name in named})
-    return check_rows(rows, entity, parents, today, rules)
+    return check_rows(rows, entity, parents, today, rules, staging[entity])
 
 
 def check_staging(staging: Tables, today: date, columns: Sequence[str] = ()) -> dict[Entity, CheckedRows]:

@@ -25,7 +25,8 @@ def trace_violations(staging: Tables, entity: Entity, today: date) -> DataFrame:
     fields = entity.fields_behind(rule.field for rule in entity.rules)
     raw = F.create_map(*(part for name in fields for part in (F.lit(name), F.col(name)))).cast("map<string,string>")
     rows = conform(survivors(staging[entity], entity, fields).withColumn("_raw", raw), entity)
-    violations = check_rows(rows, entity, staged_keys(staging), today).violations(*POSITION, "_raw")
+    checked = check_rows(rows, entity, staged_keys(staging), today, staged=staging[entity])
+    violations = checked.violations(*POSITION, "_raw")
     raw_value = F.try_element_at("_raw", "field").alias("raw_value")
     return violations.select("entity", "natural_key", "rule_id", "field", *POSITION, raw_value)
 

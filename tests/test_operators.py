@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
-from landfall.operators.joins import lookup_join, salted_join
+from landfall.operators.joins import hot_keys, lookup_join, salted_join
 from landfall.operators.neighbours import near_dictionary_words, within_one_edit
 from landfall.operators.numbering import number_rows
 from landfall.operators.quantiles import exact_quantiles
@@ -32,7 +32,9 @@ def test_salting_changes_no_join(shuffling_spark, how):
     keys = [*["hot"] * 300, *["hot orphan"] * 100, *[None] * 50, *map(str, range(50))]
     rows = local_table(shuffling_spark, enumerate(keys), "id int, key string")
     lookup = local_table(shuffling_spark, [("hot", 1), ("hot", 2), ("7", 3), (None, 4)], "key string, value int")
-    assert_rows(salted_join(rows, lookup, ["key"], how, rows_per_salt=10), rows.join(lookup, "key", how))
+    hot = hot_keys(rows, ["key"], rows_per_salt=10)
+    assert {key for key, _ in hot.collect()} == {"hot", "hot orphan", None}
+    assert_rows(salted_join(rows, lookup, hot, how), rows.join(lookup, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_the_partitions(shuffling_spark):

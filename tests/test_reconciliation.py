@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from landfall.loading.targets import target_rows
+from landfall.loading.targets import store_targets, target_rows
 from landfall.plans.publishing import split_for_cutover
 from landfall.plans.queries import rehearsal_subset
 from landfall.reconciliation.counts import account_for_staging, explain_delta
@@ -56,7 +56,7 @@ def test_checksums_agree_exactly_where_the_rows_do(dataset):
 
 
 def test_released_tables_pass_validation_and_keep_their_keys(sample, warehouse):
-    split_for_cutover(warehouse, read_staging(*sample), CUTOVER_RUN)
+    split_for_cutover(warehouse, store_targets(warehouse, read_staging(*sample), CUTOVER_RUN), CUTOVER_RUN.today)
     released = {entity: warehouse.section("released").read(entity.target_table) for entity in RETAIL.entities}
     assert all_violations(check_targets(released, CUTOVER_RUN.today).values()).where("severity = 'ERROR'").isEmpty()
     withheld = warehouse.section("withheld").read("fact_orders")
