@@ -75,6 +75,12 @@ def _outward(bound: float, direction: int) -> float:
     return float(f"{direction * math.ceil(direction * bound / 10**exponent)}e{exponent}")
 
 
+def _usual_range(lowest: float, low: float, highest: float) -> Range:
+    """Round bounds around the values between the tails. Negative values are taken for dirt if they are that rare."""
+    minimum = _outward(lowest, -1)
+    return Range(max(minimum, 0.0) if low >= 0 else minimum, _outward(highest, 1))
+
+
 def _dominant(rows: list[Row]) -> dict[tuple[str, str], tuple[str, ...]]:
     """Per field, its common items, if together they reach the needed support. Rows are field, item and share."""
     items = defaultdict(dict)
@@ -120,11 +126,9 @@ def _column_proposals(rows: DataFrame, entity: Entity) -> list[Proposal]:
     proposals = [(entity.name, name, Required()) for name in types]
     proposals += [(entity.name, name, NotFuture()) for name, kind in types.items() if isinstance(kind, DateType)]
     numbers = [name for name, kind in types.items() if isinstance(kind, NumericType)]
-    ends = [F.percentile_approx(F.col(name).cast("double"), [TAIL, 1 - TAIL]) for name in numbers]
-    for name, bounds in zip(numbers, rows.agg(*ends).first() if ends else ()):
-        if bounds:
-            proposals.append((entity.name, name, Range(_outward(bounds[0], -1), _outward(bounds[1], 1))))
-    return proposals
+    marks = [F.percentile_approx(F.col(name).cast("double"), [TAIL, 1 - MIN_SUPPORT, 1 - TAIL]) for name in numbers]
+    found = zip(numbers, rows.agg(*marks).first() if marks else ())
+    return proposals + [(entity.name, name, _usual_range(*values)) for name, values in found if values]
 
 
 def _catalog_row(entity: Entity, rule: Rule) -> tuple:
