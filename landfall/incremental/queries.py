@@ -40,7 +40,8 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = IncrementalTarget(Warehouse.scratch(spark), CUSTOMERS)
     customers.merge(staged.where(loaded_between(None, REHEARSAL_CUTOFF)))
     customers.merge(staged.where(loaded_between(REHEARSAL_CUTOFF, None)))
-    return _since_first_load(customers, CUSTOMERS.attribute_names, same="unchanged", different="updated").drop(*POSITION)
+    merged = _since_first_load(customers, CUSTOMERS.attribute_names, same="unchanged", different="updated")
+    return merged.drop(*POSITION)
 
 
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,7 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
         target = IncrementalTarget(warehouse, entity)
         target.merge(staging[entity])
         changes = target.roll_back(staging[entity], loaded_between(REHEARSAL_CUTOFF, CATCH_UP_CUTOFF))
-        return changes.select(*entity.identity, F.col(entity.surrogate_key).alias("surrogate_key"), "outcome", *POSITION)
+        surrogate_key = F.col(entity.surrogate_key).alias("surrogate_key")
+        return changes.select(*entity.identity, surrogate_key, "outcome", *POSITION)
 
     return union_all(for_each(spark, staging, roll_back).values())

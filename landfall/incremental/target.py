@@ -85,6 +85,7 @@ class IncrementalTarget:
         affected = materialize(self.table.read().join(gone, list(POSITION), "left_semi").select(key, *self._surrogate))
         history = lookup_join(staged.withColumn(key, cleaned(key)), affected.select(key), key, "left_semi")
         restored = target_rows(history.join(gone, list(POSITION), "left_anti"), entity)
-        changes = affected.join(restored, key, "left").select(*self._columns, F.col(POSITION[0]).isNull().alias(DELETED))
+        nothing_remains = F.col("_source_file").isNull()
+        changes = affected.join(restored, key, "left").select(*self._columns, nothing_remains.alias(DELETED))
         outcome = F.when(F.col(DELETED), "deleted").otherwise("restored")
         return self.table.commit(changes).withColumn("outcome", outcome).drop(DELETED)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,15 @@ def token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
+def _fit(training: DataFrame, labels: list[str]) -> PipelineModel:
+    classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
+    regression = LogisticRegression(
+        labelCol="class", family="multinomial", maxIter=20, regParam=0.002, standardization=False
+    )
+    return Pipeline(stages=[hashing, regression]).fit(classes.transform(training))
+
+
 def predict_labels(examples: DataFrame, key: str) -> DataFrame:
     """Train on the rows whose ``training`` flag is set, and predict for all others.
 
@@ -28,18 +37,13 @@ def predict_labels(examples: DataFrame, key: str) -> DataFrame:
     ``predicted`` label, its probability as ``confidence``, and the row's ``actual`` label, which is never
     trained on. Without training rows nothing is predicted.
     """
-    examples = materialize(examples.select(key, "tokens", "label", F.col("training").eqNullSafe(True).alias("training")))
+    examples = materialize(examples.select(key, "tokens", "label", "training").fillna(False, ["training"]))
     training, others = examples.where("training"), examples.where(~F.col("training"))
     labels = sorted(label for (label,) in training.select("label").distinct().limit(MAX_LABELS + 1).collect())
     if len(labels) > MAX_LABELS:
         raise ValueError(f"More than {MAX_LABELS} different labels are no classes to learn")
     if len(labels) > 1:
-        steps = [
-            StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class"),
-            HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features"),
-            LogisticRegression(labelCol="class", family="multinomial", maxIter=20, regParam=0.002, standardization=False),
-        ]
-        others = Pipeline(stages=steps[1:]).fit(steps[0].transform(training)).transform(others)
+        others = _fit(training, labels).transform(others)
         predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     else:

@@ -13,6 +13,8 @@ from landfall.learning.classifier import token
 from landfall.operators.joins import lookup_join
 from landfall.retail import SEGMENTS
 
+CUSTOMER_FIELDS = ("email", "country", "signup_date", "segment", "credit_limit")
+
 
 def magnitude(number: Column, steps_per_doubling: int = 1) -> Column:
     """The logarithmic bin of a positive number, with 1 in the middle of bin 0; null for any other number."""

@@ -38,7 +38,7 @@ def defect_owner_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely segment of each recent or unlabelled customer, from credit limit, mail host and order sizes."""
     staging = read_staging(spark, data_dir)
-    customers = target_rows(staging[CUSTOMERS], CUSTOMERS, ["email", "country", "signup_date", "segment", "credit_limit"])
+    customers = target_rows(staging[CUSTOMERS], CUSTOMERS, features.CUSTOMER_FIELDS)
     orders = target_rows(staging[ORDERS], ORDERS, ["customer_id", "quantity"])
     return _classify(features.customer_examples(customers, orders, SEGMENT_TRAINING_END), "customer_id", "segment")
 

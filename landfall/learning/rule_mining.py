@@ -63,8 +63,10 @@ Proposal = tuple[str, str, Check]
 
 def shape_regex(shape: str) -> str:
     """The regular expression for the texts that have a ``text_shape``."""
-    parts = re.findall("9+|[^9]", shape)
-    return "".join(f"[0-9]{{{len(part)}}}" if part[0] == "9" else _LETTER_RUNS.get(part, re.escape(part)) for part in parts)
+    return "".join(
+        f"[0-9]{{{len(part)}}}" if part.isdigit() else _LETTER_RUNS.get(part, re.escape(part))
+        for part in re.findall("9+|[^9]", shape)
+    )
 
 
 def _outward(bound: float, direction: int) -> float:
@@ -76,7 +78,7 @@ def _outward(bound: float, direction: int) -> float:
 
 
 def _usual_range(lowest: float, low: float, highest: float) -> Range:
-    """Round bounds around the values between the tails. Negative values are taken for dirt if they are that rare."""
+    """Plain bounds around the values between the tails. Negative values are taken for dirt if they are that rare."""
     minimum = _outward(lowest, -1)
     return Range(max(minimum, 0.0) if low >= 0 else minimum, _outward(highest, 1))
 
@@ -102,7 +104,7 @@ def _text_proposals(targets: Tables) -> Iterator[Proposal]:
     shapes = value_shapes(values)
     populated = shapes.groupBy(*FIELD).agg(F.sum("record_count").alias("populated"))
     # The broadcast has one row per declared field.
-    formats = shapes.join(F.broadcast(populated), list(FIELD)).withColumn("share", F.col("record_count") / F.col("populated"))
+    formats = shapes.join(F.broadcast(populated), list(FIELD)).withColumn("share", F.expr("record_count / populated"))
     code_rows, format_rows, links = concurrently(
         fields.sparkSession,
         codes.select(*FIELD, "field_value", "share").collect,

@@ -140,7 +140,8 @@ def apply_mappings(warehouse: Warehouse, staging: Tables, mappings: DataFrame, s
     """Store every mapped table under ``mapped`` and report the ``unusable_mappings``.
 
     Returns the stored values, one row per mapping and natural key. Table and column names come from
-    the data, so those that are not plain or that clash are adjusted in storage.
+    the data, so those that are not plain or that clash are adjusted in storage, and no existing
+    table is ever replaced: give each run a warehouse section of its own.
     """
     codes = code_lookup(synonyms)
     tables, unusable = plan_tables(mappings, codes, staging)
@@ -148,7 +149,7 @@ def apply_mappings(warehouse: Warehouse, staging: Tables, mappings: DataFrame, s
 
     def store(table: MappedTable) -> DataFrame:
         rows = map_table(staging[table.entity], table, codes)
-        return _cells(warehouse.section("mapped").write(table.name, rows), table)
+        return _cells(warehouse.section("mapped").create(table.name, rows), table)
 
     stored = for_each(warehouse.spark, tables, store).values()
     return union_all([local_table(warehouse.spark, [], _CELL_SCHEMA), *stored])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import date_form, parse_date
@@ -42,15 +42,13 @@ def clean_table(staged: DataFrame, entity: Entity) -> DataFrame:
 
 def text_changes(staged: DataFrame, entity: Entity) -> DataFrame:
     """Each value that ``clean_table`` changes, before and after."""
+
+    def change(name: str) -> Column:
+        raw, clean = F.col("_raw")[name].alias("raw_value"), F.col(name).alias("clean_value")
+        return F.when(~raw.eqNullSafe(clean), F.struct(F.lit(name).alias("field"), raw, clean))
+
     both = clean_table(staged.withColumn("_raw", F.struct(*entity.field_names)), entity)
-    changes = (
-        F.when(
-            ~F.col(name).eqNullSafe(F.col("_raw")[name]),
-            F.struct(F.lit(name).alias("field"), F.col("_raw")[name].alias("raw_value"), F.col(name).alias("clean_value")),
-        )
-        for name in entity.field_names
-    )
-    return fan_out(both, [F.lit(entity.name).alias("entity"), *POSITION], changes)
+    return fan_out(both, [F.lit(entity.name).alias("entity"), *POSITION], map(change, entity.field_names))
 
 
 def case_changes(staging: Tables) -> DataFrame:

@@ -103,7 +103,8 @@ def score_pairs(records: DataFrame, key: str, blocking: Sequence[str], supportin
     values = materialize(cells.groupBy("scope", "text").agg(F.count("*").alias("holders"), F.min("id").alias("first")))
     near = within_one_edit(values.where(F.col("scope").isin(*blocking)).select("scope", "text"))
     for side in ("left", "right"):
-        near = near.join(values.toDF("scope", *(f"{side}_{name}" for name in values.columns[1:])), ["scope", f"{side}_text"])
+        renamed = values.toDF("scope", f"{side}_text", f"{side}_holders", f"{side}_first")
+        near = near.join(renamed, ["scope", f"{side}_text"])
     near = materialize(near)
     close_share = F.sum(F.col("left_holders").cast("double") * F.col("right_holders")) / possible_pairs
     close_chances = dict(near.groupBy("scope").agg(close_share).collect())

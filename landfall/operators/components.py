@@ -1,4 +1,4 @@
-"""Connected components of a graph, by randomised contraction.
+"""Connected components of a graph, by randomized contraction.
 
 Every node merges into the first of its neighbours in a random order. That shrinks chains and stars alike by
 a constant factor, so the passes are logarithmic in number and each is cheaper than the one before. See

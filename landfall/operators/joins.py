@@ -48,9 +48,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER
     """
     slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(slices))
-    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts.alias("_salts"), F.count("*").alias("_seen"))
-    return materialize(seen.where(F.col("_salts") > 1).orderBy(F.desc("_seen")).limit(slices).drop("_seen"))
+    wanted = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(wanted)
+    hottest = seen.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(slices)
+    return materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(slices))))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:

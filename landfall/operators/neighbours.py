@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.frames import spread
 from landfall.operators.joins import lookup_join
 from landfall.sources.scratch import materialize
 
@@ -22,14 +23,9 @@ def _places(text: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.length(text)))
 
 
-def _dealt_out(texts: DataFrame) -> DataFrame:
-    """Use every partition, since each text is about to become many rows."""
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "scope", "text")
-
-
 def _signatures(texts: DataFrame, side: str) -> DataFrame:
     text, place = F.col("text"), F.col("place")
-    placed = texts.select("scope", text, F.xxhash64("scope", text).alias("id")).withColumn("place", _places(text))
+    placed = spread(texts, "text").withColumn("id", F.xxhash64("scope", text)).withColumn("place", _places(text))
     signed = placed.select(F.xxhash64("scope", _without(text, place)).alias("signature"), "id", place)
     return signed.repartition("signature").toDF("signature", f"{side}_id", f"{side}_place")
 
@@ -47,8 +43,8 @@ def within_one_edit(left: DataFrame, right: DataFrame | None = None) -> DataFram
     Only hashes are shuffled, and the texts are compared at the end. Two texts that lose a code point
     at the same place and become equal always are a pair, so the work follows the size of the result.
     """
-    left = materialize(_dealt_out(left))
-    other = left if right is None else materialize(_dealt_out(right))
+    left = materialize(left)
+    other = left if right is None else materialize(right)
     here, there = F.col("left_place"), F.col("right_place")
     aligned = (here == there) | (here == 0) | (there == 0)
     if right is None:
@@ -61,13 +57,14 @@ def within_one_edit(left: DataFrame, right: DataFrame | None = None) -> DataFram
     if right is None:
         first, second = F.least(first, second), F.greatest(first, second)
     pairs = texts.where(F.col("left.scope") == F.col("right.scope")).select(
-        "left.scope", first.alias("left_text"), second.alias("right_text"), F.levenshtein(first, second, 1).alias("distance")
+        "left.scope", first.alias("left_text"), second.alias("right_text")
     )
-    return pairs.where(F.col("distance") >= 0)
+    return pairs.withColumn("distance", F.levenshtein("left_text", "right_text", 1)).where(F.col("distance") >= 0)
 
 
 def _shortened(texts: DataFrame, edits: int, name: str) -> DataFrame:
-    forms, form = _dealt_out(texts).select("scope", F.col("text").alias(name), F.col("text").alias("form")), F.col("form")
+    form = F.col("form")
+    forms = spread(texts, "text").select("scope", F.col("text").alias(name), F.col("text").alias("form"))
     for _ in range(edits):
         forms = forms.withColumn("place", _places(form)).withColumn("form", _without(form, F.col("place")))
     return forms.drop("place")

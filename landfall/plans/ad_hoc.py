@@ -14,7 +14,8 @@ def ready_statements(model: Model) -> dict[str, str]:
     return {
         "row_counts": "\nUNION ALL\n".join(
             f"SELECT '{entity.name}' AS entity, count_if(staged) AS staging_rows, count_if(NOT staged) AS target_rows "
-            f"FROM (SELECT true AS staged FROM {entity.staging_table} UNION ALL SELECT false FROM {entity.target_table})"
+            f"FROM (SELECT true AS staged FROM {entity.staging_table} "
+            f"UNION ALL SELECT false FROM {entity.target_table})"
             for entity in model.entities
         ),
         "control_total": (

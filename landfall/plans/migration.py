@@ -159,7 +159,8 @@ class Migration:
         """One row per entity with its row and exception counts, and the run's headline figures beside them."""
         headline = self.headline().drop("errors", "warnings")
         is_reject = F.col("rule_id").isin(*(entity.key_rule_id for entity in self.model.entities))
-        kinds = {"rejected_rows": is_reject, "errors": F.col("severity") == ERROR, "warnings": F.col("severity") == WARN}
+        severity = F.col("severity")
+        kinds = {"rejected_rows": is_reject, "errors": severity == ERROR, "warnings": severity == WARN}
         return (
             self.warehouse.read(stages.ROW_COUNTS)
             .join(self.warehouse.read(stages.RULE_COUNTS), ["run_id", "entity"], "left")

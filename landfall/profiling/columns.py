@@ -14,7 +14,7 @@ from landfall.functions.text import cleaned, text_shape
 from landfall.loading.landing import Extracts
 from landfall.operators.frames import union_all
 from landfall.profiling.values import FIELD, Frequencies
-from landfall.spec import Flag, Tables
+from landfall.spec import Entity, Flag, Tables
 
 SAMPLE_SIZE = 5
 TYPE_THRESHOLD_PCT = 95
@@ -79,17 +79,16 @@ def profile_files(extracts: Extracts) -> DataFrame:
     return profile.select("entity", "file_name", "column_name", (F.col("place") + 1).alias("ordinal"), *MEASURES)
 
 
+def _count_populated(staged: DataFrame, entity: Entity) -> DataFrame:
+    populated = (F.count(cleaned(name)).alias(name) for name in entity.field_names)
+    counts = staged.agg(F.lit(entity.name).alias("_entity"), F.count("*").alias("_rows"), *populated)
+    long_form = counts.unpivot(["_entity", "_rows"], entity.field_names, "column_name", "populated")
+    return long_form.withColumnsRenamed({"_entity": "entity", "_rows": "total_rows"})
+
+
 def completeness(staging: Tables) -> DataFrame:
     """Only the ``COMPLETENESS`` measures, which take one scan and shuffle no values."""
-    counts = union_all(
-        staged.agg(
-            F.count("*").alias("total_rows"),
-            F.map_from_arrays(
-                F.lit(entity.field_names), F.array(*(F.count(cleaned(name)) for name in entity.field_names))
-            ).alias("counts"),
-        ).select(F.lit(entity.name).alias("entity"), "total_rows", F.explode("counts").alias("column_name", "populated"))
-        for entity, staged in staging.items()
-    )
+    counts = union_all(_count_populated(staged, entity) for entity, staged in staging.items())
     return _with_completeness(counts).select(*FIELD, *COMPLETENESS)
 
 

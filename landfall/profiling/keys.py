@@ -1,89 +1,128 @@
-"""Searching for the smallest column sets that nearly identify a row."""
+"""Searching for the smallest column sets that nearly identify a row.
+
+The result is exact, although few sets are counted in full. A superset of a key is a key and a subset of a
+non-key is none, so only the sets on the border between the two need a proof. An estimate proposes that
+border. A key is then proved by counting all rows, and a non-key by counting until it has too many repeats.
+Whatever a wrong estimate leaves open is counted again in a further pass.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.tables import local_table
 
 MAX_COLUMNS = 14
-_GUIDE_COMBINATIONS = 10_000
+_ESTIMATE_ROWS = 5_000
+_HASH_RANGE = 1 << 52
+# A pass shuffles no more than a few times the table, unless it is small anyway.
+_TABLES_PER_PASS = 3
+_SMALL_PASS_ROWS = 8_000_000
 _SCHEMA = "column_names string, column_count int, distinct_combinations long, total_rows long"
 
 # A set of columns is a bit mask over their places.
 ColumnSet = int
 
 
-def _within(inner: ColumnSet, outer: ColumnSet) -> bool:
-    return inner & outer == inner
+class _Tally(NamedTuple):
+    rows: int = 0
+    repeats: int = 0
 
-
-def _each_set(rows: DataFrame, sets: Iterable[ColumnSet]) -> DataFrame:
-    """Every row once per set, with null in the columns outside that ``_set``."""
-    listed = F.from_json(F.lit(str(sorted(sets))), "array<int>")
-    masked = (
-        F.when(F.col("_set").bitwiseAND(1 << place) != 0, F.col(name)).alias(name)
-        for place, name in enumerate(rows.columns)
-    )
-    return rows.withColumn("_set", F.explode(listed)).select("_set", *masked)
+    @property
+    def repeat_share(self) -> float:
+        return self.repeats / max(self.rows, 1)
 
 
-def _count_exactly(rows: DataFrame, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
-    return dict(_each_set(rows, sets).distinct().groupBy("_set").count().collect())
+def _within(inner: ColumnSet, outer: ColumnSet) -> bool:
+    return inner & outer == inner
 
 
-def _guess_keys(rows: DataFrame, sets: Iterable[ColumnSet], row_count: int, share: float) -> set[ColumnSet]:
-    """The sets that look like keys, judged by how often the combinations in one hash range repeat."""
-    hashes = rows.select(*(F.xxhash64(name).alias(name) for name in rows.columns))
-    digests = _each_set(hashes, sets).select("_set", F.xxhash64(*rows.columns).alias("digest"))
-    in_range = F.pmod("digest", F.lit(math.ceil(row_count / _GUIDE_COMBINATIONS))) == 0
-    repeats = digests.where(in_range).groupBy("_set", "digest").count().groupBy("_set").agg(F.avg("count"))
-    return {columns for columns, average in repeats.collect() if average * share <= 1}
+def _tally(rows: DataFrame, portions: Mapping[ColumnSet, float]) -> dict[ColumnSet, _Tally]:
+    """For each set, the rows and repeats among the given portion of its value combinations, chosen by their hash."""
+    listed = json.dumps([{"_set": columns, "_portion": portion} for columns, portion in portions.items()])
+    member = [F.col("_set").bitwiseAND(1 << place) != 0 for place in range(len(rows.columns))]
+    # Each value is hashed once, and the hash of a combination is put together from those.
+    hashes = {f"_hash_{place}": F.xxhash64(F.lit(place), name) for place, name in enumerate(rows.columns)}
+    parts = (F.when(inside, F.col(name)).otherwise(0) for inside, name in zip(member, hashes))
+    combined = reduce(lambda left, right: left.bitwiseXOR(right), parts)
+    counts = (
+        rows.withColumns(hashes)
+        .select("*", F.inline(F.from_json(F.lit(listed), "array<struct<_set int, _portion double>>")))
+        .where(combined.bitwiseAND(_HASH_RANGE - 1) < F.col("_portion") * _HASH_RANGE)
+        .groupBy("_set", *(F.when(inside, F.col(name)) for inside, name in zip(member, rows.columns)))
+        .agg(F.count("*").alias("_rows"))
+        .groupBy("_set")
+        .agg(F.sum("_rows"), F.sum(F.col("_rows") - 1))
+    )
+    return dict.fromkeys(portions, _Tally()) | {columns: _Tally(*figures) for columns, *figures in counts.collect()}
 
 
-def _border(undecided: set[ColumnSet], likely_keys: set[ColumnSet], width: int) -> set[ColumnSet]:
-    """The smallest likely keys and the largest likely non-keys. If the guesses hold, they decide all other sets."""
+def _border(keys: set[ColumnSet], others: set[ColumnSet], width: int) -> set[ColumnSet]:
+    """The smallest likely keys and the largest likely non-keys."""
     bits = [1 << place for place in range(width)]
-    keys, others = undecided & likely_keys, undecided - likely_keys
     smallest = {columns for columns in keys if not any(columns & bit and columns ^ bit in keys for bit in bits)}
     largest = {columns for columns in others if not any(~columns & bit and columns | bit in others for bit in bits)}
     return smallest | largest
 
 
-def minimal_keys(table: DataFrame, columns: Sequence[str], percent: int = 99) -> DataFrame:
-    """The column sets with as many value combinations as ``percent`` of the rows, and no smaller such set inside.
+def _estimate_repeats(rows: DataFrame, sets: set[ColumnSet], row_count: int) -> dict[ColumnSet, float]:
+    tallies = _tally(rows, dict.fromkeys(sets, _ESTIMATE_ROWS / row_count))
+    return {columns: tally.repeat_share for columns, tally in tallies.items()}
+
+
+def _plan_pass(
+    estimates: Mapping[ColumnSet, float], width: int, row_count: int, tolerance: float
+) -> dict[ColumnSet, float]:
+    """The border sets to count next, each with a portion that should show more repeats than a key may have."""
+    likely_keys = {columns for columns, share in estimates.items() if share <= tolerance}
+    portions = {}
+    for columns in sorted(_border(likely_keys, set(estimates) - likely_keys, width)):
+        needed = 1.0 if columns in likely_keys else 1.5 * tolerance / estimates[columns]
+        portions[columns] = min(1.0, needed + _ESTIMATE_ROWS / row_count)
+        if sum(portions.values()) >= max(_TABLES_PER_PASS, _SMALL_PASS_ROWS / row_count):
+            break
+    return portions
+
+
+def _search(rows: DataFrame, row_count: int, percent: int) -> dict[ColumnSet, int]:
+    """Keys with their numbers of combinations. All minimal keys are among them."""
+    width, tolerance = len(rows.columns), 1 - percent / 100
+    undecided = set(range(1, 1 << width))
+    portions = {1 << place: 1.0 for place in range(width)}
+    keys, estimates = {}, {}
+    while True:
+        for counted, tally in _tally(rows, portions).items():
+            if tally.repeats * 100 > row_count * (100 - percent):
+                undecided -= {other for other in undecided if _within(other, counted)}
+            elif tally.rows == row_count:
+                keys[counted] = row_count - tally.repeats
+                undecided -= {other for other in undecided if _within(counted, other)}
+            else:
+                estimates[counted] = 0.0
+        if not undecided:
+            return keys
+        estimates = estimates or _estimate_repeats(rows, undecided, row_count)
+        portions = _plan_pass({columns: estimates[columns] for columns in undecided}, width, row_count, tolerance)
+
 
-    The result is exact. A superset of a key is a key and a subset of a non-key is none, so only the sets on
-    the border between the two need counting. An estimate proposes that border; exact counts over all rows
-    decide, and sets that a wrong guess leaves open are counted in a further pass.
-    """
+@scratch_scope()
+def minimal_keys(table: DataFrame, columns: Sequence[str], percent: int = 99) -> DataFrame:
+    """The column sets with as many value combinations as ``percent`` of the rows, and no smaller such set inside."""
     if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"A key search tries all subsets; choose at most {MAX_COLUMNS} columns")
+        raise ValueError(f"A key search considers all subsets; choose at most {MAX_COLUMNS} columns")
     rows = materialize(table.select(*columns))
     row_count = rows.count()
-    singles = {1 << place for place in range(len(columns))}
-    undecided = set(range(1, 1 << len(columns))) if row_count else set()
-    keys: dict[ColumnSet, int] = {}
-    likely_keys = None
-    candidates = singles
-    while undecided:
-        for counted, distinct in _count_exactly(rows, candidates).items():
-            if distinct * 100 >= row_count * percent:
-                keys[counted] = distinct
-                undecided -= {other for other in undecided if _within(counted, other)}
-            else:
-                undecided -= {other for other in undecided if _within(other, counted)}
-        if undecided and likely_keys is None:
-            likely_keys = _guess_keys(rows, undecided, row_count, percent / 100)
-        candidates = _border(undecided, likely_keys or set(), len(columns))
+    keys = _search(rows, row_count, percent) if row_count else {}
     found = []
-    for key, distinct in keys.items():
+    for key, combinations in keys.items():
         if not any(other != key and _within(other, key) for other in keys):
             names = sorted(name for place, name in enumerate(columns) if key >> place & 1)
-            found.append((",".join(names), len(names), distinct, row_count))
+            found.append((",".join(names), len(names), combinations, row_count))
     return local_table(table.sparkSession, found, _SCHEMA)

@@ -90,7 +90,8 @@ def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each staged field determines each other field of its entity."""
-    return union_all(relations.dependencies(staged, entity) for entity, staged in read_staging(spark, data_dir).items())
+    staging = read_staging(spark, data_dir)
+    return union_all(for_each(spark, staging, lambda entity: relations.dependencies(staging[entity], entity)).values())
 
 
 def profile_inclusion(spark: SparkSession, data_dir: str) -> DataFrame:

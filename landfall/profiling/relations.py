@@ -7,51 +7,75 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.text import cleaned
-from landfall.operators.frames import spread
+from landfall.loading.targets import trimmed
+from landfall.operators.frames import spread, union_all
+from landfall.operators.joins import lookup_join
 from landfall.profiling.values import Frequencies
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import local_table
 from landfall.spec import Entity
 from landfall.spec.entities import POSITION
 
 
-def dependencies(staged: DataFrame, entity: Entity) -> DataFrame:
-    """How far each field determines each other field, over the records in which both are filled.
+def _majorities(records: DataFrame, width: int) -> DataFrame:
+    """For a ``value`` of field ``from``, the most records it has with one value of field ``to``, where that is over 1.
 
-    ``violating_records`` is the fewest records to remove for the dependency to hold. Value pairs are
-    counted once for both directions, and every step is a partial aggregation that absorbs hot values.
+    Value pairs are counted once for both directions, and most of them, which occur once, go no further.
     """
-    names = entity.field_names
-    left, right = F.col("left"), F.col("right")
-    field_pairs = F.array(
-        *(F.struct(F.lit(a).alias("left"), F.lit(b).alias("right")) for a, b in combinations(range(len(names)), 2))
-    )
-    together = (
-        spread(staged, *POSITION)
-        .select(F.array(*map(cleaned, names)).alias("values"))
-        .select("values", F.inline(field_pairs))
-        .select(left, right, F.col("values")[left].alias("left_value"), F.col("values")[right].alias("right_value"))
+    left, right, values = F.col("left"), F.col("right"), F.col("values")
+    pairs = (F.struct(F.lit(a).alias("left"), F.lit(b).alias("right")) for a, b in combinations(range(width), 2))
+    repeated = (
+        records.select(values, F.inline(F.array(*pairs)))
+        .select(left, right, values[left].alias("left_value"), values[right].alias("right_value"))
         .dropna()
         .groupBy("left", "right", "left_value", "right_value")
         .count()
+        .where(F.col("count") > 1)
     )
     directions = F.array(
         F.struct(left.alias("from"), right.alias("to"), F.col("left_value").alias("value")),
         F.struct(right.alias("from"), left.alias("to"), F.col("right_value").alias("value")),
     )
-    outvoted = F.col("records") - F.col("majority")
-    measures = (
-        together.select(F.inline(directions), "count")
-        .groupBy("from", "to", "value")
-        .agg(F.sum("count").alias("records"), F.max("count").alias("majority"))
-        .groupBy("from", "to")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("group_count"),
-            F.count_if(outvoted > 0).alias("conflicting_groups"),
-            F.sum(outvoted).alias("violating_records"),
-        )
+    directed = repeated.select(F.inline(directions), "count")
+    return directed.groupBy("from", "to", "value").agg(F.max("count").alias("majority"))
+
+
+def dependencies(staged: DataFrame, entity: Entity) -> DataFrame:
+    """How far each field determines each other field, over the records in which both are filled.
+
+    ``violating_records`` is the fewest records to remove for the dependency to hold. Each determinant value
+    is first booked as if all its records disagreed, and the ``_majorities`` that do agree are then taken off.
+    """
+    names, key = entity.field_names, entity.natural_key
+    rows = trimmed(spread(staged, *POSITION), entity)
+    filled = F.array(*(F.count(name) for name in names)).alias("filled")
+    cells = rows.select(*names, F.posexplode(F.array(*names)).alias("_from", "_value"))
+    groups = materialize(cells.groupBy("_from", "_value").agg(filled).toDF("from", "value", "filled")).dropna()
+    records, majority = F.col("records"), F.col("majority")
+    booked = groups.select("from", F.posexplode("filled").alias("to", "records")).select(
+        "from",
+        "to",
+        records.alias("record_count"),
+        (records > 0).cast("int").alias("group_count"),
+        (records > 1).cast("int").alias("conflicting_groups"),
+        F.greatest(records - 1, F.lit(0)).alias("violating_records"),
+    )
+
+    # A natural key that occurs once is in no repeated pair, and most of them do.
+    place = names.index(key)
+    repeated_keys = groups.where((F.col("from") == place) & (F.col("filled")[place] > 1))
+    marked = lookup_join(rows, repeated_keys.select("value", "value").toDF(key, "_repeated_key"), key)
+    paired = marked.select(F.array(*("_repeated_key" if name == key else name for name in names)).alias("values"))
+    agreeing = _majorities(paired, len(names)).join(groups.where(F.array_max("filled") > 1), ["from", "value"])
+    taken_off = agreeing.select(
+        "from",
+        "to",
+        (-(majority == F.col("filled")[F.col("to")]).cast("int")).alias("conflicting_groups"),
+        (1 - majority).alias("violating_records"),
     )
+
+    sums = (F.sum(name).alias(name) for name in booked.columns[2:])
+    measures = union_all([booked, taken_off]).groupBy("from", "to").agg(*sums)
     listed = local_table(
         staged.sparkSession,
         [(a, b, entity.name, names[a], names[b]) for a, b in permutations(range(len(names)), 2)],

@@ -61,6 +61,12 @@ class Warehouse:
         self._schemas[path] = rows.schema
         return self.read(name, step)
 
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that must not exist yet, and return what was stored."""
+        rows.write.parquet(self.path(name))
+        self._schemas[self.path(name)] = rows.schema
+        return self.read(name)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several tables at the same time."""
         return for_each(self.spark, tables, lambda name: self.write(name, tables[name]))

@@ -44,9 +44,8 @@ class LateParents(StreamingJob):
     def waiting(self) -> DataFrame:
         """The early records so far: ``resolved`` with the time their parent landed, or still an ``orphan``."""
         outcome = F.when(F.col("known_at").isNull(), "orphan").otherwise("resolved")
-        return self._waiting.read().select(
-            *POSITION, self.child.natural_key, self.field, outcome.alias("outcome"), F.col("known_at").alias("resolved_at")
-        )
+        record = [*POSITION, self.child.natural_key, self.field]
+        return self._waiting.read().select(*record, outcome.alias("outcome"), F.col("known_at").alias("resolved_at"))
 
     def _note_parents(self, events: DataFrame, number: int) -> DataFrame:
         """Store the parents that are new or now known earlier, and return their ids."""

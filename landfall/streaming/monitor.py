@@ -48,7 +48,8 @@ class LoadMonitor(StreamingJob):
             )
             for entity, stream in streams.items()
         )
-        return self.start(records.groupBy(*self.files.key).agg(*(F.sum(name).alias(name) for name in FIGURES)), interval)
+        per_file = records.groupBy(*self.files.key).agg(*(F.sum(name).alias(name) for name in FIGURES))
+        return self.start(per_file, interval)
 
     def process(self, batch: DataFrame, number: int) -> None:
         touched = self.files.commit(batch, number).select(*HOUR).distinct()

@@ -23,7 +23,8 @@ def _advance(table: KeyedTable, batch: DataFrame, number: int, entity: Entity, c
     """Commit, for each key in the batch, its last record in source order so far and its ``record_count``."""
     key = entity.natural_key
     values = [name for name in columns if name != key]
-    rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, F.col("_record_count").alias("record_count"))
+    record_count = F.col("_record_count").alias("record_count")
+    rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, record_count)
     if table.commits(before=number):
         rows = (
             rows.unionByName(table.rows_for(natural_keys(batch, entity), before=number))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ VIOLATION_COLUMNS = ("entity", "natural_key", "rule_id", "severity", "field", "b
 ParentKeys = Mapping[str, DataFrame]
 
 
-@cache
+@lru_cache
 def _breach(check: Check, field: str, today: date, found: str) -> Column:
     """Whether a row breaks a check. For a reference, the column ``found`` is null where the parent is missing."""
     value = F.col(field)
@@ -32,7 +32,7 @@ def _breach(check: Check, field: str, today: date, found: str) -> Column:
     return F.when(value.isNull(), check.null_fails).otherwise(fails)
 
 
-@cache
+@lru_cache
 def _describe(rules: tuple[Rule, ...], doubles: frozenset[str]) -> dict[str, Column]:
     """The columns that describe a violation of the rule at place ``_rule_no``."""
     about = {

@@ -46,7 +46,8 @@ def _dirty(rng: random.Random, values: list[str], blank_share: float = 0.08) ->
 
 def _ids(prefix: str, count: int) -> list[str]:
     """Keys, of which the first is a hot one that is drawn a third of the time."""
-    return [f"{prefix}{number}" for number in range(count)] + [f"{prefix}0"] * (count // 2) + [f"{prefix.lower()}1", "é"]
+    keys = [f"{prefix}{number}" for number in range(count)]
+    return keys + keys[:1] * (count // 2) + [keys[1].lower(), "é"]
 
 
 def _staging(rng: random.Random, count: int, **pools: list[str]) -> list[dict]:

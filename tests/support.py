@@ -150,7 +150,7 @@ def assert_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Ite
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, re.sub(", tz=[^]]*", "", str(field.type))) for field in table.schema]
 
 
 def assert_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:

@@ -66,7 +66,8 @@ def test_rounding_follows_the_exact_binary_value(spark, places):
     rng = random.Random(3)
     ties = [(rng.randint(-(10 ** rng.randint(1, 16)), 10**6) + 0.5) / 10**places for _ in range(4_000)]
     near_ties = [math.nextafter(tie, toward) for tie in ties for toward in (math.inf, -math.inf)]
-    numbers = [2.675, 0.125, 0.025, 6.25, 1e23, 1e26, math.nextafter(1e26, 0), *ties, *near_ties, *random_doubles(4_000)]
+    edges = [2.675, 0.125, 0.025, 6.25, 1e23, 1e26, math.nextafter(1e26, 0)]
+    numbers = edges + ties + near_ties + random_doubles(4_000)
     wanted = [Decimal(f"{number:.{places}f}") if abs(number) < 10**26 else None for number in numbers]
     assert evaluate(spark, lambda number: round_exact(number, places), numbers, "double") == wanted
 

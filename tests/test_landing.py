@@ -15,7 +15,9 @@ from landfall.sources.csv_records import read_lines, to_records
 from tests.support import LOAD_TIME, assert_rows, session_with, write_files
 
 DELIVERY = {
-    "products_a b+%.csv": 'currency,note,"product_id"\r\n\r\nusd,x, P1 \r\n,"two\r\nlines",""\r\nEUR\r\n,,P3,surplus\r\n',
+    "products_a b+%.csv": (
+        'currency,note,"product_id"\r\n\r\nusd,x, P1 \r\n,"two\r\nlines",""\r\nEUR\r\n,,P3,surplus\r\n'
+    ),
     "products.csv": 'product_id,Category,product_name\nP4,toys,"a ""b"", c\\"',
     "products_header_only.csv": ",".join(PRODUCTS.field_names) + "\n",
     "suppliers_1.csv": 'ignored,"never closed\n',
@@ -39,8 +41,8 @@ def random_csv(seed: int) -> str:
 @pytest.mark.parametrize("split_bytes", [150, 1 << 20])
 def test_records_equal_those_of_python_however_files_are_split(spark, tmp_path, split_bytes):
     files = {f"{seed}.csv": random_csv(seed) for seed in range(3)}
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
-    lines = read_lines(session.read, write_files(tmp_path, files))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    lines = read_lines(session_with(spark, settings).read, write_files(tmp_path, files))
     wanted = [
         (name, number, fields)
         for name, text in files.items()

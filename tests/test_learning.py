@@ -38,7 +38,7 @@ def test_routing_beats_the_usual_owner_of_each_rule(larger_sample):
             owners[rule][ticket["owner"]] += 1
     held_out = [ticket for ticket in tickets if ticket["owner"] and not trains_routing(ticket)]
     baseline = mean(t["owner"] == (owners[t["rule_id"]] or owners[None]).most_common(1)[0][0] for t in held_out)
-    predicted = {row.defect_id: row.predicted_owner for row in larger_sample.run(queries.defect_owner_routing).collect()}
+    predicted = dict(larger_sample.run(queries.defect_owner_routing).select("defect_id", "predicted_owner").collect())
     assert mean(predicted[ticket["defect_id"]] == ticket["owner"] for ticket in held_out) >= baseline + 0.10
 
 

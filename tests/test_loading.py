@@ -16,6 +16,7 @@ from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, read_staged, read_st
 from landfall.sources.tables import read_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ERROR, Entity, Field, Required, Rule
+from landfall.spec.entities import POSITION
 from tests.support import assert_rows, report_rows, staged
 
 
@@ -43,8 +44,8 @@ def test_a_rejected_record_displaces_nothing(spark):
 
 def test_accepted_and_rejected_records_make_up_the_input(awkward):
     orders = read_staged(*awkward, ORDERS)
-    parts = [part.select("_source_file", "_source_row") for part in (accepted(orders, ORDERS), rejected(orders, ORDERS))]
-    assert_rows(parts[0].union(parts[1]), orders.select("_source_file", "_source_row"))
+    kept, dropped = (split(orders, ORDERS).select(*POSITION) for split in (accepted, rejected))
+    assert_rows(kept.union(dropped), orders.select(*POSITION))
 
 
 def test_cleaning_twice_changes_nothing_more(awkward):
@@ -63,5 +64,6 @@ def test_mapped_tables_are_typed_and_stay_inside_the_warehouse(spark, awkward, w
 
 
 def test_an_entity_refuses_a_rule_on_an_unknown_field():
+    rule = Rule("R", ERROR, "size", Required(), "No size")
     with pytest.raises(ValueError, match="no field size"):
-        Entity("parts", "dim_parts", "key", ("id",), "K", (Field("id"),), rules=(Rule("R", ERROR, "size", Required(), ""),))
+        Entity("parts", "dim_parts", "key", ("id",), "K", (Field("id"),), rules=(rule,))

@@ -47,8 +47,9 @@ def test_duplicates_without_any_equal_value_are_found_and_namesakes_are_not(spar
         place = rng.randrange(len(text))
         return text[:place] + rng.choice(["", "#"]) + text[place + 1 :]
 
-    people = [(f"p{n}", "common name" if n % 3 == 0 else word(), word(), word(), rng.choice("ABCD")) for n in range(900)]
-    copies = [(f"q{key}", mistyped(name), mistyped(email), word(), land) for key, name, email, _, land in people[1:180:3]]
+    people = [(f"p{n}", word() if n % 3 else "common name", word(), word(), rng.choice("ABCD")) for n in range(900)]
+    originals = people[1:180:3]
+    copies = [(f"q{key}", mistyped(name), mistyped(email), word(), land) for key, name, email, _, land in originals]
     records = local_table(spark, people + copies, "id string, name string, email string, phone string, country string")
     scores = score_pairs(records, "id", ["name", "email", "phone"], ["country"]).collect()
     assert {(row.id_a, row.id_b) for row in scores if row.match_probability > 0.5} == {(k[1:], k) for k, *_ in copies}

@@ -22,12 +22,16 @@ from tests.support import assert_rows, assert_table, report_rows, rows_of, write
 CLEAN = {
     "customers.csv": "customer_id,email,signup_date,segment,credit_limit\nC1,a@shop.example,2020-01-02,smb,10\n",
     "products.csv": "product_id,unit_price,currency\nP1,2.50,usd\n",
-    "orders.csv": "order_id,customer_id,product_id,order_date,quantity,unit_price,status\nO1,C1,P1,1/2/2024,3,2.5,completed\n",
+    "orders.csv": (
+        "order_id,customer_id,product_id,order_date,quantity,unit_price,status\nO1,C1,P1,1/2/2024,3,2.5,completed\n"
+    ),
 }
 DIRTY = {
     **CLEAN,
     "customers_late.csv": "customer_id,email\n ,b@shop.example\n",
-    "orders_late.csv": "order_id,customer_id,product_id,quantity,unit_price,status\nO2,C9,P1,9,9,x\nO2,C9,P1,1,4,Completed\n",
+    "orders_late.csv": (
+        "order_id,customer_id,product_id,quantity,unit_price,status\nO2,C9,P1,9,9,x\nO2,C9,P1,1,4,Completed\n"
+    ),
 }
 
 
@@ -115,7 +119,8 @@ def test_nothing_can_be_resumed_in_an_unused_warehouse(warehouse):
 
 
 def test_the_profile_needs_no_other_stage(spark, extract_dir, warehouse):
-    Migration(warehouse, RETAIL, CUTOVER_RUN, Extracts.in_folder(spark, extract_dir, RETAIL.entities)).run_stage("profile")
+    extracts = Extracts.in_folder(spark, extract_dir, RETAIL.entities)
+    Migration(warehouse, RETAIL, CUTOVER_RUN, extracts).run_stage("profile")
     logged = spark.read.parquet(warehouse.path("run_log")).select("step", "entity", "metric_value")
     assert_rows(logged, [("profile", "customers", 2.0), ("profile", "products", 1.0), ("profile", "orders", 3.0)])
 

@@ -39,7 +39,8 @@ def test_distinct_estimates(sketched):
 
 
 def test_heavy_hitters(sketched):
-    counts = {(row["entity"], row["column_name"], row["value"]): row["records"] for row in sketched.rows("value_frequencies")}
+    frequencies = sketched.rows("value_frequencies")
+    counts = {(row["entity"], row["column_name"], row["value"]): row["records"] for row in frequencies}
     populated = Counter()
     for key, records in counts.items():
         populated[key[:2]] += records
@@ -92,7 +93,8 @@ def test_the_key_search_is_exact_whatever_the_estimate_says(spark, monkeypatch):
     sizes = {"a": 3, "b": 10, "c": 40, "d": 200, "e": 1}
     rows = [{name: rng.choice([None, *range(size)]) for name, size in sizes.items()} for _ in range(200)]
     table = local_table(spark, [row.values() for row in rows], ", ".join(f"{name} int" for name in sizes))
-    monkeypatch.setattr(keys, "_guess_keys", lambda rows, sets, *_: set(rng.sample(sorted(sets), len(sets) // 2)))
+    monkeypatch.setattr(keys, "_ESTIMATE_ROWS", 1)
+    monkeypatch.setattr(keys, "_estimate_repeats", lambda rows, sets, _: {each: rng.choice([0, 0.9]) for each in sets})
     assert_rows(keys.minimal_keys(table, list(sizes)), keys_by_brute_force(rows, list(sizes)))
 
 

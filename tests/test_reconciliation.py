@@ -24,7 +24,8 @@ def test_a_lost_row_and_a_lost_cent_are_noticed(spark):
     order = {"customer_id": "C", "product_id": "P", "quantity": "1", "unit_price": "10", "status": "completed"}
     orders = staged(spark, ORDERS, [{"order_id": key, **order} for key in ("A", "B", "B", " ")])
     damaged = target_rows(orders, ORDERS).where("order_id = 'A'").withColumn("net_amount", F.lit(Decimal("19.99")))
-    assert_rows(explain_delta(account_for_staging({ORDERS: orders}), {ORDERS: damaged}), [("orders", 4, 1, 1, 1, 1, False)])
+    balance = explain_delta(account_for_staging({ORDERS: orders}), {ORDERS: damaged})
+    assert_rows(balance, [("orders", 4, 1, 1, 1, 1, False)])
     totals = match_totals(source_figures(orders, COMPLETED_NET), damaged, COMPLETED_NET)
     assert_rows(totals.select("difference", "totals_match"), [(Decimal("0.01"), False)])
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.sources.commits import AppendTable, KeyedTable
 from landfall.sources.files import exists
@@ -62,7 +61,7 @@ def test_a_failed_commit_leaves_the_table_readable(spark, warehouse):
     table = KeyedTable(warehouse, "numbers", ["id"])
     table.commit(spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        table.commit(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.commit(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
     assert table.read().count() == 2
     table.commit(spark.range(3))
     assert (table.commits(), table.read().count()) == ([0, 1], 3)

@@ -72,7 +72,8 @@ def test_live_totals(awkward, warehouse, play):
     play(job, lambda streams: job.start(streams[ORDERS]))
     totals = defaultdict(Counter)
     for order in awkward.rows("fact_orders"):
-        totals[order["status"] or "UNMAPPED"].update(rows=1, gross=order["gross_amount"] or 0, net=order["net_amount"] or 0)
+        gross, net = order["gross_amount"] or 0, order["net_amount"] or 0
+        totals[order["status"] or "UNMAPPED"].update(rows=1, gross=gross, net=net)
     assert_rows(job.totals(), [(status, *sums.values()) for status, sums in totals.items()])
 
 
@@ -114,7 +115,8 @@ def test_late_parents(awkward, warehouse, play):
     for order in order_rows(awkward, "conformed_records"):
         since = known.get(order["customer_id"])
         if order["accepted"] and (since is None or since > order["_loaded_at"]):
-            wanted.append((*pick([order], *POSITION, "order_id", "customer_id")[0], "resolved" if since else "orphan", since))
+            record = [order[name] for name in (*POSITION, "order_id", "customer_id")]
+            wanted.append((*record, "resolved" if since else "orphan", since))
     assert_rows(job.waiting(), wanted)
 
 
