@@ -159,8 +159,7 @@ def infer_types(values: Frequencies) -> DataFrame:
     )
     text = F.struct(F.lit("text").alias("suggested_type"), F.lit(0).cast("long").alias("misfits"))
     return (
-        values.fields
-        .join(counts, "field_no", "left")
+        values.fields.join(counts, "field_no", "left")
         .fillna(0)
         .withColumn("choice", F.coalesce(*options, text))
         .select(*FIELD, "populated", *(f"{kind}_values" for kind in fits), "choice.*")
