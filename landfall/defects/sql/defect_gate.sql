@@ -1,7 +1,8 @@
 WITH findings AS (
     SELECT entity, rule_id, true AS is_exception,
            (SELECT bool_and(is_closed) FROM tickets
-            WHERE [entity, natural_key, rule_id] IS NOT DISTINCT FROM [raised.entity, raised.natural_key, raised.rule_id]
+            WHERE [entity, natural_key, rule_id]
+                IS NOT DISTINCT FROM [raised.entity, raised.natural_key, raised.rule_id]
            ) AS is_closed
     FROM placed_exceptions AS raised
     WHERE severity = 'ERROR'

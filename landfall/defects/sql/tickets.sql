@@ -1,5 +1,6 @@
 -- The distinct tracker rows with their text trimmed.
-SELECT *, coalesce(lower(status) = 'closed', false) AS is_closed, coalesce(lower(severity) = 'error', false) AS is_blocking
+SELECT *, coalesce(lower(status) = 'closed', false) AS is_closed,
+       coalesce(lower(severity) = 'error', false) AS is_blocking
 FROM (
     SELECT DISTINCT defect_id, date_raised, date_resolved,
            nullif(regexp_replace(COLUMNS(['entity', 'natural_key', 'rule_id', 'severity', 'owner', 'status']),

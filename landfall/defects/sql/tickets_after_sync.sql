@@ -11,7 +11,8 @@ WITH judged AS (
 )
 SELECT defect_id AS prior_id, entity, natural_key, rule_id,
        CASE merge_outcome WHEN 'kept' THEN status WHEN 'closed' THEN 'Closed' ELSE 'Open' END AS status, date_raised,
-       CASE merge_outcome WHEN 'kept' THEN date_resolved WHEN 'closed' THEN DATE '2026-06-20' END AS date_resolved, merge_outcome
+       CASE merge_outcome WHEN 'kept' THEN date_resolved
+       WHEN 'closed' THEN DATE '2026-06-20' END AS date_resolved, merge_outcome
 FROM judged
 UNION ALL
 SELECT NULL, *, 'Open', DATE '2026-06-20', NULL, 'raised'

@@ -1,4 +1,5 @@
-SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, discount_pct, gross_amount, net_amount, status,
+SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, discount_pct, gross_amount, net_amount,
+       status,
        _source_file, _source_row,
        CASE WHEN early THEN 'kept' WHEN bool_or(rehearsed) OVER (PARTITION BY order_id) THEN 'replaced'
             ELSE 'inserted' END AS merge_outcome

@@ -1 +1,2 @@
-SELECT *, coalesce(trunc(number_value) <> number_value, false) AS truncated FROM conform_numbers WHERE field = 'quantity'
+SELECT *, coalesce(trunc(number_value) <> number_value, false) AS truncated
+FROM conform_numbers WHERE field = 'quantity'

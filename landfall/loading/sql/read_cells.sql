@@ -3,7 +3,8 @@ SELECT *,
        CASE WHEN field = 'country' AND lower(value) IN ('usa', 'us', 'united states') THEN 'USA'
             WHEN field = 'country' AND lower(value) IN ('uk', 'united kingdom') THEN 'UK'
             WHEN field = 'country' AND lower(value) IN ('spain', 'china', 'india', 'brazil', 'mexico', 'canada')
-              OR field = 'segment' AND lower(value) IN ('enterprise', 'consumer') THEN upper(value[1]) || lower(value[2:])
+              OR field = 'segment' AND lower(value) IN ('enterprise', 'consumer')
+                  THEN upper(value[1]) || lower(value[2:])
             WHEN field = 'segment' AND lower(value) = 'smb'
               OR field = 'status' AND lower(value) IN ('completed', 'shipped', 'cancelled', 'pending', 'returned')
               OR field = 'currency' AND upper(value) IN ('USD', 'EUR', 'GBP') THEN upper(value)

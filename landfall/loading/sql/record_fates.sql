@@ -11,5 +11,6 @@ SELECT *,
        accepted AND row_number() OVER (
            PARTITION BY entity, natural_key, accepted ORDER BY _source_file DESC, _source_row DESC) = 1 AS survives,
        accepted AND early AND row_number() OVER (
-           PARTITION BY entity, natural_key, accepted, early ORDER BY _source_file DESC, _source_row DESC) = 1 AS rehearsed
+           PARTITION BY entity, natural_key, accepted, early ORDER BY _source_file DESC, _source_row DESC) = 1
+               AS rehearsed
 FROM records

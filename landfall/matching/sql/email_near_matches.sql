@@ -12,5 +12,6 @@ WITH emails AS (
     FROM gaps AS a JOIN gaps AS b USING (head, tail)
     WHERE a.email < b.email
 )
-SELECT email_a, email_b, a.customers AS customers_a, b.customers AS customers_b, list_has_any(a.names, b.names) AS same_last_name
+SELECT email_a, email_b, a.customers AS customers_a, b.customers AS customers_b,
+       list_has_any(a.names, b.names) AS same_last_name
 FROM pairs JOIN emails AS a ON a.email = email_a JOIN emails AS b ON b.email = email_b

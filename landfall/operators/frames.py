@@ -23,11 +23,14 @@ def side_by_side(figures: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFr
     return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in by))
 
 
-def fan_out(rows: DataFrame, keep: Sequence[Column | str], cases: Iterable[Column]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, keep: Sequence[Column | str], cases: Iterable[Column], schema: str | None = None
+) -> DataFrame:
     """One row for each of the struct ``cases`` that is not null, with its fields beside ``keep``.
 
-    This is a union of filtered selects that reads the input once.
+    This is a union of filtered selects that reads the input once. Give the cases' ``schema`` if there may be none.
     """
+    cases = list(cases) or [F.lit(None).cast(f"struct<{schema}>")]
     exploded = rows.select(*keep, F.explode(F.array(*cases)).alias("_case"))
     return exploded.where(F.col("_case").isNotNull()).select("*", "_case.*").drop("_case")
 

@@ -1,6 +1,7 @@
 SELECT entity, natural_key,
        CASE WHEN rules IS NOT NULL THEN 'quarantine'
-            WHEN entity = 'orders' AND natural_key IN (SELECT order_id FROM order_parents WHERE problem = 'invalid') THEN 'hold'
+            WHEN entity = 'orders' AND natural_key IN (SELECT order_id FROM order_parents WHERE problem = 'invalid')
+                THEN 'hold'
             ELSE 'release' END AS disposition,
        coalesce(rules, '') AS error_rules
 FROM dedupe_keep_last

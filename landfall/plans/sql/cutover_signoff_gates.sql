@@ -1,7 +1,8 @@
 WITH gates(target_version, gate_no, findings) AS (
     SELECT unnest(['final', 'rehearsal']), 1, count(*) FROM extract_manifest_check WHERE outcome <> 'complete'
     UNION ALL
-    SELECT unnest(['final', 'rehearsal']), 5, coalesce(sum(open_error_defects + untracked_errors), 0)::BIGINT FROM defect_gate
+    SELECT unnest(['final', 'rehearsal']), 5, coalesce(sum(open_error_defects + untracked_errors), 0)::BIGINT
+    FROM defect_gate
     UNION ALL
     SELECT target_version, 6, count(*) FILTER (NOT balanced) FROM recon_delta_explained GROUP BY target_version
     UNION ALL

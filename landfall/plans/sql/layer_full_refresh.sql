@@ -2,7 +2,8 @@ WITH sizes(table_name, numbered, row_counts) AS (
     SELECT 'stg_' || entity, false, [count(*) FILTER (early), count(accepted)]
     FROM entities LEFT JOIN record_fates USING (entity) GROUP BY entity
     UNION ALL
-    SELECT if(entity = 'orders', 'fact_', 'dim_') || entity, true, [count(*) FILTER (rehearsed), count(*) FILTER (survives)]
+    SELECT if(entity = 'orders', 'fact_', 'dim_') || entity, true,
+           [count(*) FILTER (rehearsed), count(*) FILTER (survives)]
     FROM entities LEFT JOIN record_fates USING (entity) GROUP BY entity
     UNION ALL
     SELECT 'exceptions', true, [

@@ -9,4 +9,5 @@ WITH measures AS (
     WHERE observed_value > 0
     GROUP BY field, product_id
 )
-SELECT * FROM measures JOIN peers USING (field, product_id) WHERE peer_count >= 5 AND observed_value >= 50 * median_value
+SELECT * FROM measures JOIN peers USING (field, product_id)
+WHERE peer_count >= 5 AND observed_value >= 50 * median_value

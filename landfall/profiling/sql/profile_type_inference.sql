@@ -8,7 +8,8 @@ WITH counts AS (
 )
 SELECT *,
        CASE WHEN populated = 0 THEN 'text'
-            WHEN 20 * flag_values >= 19 * populated THEN 'flag' WHEN 20 * integer_values >= 19 * populated THEN 'integer'
+            WHEN 20 * flag_values >= 19 * populated THEN 'flag'
+            WHEN 20 * integer_values >= 19 * populated THEN 'integer'
             WHEN 20 * number_values >= 19 * populated THEN 'number' WHEN 20 * date_values >= 19 * populated THEN 'date'
             ELSE 'text' END AS suggested_type,
        populated - CASE suggested_type WHEN 'flag' THEN flag_values WHEN 'integer' THEN integer_values

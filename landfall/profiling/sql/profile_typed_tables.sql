@@ -16,12 +16,13 @@ WITH tables AS (
     FROM (SELECT 1) LEFT JOIN (SELECT true AS present, * FROM lineitem) ON true
 ), cells AS (
     SELECT table_name, column_name, present, cell.kind = 'VARCHAR' AS is_text,
-           CASE WHEN is_text
-                THEN nullif(regexp_replace(cell.text, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '')
+           CASE WHEN is_text THEN nullif(
+                    regexp_replace(cell.text, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '')
                 WHEN cell.text = '-0.0' THEN '0.0' ELSE cell.text END AS value
     FROM tables UNPIVOT (cell FOR column_name IN (COLUMNS('^._')))
 )
-SELECT table_name, column_name, count(present) AS total_rows, count(value) AS populated, total_rows - populated AS null_blank,
+SELECT table_name, column_name, count(present) AS total_rows, count(value) AS populated,
+       total_rows - populated AS null_blank,
        count(DISTINCT value) AS distinct_values,
        CASE WHEN is_text THEN coalesce(min(length(value)), 0)::INTEGER END AS min_len,
        CASE WHEN is_text THEN coalesce(max(length(value)), 0)::INTEGER END AS max_len

@@ -5,7 +5,8 @@ WITH links(child_table, child_column, parent_table) AS (VALUES
 ), children(child_column, id) AS (
     SELECT 'n_regionkey', n_regionkey FROM nation UNION ALL SELECT 'c_nationkey', c_nationkey FROM customer
     UNION ALL SELECT 's_nationkey', s_nationkey FROM supplier UNION ALL SELECT 'o_custkey', o_custkey FROM orders
-    UNION ALL SELECT unnest(['l_orderkey', 'l_partkey', 'l_suppkey']), unnest([l_orderkey, l_partkey, l_suppkey]) FROM lineitem
+    UNION ALL SELECT unnest(['l_orderkey', 'l_partkey', 'l_suppkey']), unnest([l_orderkey, l_partkey, l_suppkey])
+    FROM lineitem
 ), parents(parent_table, id) AS (
     SELECT 'region', r_regionkey FROM region UNION ALL SELECT 'nation', n_nationkey FROM nation
     UNION ALL SELECT 'customer', c_custkey FROM customer UNION ALL SELECT 'orders', o_orderkey FROM orders

@@ -3,7 +3,8 @@ SELECT entity, natural_key, field,
               OR field IN ('credit_limit', 'unit_price') AND number_value IS NULL
               OR field = 'quantity' AND integer_value IS NULL
               OR field = 'status' AND known_code IS NULL THEN 'nulled'
-            WHEN field = 'discount_pct' AND number_value IS NULL OR field = 'active' AND known_code IS NULL THEN 'defaulted'
+            WHEN field = 'discount_pct' AND number_value IS NULL OR field = 'active' AND known_code IS NULL
+                THEN 'defaulted'
             WHEN field = 'quantity' AND integer_value <> number_value THEN 'truncated' END AS loss,
        value AS source_value,
        [entity, natural_key, field] IN (SELECT [entity, natural_key, field] FROM target_violations) AS reported

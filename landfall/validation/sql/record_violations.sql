@@ -1,14 +1,17 @@
 -- The rules that each accepted record breaks, against the final dimensions and against the rehearsal's.
 WITH parents AS (
-    SELECT entity AS parent, natural_key AS id, bool_or(early) AS in_rehearsal FROM record_fates WHERE accepted GROUP BY ALL
+    SELECT entity AS parent, natural_key AS id, bool_or(early) AS in_rehearsal
+    FROM record_fates WHERE accepted GROUP BY ALL
 ), tests AS (
     SELECT entity, natural_key, _source_file, _source_row, survives, rehearsed,
            customer.in_rehearsal AS customer_early, product.in_rehearsal AS product_early,
            CASE entity
                WHEN 'customers' THEN [
-                   ('C-EMAIL-01', 'ERROR', 'email', email, email IS NULL OR regexp_matches(email, '[\t-\r\x1c-\x1f\x85\p{Z}]')
+                   ('C-EMAIL-01', 'ERROR', 'email', email,
+                       email IS NULL OR regexp_matches(email, '[\t-\r\x1c-\x1f\x85\p{Z}]')
                        OR NOT regexp_full_match(email, '[^@]+@[^@]+\.[^@]+')),
-                   ('C-SEG-01', 'WARN', 'segment', segment, coalesce(segment, '') NOT IN ('Enterprise', 'SMB', 'Consumer')),
+                   ('C-SEG-01', 'WARN', 'segment', segment,
+                       coalesce(segment, '') NOT IN ('Enterprise', 'SMB', 'Consumer')),
                    ('C-CREDIT-01', 'WARN', 'credit_limit', NULL, credit_limit IS NULL),
                    ('C-CREDIT-02', 'ERROR', 'credit_limit', credit_limit::VARCHAR, credit_limit < 0),
                    ('C-DATE-01', 'WARN', 'signup_date', NULL, signup_date IS NULL),
@@ -33,7 +36,8 @@ WITH parents AS (
     WHERE accepted
 )
 SELECT entity, natural_key, _source_file, _source_row, survives, rehearsed, rule_no,
-       test[1] AS rule_id, test[2] AS severity, test[3] AS field, coalesce(test[4], 'None') AS bad_value, test[5] AS broken,
+       test[1] AS rule_id, test[2] AS severity, test[3] AS field, coalesce(test[4], 'None') AS bad_value,
+       test[5] AS broken,
        CASE test[1] WHEN 'O-FK-01' THEN customer_early IS NOT TRUE
                     WHEN 'O-FK-02' THEN product_early IS NOT TRUE
                     ELSE test[5] END AS broken_in_rehearsal

@@ -1,7 +1,8 @@
 SELECT entity, natural_key, rule_id, severity,
        CASE WHEN earlier AND later THEN 'persisting'
             WHEN earlier THEN 'fixed'
-            WHEN [entity, natural_key] IN (SELECT [entity, natural_key] FROM record_fates WHERE rehearsed) THEN 'regressed'
+            WHEN [entity, natural_key] IN (SELECT [entity, natural_key] FROM record_fates WHERE rehearsed)
+                THEN 'regressed'
             ELSE 'new' END AS outcome
 FROM (
     SELECT entity, natural_key, rule_id, severity,

@@ -47,7 +47,8 @@ def coercion_losses(staging: Tables, entity: Entity, today: date) -> DataFrame:
         )
         for name, loss in losses.items()
     )
-    return fan_out(checked.rows, entity.identity, cases).dropna(subset=["loss", "source_value"])
+    schema = "field string, loss string, source_value string, reported boolean"
+    return fan_out(checked.rows, entity.identity, cases, schema).dropna(subset=["loss", "source_value"])
 
 
 def compare_violations(earlier: CheckedRows, later: CheckedRows) -> DataFrame:
@@ -67,7 +68,7 @@ def compare_violations(earlier: CheckedRows, later: CheckedRows) -> DataFrame:
         outcome = F.when(before & after, "persisting").when(before, "fixed").when(~before, "regressed").otherwise("new")
         about = (F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.severity).alias("severity"))
         cases.append(F.when(before | after, F.struct(*about, outcome.alias("outcome"))))
-    return fan_out(both, entity.identity, cases)
+    return fan_out(both, entity.identity, cases, "rule_id string, severity string, outcome string")
 
 
 def parent_impact(staging: Tables, model: Model, date_field: str, today: date) -> DataFrame:

@@ -14,15 +14,19 @@ from landfall.sources.warehouse import Warehouse
 from tests import made_up_data
 from tests.support import Dataset, session_with
 
+# Tiny jobs end before the optimizing compiler or a large heap would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
-        "spark.driver.memory": "6g",
-        # Tiny jobs end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
