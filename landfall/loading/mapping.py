@@ -102,7 +102,10 @@ def plan_tables(
 
 
 def map_table(staged: DataFrame, table: MappedTable, codes: DataFrame) -> DataFrame:
-    """The entity's surviving records as ``natural_key`` and one typed column per mapping."""
+    """The entity's surviving records as ``natural_key`` and one typed column per mapping.
+
+    A mapping's default stands in for a null result, and is converted like any other text.
+    """
     sources = sorted({mapping.source_field for mapping in table.mappings.values()})
     rows = survivors(staged, table.entity, sources).withColumns({name: cleaned(name) for name in sources})
     columns = []

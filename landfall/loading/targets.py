@@ -12,6 +12,7 @@ from landfall.loading.keys import survivors
 from landfall.operators.joins import lookup_join
 from landfall.operators.numbering import number_rows
 from landfall.session import for_each
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Run, Tables
 from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
@@ -69,6 +70,7 @@ def build_target(staged: DataFrame, entity: Entity, run: Run) -> DataFrame:
     return rows.select(entity.surrogate_key, *entity.columns, *POSITION, *FIRST_POSITION, loaded_at)
 
 
+@scratch_scope()
 def store_targets(warehouse: Warehouse, staging: Tables, run: Run) -> dict[Entity, DataFrame]:
     """Replace the target table of every entity and return the tables as stored."""
 

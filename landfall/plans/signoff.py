@@ -16,6 +16,7 @@ from landfall.reconciliation.counts import account_for_staging, explain_delta
 from landfall.reconciliation.deliveries import check_manifest
 from landfall.reconciliation.totals import match_totals, source_figures
 from landfall.session import for_each
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ControlTotal, Run, Tables
 from landfall.validation.exceptions import find_exceptions
@@ -50,6 +51,7 @@ def total_balances(staging: Tables, versions: Versions, control: ControlTotal) -
     return _per_version(versions, lambda targets: match_totals(source, targets[control.entity], control))
 
 
+@scratch_scope()
 def evaluate_gates(
     evidence_store: Warehouse,
     staging: Tables,

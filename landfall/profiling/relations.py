@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Window
@@ -40,18 +41,31 @@ def _majorities(records: DataFrame, width: int) -> DataFrame:
     return directed.groupBy("from", "to", "value").agg(F.max("count").alias("majority"))
 
 
+def _value_groups(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each ``value`` of each field ``from``, how many of its records have each field ``filled``."""
+    cells = rows.select(*names, F.posexplode(F.array(*names)).alias("_from", "_value"))
+    filled = F.array(*(F.count(name) for name in names))
+    return materialize(cells.groupBy("_from", "_value").agg(filled).toDF("from", "value", "filled")).dropna()
+
+
+def _without_unique_keys(rows: DataFrame, groups: DataFrame, entity: Entity) -> DataFrame:
+    """Each record's ``values``, less a natural key that occurs once. Most do, and those are in no repeated pair."""
+    names, key = entity.field_names, entity.natural_key
+    place = names.index(key)
+    repeated = groups.where((F.col("from") == place) & (F.col("filled")[place] > 1))
+    marked = lookup_join(rows, repeated.select("value", "value").toDF(key, "_repeated_key"), key)
+    return marked.select(F.array(*("_repeated_key" if name == key else name for name in names)).alias("values"))
+
+
 def dependencies(staged: DataFrame, entity: Entity) -> DataFrame:
     """How far each field determines each other field, over the records in which both are filled.
 
     ``violating_records`` is the fewest records to remove for the dependency to hold. Each determinant value
-    is first booked as if all its records disagreed, and the ``_majorities`` that do agree are then taken off.
+    is first booked as if all its records disagreed, and the majorities that do agree are then taken off.
     """
-    names, key = entity.field_names, entity.natural_key
+    names, records, majority = entity.field_names, F.col("records"), F.col("majority")
     rows = trimmed(spread(staged, *POSITION), entity)
-    filled = F.array(*(F.count(name) for name in names)).alias("filled")
-    cells = rows.select(*names, F.posexplode(F.array(*names)).alias("_from", "_value"))
-    groups = materialize(cells.groupBy("_from", "_value").agg(filled).toDF("from", "value", "filled")).dropna()
-    records, majority = F.col("records"), F.col("majority")
+    groups = _value_groups(rows, names)
     booked = groups.select("from", F.posexplode("filled").alias("to", "records")).select(
         "from",
         "to",
@@ -60,20 +74,13 @@ def dependencies(staged: DataFrame, entity: Entity) -> DataFrame:
         (records > 1).cast("int").alias("conflicting_groups"),
         F.greatest(records - 1, F.lit(0)).alias("violating_records"),
     )
-
-    # A natural key that occurs once is in no repeated pair, and most of them do.
-    place = names.index(key)
-    repeated_keys = groups.where((F.col("from") == place) & (F.col("filled")[place] > 1))
-    marked = lookup_join(rows, repeated_keys.select("value", "value").toDF(key, "_repeated_key"), key)
-    paired = marked.select(F.array(*("_repeated_key" if name == key else name for name in names)).alias("values"))
-    agreeing = _majorities(paired, len(names)).join(groups.where(F.array_max("filled") > 1), ["from", "value"])
-    taken_off = agreeing.select(
+    majorities = _majorities(_without_unique_keys(rows, groups, entity), len(names))
+    taken_off = majorities.join(groups.where(F.array_max("filled") > 1), ["from", "value"]).select(
         "from",
         "to",
         (-(majority == F.col("filled")[F.col("to")]).cast("int")).alias("conflicting_groups"),
         (1 - majority).alias("violating_records"),
     )
-
     sums = (F.sum(name).alias(name) for name in booked.columns[2:])
     measures = union_all([booked, taken_off]).groupBy("from", "to").agg(*sums)
     listed = local_table(

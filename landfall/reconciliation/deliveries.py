@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.functions.logic import total, verdict
 from landfall.loading.keys import has_keys
 from landfall.operators.frames import side_by_side, union_all
-from landfall.spec import ERROR, WARN, ControlTotal, Entity, Tables
+from landfall.spec import ERROR, WARN, ControlTotal, Entity, Rule, Tables
 from landfall.validation.rules import check_staged
 
 FILE = ["entity", "file_name"]
@@ -44,9 +43,26 @@ def check_manifest(staging: Tables, manifest: DataFrame) -> DataFrame:
     return files.select(*FILE, "wave", declared, arrived.alias("landed_rows"), outcome.alias("outcome"))
 
 
+def _exception_figures(entity: Entity, counts: Mapping[Rule, str]) -> dict[str, Column]:
+    """A file's ``errors``, ``warnings`` and ``top_rule``, from its ``rejected_rows`` and a count column per rule."""
+    raised = [(entity.key_rule_id, ERROR, F.col("rejected_rows"))]
+    raised += [(rule.rule_id, rule.severity, F.col(name)) for rule, name in counts.items()]
+
+    def of_severity(wanted: str) -> Column:
+        return sum((count for _, severity, count in raised if severity == wanted), F.lit(0))
+
+    ranking = (
+        F.when(count > 0, F.struct((-count).alias("order"), F.lit(rule_id).alias("rule_id")))
+        for rule_id, _, count in raised
+    )
+    top_rule = F.array_min(F.array(*ranking))["rule_id"]
+    return {"errors": of_severity(ERROR), "warnings": of_severity(WARN), "top_rule": top_rule}
+
+
 def _file_outcomes(staging: Tables, entity: Entity, today: date, control: ControlTotal | None) -> DataFrame:
     checked = check_staged(staging, entity, today, control.columns if control else ())
     failing = checked.breaks(ERROR)
+    counts = {rule: f"_broke_{index}" for index, rule in enumerate(entity.rules)}
     landed = staging[entity].groupBy("_source_file").agg(
         F.count("*").alias("staging_rows"), F.count_if(~has_keys(entity)).alias("rejected_rows")
     )
@@ -54,28 +70,15 @@ def _file_outcomes(staging: Tables, entity: Entity, today: date, control: Contro
         F.count("*").alias("target_rows"),
         F.count_if(failing).alias("error_rows"),
         F.count_if(~failing & checked.breaks(WARN)).alias("warning_rows"),
-        *(F.count_if(broken).alias(f"_broke_{index}") for index, broken in enumerate(checked.broken.values())),
+        *(F.count_if(checked.broken[rule]).alias(name) for rule, name in counts.items()),
         *([control.sum.alias(control.name)] if control else []),
     )
-    raised = [(entity.key_rule_id, ERROR, "rejected_rows")]
-    raised += [(rule.rule_id, rule.severity, f"_broke_{index}") for index, rule in enumerate(checked.broken)]
-
-    def exceptions_of(severity: str) -> Column:
-        return reduce(operator.add, (F.col(name) for _, level, name in raised if level == severity), F.lit(0))
-
-    ranking = (
-        F.when(F.col(name) > 0, F.struct((-F.col(name)).alias("order"), F.lit(rule_id).alias("rule_id")))
-        for rule_id, _, name in raised
-    )
     figures = {
         "entity": F.lit(entity.name),
         "superseded_rows": F.col("staging_rows") - F.col("rejected_rows") - F.col("target_rows"),
-        "errors": exceptions_of(ERROR),
-        "warnings": exceptions_of(WARN),
-        "top_rule": F.array_min(F.array(*ranking))["rule_id"],
+        **_exception_figures(entity, counts),
     }
-    files = side_by_side([landed, loaded], ["_source_file"]).fillna(0).withColumns(figures)
-    return files.drop(*(name for _, _, name in raised[1:]))
+    return side_by_side([landed, loaded], ["_source_file"]).fillna(0).withColumns(figures).drop(*counts.values())
 
 
 def file_outcomes(staging: Tables, today: date, control: ControlTotal | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, NumericType, StringType
 
 from landfall.loading.targets import assign_surrogate_keys, target_rows
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.tables import collect_settings, local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Check, Entity, NotFuture, Pattern, Range, Reference, Required, Rule, Run, Tables
@@ -130,6 +131,7 @@ def check_catalog(staging: Tables, catalog: Catalog, run: Run) -> list[CheckedRo
     return checked
 
 
+@scratch_scope()
 def apply_catalog(warehouse: Warehouse, staging: Tables, rules: DataFrame, synonyms: DataFrame, run: Run) -> DataFrame:
     """Report the catalog's ``unusable_rules``, store the violations of the others as exceptions and return those."""
     catalog = read_catalog(rules, synonyms, staging)

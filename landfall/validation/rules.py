@@ -121,11 +121,11 @@ def check_staged(
     return check_rows(rows, entity, parents, today, rules, staging[entity])
 
 
-def check_staging(staging: Tables, today: date, columns: Sequence[str] = ()) -> dict[Entity, CheckedRows]:
+def check_staging(staging: Tables, today: date) -> dict[Entity, CheckedRows]:
     """``check_staged`` for every entity."""
-    return {entity: check_staged(staging, entity, today, columns) for entity in staging}
+    return {entity: check_staged(staging, entity, today) for entity in staging}
 
 
-def all_violations(checked: Iterable[CheckedRows], *keep: str) -> DataFrame:
+def all_violations(checked: Iterable[CheckedRows]) -> DataFrame:
     """The violations of several entities in one table."""
-    return union_all(rows.violations(*keep) for rows in checked)
+    return union_all(rows.violations() for rows in checked)
