@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
@@ -28,29 +28,67 @@ def lookup_join(
     Finding those takes a pass over ``rows``. Where they are dear to compute, give as ``census`` a table
     with about the same key frequencies, such as their source. It affects only the balance, never the result.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not _fits_broadcast(lookup):
-        lookup = materialize(lookup)
-        if not _fits_broadcast(lookup):
-            return salted_join(rows, lookup, hot_keys(rows if census is None else census, keys), how)
-    return rows.join(F.broadcast(lookup), keys, how)
+    return stored_lookup_join(rows, lookup if fits_broadcast(lookup) else materialize(lookup), on, how, census)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def stored_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` for a lookup that is read straight from files, so that its size is known."""
+    keys = _listed(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, hot_keys(rows if census is None else census, keys), how)
+
+
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """A ``stored_lookup_join`` that needs no sample, as the lookup's column ``count`` counts each key's rows."""
+    keys = _listed(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    wanted = F.ceil(F.max(count) / ROWS_PER_SALT).alias("_salts")
+    hot = _hottest(lookup.where(F.col(count) > ROWS_PER_SALT).groupBy(*keys).agg(wanted))
+    return salted_join(rows, lookup, hot, how)
+
+
+def with_group_totals(
+    rows: DataFrame, by: str | Sequence[str], count: str, *totals: Column, having: Column | None = None
+) -> DataFrame:
+    """Give each row its group's size as ``count`` and its group's ``totals``, in groups that meet ``having``.
+
+    A window would gather each group in one task. This aggregates and joins back, so ``rows`` is read twice.
+    Rows with a null key are in no group.
+    """
+    groups = rows.groupBy(*_listed(by)).agg(F.count("*").alias(count), *totals)
+    return counted_join(rows, materialize(groups if having is None else groups.where(having)), by, count)
+
+
+def _listed(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys that a sample shows to be frequent, each with the number of ``_salts`` to spread it over.
+    """The keys that a sample shows to be frequent, each with the number of ``_salts`` to spread it over."""
+    fraction = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt)
+    wanted = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+    return _hottest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(wanted))
+
+
+def _hottest(keys: DataFrame) -> DataFrame:
+    """The keys that want the most ``_salts``.
 
     A key outside the ``n`` most frequent holds under ``1 / n`` of the rows, so a list of a few keys per
     shuffle partition is enough, whatever the size of the table.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt)
-    wanted = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
-    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(wanted)
-    hottest = seen.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(slices)
+    slices = _SLICES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = keys.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(slices)
     return materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(slices))))
 
 

@@ -42,14 +42,20 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Set the content of a small file and return its full address."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
 
 
 class TemporaryFolder:

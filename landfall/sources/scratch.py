@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
@@ -28,7 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application or scope."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"landfall-{purpose}")
+    folder = TemporaryFolder(spark, shared_root(spark), f"landfall-{purpose}")
     if scope := _scope.get():
         scope.callback(folder.release)
     return folder.path
@@ -42,13 +45,41 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    # Building dictionaries costs more than it saves on a copy that is read a few times.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a written copy.
 
     Unlike a cache or an RDD checkpoint, Parquet lets each reader prune columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    # Building dictionaries costs more than it saves on a copy that is read a few times.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as soon as it ends, unless the session has a setting of its own."""
+    with ExitStack() as undo:
+        if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+            undo.callback(spark.conf.unset, _FREE_SHUFFLES_SETTING)
+        yield
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a table so that its result is materialized and all its other disk space is freed.
+
+    A job made of such steps needs the disk of its largest step, not the sum of all.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "step")
+        with scratch_scope(), _freeing_shuffles(rows.sparkSession):
+            return _written(step(rows, *arguments, **options), folder)
+
+    return run

@@ -8,7 +8,7 @@ import pytest
 
 from landfall.sources.commits import AppendTable, KeyedTable
 from landfall.sources.files import exists
-from landfall.sources.scratch import scratch_folder, scratch_scope
+from landfall.sources.scratch import materialize, scratch_folder, scratch_scope, stored_step
 from landfall.sources.tables import MAX_SETTINGS_ROWS, collect_settings, local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_rows
@@ -76,6 +76,20 @@ def test_a_scope_frees_only_its_own_scratch(spark):
     assert outer.startswith(spark.conf.get("spark.checkpoint.dir", ""))
 
 
+def test_a_stored_step_keeps_only_its_result_and_leaves_the_settings_alone(spark):
+    files, settings = [], spark.conf.getAll
+
+    @stored_step
+    def doubled(rows):
+        copy = materialize(rows)
+        files.extend(copy.inputFiles())
+        return copy.union(copy)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert files and not any(exists(spark, file) for file in files)
+    assert spark.conf.getAll == settings
+
+
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         collect_settings(spark.range(MAX_SETTINGS_ROWS + 1), "catalog")
