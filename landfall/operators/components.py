@@ -7,17 +7,11 @@ Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 202
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup_join
-from landfall.sources.scratch import materialize
-
-# What contraction leaves is finished in one task once it has no more edges than this.
-REMAINDER_EDGES = 100_000
+from landfall.operators.joins import counted_join, stored_lookup_join
+from landfall.sources.scratch import materialize, stored_step
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -26,12 +20,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("order"), end.alias("id")) for end in (node, neighbour))
     # A leaf goes by id, so that a whole star collapses into its smallest node at once.
     leader = F.when(F.count("*") == 1, F.least(node, F.min(neighbour))).otherwise(F.least(own, F.min(other))["id"])
-    return both_ways.groupBy(node).agg(leader.alias("leader"))
+    return both_ways.groupBy(node).agg(leader.alias("leader"), F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), end, "inner")
+        edges = counted_join(edges, leaders.toDF(end, f"{end}_leader", "degree"), end, "degree").drop("degree")
     return _simple(edges.select("a_leader", "b_leader"))
 
 
@@ -41,35 +35,17 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(*batch.to_pydict().values()):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")
-
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+@stored_step
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that a two-column table links to another, one node of its ``component`` as a label."""
     edges = materialize(_simple(edges))
     passes = []
-    while not passes or edges.count() > remainder_edges:
+    while not passes or edges.count():
         passes.append(materialize(_choose_leaders(edges, seed=len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
-    labels = _finish(edges)
-    for leaders in reversed(passes):
-        traced = lookup_join(leaders, labels.toDF("leader", "component"), "leader")
-        labels = materialize(traced.select("node", F.coalesce("component", "leader").alias("component")))
+    labels = passes.pop().select("node", F.col("leader").alias("component"))
+    while passes:
+        traced = stored_lookup_join(passes.pop(), labels.toDF("leader", "component"), "leader")
+        labels = traced.select("node", F.coalesce("component", "leader").alias("component"))
+        labels = materialize(labels) if passes else labels
     return labels

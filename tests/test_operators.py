@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
-from landfall.operators.joins import hot_keys, lookup_join, salted_join
+from landfall.operators.joins import hot_keys, lookup_join, salted_join, with_group_totals
 from landfall.operators.neighbours import near_dictionary_words, within_one_edit
 from landfall.operators.numbering import number_rows
 from landfall.operators.quantiles import exact_quantiles
@@ -44,6 +44,14 @@ def test_salting_spreads_a_hot_key_over_the_partitions(shuffling_spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 100_000
 
 
+def test_group_totals_reach_every_row_without_gathering_a_hot_group(shuffling_spark):
+    key = F.when(F.col("id") < 190_000, -1).otherwise(F.col("id") % 9_000)
+    rows = shuffling_spark.range(200_000).withColumn("key", key)
+    totalled = with_group_totals(rows, "key", "size", F.min("id").alias("first"), having=F.col("size") > 1)
+    assert_rows(totalled.groupBy("size").agg(F.count("*"), F.min("first")), [(2, 2_000, 190_000), (190_000, 190_000, 0)])
+    assert max(size for _, size in totalled.groupBy(F.spark_partition_id()).count().collect()) < 100_000
+
+
 def test_a_small_lookup_is_broadcast(spark):
     joined = lookup_join(spark.range(10**9), spark.range(10), "id")
     assert "BroadcastHashJoin" in physical_plan(joined)
@@ -94,12 +102,11 @@ def test_dictionary_words_within_two_edits(spark):
     assert_rows(near_dictionary_words(table, dictionary, 2), _near(product(texts, words), 2))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_tangle(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     rng = random.Random(6)
     chain = rng.sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 300)), (500, 500), (600, 601), (601, 600)]
     edges += [(rng.randint(700, 760), rng.randint(700, 760)) for _ in range(40)]
-    labels = connected_components(local_table(spark, edges, "a int, b int"), remainder_edges)
+    labels = connected_components(local_table(spark, edges, "a int, b int"))
     found = {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
     assert found == {cluster for cluster in clusters_of(edges) if len(cluster) > 1}
