@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.logic import any_of, bit_of
 from landfall.functions.text import column
 from landfall.operators.frames import planned_bytes
 from landfall.sources.scratch import materialize
 
+# A bitmap of this many 64-bit words takes 16 MB, so it may always be broadcast.
+BITMAP_WORDS = 1 << 21
 ROWS_PER_SALT = 10_000
 _SIGHTINGS_PER_SALT = 50
 _SLICES_PER_PARTITION = 4
@@ -65,6 +68,40 @@ def with_group_totals(
     return counted_join(rows, materialize(groups if having is None else groups.where(having)), by, count)
 
 
+def sparse_join(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """Left-join stored lookups that match few rows. Each has two columns: its key, and about how many rows hold that.
+
+    The keys of a lookup too large to broadcast are hashed into a bitmap of bounded size. Only the rows that one of the
+    bitmaps lets through are shuffled.
+    """
+    large, suspect = [], F.lit(False)
+    for lookup in lookups:
+        key, count = lookup.columns
+        if fits_broadcast(lookup):
+            rows = rows.join(F.broadcast(lookup), key, "left")
+        else:
+            rows = sift(rows, lookup, F.xxhash64(key), count)
+            large, suspect = [*large, lookup], suspect | F.col(count)
+    if not large:
+        return rows
+    flags = [lookup.columns[1] for lookup in large]
+    suspects, others = (rows.where(side).drop(*flags) for side in (suspect, ~suspect))
+    for lookup in large:
+        suspects = counted_join(suspects, lookup, *lookup.columns, "left")
+    return suspects.unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, listed: DataFrame, number: Column, flag: str) -> DataFrame:
+    """Add a ``flag`` that is false only if none of the ``listed`` rows has the row's 64-bit ``number``.
+
+    The numbers are folded into a bitmap of at most ``BITMAP_WORDS`` words, so ``rows`` is never shuffled.
+    """
+    word, bit = F.pmod(F.shiftright(number, 6), F.lit(BITMAP_WORDS)).cast("long"), bit_of(number)
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.withColumn(flag, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop(*bitmap.columns)
+
+
 def _listed(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
@@ -95,11 +132,12 @@ def _hottest(keys: DataFrame) -> DataFrame:
 def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
     """A shuffle join that cuts each of the ``hot_keys`` into slices and copies its lookup rows to every slice.
 
-    The salt is a hash of the row, which a retried task repeats.
+    The salt is a hash of the row, which a retried task repeats. Rows with a null key match nothing and go anywhere.
     """
     keys, salts = hot.drop("_salts").columns, F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
+    salt = F.when(any_of(column(key).isNull() for key in keys), row_hash).otherwise(F.pmod(row_hash, salts))
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt)
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
