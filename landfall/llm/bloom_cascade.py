@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.documents import bit_of
+from landfall.functions.logic import bit_of
 from landfall.sources.scratch import materialize, scratch_scope
 
 # A filter with this many probes errs on one key in 2 ** 7.

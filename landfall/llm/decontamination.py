@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.functions.logic import bit_of
 from landfall.llm.batches import list_column, map_texts
-from landfall.llm.documents import bit_of, texts_of
+from landfall.llm.documents import texts_of
 from landfall.llm.tiling import greedy_tiles
 from landfall.llm.words import covered, split_terms
 from landfall.operators.joins import stored_lookup_join, with_group_totals

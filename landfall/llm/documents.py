@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import fits_broadcast
+from landfall.operators.joins import fits_broadcast, sift
 from landfall.sources.scratch import materialize, stored_step
 
-# An id bitmap has at most this many 64-bit words, whatever the number of ids, so it may always be broadcast.
-BITMAP_WORDS = 1 << 21
 # No sampled text may take more than this share of the sample's bytes.
 _LARGEST_SAMPLED_SHARE = 1 / 16
 
@@ -22,22 +20,13 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def bit_of(number: Column) -> Column:
-    """The 64-bit word in which only the bit ``number mod 64`` is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
 def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` may be among those of ``ids``, and the rest, whose id certainly is not.
 
-    The ids are folded into a bitmap of bounded size, so no text is shuffled. Ids ``64 * BITMAP_WORDS`` apart
-    share a bit, which lets more documents into the first part and never fewer.
+    No text is shuffled. Ids far apart may be taken for each other, which lets more documents into the first part.
     """
-    word, bit = F.pmod(F.shiftright("doc_id", 6), F.lit(BITMAP_WORDS)), bit_of(F.col("doc_id"))
-    bitmap = ids.groupBy(word.cast("long").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = documents.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    possible = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return marked.where(possible).drop(*bitmap.columns), marked.where(~possible).drop(*bitmap.columns)
+    marked, possible = sift(documents, ids, F.col("doc_id"), "_possible"), F.col("_possible")
+    return marked.where(possible).drop(possible), marked.where(~possible).drop(possible)
 
 
 def attach(documents: DataFrame, findings: DataFrame, on: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -6,15 +6,17 @@ without mandatory trigrams, such as a run of hex digits, is run on all documents
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.documents import BITMAP_WORDS, texts_of
+from landfall.functions.arrays import once, running
+from landfall.llm.documents import texts_of
 from landfall.llm.trigram_index import trigram_index, trigram_query, with_candidates
 from landfall.operators.frames import spread
+from landfall.operators.joins import BITMAP_WORDS
 
 REDACTED = "[REDACTED]"
 _SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
@@ -51,26 +53,11 @@ FORMAT_RULES = (
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if a lambda reads it for every element of an array."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
-def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
-    """Each element merged with all before it, in log(n) passes. Zero must be neutral for ``merge``."""
-
-    def widen(partial: Column, power: Column) -> Column:
-        reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: merge(own, F.coalesce(F.get(partial, at - reach), F.lit(0))))
-
-    return _once(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen))
-
-
 def _rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """The spans of one rule. A match ends at the summed lengths of the matches and gaps so far."""
     matches, groups = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     strides = F.zip_with(matches, F.split(text, rule.pattern), lambda hit, gap: F.length(hit) + F.length(gap))
-    ends = _running(strides.cast("array<bigint>"), lambda own, before: own + before)
+    ends = running(strides.cast("array<bigint>"), lambda own, before: own + before)
     found = F.arrays_zip(matches.alias("match"), groups.alias("group"), ends.alias("end"))
     secrets = F.filter(found, lambda hit: F.length(hit["group"]) >= rule.min_length)
     spans = F.transform(
@@ -125,6 +112,6 @@ def redacted(text: Column, secrets: Column, placeholder: str = REDACTED) -> Colu
         return F.concat(F.array_join(F.transform(secrets, leading_up_to), ""), tail)
 
     # With four bytes to a code point, a piece is cut out without walking the text from its start.
-    wide, reached = F.encode(text, "UTF-32"), _running(secrets["end"].cast("array<bigint>"), F.greatest)
-    rewritten = _once(wide, lambda data: _once(reached, lambda ends: rewrite(data, ends)))
+    wide, reached = F.encode(text, "UTF-32"), running(secrets["end"].cast("array<bigint>"), F.greatest)
+    rewritten = once(wide, lambda data: once(reached, lambda ends: rewrite(data, ends)))
     return F.when(F.size(secrets) > 0, rewritten).otherwise(text)

@@ -17,7 +17,7 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.documents import bit_of
+from landfall.functions.logic import bit_of
 
 _PLACEHOLDER = "\x7f"
 _CHUNK_BYTES = 4096
