@@ -157,15 +157,15 @@ def _unitigs(steps: DataFrame, texts: DataFrame, k: int) -> DataFrame:
 
 @stored_step
 def _repeats(texts: DataFrame, k: int) -> DataFrame:
-    """For each ``doc_id``, as ``requests``, where a unitig of an earlier document lies and what its digest is."""
+    """For each ``doc_id``, as ``requests``, where a unitig of an earlier ``source`` lies and what its digest is."""
     occurrences = _shared_segments(texts, k)
     steps = _steps(_spelled_segments(occurrences, texts, k))
     unitigs = _unitigs(steps, texts, k).select("edge", "uses", "n_words", "digest", F.col("doc_id").alias("source"))
     entries = counted_join(steps.select("edge", "segment", "offset", "copies"), unitigs, "edge", "uses")
     entries = materialize(entries.drop("edge", "uses"))
     spans = counted_join(occurrences.drop("n_words"), entries, "segment", "copies").where("doc_id > source")
-    span = F.struct((F.col("place") + F.col("offset")).alias("place"), "n_words", "digest")
-    return spans.groupBy("doc_id").agg(F.collect_set(span).alias("requests"), F.min("source").alias("first_source"))
+    span = F.struct((F.col("place") + F.col("offset")).alias("place"), "n_words", "digest", "source")
+    return spans.groupBy("doc_id").agg(F.collect_set(span).alias("requests"))
 
 
 def _cut_out(batch: pa.RecordBatch) -> list:
@@ -180,7 +180,9 @@ def _cut_out(batch: pa.RecordBatch) -> list:
     dropped = np.sort(np.concatenate([ranges(words.starts[gone], reach - words.starts[gone]), feeds]))
     offsets = words.text_offsets - np.searchsorted(dropped, words.text_offsets)
     kept = binary_column(np.delete(words.data, dropped), offsets).view(pa.string())
-    return [batch["doc_id"], kept, words.counts, words.count_words(removed), batch["first_source"]]
+    n_removed, first_source = words.count_words(removed), np.full(len(batch), np.iinfo(np.int64).max)
+    np.minimum.at(first_source, words.owners[firsts[confirmed]], repeats.field("source").to_numpy()[confirmed])
+    return [batch["doc_id"], kept, words.counts, n_removed, pa.array(first_source, mask=n_removed == 0)]
 
 
 def remove_repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
