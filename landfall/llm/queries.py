@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from landfall.llm import quality
 from landfall.llm.decontamination import benchmark_overlaps, flag_contamination
 from landfall.llm.documents import texts_of
-from landfall.llm.language import fit_text_model, identify_languages, page_evidence
+from landfall.llm.language import document_evidence, fit_text_model, identify_languages, page_evidence
 from landfall.llm.licenses import find_licenses
 from landfall.llm.near_duplicates import Likeness, near_duplicates
 from landfall.llm.packing import cut_pieces, place_pieces
 from landfall.llm.repeated_spans import remove_repeated_spans
 from landfall.llm.secret_scan import GENERIC_RULES, with_secrets
-from landfall.llm.toxicity import fit_toxicity_model, score_toxicity
+from landfall.llm.toxicity import judge_toxicity
 from landfall.llm.url_filter import ALLOW, BLOCK, judge_urls
+from landfall.operators.frames import union_all
 from landfall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -58,16 +59,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth of the ids are ``held_out`` from learning, so that accuracy can be measured."""
     documents, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = judge_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each web page from its text, markup and address, with a text model learned from the documents."""
-    model = fit_text_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(page_evidence(read_table(spark, data_dir, "pages")), model)
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, from its text, markup and address, and of each document, from its text and source."""
+    documents, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    model = fit_text_model(documents)
+    judged = union_all(identify_languages(rows, model) for rows in (page_evidence(pages), document_evidence(documents)))
+    return judged.select("doc_id", *judged.drop("doc_id").columns)
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:

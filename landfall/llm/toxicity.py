@@ -1,105 +1,102 @@
 """Scoring documents for toxicity with a small convolutional network, and flagging them by language.
 
 The network is fitted to a bounded sample and broadcast; scoring is one scan without a shuffle. A score depends on the
-text alone. The language only chooses the threshold, since the network is less sure where it saw fewer examples.
+text alone. The language only chooses the threshold, since the network is less sure where it saw fewer examples. The
+thresholds come from a histogram of all labelled documents that the network has not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.logic import total
 from landfall.llm.batches import map_texts
 from landfall.llm.convnet import ConvNet, Design, train, word_buckets
 from landfall.llm.documents import bounded_sample
-from landfall.sources.scratch import materialize, scratch_scope
+from landfall.operators.joins import stored_lookup_join
+from landfall.sources.scratch import materialize, stored_step
 
 SAMPLE_ROWS = 16_000
 SAMPLE_BYTES = 64 << 20
-# One sampled document in this many is set aside to calibrate the thresholds.
-CALIBRATION_FOLDS = 4
+# One label in this many is never learned, so that some are left to calibrate on even if the sample could hold all.
+CALIBRATION_FOLDS = 10
 # With this many toxic examples, a language's own threshold counts as much as the common one.
 HALF_WEIGHT_EXAMPLES = 20
+_THRESHOLD_STEPS = 100
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A network, the ``thresholds`` of the languages it was calibrated on, and a ``common_threshold`` for the rest."""
+def _with_language(documents: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text, F.col("lang").cast("string"))
 
-    network: ConvNet
-    thresholds: Mapping[str, float]
-    common_threshold: float
 
+def fit_network(sample: DataFrame, design: Design = Design()) -> ConvNet:
+    """Learn ``toxic`` (0 or 1) from the whole texts of a ``bounded_sample``."""
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, fallback: float) -> float:
-    """The threshold with the best F1, the nearest to ``fallback`` on ties, and drawn towards it if examples are few."""
-    grid = np.array(sorted(np.arange(1, 100) / 100, key=lambda threshold: abs(threshold - fallback)))
-    flagged, toxic = scores >= grid[:, None], int(labels.sum())
-    f1 = 2 * flagged[:, labels == 1].sum(axis=1) / np.maximum(flagged.sum(axis=1) + toxic, 1)
-    return round(fallback + float(grid[f1.argmax()] - fallback) * toxic / (toxic + HALF_WEIGHT_EXAMPLES), 4)
+    def encode(batch: pa.RecordBatch) -> list:
+        return [batch["draw"], batch["toxic"], word_buckets(batch["text"], design)]
 
+    encoded = map_texts(sample, encode, "draw long, toxic int, words array<int>").toArrow().sort_by("draw")
+    return train([words.values.to_numpy() for words in encoded["words"]], encoded["toxic"].to_numpy(), design)
 
-@scratch_scope()
-def _training_set(documents: DataFrame, labels: DataFrame, design: Design, max_rows: int, max_bytes: int) -> pa.Table:
-    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    labelled = _with_language(documents).join(F.broadcast(materialize(drawn)), "doc_id")
 
-    def encode(batch: pa.RecordBatch) -> list:
-        return [batch["draw"], batch["lang"], batch["toxic"], word_buckets(batch["text"], design)]
+def score_texts(documents: DataFrame, network: ConvNet) -> DataFrame:
+    """For each row: ``doc_id``, ``lang`` and the ``score`` of its text, of which every window is seen."""
+    shared = documents.sparkSession.sparkContext.broadcast(network)
 
-    sample = bounded_sample(labelled, max_rows, max_bytes)
-    return map_texts(sample, encode, "draw long, lang string, toxic int, words array<int>").toArrow().sort_by("draw")
+    def score(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], batch["lang"], shared.value.scores(word_buckets(batch["text"], shared.value.design))]
 
+    return map_texts(_with_language(documents), score, "doc_id long, lang string, score double")
 
-def _with_language(documents: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return documents.select(F.col("doc_id").cast("long"), text, F.col("lang").cast("string"))
 
+def _best_thresholds(histogram: DataFrame, fallback: float, *by: str) -> DataFrame:
+    """The middle ``threshold`` of those with the best F1, drawn towards ``fallback`` if toxic examples are few."""
+    step, toxic = F.col("step"), F.col("toxic")
+    tried = histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+    flagged = F.col("bin") >= step
+    f1 = F.try_divide(2 * total(toxic, where=flagged), total("count", where=flagged) + total(toxic))
+    merits = tried.groupBy(*by, step).agg(F.coalesce(f1, F.lit(0.0)).alias("f1"), total(toxic).alias("toxic"))
+    ties = merits.groupBy(*by, "f1", toxic).agg(F.percentile_approx(step, 0.5).alias("step"))
+    shift = F.max_by((step / _THRESHOLD_STEPS - fallback) * toxic / (toxic + HALF_WEIGHT_EXAMPLES), "f1")
+    return ties.groupBy(*by).agg(F.round(fallback + F.coalesce(shift, F.lit(0.0)), 4).alias("threshold"))
 
-def fit_toxicity_model(
+
+def flag_by_language(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to stored ``score_texts`` the ``threshold`` that stored ``labels`` suggest for each ``lang``, and ``flagged``."""
+    labelled = stored_lookup_join(scores, labels, "doc_id", "inner")
+    bins = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
+    histogram = materialize(bins.agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic")))
+    common = _best_thresholds(histogram, 0.5).first().threshold
+    judged = stored_lookup_join(scores, materialize(_best_thresholds(histogram, common, "lang")), "lang")
+    flagged = (F.col("score") >= F.col("threshold")).alias("flagged")
+    return judged.fillna(common, "threshold").select("doc_id", "score", "threshold", flagged)
+
+
+@stored_step
+def judge_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     design: Design = Design(),
     max_rows: int = SAMPLE_ROWS,
     max_bytes: int = SAMPLE_BYTES,
-) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``toxic``) from at most ``max_rows`` whole documents and ``max_bytes`` of text.
-
-    A first network that has not seen a part of the sample sets the thresholds on it, by ``lang``. The final one learns
-    from all of the sample. Labels with a null are ignored, and of conflicting ones the toxic wins. Without examples of
-    both kinds, all texts get the same score, which is under 0.5 unless all examples are toxic.
-    """
-    sample = _training_set(documents, labels, design, max_rows, max_bytes)
-    texts, toxic = [words.values.to_numpy() for words in sample["words"]], sample["toxic"].to_numpy()
-    aside, rest = slice(0, None, CALIBRATION_FOLDS), np.flatnonzero(np.arange(len(texts)) % CALIBRATION_FOLDS)
-    scores = train([texts[at] for at in rest], toxic[rest], design).scores(texts[aside])
-    common, languages = calibrate(scores, toxic[aside], 0.5), sample["lang"].to_numpy()[aside]
-    thresholds = {
-        language: calibrate(scores[languages == language], toxic[aside][languages == language], common)
-        for language in set(languages) - {None}
-    }
-    return ToxicityModel(train(texts, toxic, design), thresholds, common)
-
-
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+) -> DataFrame:
     """For each row: ``doc_id``, ``score`` (0 to 1), the ``threshold`` of its ``lang``, and whether it is ``flagged``.
 
-    Every window of a text is seen, however long it is. A null text is scored as an empty one, and a score equal to the
-    threshold is flagged. A null or unknown language gets the common threshold. Every row is scored by itself, also a
-    repeated one or one with a null id. Other columns are ignored, and no documents give no rows.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> list:
-        known = shared.value
-        scores = known.network.scores(word_buckets(batch["text"], known.network.design))
-        limits = np.array([known.thresholds.get(name, known.common_threshold) for name in batch["lang"].to_pylist()])
-        return [batch["doc_id"], scores, limits, scores >= limits]
+    The network learns ``labels`` (``doc_id``, ``toxic``) from at most ``max_rows`` whole documents and ``max_bytes`` of
+    text, and all other labels set the thresholds. Labels with a null are ignored, and of conflicting ones the toxic
+    wins. Without examples of both kinds all texts get one score, which is under 0.5 unless all examples are toxic.
 
-    return map_texts(_with_language(documents), score, "doc_id long, score double, threshold double, flagged boolean")
+    Texts count whole, however long. A null text is scored as an empty one, and a score equal to the threshold is
+    flagged. A null or unlabelled language gets the threshold of all languages together. Every row is scored by itself,
+    also a repeated one or one with a null id. Other columns are ignored, and no documents give no rows.
+    """
+    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
+    known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    learnable = known.where(F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS)) != 0)
+    drawn = materialize(learnable.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    sample = bounded_sample(_with_language(documents).join(F.broadcast(drawn), "doc_id"), max_rows, max_bytes)
+    scores = materialize(score_texts(documents, fit_network(sample, design)))
+    return flag_by_language(scores, materialize(known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")))
