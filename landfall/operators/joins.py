@@ -45,7 +45,12 @@ def stored_lookup_join(
 
 
 def counted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], count: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    count: str,
+    how: str = "inner",
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """A ``stored_lookup_join`` that needs no sample, as the lookup's column ``count`` counts each key's rows."""
     keys = _listed(on)
@@ -53,7 +58,7 @@ def counted_join(
         return rows.join(F.broadcast(lookup), keys, how)
     wanted = F.ceil(F.max(count) / ROWS_PER_SALT).alias("_salts")
     hot = _hottest(lookup.where(F.col(count) > ROWS_PER_SALT).groupBy(*keys).agg(wanted))
-    return salted_join(rows, lookup, hot, how)
+    return salted_join(rows, lookup, hot, how, identity)
 
 
 def with_group_totals(
@@ -68,11 +73,11 @@ def with_group_totals(
     return counted_join(rows, materialize(groups if having is None else groups.where(having)), by, count)
 
 
-def sparse_join(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+def sparse_join(rows: DataFrame, lookups: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame:
     """Left-join stored lookups that match few rows. Each has two columns: its key, and about how many rows hold that.
 
     The keys of a lookup too large to broadcast are hashed into a bitmap of bounded size. Only the rows that one of the
-    bitmaps lets through are shuffled.
+    bitmaps lets through are shuffled, salted by the ``identity`` columns.
     """
     large, suspect = [], F.lit(False)
     for lookup in lookups:
@@ -87,7 +92,7 @@ def sparse_join(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
     flags = [lookup.columns[1] for lookup in large]
     suspects, others = (rows.where(side).drop(*flags) for side in (suspect, ~suspect))
     for lookup in large:
-        suspects = counted_join(suspects, lookup, *lookup.columns, "left")
+        suspects = counted_join(suspects, lookup, *lookup.columns, "left", identity)
     return suspects.unionByName(others, allowMissingColumns=True)
 
 
@@ -129,13 +134,16 @@ def _hottest(keys: DataFrame) -> DataFrame:
     return materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(slices))))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str, identity: Sequence[str] = ()
+) -> DataFrame:
     """A shuffle join that cuts each of the ``hot_keys`` into slices and copies its lookup rows to every slice.
 
-    The salt is a hash of the row, which a retried task repeats. Rows with a null key match nothing and go anywhere.
+    The salt is a hash of the ``identity`` columns that tell rows apart, by default all, so a retried task repeats it.
+    Rows with a null key match nothing and go anywhere.
     """
     keys, salts = hot.drop("_salts").columns, F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
+    row_hash = F.xxhash64(*map(column, identity or [name for name, kind in rows.dtypes if "map<" not in kind]))
     salt = F.when(any_of(column(key).isNull() for key in keys), row_hash).otherwise(F.pmod(row_hash, salts))
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
