@@ -12,6 +12,7 @@ from landfall.sources.scratch import materialize, stored_step
 
 # No sampled text may take more than this share of the sample's bytes.
 _LARGEST_SAMPLED_SHARE = 1 / 16
+_DRAW_BITS = 62
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
@@ -37,17 +38,26 @@ def attach(documents: DataFrame, findings: DataFrame, on: Sequence[str] = ("doc_
     return concerned.join(findings, list(on), "left").unionByName(others, allowMissingColumns=True)
 
 
+def first_drawn(rows: DataFrame, max_ids: int) -> DataFrame:
+    """The rows of at most ``max_ids`` values of ``doc_id``: those with the least ``draw``, which is a hash of it.
+
+    Only about twice as many are ranked, however large the table is.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 64 - _DRAW_BITS)
+    likely = rows.withColumn("draw", draw).where(draw <= (2 * max_ids << _DRAW_BITS) // max(rows.count(), 2 * max_ids))
+    last = likely.select("draw").distinct().orderBy("draw").limit(max_ids).agg(F.max("draw")).first()[0]
+    return likely.where(draw <= F.lit(last))
+
+
 @stored_step
 def bounded_sample(documents: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable random sample of whole documents, with at most ``max_rows`` rows and ``max_bytes`` of text.
 
-    Documents are drawn in the order of ``draw``, a hash of ``doc_id``, so rows that share an id (null included)
-    are drawn once. A text of over a sixteenth of ``max_bytes`` is passed over.
+    These are the ``first_drawn``, so rows that share an id (null included) are drawn once. A text of over a sixteenth
+    of ``max_bytes`` is passed over.
     """
-    drawn = documents.withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id"))
-    last = drawn.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    fitting = (F.col("draw") <= F.lit(last)) & (F.octet_length("text") <= max_bytes * _LARGEST_SAMPLED_SHARE)
-    chosen = drawn.where(fitting).groupBy("draw").agg(F.max(F.struct(*documents.columns)).alias("row"))
+    fitting = first_drawn(documents, max_rows).where(F.octet_length("text") <= max_bytes * _LARGEST_SAMPLED_SHARE)
+    chosen = fitting.groupBy("draw").agg(F.max(F.struct(*documents.columns)).alias("row"))
     sample = materialize(chosen.select("row.*", "draw"))
     room = max_bytes
     for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):

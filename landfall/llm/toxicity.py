@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landfall.functions.logic import total
 from landfall.llm.batches import map_texts
 from landfall.llm.convnet import ConvNet, Design, train, word_buckets
-from landfall.llm.documents import bounded_sample
+from landfall.llm.documents import bounded_sample, first_drawn
 from landfall.operators.joins import stored_lookup_join
 from landfall.sources.scratch import materialize, stored_step
 
@@ -65,7 +65,7 @@ def _best_thresholds(histogram: DataFrame, fallback: float, *by: str) -> DataFra
 
 
 def flag_by_language(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to stored ``score_texts`` the ``threshold`` that stored ``labels`` suggest for each ``lang``, and ``flagged``."""
+    """Give stored ``score_texts`` the ``threshold`` that stored labels suggest for each ``lang``, and ``flagged``."""
     labelled = stored_lookup_join(scores, labels, "doc_id", "inner")
     bins = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
     histogram = materialize(bins.agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic")))
@@ -96,7 +96,8 @@ def judge_toxicity(
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     learnable = known.where(F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS)) != 0)
-    drawn = materialize(learnable.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    drawn = materialize(first_drawn(learnable, max_rows).drop("draw"))
     sample = bounded_sample(_with_language(documents).join(F.broadcast(drawn), "doc_id"), max_rows, max_bytes)
     scores = materialize(score_texts(documents, fit_network(sample, design)))
-    return flag_by_language(scores, materialize(known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")))
+    unseen = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
+    return flag_by_language(scores, materialize(unseen))
