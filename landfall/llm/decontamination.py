@@ -1,8 +1,9 @@
 """Finding documents that hold a benchmark item, even with its parts reordered or other words between them.
 
-A *seed* is a run of ``min_match`` words. One scan keeps, of each document, the words within seeds that the benchmark
-may have; every tile lies in that excerpt. A join on the seeds picks the pairs of document and item that could reach
-the threshold, and greedy string tiling measures how much of the item each of them covers.
+A *seed* is a run of ``min_match`` words, so every tile consists of seeds that item and document share. One scan notes
+where each document has seeds that the benchmark may have. A join on the seeds picks the pairs that could reach the
+threshold, a second one gives each pair just the places of its own seeds, and greedy string tiling measures from those
+how much of the item is covered. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from landfall.functions.logic import bit_of
 from landfall.llm.batches import list_column, map_texts
 from landfall.llm.documents import texts_of
 from landfall.llm.tiling import greedy_tiles
-from landfall.llm.words import covered, split_terms
+from landfall.llm.words import split_terms
 from landfall.operators.joins import stored_lookup_join, with_group_totals
 from landfall.sources.scratch import materialize, stored_step
 
@@ -76,32 +77,50 @@ def _sieve(items: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _excerpts(texts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """For each text with seeds that pass the sieve: those ``seeds``, and the ``excerpt`` of words with their ``places``."""
+def _sightings(texts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """Each ``row`` of text with seeds that pass the sieve: those ``seeds`` and their ``places``."""
     sieve = texts.sparkSession.sparkContext.broadcast(_sieve(items))
 
-    def excerpt(batch: pa.RecordBatch) -> list:
+    def sight(batch: pa.RecordBatch) -> list:
         words = split_terms(batch["text"])
         firsts, seeds = words.grams(min_match)
         seeds = seeds.view(np.int64)
         for shift in _SIEVE_SHIFTS:
             passing = np.flatnonzero(sieve.value[seeds & len(sieve.value) - 1] >> (seeds >> shift & 63) & 1)
             firsts, seeds = firsts[passing], seeds[passing]
-        inside = np.flatnonzero(covered(len(words.starts), firsts, firsts + min_match))
-        cuts, places = np.searchsorted(inside, words.offsets), inside - words.offsets[words.owners[inside]]
-        seeds = list_column(seeds, np.searchsorted(firsts, words.offsets))
-        columns = [batch["doc_id"], seeds, list_column(words.hashes[inside], cuts), list_column(places, cuts)]
+        cuts = np.searchsorted(firsts, words.offsets)
+        places = firsts - np.repeat(words.offsets[:-1], np.diff(cuts))
+        columns = [batch["doc_id"], list_column(seeds, cuts), list_column(places, cuts)]
         return [column.filter(np.diff(cuts) > 0) for column in columns]
 
-    found = map_texts(texts, excerpt, "doc_id long, seeds array<bigint>, excerpt array<bigint>, places array<bigint>")
-    return materialize(found.withColumns({"seeds": F.array_distinct("seeds"), "row": F.monotonically_increasing_id()}))
+    found = map_texts(texts, sight, "doc_id long, seeds array<bigint>, places array<bigint>")
+    return materialize(found.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _shared_seeds(sightings: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """The pairs of document and item that could reach the threshold, each with every ``shared`` seed and its place."""
+
+    def distinct_seeds(rows: DataFrame, *keep: str) -> DataFrame:
+        return rows.select(*keep, F.explode(F.array_distinct("seeds")).alias("seed"))
+
+    telling = stored_lookup_join(distinct_seeds(sightings, "row"), _telling_seeds(items, min_match), "seed", "inner")
+    enough = F.col("count") * min_match >= F.col("owed")
+    pairs = materialize(telling.groupBy("row", "item", "owed").count().where(enough).select("row", "item"))
+    sought = distinct_seeds(stored_lookup_join(pairs, items.select("item", "seeds"), "item", "inner"), "row", "item")
+    seen = sightings.select("row", "doc_id", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+    shared = F.collect_list(F.array("seed", "place")).alias("shared")
+    # Spark's size estimate ignores that both sides were exploded, so it must not choose a broadcast.
+    gathered = sought.hint("merge").join(seen, ["row", "seed"]).groupBy("row", "doc_id", "item").agg(shared)
+    return stored_lookup_join(gathered, items, "item", "inner", census=pairs)
 
 
-def _tiles(item: np.ndarray, excerpt: np.ndarray, places: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    relevant = np.isin(excerpt, item)
-    gaps = np.flatnonzero(np.diff(places[relevant]) > 1) + 1
-    text, places = np.insert(excerpt[relevant].astype(object), gaps, None), np.insert(places[relevant], gaps, 0)
-    return sorted((here, int(places[there]), size) for here, there, size in greedy_tiles(item.tolist(), text, min_match))
+def _tiles(pair: dict, min_match: int) -> list[tuple[int, int, int]]:
+    """Tile an item with the stretches of a document that their shared seeds spell out."""
+    words, starts = pair["words"], {seed: start for start, seed in enumerate(pair["seeds"])}
+    known = {place + step: words[starts[seed] + step] for seed, place in pair["shared"] for step in range(min_match)}
+    places = sorted({place + step for place in known for step in (0, 1)})
+    tiles = greedy_tiles(words, list(map(known.get, places)), min_match)
+    return sorted((here, places[there], length) for here, there, length in tiles)
 
 
 def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
@@ -111,12 +130,11 @@ def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["words"], batch["excerpt"], batch["places"])
-            tiles = [_tiles(*(cell.values.to_numpy() for cell in row), min_match) for row in rows]
+            tiles = [_tiles(pair.as_py(), min_match) for pair in batch.to_struct_array()]
             columns = [batch["doc_id"], batch["item_id"], batch["words"].value_lengths(), tiles]
             yield pa.record_batch(columns, schema=wanted)
 
-    return pairs.select("doc_id", "item_id", "words", "excerpt", "places").mapInArrow(run, schema)
+    return pairs.select("doc_id", "item_id", "words", "seeds", "shared").mapInArrow(run, schema)
 
 
 @stored_step
@@ -134,18 +152,14 @@ def benchmark_overlaps(
     either table is empty, so is the result.
     """
     items = _items(benchmark, min_match, min_percent)
-    excerpts = _excerpts(texts_of(documents), items, min_match)
-    seeds = excerpts.select("row", F.explode("seeds").alias("seed"))
-    shared = stored_lookup_join(seeds, _telling_seeds(items, min_match), "seed", "inner")
-    pairs = materialize(shared.groupBy("row", "item", "owed").count().where(F.col("count") * min_match >= F.col("owed")))
-    loaded = stored_lookup_join(pairs, items.drop("seeds"), "item", "inner").join(excerpts, "row")
+    pairs = _shared_seeds(_sightings(texts_of(documents), items, min_match), items, min_match)
     tiled = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
-    overlaps = _tile_pairs(loaded, min_match).where(100 * tiled >= min_percent * F.col("item_words"))
+    overlaps = _tile_pairs(pairs, min_match).where(100 * tiled >= min_percent * F.col("item_words"))
     return overlaps.select("doc_id", "item_id", "item_words", (tiled / F.col("item_words")).alias("coverage"), "tiles")
 
 
 def flag_contamination(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, and of its best ``benchmark_overlaps`` the ``coverage`` and ``item_id``.
+    """For each row: ``doc_id``, ``contaminated``, and the ``coverage`` and ``item_id`` of its largest overlap.
 
     Equal coverage goes to the smaller item id. A clean document has coverage 0 and a null item. Rows that share an id,
     null included, share their result.
