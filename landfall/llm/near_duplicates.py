@@ -76,12 +76,13 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 @stored_step
 def _full_sets(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of at least the wanted documents."""
+    """The ``shingles`` of the wanted documents."""
 
     def spell_out(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], list_column(*shingle_sets(batch["text"], likeness.shingle_words))]
 
-    return map_texts(split_by_ids(texts, wanted)[0].distinct(), spell_out, "doc_id long, shingles array<bigint>")
+    chosen = split_by_ids(texts, wanted)[0].join(wanted, "doc_id", "left_semi").distinct()
+    return map_texts(chosen, spell_out, "doc_id long, shingles array<bigint>")
 
 
 def _neighbourhoods(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -171,7 +172,8 @@ def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     """Pairs of ``doc_id`` and ``root`` that connect what all links would."""
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     same_in_all = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
-    distinct = materialize(usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_in_all))
+    first, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    distinct = materialize(usable.groupBy("digest").agg(first, copies, *same_in_all))
     copied = materialize(distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("root"), "copies"))
     members = _by_bands(distinct, likeness).withColumns({"cell": F.lit(0), "joined": F.lit(False)})
     sets, crowded = _full_sets(texts, members, likeness), members.where(F.col("cells") > 1)
