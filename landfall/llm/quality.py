@@ -62,16 +62,24 @@ def _worded_lines(texts: pa.Array) -> list[list[bytes]]:
     return [[line for line in text.split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def n_lines(texts: pa.Array) -> np.ndarray:
-    """Lines with a word. Only a line feed ends a line."""
-    return np.array([len(lines) for lines in _worded_lines(texts)], np.int64)
-
-
 def n_dup_lines(texts: pa.Array) -> np.ndarray:
-    """Lines with a word that equal an earlier line."""
+    """Lines with a word that equal an earlier line. Only a line feed ends a line."""
     return np.array([len(lines) - len(set(lines)) for lines in _worded_lines(texts)], np.int64)
 
 
+def n_dup_line_words(texts: pa.Array) -> np.ndarray:
+    """Words in lines that equal an earlier line."""
+    counted = (Counter(lines).items() for lines in _worded_lines(texts))
+    return np.array([sum((n - 1) * len(line.split()) for line, n in lines if n > 1) for lines in counted], np.int64)
+
+
+def n_echoes(texts: pa.Array) -> np.ndarray:
+    """Words that equal the word before them."""
+    words = split_words(texts)
+    firsts = words.windows(2)
+    return np.bincount(words.owners[firsts[words.hashes[firsts] == words.hashes[firsts + 1]]], minlength=len(texts))
+
+
 def n_repeat_words(texts: pa.Array) -> np.ndarray:
     """Words in a run of ``REPEAT_WINDOW`` words that the text holds twice or more, its first occurrence included."""
     words = split_words(texts)
@@ -102,7 +110,8 @@ REPETITIVE = _share_above("repetitive", n_repeat_words, n_words, 30)
 DEFAULT_RULES = (
     TOO_SHORT,
     REPETITIVE,
-    _share_above("repeated_lines", n_dup_lines, n_lines, 30),
+    _share_above("repeated_lines", n_dup_line_words, n_words, 30),
+    _share_above("stuttering", n_echoes, n_words, 30),
     _share_above("symbols", n_symbols, n_words, 10),
     _share_above("shouting", n_capitals, n_letters, 50),
     QualityRule("few_letters", (n_letters, word_chars), lambda letters, chars: 100 * letters < 60 * chars),

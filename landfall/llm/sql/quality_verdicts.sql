@@ -13,12 +13,15 @@ WITH runs AS (
            length(regexp_replace(body, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
            length(regexp_replace(body, '[^A-Za-z\x{80}-\x{10FFFF}]+', '', 'g')) AS n_letters,
            length(regexp_replace(body, '[^A-Z]+', '', 'g')) AS n_capitals,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_echoes,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+           len(regexp_extract_all(array_to_string(list_distinct(lines), ' '), '[^\x20\x09-\x0D]+')) AS in_new_lines
     FROM document_words LEFT JOIN repeats USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-       NOT base_failed AND 100 * n_dup_lines <= 30 * len(lines) AND 100 * n_symbols <= 10 * n_words
+       NOT base_failed AND 100 * in_new_lines >= 70 * n_words
+           AND 100 * n_echoes <= 30 * n_words AND 100 * n_symbols <= 10 * n_words
            AND 100 * n_capitals <= 50 * n_letters AND 100 * n_letters >= 60 * word_chars
            AND word_chars BETWEEN 3 * n_words AND 10 * n_words AS kept
 FROM measured

@@ -19,7 +19,8 @@ def measured_by_hand(text: str) -> tuple:
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     times = Counter(runs := runs_of(words, 8))
     repeated = {start + step for start, run in enumerate(runs) if times[run] > 1 for step in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measures_of_odd_long_and_repeated_rows(spark):
@@ -34,10 +35,11 @@ def test_measures_of_odd_long_and_repeated_rows(spark):
 def test_each_rule_rejects_its_own_kind_of_junk_in_any_order(spark):
     rng = random.Random(2)
     texts = {
-        None: prose(rng, 20),
+        None: f"home\n{prose(rng, 18)}\nhome",
         "too_short": prose(rng, 19),
         "repetitive": f"{prose(rng, 10)} " * 2 + prose(rng, 46),
-        "repeated_lines": "home\n" * 3 + prose(rng, 30),
+        "repeated_lines": "\nback to top\n".join(random_words(rng, 8)),
+        "stuttering": " ".join(f"{word} {word}" for word in random_words(rng, 15)),
         "symbols": "#".join(random_words(rng, 5)) + prose(rng, 30),
         "shouting": prose(rng, 30).upper(),
         "few_letters": prose(rng, 30, "0123456789x"),
@@ -54,7 +56,8 @@ def test_a_later_rule_never_sees_what_an_earlier_one_rejected(spark):
         return np.zeros(len(texts), bool)
 
     documents = corpus(spark, [*ODD_ROWS, (1, prose(random.Random(3), 20))])
-    assert apply_cascade(documents, [quality.TOO_SHORT, QualityRule("fussy", (fussy,), np.copy)]).where("kept").count() == 1
+    rules = [quality.TOO_SHORT, QualityRule("fussy", (fussy,), np.copy)]
+    assert apply_cascade(documents, rules).where("kept").count() == 1
 
 
 def test_a_profile_has_each_cost_and_each_combination_of_rejections(spark):
