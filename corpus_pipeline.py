@@ -99,7 +99,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet to shared scratch space and read back."""
+    """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet to shared storage and read back."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         with scratch_scope():

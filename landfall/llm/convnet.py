@@ -93,12 +93,13 @@ class ConvNet:
         rows, windows, features, scores = self._forward(texts)
         errors = (scores - labels).astype(np.float32)
         pooled = errors[:, None] * self.weights * (features > 0)
-        dense = [(pooled[..., None] * windows).sum(axis=0) * self.taps, pooled.sum(axis=0), errors @ features, errors.sum()]
+        of_filters = (pooled[..., None] * windows).sum(axis=0) * self.taps
+        dense = [of_filters, pooled.sum(axis=0), errors @ features, errors.sum()]
         return dense, rows.reshape(-1), (pooled[..., None] * self.filters).reshape(-1, self.design.dimensions)
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """For each bucket, a cautious estimate of the share of label 1 among the texts that hold it, above the base rate."""
+    """For each bucket, a cautious estimate of how far label 1 exceeds its base rate among the texts that hold it."""
     holders = np.zeros((2, buckets), np.float32)
     for text, label in zip(texts, labels):
         holders[label, text] += 1

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.arrays import once
 from landfall.llm.batches import list_column, map_texts
 from landfall.llm.documents import bounded_sample
 from landfall.llm.urls import host_of
@@ -148,7 +149,7 @@ def _smoothed(group: str, own: str) -> Column:
     """Language shares among a group's votes other than ``own``, drawn towards ``prior`` as by ``PRIOR_VOTES`` votes."""
     others = F.zip_with(group, own, lambda all_votes, own_votes: F.greatest(all_votes - own_votes, F.lit(0.0)))
     weights = F.zip_with(others, "prior", lambda votes, share: votes + PRIOR_VOTES * share)
-    return F.aggregate(others, F.lit(PRIOR_VOTES), lambda a, b: a + b, lambda all: F.transform(weights, lambda w: w / all))
+    return once(_total(others) + PRIOR_VOTES, lambda whole: F.transform(weights, lambda weight: weight / whole))
 
 
 def _corpus_beliefs(opinions: DataFrame, model: TextModel) -> tuple[Column, Column]:
@@ -172,7 +173,7 @@ def _corpus_beliefs(opinions: DataFrame, model: TextModel) -> tuple[Column, Colu
 
 @stored_step
 def _hosts(opinions: DataFrame, model: TextModel, expected: Column) -> DataFrame:
-    """Each ``host`` with its number of ``pages``, their ``host_votes``, and the ``prior`` that all other hosts give it."""
+    """Each ``host`` with its number of ``pages``, their ``host_votes``, and the ``prior`` that other hosts give it."""
     host = F.col("host")
     hosts = opinions.groupBy(host).agg(F.count("*").alias("pages"), _summed("votes", model).alias("host_votes"))
     domain = F.coalesce(F.nullif(F.regexp_extract(host, _DOMAIN, 1), F.lit("")), host)

@@ -41,7 +41,7 @@ class Alignment(NamedTuple):
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The places of the least hash in each ``window`` neighbours, the rightmost on ties. Fewer hashes are one window."""
+    """The places of the least hash in each ``window`` neighbours, the rightmost on ties. Fewer are one window."""
     if not len(hashes):
         return np.arange(0)
     backwards = sliding_window_view(hashes, min(window, len(hashes)))[:, ::-1]
@@ -49,7 +49,7 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> Alignment:
-    """Smith-Waterman alignment in which template word ``i`` meets only text words within ``band`` of ``diagonal + i``."""
+    """Smith-Waterman alignment where template word ``i`` meets only the words within ``band`` of ``diagonal + i``."""
     places = diagonal - band + np.add.outer(np.arange(len(template)), np.arange(2 * band + 1))
     equal = (text.take(places, mode="clip") == template[:, None]) & (places >= 0) & (places < len(text))
     gains, slope = np.where(equal, _MATCH, _MISMATCH), _GAP * np.arange(2 * band + 1)

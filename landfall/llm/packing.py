@@ -92,7 +92,8 @@ def place_pieces(
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = np.array(list(first_fit(group["length"].to_pylist(), len(group), capacity))).T
-        placed = group.drop_columns("sequence_id").append_column("sequence_id", pa.array(bins * groups + key[0].as_py()))
+        sequences = pa.array(bins * groups + key[0].as_py())
+        placed = group.drop_columns("sequence_id").append_column("sequence_id", sequences)
         return placed.append_column("offset", pa.array(offsets))
 
     grouped = stored.withColumn("sequence_id", F.pmod("sequence_id", F.lit(groups))).groupBy("sequence_id")

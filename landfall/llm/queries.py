@@ -99,12 +99,14 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_list(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document as ``kind:start:end``, with the counts and SHA-256 of those of the generic kinds."""
-    scanned, kinds = with_secrets(texts_of(read_table(spark, data_dir, "documents"))), [rule.kind for rule in GENERIC_RULES]
+    scanned = with_secrets(texts_of(read_table(spark, data_dir, "documents")))
+    kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
@@ -120,4 +122,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by the longest of the ``URL_RULES`` or a word in its host."""
     rules = F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
-    return judge_urls(read_table(spark, data_dir, "pages"), spark.range(1).select(rules).toDF("host", "path", "verdict"))
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, spark.range(1).select(rules).toDF("host", "path", "verdict"))

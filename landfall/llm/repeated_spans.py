@@ -66,7 +66,7 @@ def _resolve(batch: pa.RecordBatch, words: Words) -> tuple[pa.StructArray, np.nd
 def _read_at(
     requests: DataFrame, texts: DataFrame, read: Callable[[Words, np.ndarray, np.ndarray], Sequence], column: str
 ) -> DataFrame:
-    """Add the ``column`` (name and type) that ``read`` makes of the ``n_words`` words at each ``doc_id`` and ``place``."""
+    """Add the ``column`` (name and type) that ``read`` makes of the ``n_words`` at each ``doc_id`` and ``place``."""
 
     def answer(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"])

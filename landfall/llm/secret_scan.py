@@ -19,6 +19,7 @@ from landfall.operators.frames import spread
 from landfall.operators.joins import BITMAP_WORDS
 
 REDACTED = "[REDACTED]"
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
 
 
@@ -36,7 +37,7 @@ class SecretRule:
 
 
 GENERIC_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule("assign", _ASSIGNMENT, group=2, min_length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )

@@ -94,7 +94,8 @@ def judge_urls(
     without a host or with another verdict is ignored. No pages give no rows.
     """
     rules, url = _usable_rules(rules), F.col("url").cast("string")
-    words = pages.sparkSession.range(1).select(F.explode(F.lit(list(blocked_words)).cast("array<string>")).alias("word"))
+    blocked = F.lit(list(blocked_words)).cast("array<string>")
+    words = pages.sparkSession.range(1).select(F.explode(blocked).alias("word"))
     listed = rules.select(_key(*map(F.col, ("verdict", "host", "path"))).alias("key"))
     listed = listed.union(words.select(_key(_WORD, F.col("word"))))
     parsed = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
@@ -102,7 +103,8 @@ def judge_urls(
 
     def ranked(hit: Column) -> Column:
         rule = F.concat(hit[1], hit[2])
-        return F.when(hit[0] != _WORD, F.struct(F.length(rule), F.length(hit[1]), hit[0].alias("verdict"), rule.alias("rule")))
+        precedence = F.struct(F.length(rule), F.length(hit[1]), hit[0].alias("verdict"), rule.alias("rule"))
+        return F.when(hit[0] != _WORD, precedence)
 
     hits = F.transform("hits", lambda key: F.split(key, _GLUE))
     word = F.array_min(F.transform(hits, lambda hit: F.when(hit[0] == _WORD, hit[1])))

@@ -52,7 +52,7 @@ def test_edited_repeated_and_odd_texts(spark):
     edited = " *\n".join([*words[:9], "changed", *words[10:20], "put", "in", *words[20:30], *words[31:]]).upper()
     rows = [(1, edited), (1, edited), (2, " ".join(words[:30])), (3, " ".join(words[::-1])), (None, terms)]
     rows += [(4, twice := f"{terms} {filler} {terms}"), *ODD_ROWS]
-    templates = [Template("first", "terms", terms), Template("tied", "terms", terms), Template("short", "notice", "no id")]
+    templates = [Template(name, "terms", text) for name, text in dict(first=terms, tied=terms, short="no id").items()]
     found = find_licenses(corpus(spark, rows), templates)
     spans = [(1, 0.95, 0, len(edited))] * 2 + [(None, 1.0, 0, len(terms)), (4, 1.0, 0, len(terms))]
     spans.append((4, 1.0, len(twice) - len(terms), len(twice)))

@@ -79,7 +79,8 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, p
 
 
 def test_copies_of_one_row_are_spread_over_the_groups(spark):
-    placed = place_pieces(spark.range(1_000).selectExpr("1L doc_id", "0L start", "1L length"), 1_000, pieces_per_group=100)
+    copies = spark.range(1_000).selectExpr("1L doc_id", "0L start", "1L length")
+    placed = place_pieces(copies, 1_000, pieces_per_group=100)
     assert placed.groupBy("sequence_id").count().agg(F.max("count")).first()[0] < 150
 
 

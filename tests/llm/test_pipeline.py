@@ -39,7 +39,8 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, sample):
     for _, stage in corpus_pipeline.STAGES:
-        assert_rows(stage(spark, corpus(spark, ODD_ROWS), sample.folder).select("doc_id"), [row[:1] for row in ODD_ROWS])
+        passed = stage(spark, corpus(spark, ODD_ROWS), sample.folder)
+        assert_rows(passed.select("doc_id"), [row[:1] for row in ODD_ROWS])
 
 
 def test_empty_tables_give_no_pieces(empty):

@@ -38,7 +38,8 @@ def scalable_plans():
 
 
 @pytest.mark.parametrize(
-    "query", [queries.quality_verdicts, queries.near_duplicate_groups, queries.repeated_span_removal, queries.url_verdicts]
+    "query",
+    [queries.quality_verdicts, queries.near_duplicate_groups, queries.repeated_span_removal, queries.url_verdicts],
 )
 def test_query_matches_its_statement(larger_sample, query):
     assert_table(larger_sample.run(query), larger_sample.expected(query.__name__))
@@ -55,7 +56,8 @@ def test_exactly_the_documents_with_a_benchmark_passage_are_flagged(larger_sampl
 
 
 def test_pieces_cover_every_document_and_fill_the_sequences(larger_sample, texts):
-    tokenizer, pieces = Tokenizer.from_file(queries.tokenizer_file()), larger_sample.run(queries.packed_pieces).collect()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    pieces = larger_sample.run(queries.packed_pieces).collect()
     ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
     covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):

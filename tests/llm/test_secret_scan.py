@@ -47,7 +47,7 @@ def meets(query: Query | str, folded: str) -> bool:
 
 def test_a_query_never_excludes_a_text_that_matches():
     rng, narrowing = random.Random(1), 0
-    atoms = ["a", "b", "A", "é", "ab", "aba", "[ab]", "[^a]", ".", "a?", "b*", "(ab)+", "(?:aab|b)", "(ba|ab){2}", "(?!bb)"]
+    atoms = "a b A é ab aba [ab] [^a] . a? b* (ab)+ (?:aab|b) (ba|ab){2} (?!bb)".split()
     texts = ["".join(rng.choices("aabbAé", k=rng.randint(0, 12))) for _ in range(300)]
     for _ in range(400):
         pattern = rng.choice(["", "(?i)"]) + "".join(rng.choices(atoms, k=rng.randint(1, 4)))

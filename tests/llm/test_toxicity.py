@@ -57,7 +57,8 @@ def test_unlabelled_long_and_odd_documents_are_judged(shuffling_spark):
     long = text_with(rng, length=100_000)
     rows += [(1_000, f"{long} grumblewort", "xx"), (1_001, long, "en"), rows[0], *ODD_ROWS]
     known = [*((n, int(n % 5 == 0)) for n in range(400)), (0, 0), (1, None), (None, 1), (77_777, 1)]
-    judged = judge_toxicity(corpus(shuffling_spark, rows), labels(shuffling_spark, known), SMALL, max_rows=300).collect()
+    documents = corpus(shuffling_spark, rows)
+    judged = judge_toxicity(documents, labels(shuffling_spark, known), SMALL, max_rows=300).collect()
     assert len(judged) == len(rows) and all(0 <= row.score <= 1 for row in judged)
     assert sorted(row.doc_id for row in judged if row.flagged) == [0, *range(0, 600, 5), 1_000]
     assert len({row.score for row in judged if row.doc_id in (9_001, 9_002)}) == 1

@@ -52,10 +52,12 @@ def test_the_longest_rule_wins_without_a_join_or_python(spark, keys_per_cascade)
         return "".join(rng.choices(["/", "/a", "/😀", "/A"], k=rng.randint(0, 2)))
 
     rules = [(host(), path(), rng.choice([ALLOW, BLOCK])) for _ in range(30)] + [("a", "/", ALLOW), ("a", "/", BLOCK)]
-    urls = [f"http://{rng.choice([host(), host().upper()])}{path()}{rng.choice(['', '?/a', '#/a'])}" for _ in range(600)]
+    hosts = (rng.choice([host(), host().upper()]) for _ in range(600))
+    urls = [f"http://{name}{path()}{rng.choice(['', '?/a', '#/a'])}" for name in hosts]
     urls += [None, "", "a/a", "://", "x://b:80/", "x://a/?to=y://b/", "x://" + "b." * 20_000 + "a/" + "a" * 200_000]
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[1])]
-    inputs = tables(spark, pages, [*rules, ("AB", None, "Block"), (None, "/", BLOCK), ("b", "", "maybe"), ("b", "", None)])
+    odd_rules = [("AB", None, "Block"), (None, "/", BLOCK), ("b", "", "maybe"), ("b", "", None)]
+    inputs = tables(spark, pages, rules + odd_rules)
     with recorded_plans() as plans:
         judged = judge_urls(*inputs, ["casino"], keys_per_cascade).collect()
     assert_rows(judged, [(page_id, *judged_by_hand(url, [*rules, ("ab", "", BLOCK)])) for page_id, url in pages])
