@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import digits_only, matches_whole
 from landfall.operators.components import connected_components
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import lookup_join, with_group_totals
 from landfall.operators.neighbours import within_one_edit
 from landfall.retail import EMAIL_PATTERN
 from landfall.sources.scratch import materialize
@@ -36,9 +36,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     held = contacts.select("customer_id", F.explode("contacts").alias("contact")).dropna()
     hubs = held.groupBy("contact").agg(F.min("customer_id").alias("hub"), F.count("*").alias("holders"))
     links = lookup_join(held, hubs.where(F.col("holders") > 1).drop("holders"), "contact", "inner")
-    members = connected_components(links.select("customer_id", "hub")).toDF("customer_id", "cluster")
-    clusters = members.groupBy("cluster").agg(F.min("customer_id").alias("master"), F.count("*").alias("size"))
-    return contacts.join(lookup_join(members, clusters, "cluster"), "customer_id", "left").select(
+    members = connected_components(links.select("customer_id", "hub")).toDF("customer_id", "master")
+    return contacts.join(with_group_totals(members, "master", "size"), "customer_id", "left").select(
         "customer_id",
         F.coalesce("master", "customer_id").alias("master_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),

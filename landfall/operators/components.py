@@ -1,51 +1,61 @@
-"""Connected components of a graph, by randomized contraction.
+"""Connected components of a graph, by contraction.
 
-Every node merges into the first of its neighbours in a random order. That shrinks chains and stars alike by
-a constant factor, so the passes are logarithmic in number and each is cheaper than the one before. See
-Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+First every node merges into its smallest neighbour, which settles stars and cliques at once. In each later pass it
+merges into the first of its neighbours in a random order. That shrinks even chains by a constant factor, so the passes
+are logarithmic in number and each is cheaper than the one before. See Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import counted_join, stored_lookup_join
+from landfall.operators.joins import counted_join, stored_lookup_join, with_group_totals
 from landfall.sources.scratch import materialize, stored_step
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    node, neighbour = F.col("node"), F.col("neighbour")
+def _choose_leaders(edges: DataFrame, number: int) -> DataFrame:
+    def ranked(name: str) -> Column:
+        order = F.xxhash64(F.lit(number), name) if number else F.lit(0)
+        return F.struct(order.alias("order"), F.col(name).alias("id"))
+
     both_ways = edges.toDF("node", "neighbour").union(edges.select("b", "a"))
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("order"), end.alias("id")) for end in (node, neighbour))
-    # A leaf goes by id, so that a whole star collapses into its smallest node at once.
-    leader = F.when(F.count("*") == 1, F.least(node, F.min(neighbour))).otherwise(F.least(own, F.min(other))["id"])
-    return both_ways.groupBy(node).agg(leader.alias("leader"), F.count("*").alias("degree"))
+    leader = F.least(ranked("node"), F.min(ranked("neighbour")))["id"]
+    return both_ways.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = counted_join(edges, leaders.toDF(end, f"{end}_leader", "degree"), end, "degree").drop("degree")
-    return _simple(edges.select("a_leader", "b_leader"))
+    return _without_loops(edges.select("a_leader", "b_leader")).distinct()
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, as ``a`` and ``b``, without loops."""
+def _without_loops(edges: DataFrame) -> DataFrame:
+    """Each undirected edge between two nodes as ``a`` < ``b``."""
     ordered = edges.select(F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return ordered.where(F.col("a") != F.col("b"))
+
+
+def _inherit(leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each node its leader's label. A leader without one had no edge left, and is the label."""
+    traced = stored_lookup_join(leaders, labels.toDF("leader", "component"), "leader")
+    return traced.select("node", F.coalesce("component", "leader").alias("component"))
 
 
 @stored_step
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` that a two-column table links to another, one node of its ``component`` as a label."""
-    edges = materialize(_simple(edges))
+    """For every ``node`` that a two-column table links to another, the smallest node of its ``component``."""
+    edges = materialize(_without_loops(edges))
     passes = []
     while not passes or edges.count():
-        passes.append(materialize(_choose_leaders(edges, seed=len(passes))))
+        passes.append(materialize(_choose_leaders(edges, len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
     labels = passes.pop().select("node", F.col("leader").alias("component"))
-    while passes:
-        traced = stored_lookup_join(passes.pop(), labels.toDF("leader", "component"), "leader")
-        labels = traced.select("node", F.coalesce("component", "leader").alias("component"))
-        labels = materialize(labels) if passes else labels
-    return labels
+    if not passes:
+        return labels
+    while len(passes) > 1:
+        labels = materialize(_inherit(passes.pop(), labels))
+    # The smallest node led itself in the first pass, so it is among the nodes of the second.
+    named = with_group_totals(labels, "component", "nodes", F.min("node").alias("smallest"))
+    return _inherit(passes.pop(), materialize(named.select("node", "smallest")))

@@ -57,8 +57,9 @@ def counted_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     wanted = F.ceil(F.max(count) / ROWS_PER_SALT).alias("_salts")
-    hot = _hottest(lookup.where(F.col(count) > ROWS_PER_SALT).groupBy(*keys).agg(wanted))
-    return salted_join(rows, lookup, hot, how, identity)
+    if not (hot := lookup.where(F.col(count) > ROWS_PER_SALT)).count():
+        return rows.join(lookup, keys, how)
+    return salted_join(rows, lookup, _hottest(hot.groupBy(*keys).agg(wanted)), how, identity)
 
 
 def with_group_totals(
