@@ -199,8 +199,7 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     texts = texts_of(documents)
     sketches = materialize(_sketch(texts, likeness))
-    labels = connected_components(_links(sketches, texts, likeness)).toDF("doc_id", "label")
-    members = with_group_totals(labels, "label", "members", F.min("doc_id").alias("smallest"))
+    members = connected_components(_links(sketches, texts, likeness)).toDF("doc_id", "smallest")
     component = F.coalesce("smallest", "doc_id")
     return sketches.join(members, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
