@@ -13,8 +13,9 @@ from landfall.llm.batches import binary_column
 from landfall.llm.words import is_space, text_bytes, within
 
 ID_TYPE = np.dtype("<u4")
-# Words whose ids a worker remembers, at about 150 bytes each.
+# Words whose ids a worker remembers, at about 150 bytes each. A long word rarely comes again and is not among them.
 REMEMBERED_WORDS = 1_000_000
+_LONG_WORD_BYTES = 40
 _WORDS_PER_CALL = 2_000
 _TRIAL_TEXTS = ["The cat's hat, isn't it?\nIt IS:  3.14\te-mail (Déjà vu)... iPhone's #1!", " x", "", "Ünï çödé 語."]
 
@@ -77,9 +78,10 @@ class Encoder:
             cuts = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
             for place, first, end in zip(places, cuts, cuts[1:]):
                 found[place] = ids[first:end]
+                if len(words[place]) < _LONG_WORD_BYTES:
+                    self._known[words[place]] = found[place]
             if len(self._known) > REMEMBERED_WORDS:
                 self._known.clear()
-            self._known.update((words[place], found[place]) for place in places)
         return found
 
 
