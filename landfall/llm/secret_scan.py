@@ -20,7 +20,7 @@ from landfall.operators.joins import BITMAP_WORDS
 
 REDACTED = "[REDACTED]"
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string>>"
+_FINDING = "matches array<string>, groups array<string>, gaps array<string>, min_length int, rank int, kind string"
 
 
 @dataclass(frozen=True)
@@ -54,17 +54,23 @@ FORMAT_RULES = (
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def _rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """The spans of one rule. A match ends at the summed lengths of the matches and gaps so far."""
+def _search(text: Column, rule: SecretRule, rank: int) -> Column:
+    """What a rule's pattern finds in a text, with the fields of a ``_FINDING``."""
     matches, groups = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
-    strides = F.zip_with(matches, F.split(text, rule.pattern), lambda hit, gap: F.length(hit) + F.length(gap))
+    return F.struct(matches, groups, F.split(text, rule.pattern), *map(F.lit, (rule.min_length, rank, rule.kind)))
+
+
+def _spans(finding: Column) -> Column:
+    """The spans of one rule's finding. A match ends at the summed lengths of the matches and gaps so far."""
+    strides = F.zip_with(finding.matches, finding.gaps, lambda match, gap: F.length(match) + F.length(gap))
     ends = running(strides.cast("array<bigint>"), lambda own, before: own + before)
-    found = F.arrays_zip(matches.alias("match"), groups.alias("group"), ends.alias("end"))
-    secrets = F.filter(found, lambda hit: F.length(hit["group"]) >= rule.min_length)
-    spans = F.transform(
-        secrets, lambda hit: F.struct(hit["end"] - F.length(hit["match"]), F.lit(rank), hit["end"], F.lit(rule.kind))
-    )
-    return spans.cast(_SPANS)
+    hits = F.arrays_zip(finding.matches.alias("match"), finding.groups.alias("group"), ends.alias("end"))
+
+    def span(hit: Column) -> Column:
+        start = (hit.end - F.length(hit.match)).alias("start")
+        return F.struct(start, finding.rank.alias("rank"), hit.end.alias("end"), finding.kind.alias("kind"))
+
+    return F.transform(F.filter(hits, lambda hit: F.length(hit.group) >= finding.min_length), span)
 
 
 def with_secrets(
@@ -85,12 +91,13 @@ def with_secrets(
     index = trigram_index(spread(texts_of(documents))) if index is None else index
     rows = documents.drop("secrets").select("doc_id", F.col("text").cast("string"), F.struct("*").alias("row"))
     marked = with_candidates(spread(rows), index, [trigram_query(rule.pattern) for rule in rules], candidate_words)
-    text, none = F.col("text"), F.array().cast(_SPANS)
-    verified = (
-        F.when(F.col("candidate")[rank] & text.rlike(rule.pattern), _rule_spans(text, rule, rank)).otherwise(none)
+    text = F.col("text")
+    findings = (
+        F.when(F.col("candidate")[rank] & text.rlike(rule.pattern), _search(text, rule, rank))
         for rank, rule in enumerate(rules)
     )
-    ordered = F.sort_array(F.concat(none, *verified))
+    found = F.array_compact(F.array(*findings).cast(f"array<struct<{_FINDING}>>"))
+    ordered = F.sort_array(F.flatten(F.transform(found, _spans)))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     # Passing through a generator keeps Spark from repeating the patterns in every expression that reads the spans.
     return marked.select("row.*", F.explode(F.array(spans)).alias("secrets"))
