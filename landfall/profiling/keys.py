@@ -1,14 +1,15 @@
 """Searching for the smallest column sets that nearly identify a row.
 
 The result is exact, although few sets are counted in full. A superset of a key is a key and a subset of a
-non-key is none, so only the sets on the border between the two need a proof. An estimate proposes that
-border. A key is then proved by counting all rows, and a non-key by counting until it has too many repeats.
-Whatever a wrong estimate leaves open is counted again in a further pass.
+non-key is none, so only the sets on the border between the two need a proof. Estimates propose that
+border, going up level by level from the sets that seem to be no keys. A key is then proved by counting all rows,
+and a non-key by counting until it has too many repeats. Whatever a wrong estimate leaves open takes a further pass.
 """
 
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.tables import local_table
 
-MAX_COLUMNS = 14
 _ESTIMATE_ROWS = 5_000
 _HASH_RANGE = 1 << 52
+_MASK_BITS = 63
 # A pass shuffles no more than a few times the table, unless it is small anyway.
 _TABLES_PER_PASS = 3
 _SMALL_PASS_ROWS = 8_000_000
@@ -46,80 +47,106 @@ def _within(inner: ColumnSet, outer: ColumnSet) -> bool:
 
 def _tally(rows: DataFrame, portions: Mapping[ColumnSet, float]) -> dict[ColumnSet, _Tally]:
     """For each set, the rows and repeats among the given portion of its value combinations, chosen by their hash."""
-    listed = json.dumps([{"_set": columns, "_portion": portion} for columns, portion in portions.items()])
-    member = [F.col("_set").bitwiseAND(1 << place) != 0 for place in range(len(rows.columns))]
+    sets, places = list(portions), range(len(rows.columns))
+    masks = {f"_mask_{start // _MASK_BITS}": start for start in places[::_MASK_BITS]}
+    listed = [
+        {"_set": number, "_portion": portions[columns]}
+        | {name: (columns >> start) % (1 << _MASK_BITS) for name, start in masks.items()}
+        for number, columns in enumerate(sets)
+    ]
+    kind = f"array<struct<_set int, _portion double, {', '.join(f'{name} bigint' for name in masks)}>>"
+    member = [F.col(f"_mask_{place // _MASK_BITS}").bitwiseAND(1 << place % _MASK_BITS) != 0 for place in places]
     # Each value is hashed once, and the hash of a combination is put together from those.
     hashes = {f"_hash_{place}": F.xxhash64(F.lit(place), name) for place, name in enumerate(rows.columns)}
     parts = (F.when(inside, F.col(name)).otherwise(0) for inside, name in zip(member, hashes))
     combined = reduce(lambda left, right: left.bitwiseXOR(right), parts)
     counts = (
         rows.withColumns(hashes)
-        .select("*", F.inline(F.from_json(F.lit(listed), "array<struct<_set int, _portion double>>")))
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(listed)), kind)))
         .where(combined.bitwiseAND(_HASH_RANGE - 1) < F.col("_portion") * _HASH_RANGE)
         .groupBy("_set", *(F.when(inside, F.col(name)) for inside, name in zip(member, rows.columns)))
         .agg(F.count("*").alias("_rows"))
         .groupBy("_set")
         .agg(F.sum("_rows"), F.sum(F.col("_rows") - 1))
     )
-    return dict.fromkeys(portions, _Tally()) | {columns: _Tally(*figures) for columns, *figures in counts.collect()}
-
-
-def _border(keys: set[ColumnSet], others: set[ColumnSet], width: int) -> set[ColumnSet]:
-    """The smallest likely keys and the largest likely non-keys."""
-    bits = [1 << place for place in range(width)]
-    smallest = {columns for columns in keys if not any(columns & bit and columns ^ bit in keys for bit in bits)}
-    largest = {columns for columns in others if not any(~columns & bit and columns | bit in others for bit in bits)}
-    return smallest | largest
+    return dict.fromkeys(sets, _Tally()) | {sets[number]: _Tally(*figures) for number, *figures in counts.collect()}
 
 
 def _estimate_repeats(rows: DataFrame, sets: set[ColumnSet], row_count: int) -> dict[ColumnSet, float]:
-    tallies = _tally(rows, dict.fromkeys(sets, _ESTIMATE_ROWS / row_count))
-    return {columns: tally.repeat_share for columns, tally in tallies.items()}
-
-
-def _plan_pass(
-    estimates: Mapping[ColumnSet, float], width: int, row_count: int, tolerance: float
-) -> dict[ColumnSet, float]:
-    """The border sets to count next, each with a portion that should show more repeats than a key may have."""
-    likely_keys = {columns for columns, share in estimates.items() if share <= tolerance}
-    portions = {}
-    for columns in sorted(_border(likely_keys, set(estimates) - likely_keys, width)):
-        needed = 1.0 if columns in likely_keys else 1.5 * tolerance / estimates[columns]
-        portions[columns] = min(1.0, needed + _ESTIMATE_ROWS / row_count)
-        if sum(portions.values()) >= max(_TABLES_PER_PASS, _SMALL_PASS_ROWS / row_count):
-            break
-    return portions
-
-
-def _search(rows: DataFrame, row_count: int, percent: int) -> dict[ColumnSet, int]:
-    """Keys with their numbers of combinations. All minimal keys are among them."""
-    width, tolerance = len(rows.columns), 1 - percent / 100
-    undecided = set(range(1, 1 << width))
-    portions = {1 << place: 1.0 for place in range(width)}
-    keys, estimates = {}, {}
-    while True:
-        for counted, tally in _tally(rows, portions).items():
-            if tally.repeats * 100 > row_count * (100 - percent):
-                undecided -= {other for other in undecided if _within(other, counted)}
-            elif tally.rows == row_count:
-                keys[counted] = row_count - tally.repeats
-                undecided -= {other for other in undecided if _within(counted, other)}
-            else:
-                estimates[counted] = 0.0
-        if not undecided:
-            return keys
-        estimates = estimates or _estimate_repeats(rows, undecided, row_count)
-        portions = _plan_pass({columns: estimates[columns] for columns in undecided}, width, row_count, tolerance)
+    """The likely share of repeats. A portion with far fewer rows than a key would give has missed frequent values."""
+    tallies, usual = _tally(rows, dict.fromkeys(sets, _ESTIMATE_ROWS / row_count)), min(_ESTIMATE_ROWS, row_count)
+    return {columns: tally.repeat_share if 2 * tally.rows > usual else 1.0 for columns, tally in tallies.items()}
+
+
+class _Search:
+    """What is proved about the column sets of a table, and what is only estimated."""
+
+    def __init__(self, rows: DataFrame, row_count: int, percent: int):
+        self._rows, self._row_count, self._percent = rows, row_count, percent
+        self._tolerance = 1 - percent / 100
+        self._singles = [1 << place for place in range(len(rows.columns))]
+        self._keys: dict[ColumnSet, int] = {}
+        self._non_keys: set[ColumnSet] = set()
+        self._estimates: dict[ColumnSet, float] = {}
+
+    def run(self) -> dict[ColumnSet, int]:
+        """Keys with their numbers of combinations. All minimal keys are among them."""
+        portions = dict.fromkeys(self._singles, 1.0)
+        while portions:
+            self._count(portions)
+            portions = self._next_pass()
+        return self._keys
+
+    def _count(self, portions: Mapping[ColumnSet, float]) -> None:
+        for columns, tally in _tally(self._rows, portions).items():
+            self._estimates[columns] = 0.0
+            if tally.repeats * 100 > self._row_count * (100 - self._percent):
+                self._non_keys.add(columns)
+            elif tally.rows == self._row_count:
+                self._keys[columns] = self._row_count - tally.repeats
+
+    def _is_disproved(self, columns: ColumnSet) -> bool:
+        return any(_within(columns, other) for other in self._non_keys)
+
+    def _seems_no_key(self, columns: ColumnSet) -> bool:
+        return self._estimates[columns] > self._tolerance or self._is_disproved(columns)
+
+    def _border(self) -> set[ColumnSet]:
+        """The smallest likely keys and the largest likely non-keys."""
+        level, keys, others = set(self._singles), set(), set()
+        while level:
+            reach = reduce(operator.or_, level)
+            if unseen := (level | {reach}) - set(self._estimates):
+                self._estimates |= _estimate_repeats(self._rows, unseen, self._row_count)
+            if self._seems_no_key(reach):
+                return keys | {reach} | {columns for columns in others if not _within(columns, reach)}
+            survivors = set(filter(self._seems_no_key, level))
+            keys |= level - survivors
+            others = others.difference(*map(self._one_less, survivors)) | survivors
+            larger = {columns | single for columns in survivors for single in self._singles if single > columns}
+            level = {columns for columns in larger if self._one_less(columns) <= survivors}
+        return keys | others
+
+    def _one_less(self, columns: ColumnSet) -> set[ColumnSet]:
+        return {columns ^ single for single in self._singles if columns & single}
+
+    def _next_pass(self) -> dict[ColumnSet, float]:
+        """The unproved border sets, each with a portion that should show more repeats than a key may have."""
+        portions, room = {}, max(_TABLES_PER_PASS, _SMALL_PASS_ROWS / self._row_count)
+        for columns in sorted(self._border() - set(self._keys)):
+            if room > 0 and not self._is_disproved(columns):
+                needed = 1.5 * self._tolerance / self._estimates[columns] if self._seems_no_key(columns) else 1.0
+                portions[columns] = min(1.0, needed + _ESTIMATE_ROWS / self._row_count)
+                room -= portions[columns]
+        return portions
 
 
 @scratch_scope()
 def minimal_keys(table: DataFrame, columns: Sequence[str], percent: int = 99) -> DataFrame:
     """The column sets with as many value combinations as ``percent`` of the rows, and no smaller such set inside."""
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"A key search considers all subsets; choose at most {MAX_COLUMNS} columns")
     rows = materialize(table.select(*columns))
     row_count = rows.count()
-    keys = _search(rows, row_count, percent) if row_count else {}
+    keys = _Search(rows, row_count, percent).run() if row_count else {}
     found = []
     for key, combinations in keys.items():
         if not any(other != key and _within(other, key) for other in keys):

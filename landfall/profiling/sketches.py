@@ -74,10 +74,12 @@ def heavy_hitters(staged: DataFrame, entity: Entity, share: float = 0.01) -> Dat
     records = trimmed(spread(staged, *POSITION), entity)
     groups = records.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
     lists = fan_out(groups.agg(*summaries), [F.lit(entity.name).alias("entity")], map(F.col, entity.field_names))
+    # A group without any frequent value has an empty list, and its values must count all the same.
+    once_per_list = F.coalesce("place", F.lit(0)) == 0
     return (
-        lists.select("*", F.posexplode("top").alias("place", "entry"))
+        lists.select("*", F.posexplode_outer("top").alias("place", "entry"))
         .groupBy(*FIELD, F.col("entry.item").alias("field_value"))
-        .agg(F.sum("entry.count").alias("estimated_count"), total("populated", F.col("place") == 0).alias("populated"))
+        .agg(F.sum("entry.count").alias("estimated_count"), total("populated", once_per_list).alias("populated"))
         .withColumn("populated", F.sum("populated").over(Window.partitionBy("column_name")))
         .where(F.col("field_value").isNotNull() & (F.col("estimated_count") >= 0.75 * share * F.col("populated")))
     )

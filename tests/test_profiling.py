@@ -10,8 +10,10 @@ from itertools import combinations
 
 import pytest
 
+from landfall.operators.frames import spread
 from landfall.profiling import keys, queries
 from landfall.profiling.columns import completeness, incomplete
+from landfall.profiling.sketches import heavy_hitters
 from landfall.retail import PRODUCTS, RETAIL
 from landfall.sources.tables import local_table
 from tests.support import assert_rows, staged
@@ -51,6 +53,14 @@ def test_heavy_hitters(sketched):
         assert counts[key] >= 0.005 * row.populated >= abs(row.estimated_count - counts[key])
 
 
+def test_files_without_any_frequent_value_still_count(spark, warehouse):
+    key = "CASE WHEN id < 1000 THEN 'WARM' WHEN id < 6000 THEN 'HOT' ELSE md5(string(id)) END AS product_id"
+    warehouse.write("products", spark.range(0, 400_000, numPartitions=4).selectExpr(key))
+    products = spark.read.schema(PRODUCTS.staging_schema).parquet(warehouse.path("products"))
+    assert spread(products) is products
+    assert_rows(heavy_hitters(products, PRODUCTS).select("field_value", "populated"), [("HOT", 400_000)])
+
+
 def test_approximate_quantiles(sketched):
     categories = {row["product_id"]: row["category"] for row in sketched.rows("dim_products")}
     values = defaultdict(list)
@@ -98,6 +108,12 @@ def test_the_key_search_is_exact_whatever_the_estimate_says(spark, monkeypatch):
     assert_rows(keys.minimal_keys(table, list(sizes)), keys_by_brute_force(rows, list(sizes)))
 
 
+def test_the_key_search_takes_a_wide_table(spark):
+    flags = (f"id % 2 AS flag_{number}" for number in range(68))
+    table = spark.range(300).selectExpr("id", *flags, "-id AS mirrored")
+    assert_rows(keys.minimal_keys(table, table.columns), [("id", 1, 300, 300), ("mirrored", 1, 300, 300)])
+
+
 def test_a_gap_that_rounds_away_can_still_be_asked_for(spark):
     products = staged(spark, PRODUCTS, [{"product_id": "P"}] * 2_500 + [{}])
     profile = completeness({PRODUCTS: products}).where("column_name = 'product_id'")
