@@ -16,6 +16,7 @@ NUMBER_PATTERN = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+
 
 MAX_WHOLE_DIGITS = 26
 _LIMB = 2**40
+_NUMBER_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def parse_number(text: Column) -> Column:
@@ -62,12 +63,16 @@ def double_text(number: Column) -> Column:
 
     Magnitudes from 1e16 and below 1e-4 take an exponent: ``-1e+16``, ``2.5e-05``.
     """
-    spellings = F.split(F.format_string("%1$.0e %1$.14e %1$.15e %1$.16e", number), " ")
-    scientific = F.get(F.filter(spellings, lambda text: text.try_cast("double") == number), 0)
-    positional = scientific.try_cast(DecimalType(38, 21)).cast("string")
+    # Java 17 sometimes prints a digit too many. Jackson, which comes with Spark, does not, but prints at least two.
+    printed = F.java_method(F.lit(_NUMBER_PRINTER), F.lit("toString"), F.coalesce(number, F.lit(0.0)), F.lit(True))
+    one_digit = F.format_string("%.0e", number)
+    positional = F.regexp_replace(printed.try_cast(DecimalType(38, 21)).cast("string"), r"(?<=[0-9])0+\z", "")
+    mantissa = F.regexp_replace(printed, r"(\.0)?E.*", "")
+    exponent = F.substring_index(printed, "E", -1).try_cast("int")
     size = F.abs(number)
     return (
-        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), number.cast("string"))
-        .when((size >= 1e-4) & (size < 1e16), F.regexp_replace(positional, r"(?<=[0-9])0+\z", ""))
-        .otherwise(F.regexp_replace(scientific, r"\.?0*e", "e"))
+        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), printed)
+        .when((size >= 1e-4) & (size < 1e16), positional)
+        .when(one_digit.try_cast("double") == number, one_digit)
+        .when(number.isNotNull(), F.format_string("%se%+03d", mantissa, exponent))
     )

@@ -84,9 +84,11 @@ def test_doubles_print_as_in_python(spark):
     assert evaluate(spark, double_text, [*numbers, None], "double") == [*map(repr, numbers), None]
 
 
-def test_any_double_reads_back_from_its_text(spark):
-    numbers = random_doubles(5_000)
-    assert list(map(float, evaluate(spark, double_text, numbers, "double"))) == numbers
+def test_any_double_prints_in_its_shortest_form(spark):
+    rng = random.Random(6)
+    large = [rng.uniform(-1, 1) * 10 ** rng.randint(16, 22) for _ in range(5_000)]
+    numbers = [-6.479775260109843e18, *(2.0**power for power in range(-1074, 1024)), *large, *random_doubles(5_000)]
+    assert evaluate(spark, double_text, numbers, "double") == list(map(repr, numbers))
 
 
 def test_dates_parse_as_in_python(spark):
