@@ -1,19 +1,21 @@
-"""Predicting a label from a bag of tokens, with Spark ML's logistic regression."""
+"""Predicting a label from a bag of tokens, by naive Bayes on grouped counts.
+
+The model is a table with a weight per token and label, so there may be any number of both.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import stored_lookup_join, with_group_totals
 from landfall.sources.scratch import materialize
 
-# The model has FEATURES * labels weights, whatever the number of rows.
-FEATURES = 1 << 12
-MAX_LABELS = 2_000
+# A token's label shares are drawn towards the overall ones, as by this many examples and this share of its own.
+PRIOR_EXAMPLES = 20
+PRIOR_SHARE = 0.1
+# A label on fewer of a token's examples is noise beside that smoothing, such as a stray spelling, and gets no weight.
+NOISE_SHARE = 0.002
 
 
 def token(name: str, value: Column) -> Column:
@@ -21,13 +23,19 @@ def token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def _fit(training: DataFrame, labels: list[str]) -> PipelineModel:
-    classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    regression = LogisticRegression(
-        labelCol="class", family="multinomial", maxIter=20, regParam=0.002, standardization=False
-    )
-    return Pipeline(stages=[hashing, regression]).fit(classes.transform(training))
+def _fit(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """For each ``token`` and ``label``: the label's ``prior``, and the ``weight`` that the token adds to its log."""
+    counts = materialize(training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
+    counts = with_group_totals(counts, "token", "labels", F.sum("count").alias("holders"))
+    telling = counts.where(F.col("count") >= NOISE_SHARE * F.col("holders"))
+    telling = stored_lookup_join(telling, priors, "label", "inner")
+    expected = (PRIOR_EXAMPLES + PRIOR_SHARE * F.col("holders")) * F.col("prior")
+    return materialize(telling.select("token", "label", "prior", F.log1p(F.col("count") / expected).alias("weight")))
+
+
+def _best(score: str) -> Column:
+    """Aggregate: the label with the highest score, the smallest on a tie."""
+    return F.min_by("label", F.struct(-F.col(score), "label"))
 
 
 def predict_labels(examples: DataFrame, key: str) -> DataFrame:
@@ -37,21 +45,21 @@ def predict_labels(examples: DataFrame, key: str) -> DataFrame:
     ``predicted`` label, its probability as ``confidence``, and the row's ``actual`` label, which is never
     trained on. Without training rows nothing is predicted.
     """
-    examples = materialize(examples.select(key, "tokens", "label", "training").fillna(False, ["training"]))
+    examples = examples.select(key, F.array_distinct("tokens").alias("tokens"), "label", "training")
+    examples = materialize(examples.fillna(False, ["training"]))
     training, others = examples.where("training"), examples.where(~F.col("training"))
-    labels = sorted(label for (label,) in training.select("label").distinct().limit(MAX_LABELS + 1).collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"More than {MAX_LABELS} different labels are no classes to learn")
-    if len(labels) > 1:
-        others = _fit(training, labels).transform(others)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    else:
-        predicted, confidence = (F.lit(labels[0]), F.lit(1.0)) if labels else (F.lit(None), F.lit(None))
-    return others.select(
+    priors = materialize(training.groupBy("label").agg((F.count("*") / training.count()).alias("prior")))
+    usual, share = priors.agg(_best("prior"), F.max("prior")).first()
+    held = others.select(key, F.explode("tokens").alias("token"))
+    # Rounding hides the order in which the weights were summed.
+    score = F.round(F.log(F.max("prior")) + F.sum("weight"), 9).alias("score")
+    scores = stored_lookup_join(held, _fit(training, priors), "token", "inner").groupBy(key, "label").agg(score)
+    rivals = scores.groupBy(key).agg(_best("score"), F.max("score"), F.collect_list("score"))
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("top")))
+    return others.join(rivals.toDF(key, "best", "top", "scores"), key, "left").select(
         key,
-        predicted.cast("string").alias("predicted"),
-        confidence.cast("double").alias("confidence"),
+        F.coalesce("best", F.lit(usual)).alias("predicted"),
+        F.coalesce(1 / odds, F.lit(share)).alias("confidence"),
         F.col("label").alias("actual"),
     )
 

@@ -73,6 +73,12 @@ def test_one_label_or_none_to_learn_from(spark, training, prediction):
     assert_rows(predict_labels(examples, "id").where("id = 2"), [(2, *prediction, "held out")])
 
 
+def test_any_number_of_labels_can_be_learned(spark):
+    columns = "array('common', string(id % 2500)) AS tokens", "string(id % 2500) AS label", "id < 7500 AS training"
+    predictions = predict_labels(spark.range(10_000).selectExpr("id", *columns), "id")
+    assert predictions.where("predicted = actual").count() == 2_500
+
+
 def test_a_common_value_in_the_wrong_group_ranks_first(spark):
     rng = random.Random(1)
     rows = [(n, "shop" if n % 2 else "wholesale", rng.choice([1, 2] if n % 2 else [8, 9])) for n in range(400)]
