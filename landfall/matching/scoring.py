@@ -1,8 +1,9 @@
 """Probabilistic record linkage after Fellegi and Sunter, trained without labels.
 
-For each field a pair is the same, one edit apart or different. How likely that is between strangers
-follows from the field's value frequencies, so sharing a rare name says much and sharing a placeholder
-little. How likely it is between duplicates is learned by expectation maximization.
+For each field a pair is the ``same``, ``close`` (one edit or one swap apart), ``similar`` (two edits apart) or
+``different``. How likely that is between strangers follows from the field's value frequencies and from random pairs,
+so sharing a rare name says much and sharing a placeholder little. How likely it is between duplicates is learned by
+expectation maximization.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup_join
-from landfall.operators.neighbours import within_one_edit
+from landfall.matching.blocking import candidate_pairs
+from landfall.operators.joins import stored_lookup_join, with_group_totals
 from landfall.sources.scratch import materialize
 
-LEVELS = ("same", "close", "different")
-_FIRST_GUESS = (0.7, 0.1, 0.2)
+LEVELS = ("same", "close", "similar", "different")
+_SAME, _CLOSE, _SIMILAR, _DIFFERENT = range(len(LEVELS))
+_FIRST_GUESS = (0.65, 0.1, 0.05, 0.2)
 _ITERATIONS = 50
 _BINS_PER_NAT = 4
 
@@ -39,38 +41,43 @@ class LinkageModel:
         return 1 / (1 + F.exp(-weight))
 
 
-def _candidates(cells: DataFrame, values: DataFrame, near: DataFrame, blocking: Sequence[str]) -> DataFrame:
-    """Pair each holder of a value with its first holder, and the first holders of values one edit apart.
+def _level(left: Column, right: Column) -> Column:
+    """The place in ``LEVELS`` of two texts, or null if one is."""
+    edits = F.levenshtein(left, right, 2)
+    swapped = F.sort_array(F.split(left, "")) == F.sort_array(F.split(right, ""))
+    graded = F.when(left == right, _SAME).when(edits < 0, _DIFFERENT).when((edits == 1) | swapped, _CLOSE)
+    return graded.when(edits == 2, _SIMILAR)
 
-    Any two records with an equal or close value are thus compared directly or through those first
-    holders, in a number of pairs that stays linear however many records share a value.
-    """
-    shared = values.where(F.col("scope").isin(*blocking) & (F.col("holders") > 1)).select("scope", "text", "first")
-    alike = lookup_join(cells, shared, ["scope", "text"], "inner").select("id", "first")
-    pairs = alike.union(near.select("left_first", "right_first")).where(F.col("id") != F.col("first"))
-    return pairs.select(F.least("id", "first").alias("id_a"), F.greatest("id", "first").alias("id_b")).distinct()
+
+def _stranger_shares(records: DataFrame, fields: Sequence[str], count: int) -> np.ndarray:
+    """For each field and level, its share among random pairs of records."""
+    lots = records.groupBy(F.pmod(F.xxhash64("id"), F.lit(count // 3 + 1)))
+    pairs = lots.agg(F.min(F.struct("*")).alias("a"), F.max(F.struct("*")).alias("b")).where("a.id != b.id")
+    levels = F.array(*(_level(F.col("a")[name], F.col("b")[name]) for name in fields))
+    seen = np.zeros((len(fields), len(LEVELS)))
+    seen[:, _DIFFERENT] = 1
+    for field, level, times in pairs.select(F.posexplode(levels)).dropna().groupBy("pos", "col").count().collect():
+        seen[field, level] += times
+    return seen / seen.sum(axis=1, keepdims=True)
 
 
-def _compare(
-    pairs: DataFrame, records: DataFrame, values: DataFrame, close_chances: dict[str, float], count: int
-) -> DataFrame:
+def _compare(pairs: DataFrame, records: DataFrame, fields: Sequence[str], count: int) -> DataFrame:
     """Each field's place in ``LEVELS``, null if a side is blank, and the log probability of them all by chance."""
-    fields = records.columns[1:]
+    cells = with_group_totals(records.unpivot("id", fields, "field", "text").dropna(), ["field", "text"], "holders")
+    values = F.map_from_entries(F.collect_list(F.struct("field", F.struct("text", "holders"))))
+    profiles = materialize(cells.groupBy("id").agg(values))
+    both = pairs
     for side in ("a", "b"):
-        renamed = records.toDF(*(f"{name}_{side}" for name in records.columns))
-        pairs = lookup_join(materialize(pairs), renamed, f"id_{side}", "inner")
-    pairs = census = materialize(pairs)
-    levels, log_chance = [], F.lit(0.0)
-    for name in fields:
-        a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
-        shared = values.where((F.col("scope") == name) & (F.col("holders") > 1))
-        holders = shared.select("text", "holders").toDF(f"{name}_a", f"{name}_holders")
-        pairs = lookup_join(pairs, holders, f"{name}_a", census=census)
-        level = F.when(a == b, 0).when(F.levenshtein(a, b, 1) == 1, 1).when(a != b, 2)
-        chance = F.when(level == 0, (F.col(f"{name}_holders") - 1) / max(count - 1, 1))
-        log_chance += F.log(chance.when(level == 1, close_chances.get(name, 1.0)).otherwise(1.0))
-        levels.append(level.alias(name))
-    return pairs.select("id_a", "id_b", *levels, log_chance.alias("_log_chance"))
+        both = stored_lookup_join(both, profiles.toDF(f"id_{side}", f"_{side}"), f"id_{side}", "inner", census=pairs)
+    levels, log_chance, others = {}, F.lit(0.0), max(count - 1, 1)
+    for name, shares in zip(fields, _stranger_shares(records, fields, count).tolist()):
+        a, b, level = F.col("_a")[name], F.col("_b")[name], F.col(name)
+        levels[name] = _level(a["text"], b["text"])
+        near_a_common_value = F.when(level < _DIFFERENT, F.greatest(a["holders"], b["holders"]) / others)
+        unequal = F.greatest(F.get(F.lit(shares), level), near_a_common_value)
+        chance = F.when(level == _SAME, (a["holders"] - 1) / others).otherwise(unequal)
+        log_chance += F.coalesce(F.log(chance), F.lit(0.0))
+    return both.withColumns(levels).select("id_a", "id_b", *fields, log_chance.alias("_log_chance"))
 
 
 def _fit(compared: DataFrame, fields: Sequence[str], possible_pairs: float) -> LinkageModel:
@@ -90,7 +97,7 @@ def _fit(compared: DataFrame, fields: Sequence[str], possible_pairs: float) -> L
 
 
 def score_pairs(records: DataFrame, key: str, blocking: Sequence[str], supporting: Sequence[str] = ()) -> DataFrame:
-    """The ``match_probability`` of record pairs that agree, or nearly, in one of the ``blocking`` text fields.
+    """The ``match_probability`` of the ``candidate_pairs`` that the ``blocking`` text fields give.
 
     ``supporting`` fields add evidence but are too common to make a pair on their own. Each field's level
     is returned as ``<field>_match``.
@@ -99,16 +106,7 @@ def score_pairs(records: DataFrame, key: str, blocking: Sequence[str], supportin
     records = materialize(records.select(F.col(key).alias("id"), *fields))
     count = records.count()
     possible_pairs = max(count * (count - 1) / 2, 1)
-    cells = records.unpivot("id", fields, "scope", "text").dropna()
-    values = materialize(cells.groupBy("scope", "text").agg(F.count("*").alias("holders"), F.min("id").alias("first")))
-    near = within_one_edit(values.where(F.col("scope").isin(*blocking)).select("scope", "text"))
-    for side in ("left", "right"):
-        renamed = values.toDF("scope", f"{side}_text", f"{side}_holders", f"{side}_first")
-        near = near.join(renamed, ["scope", f"{side}_text"])
-    near = materialize(near)
-    close_share = F.sum(F.col("left_holders").cast("double") * F.col("right_holders")) / possible_pairs
-    close_chances = dict(near.groupBy("scope").agg(close_share).collect())
-    compared = materialize(_compare(_candidates(cells, values, near, blocking), records, values, close_chances, count))
+    compared = materialize(_compare(candidate_pairs(records, blocking), records, fields, count))
     return compared.select(
         F.col("id_a").alias(f"{key}_a"),
         F.col("id_b").alias(f"{key}_b"),

@@ -19,6 +19,12 @@ def _without(text: Column, place: Column) -> Column:
     return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
 
+def typo_forms(text: Column) -> Column:
+    """Hashes of the text and of all its forms less one code point. Texts one edit or one swap apart share one."""
+    places = F.sequence(F.lit(0), F.length(text))
+    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(_without(text, place))))
+
+
 def _places(text: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.length(text)))
 

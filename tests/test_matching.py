@@ -5,13 +5,17 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from landfall.matching import queries
+from landfall.matching.blocking import candidate_pairs
 from landfall.matching.scoring import score_pairs
 from landfall.sources.tables import local_table
 from tests.support import assert_rows, clusters_of, edit_distance
 
+CONTACTS = "id int, name string, email string"
+
 
 def test_identity_clusters(dataset):
     malformed = {row["natural_key"] for row in dataset.rows("check_pattern")}
@@ -41,21 +45,54 @@ def test_duplicates_without_any_equal_value_are_found_and_namesakes_are_not(spar
     rng = random.Random(1)
 
     def word() -> str:
-        return "".join(rng.choices(string.ascii_lowercase, k=12))
+        return "".join(rng.sample(string.ascii_lowercase, 12))
 
     def mistyped(text: str) -> str:
-        place = rng.randrange(len(text))
-        return text[:place] + rng.choice(["", "#"]) + text[place + 1 :]
+        at = rng.randrange(len(text) - 1)
+        return text[:at] + rng.choice([text[at], text[at] + "#", text[at + 1] + text[at]]) + text[at + 2 :]
 
     people = [(f"p{n}", word() if n % 3 else "common name", word(), word(), rng.choice("ABCD")) for n in range(900)]
     originals = people[1:180:3]
     copies = [(f"q{key}", mistyped(name), mistyped(email), word(), land) for key, name, email, _, land in originals]
-    records = local_table(spark, people + copies, "id string, name string, email string, phone string, country string")
+    copies += [(f"q{key}", name, f"##{email[2:]}", word(), land) for key, name, email, _, land in people[2:60:3]]
+    namesakes = [(f"a{key}", name, word(), word(), rng.choice("ABCD")) for key, name, *_ in people[2:60:3]]
+    schema = "id string, name string, email string, phone string, country string"
+    records = local_table(spark, people + copies + namesakes, schema)
     scores = score_pairs(records, "id", ["name", "email", "phone"], ["country"]).collect()
     assert {(row.id_a, row.id_b) for row in scores if row.match_probability > 0.5} == {(k[1:], k) for k, *_ in copies}
+    assert {row.email_match for row in scores} == {"close", "similar", "different"}
     assert len(scores) < len(people)
 
 
+def test_a_crowded_block_is_divided_and_never_paired_in_full(shuffling_spark):
+    def twins(number: int) -> str:
+        return 4 * chr(0x100 + number // 2)
+
+    holders = [(number, twins(number), "none@mail.example") for number in range(1_000)]
+    copies = [(number, "test account", "none@mail.example") for number in range(1_000, 1_500)]
+    pairs = candidate_pairs(local_table(shuffling_spark, holders + copies, CONTACTS), ["name", "email"])
+    assert_rows(pairs, [*((n, n + 1) for n in range(0, 1_000, 2)), *((1_000, n) for n in range(1_001, 1_500))])
+
+
+def test_records_that_share_two_common_values_meet(spark):
+    grid = [(number, 3 * str(number % 8), 3 * str(number // 8 % 8)) for number in range(192)]
+    pairs = candidate_pairs(local_table(spark, grid, CONTACTS), ["name", "email"], block_size=3)
+    assert_rows(pairs, [(a[0], b[0]) for a, b in combinations(grid, 2) if a[1:] == b[1:]])
+
+
+def test_every_two_customers_who_agree_in_two_fields_are_scored(larger_sample):
+    malformed, holders = {row["natural_key"] for row in larger_sample.rows("check_pattern")}, defaultdict(list)
+    for row in sorted(larger_sample.rows("dim_customers"), key=lambda row: row["customer_id"]):
+        key, digits = row["customer_id"], re.sub("[^0-9]", "", row["phone"] or "")
+        name = row["first_name"] and row["last_name"] and f"{row['first_name']} {row['last_name']}".lower()
+        usable = [name, key not in malformed and row["email"], len(digits) >= 7 and len(set(digits)) > 1 and digits]
+        for values in combinations(filter(None, usable), 2):
+            holders[values].append(key)
+    wanted = {pair for keys in holders.values() for pair in combinations(keys, 2)}
+    scored = {row[:2] for row in larger_sample.run(queries.customer_match_scores).collect()}
+    assert len(wanted) > 100 and wanted <= scored
+
+
 def test_customer_scores_are_probabilities_of_distinct_pairs(dataset):
     scores = dataset.run(queries.customer_match_scores).collect()
     assert all(row.customer_id_a < row.customer_id_b and 0 <= row.match_probability <= 1 for row in scores)
