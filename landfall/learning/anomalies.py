@@ -43,4 +43,4 @@ def rank_anomalies(rows: DataFrame, key: str, aspects: Mapping[str, Aspect]) ->
     scored = judged.select(
         key, score.alias("anomaly_score"), F.when(score > 0, F.array_max(reasons)["name"]).alias("main_reason")
     )
-    return number_rows(scored, [F.desc("anomaly_score"), key], "review_rank")
+    return number_rows(materialize(scored), [-F.col("anomaly_score"), key], "review_rank")

@@ -32,7 +32,7 @@ class Extracts:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, entities: Sequence[Entity]) -> Extracts:
-        return cls(read_lines(spark.read, folder), entities)
+        return cls(read_lines(spark, folder), entities)
 
     def _entity_of_file(self) -> Column:
         """The longest fitting name wins, so that ``order_lines_1`` is no ``order`` file."""

@@ -146,7 +146,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_staging(spark, data_dir)
 
     def cross_reference(entity: Entity) -> DataFrame:
-        numbered = assign_surrogate_keys(keys.survivors(staging[entity], entity, []).drop(*POSITION), entity)
+        firsts = keys.survivors(staging[entity], entity, []).drop(*POSITION)
+        numbered = assign_surrogate_keys(firsts, entity, staged=staging[entity])
         return numbered.select(*entity.identity, F.col(entity.surrogate_key).alias("surrogate_key"))
 
     return union_all(for_each(spark, staging, cross_reference).values())

@@ -58,14 +58,20 @@ def with_parent(rows: DataFrame, entity: Entity, staging: Tables, field: str, co
     return lookup_join(rows, lookup, field, census=trimmed(staging[entity], entity))
 
 
-def assign_surrogate_keys(rows: DataFrame, entity: Entity, start: int = 1) -> DataFrame:
-    """Number survivors without gaps, in the order in which their keys first appeared in the source."""
-    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start)
+def assign_surrogate_keys(
+    rows: DataFrame, entity: Entity, start: int = 1, staged: DataFrame | None = None
+) -> DataFrame:
+    """Number survivors without gaps, in the order in which their keys first appeared in the source.
+
+    For rows that are not stored, give the ``staged`` records behind them, whose positions are cheaper to sample.
+    """
+    census = None if staged is None else staged.select(*POSITION).toDF(*FIRST_POSITION)
+    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start, census)
 
 
 def build_target(staged: DataFrame, entity: Entity, run: Run) -> DataFrame:
     """The whole target table: surrogate key, conformed columns, lineage and load time."""
-    rows = conform(assign_surrogate_keys(survivors(staged, entity), entity), entity)
+    rows = conform(assign_surrogate_keys(survivors(staged, entity), entity, staged=staged), entity)
     loaded_at = F.lit(run.started_at).alias(LOADED_AT)
     return rows.select(entity.surrogate_key, *entity.columns, *POSITION, *FIRST_POSITION, loaded_at)
 

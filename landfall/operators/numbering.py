@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from landfall.sources.scratch import materialize
+from landfall.functions.arrays import count_up_to, running
 
-# monotonically_increasing_id() holds the partition above, and the place in it within, these low bits.
-_PLACE_BITS = 33
+_RANGES_PER_PARTITION = 8
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add a column that counts from ``start`` in the given order, which must have no ties.
+def _range_of(place: Column, census: DataFrame) -> Column:
+    """The number of the range that a place lies in. A few ranges per shuffle partition are cut at sampled rows."""
+    wanted = _RANGES_PER_PARTITION * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = census.select(place.alias("place")).sample(wanted / max(census.count(), wanted), seed=0)
+    cuts, size = drawn.agg(F.to_json(F.sort_array(F.collect_set("place"))), F.count("*")).first()
+    return count_up_to(F.from_json(F.lit(cuts), ArrayType(drawn.schema["place"].dataType)), place, size)
 
-    A window without partitions would do this in one task. Here the rows are range-sorted and numbered
-    within each partition, and only one count per partition is fetched to offset the numbers.
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, census: DataFrame | None = None
+) -> DataFrame:
+    """Add a column that counts from ``start`` in ascending ``order``, which must have no ties.
+
+    A window without partitions would do this in one task. Here the order is cut into ranges, the rows are ranked within
+    each, and one count per range offsets the ranks. Those counts take a second pass over the ``order`` columns alone,
+    which must come out the same each time. Nothing is written.
+
+    Where ``rows`` is dear to compute, give as ``census`` a table with a similar spread of those columns to choose
+    the ranges by. It affects only the balance, never the result.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offsets = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")
-    return placed.withColumn(name, F.get(offsets, partition) + place)
+    ranged = rows.withColumn("_range", _range_of(F.struct(*order), rows if census is None else census))
+    sizes = F.sort_array(F.collect_list(F.struct("_range", "count"))).alias("sizes")
+    ends = running(F.col("sizes.count").cast("array<bigint>"), lambda own, before: own + before)
+    offsets = F.zip_with("sizes", ends, lambda size, end: F.struct(size["_range"], end - size["count"]))
+    before = ranged.groupBy("_range").count().agg(sizes).select(F.inline(offsets)).toDF("_range", "_before")
+    ranked = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    number = F.col("_before") + F.col(name) + (start - 1)
+    return ranked.join(F.broadcast(before), "_range", "left").withColumn(name, number).drop("_range", "_before")

@@ -3,17 +3,27 @@
 Spark's CSV reader cannot serve a landing zone. With quoted line breaks it reads each file in one task,
 it turns an empty field and a missing one into the same null, and it does not number records. Here the
 files are read as lines, split by split. A split cannot know whether it begins inside a quoted field, so
-it works out both cases, and a running pass over one summary row per split settles which is true.
+it works out both cases while it is scanned, and a running pass over one summary row per split settles
+which is true. Only the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from landfall.functions.text import matches_whole
+from landfall.operators.frames import planned_bytes
+from landfall.operators.joins import fits_broadcast
+from landfall.sources.files import read_head
 from landfall.sources.scratch import materialize
+from landfall.sources.shipping import ship_library
 
 HEADER_ROW = 1
 
@@ -23,15 +33,38 @@ _FIELD = f'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _CLOSED_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _LINE_ENDS = ("\n", "\r", "\r\n")
 _SPLIT = ["file_name", "split_start"]
+_HEAD_BYTES = 1 << 16
+_TRACED = "line_no long, inside_if_closed boolean, inside_if_open boolean, records_if_closed long, records_if_open long"
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of some files or folders, each with its ending, its file and its split."""
+    text = spark.read.text(list(paths), lineSep="\n")
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    if planned_bytes(text) <= split_bytes or not (names := _ending_in_cr(spark, paths, split_bytes)):
+        return _lines(text, "\n")
+    ends_in_cr = F.col("_metadata.file_name").isin(names)
+    others = spark.read.text(list(paths), lineSep="\r").where(ends_in_cr)
+    return _lines(text.where(~ends_in_cr), "\n").union(_lines(others, "\r"))
+
+
+def _ending_in_cr(spark: SparkSession, paths: Sequence[str], split_bytes: int) -> list[str]:
+    """The files of several splits that begin with lines ending in a bare CR. They must be cut there and not at LF."""
+    large = spark.read.format("binaryFile").load(list(paths)).where(F.col("length") > split_bytes)
+    files = large.select("_metadata.file_name", "path").collect()
+    heads = ((name, read_head(spark, path, _HEAD_BYTES)) for name, path in files)
+    return [name for name, head in heads if head.count(b"\r") > 2 * head.count(b"\n")]
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files, each with its file and split. Pass ``spark.read`` or ``spark.readStream``."""
+def _lines(text: DataFrame, separator: str) -> DataFrame:
+    terminated = F.concat("value", F.lit(separator))
+    has_other_ending = F.col("value").contains("\r" if separator == "\n" else "\n")
+    lines = F.when(has_other_ending, F.split(terminated, r"(?<=\n|\r(?!\n))(?!\z)")).otherwise(F.array(terminated))
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return reader.text(folder, lineSep="\n").select(
+    return text.select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.explode(lines).alias("line"),
     )
 
 
@@ -41,8 +74,8 @@ def to_records(lines: DataFrame) -> DataFrame:
     The header is record 1. Records end with LF, CR or CRLF, and empty lines outside quotes are skipped.
     A file that ends inside a quoted field fails the job, since its remaining records cannot be told apart.
     """
-    numbered = materialize(_number_lines(lines))
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "piece_no", "line")))
+    numbered = _number_lines(lines)
+    pieces = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
     spanning = (
         numbered.where(~F.col("whole"))
         .groupBy("file_name", "record_no")
@@ -56,72 +89,81 @@ def to_records(lines: DataFrame) -> DataFrame:
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Give every line the number of its record, and say whether it is that whole record."""
+    ship_library(lines.sparkSession)
     line = F.col("line")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no", "piece_no")
-    terminated = F.concat(line, F.lit("\n"))
-    pieces = F.when(line.contains("\r"), F.split(terminated, r"(?<=\r)(?!\n)")).otherwise(F.array(terminated))
     has_quote = line.contains('"')
-    marked = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .repartition(*_SPLIT)
-        .select(*_SPLIT, "line_no", F.posexplode(pieces).alias("piece_no", "line"))
-        .withColumns(
-            {
-                "has_text": ~line.isin(*_LINE_ENDS),
-                "opens": has_quote & ~matches_whole(line, _CLOSED_RECORD),
-                "stays_open": ~has_quote | ~matches_whole(F.concat(F.lit('"'), line), _CLOSED_RECORD),
-            }
-        )
+    marked = lines.withColumns(
+        {
+            "has_text": ~line.isin(*_LINE_ENDS),
+            "opens": has_quote & ~matches_whole(line, _CLOSED_RECORD),
+            "stays_open": ~has_quote | ~matches_whole(F.concat(F.lit('"'), line), _CLOSED_RECORD),
+        }
     )
-    local = _trace_quotes(marked, in_split)
-    inside = F.when(F.col("split_inside"), F.col("inside_if_open")).otherwise(F.col("inside_if_closed"))
-    started = F.count_if(~inside & F.col("has_text")).over(in_split.rowsBetween(Window.unboundedPreceding, 0))
+    local = materialize(marked.mapInArrow(_trace_splits, f"{marked.schema.toNullable().toDDL()}, {_TRACED}"))
+    splits = materialize(_settle_splits(local))
+
+    def settled(name: str) -> Column:
+        return F.when(F.col("split_inside"), F.col(f"{name}_if_open")).otherwise(F.col(f"{name}_if_closed"))
+
+    record_no, whole = F.col("records_before") + settled("records"), ~settled("inside") & ~F.col("opens")
     return (
-        local.join(_settle_splits(local).hint("merge"), _SPLIT)
-        .withColumn("record_no", F.col("records_before") + started)
-        .where(inside | F.col("has_text"))
-        .select(*_SPLIT, "line_no", "piece_no", "record_no", "line", (~inside & ~F.col("opens")).alias("whole"))
+        local.join(F.broadcast(splits) if fits_broadcast(splits) else splits, _SPLIT)
+        .where(settled("inside") | F.col("has_text"))
+        .select(*_SPLIT, "line_no", record_no.alias("record_no"), "line", whole.alias("whole"))
     )
 
 
-def _trace_quotes(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Say whether each stretch of text begins inside quotes, for both ways in which the first may begin.
+def _inside_quotes(at_first: np.ndarray, opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:
+    """Whether the text is inside quotes before each line and after the last: a row for each state ``at_first``.
 
-    ``opens`` tells whether a stretch ends inside quotes if it began outside, ``stays_open`` if it began
-    inside. So it keeps the state, flips it or forces it, and the state at any point is the last one
-    forced, changed by the flips since.
+    ``opens`` tells whether a line ends inside quotes if it began outside, ``stays_open`` if it began inside. So it
+    keeps the state, flips it or forces it, and the state anywhere is the last one forced, changed by the flips since.
     """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    forced = F.last(F.when(opens == stays_open, opens.cast("long") + flips), ignorenulls=True).over(earlier)
-    traced = stretches.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier)).withColumn("forced", forced)
-    return traced.withColumns(
-        {
-            name: (F.coalesce("forced", F.lit(state)) + flips) % 2 == 1
-            for state, name in enumerate(("inside_if_closed", "inside_if_open"))
-        }
-    )
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    forcing = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+    return np.hstack([at_first, np.where(forcing < 0, at_first, (opens ^ flipped)[forcing]) ^ flipped])
+
 
+def _trace_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``_TRACED`` columns to lines in the order of the scan, which a window could only do after a shuffle."""
+    split = None
+    for batch in batches:
+        changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT)
+        for start, end in pairwise([0, *np.flatnonzero(pc.or_(*changes)) + 1, len(batch)]):
+            lines = batch[start:end]
+            if split != (split := [lines[name][0].as_py() for name in _SPLIT]):
+                seen, inside, records = 0, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+            has_text, opens, stays_open = (np.asarray(lines[name]) for name in ("has_text", "opens", "stays_open"))
+            inside = _inside_quotes(inside[:, -1:], opens, stays_open)
+            records = records[:, -1:] + np.cumsum(has_text & ~inside[:, :-1], axis=1)
+            traced = [np.arange(seen, seen := seen + len(lines)), *inside[:, :-1], *records]
+            yield pa.record_batch([*lines.columns, *traced], [*lines.schema.names, *_TRACED.split()[::2]])
 
-def _ends_inside(begins_inside: str) -> Column:
-    return F.when(F.col(begins_inside), F.col("stays_open")).otherwise(F.col("opens"))
+
+def _ends_inside(begins_inside: Column) -> Column:
+    return F.when(begins_inside, F.col("stays_open")).otherwise(F.col("opens"))
 
 
 def _settle_splits(local: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside quotes and how many records of its file begin before it."""
-    last_line = F.struct("line_no", "piece_no")
+    """For each split, whether it begins inside quotes and how many records of its file begin before it.
+
+    A whole split keeps, flips or forces the state just as a line does.
+    """
     splits = local.groupBy(*_SPLIT).agg(
-        F.max_by(_ends_inside("inside_if_closed"), last_line).alias("opens"),
-        F.max_by(_ends_inside("inside_if_open"), last_line).alias("stays_open"),
-        F.count_if(F.col("has_text") & ~F.col("inside_if_closed")).alias("records_if_closed"),
-        F.count_if(F.col("has_text") & ~F.col("inside_if_open")).alias("records_if_open"),
+        F.max_by(_ends_inside(F.col("inside_if_closed")), "line_no").alias("opens"),
+        F.max_by(_ends_inside(F.col("inside_if_open")), "line_no").alias("stays_open"),
+        *(F.max(name).alias(name) for name in ("records_if_closed", "records_if_open")),
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    inside = F.col("inside_if_closed")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flips, inside = map(F.col, ("opens", "stays_open", "flips", "inside"))
+    forced = F.last(F.when(opens == stays_open, opens.cast("long") + flips), ignorenulls=True).over(earlier)
+    traced = splits.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+    traced = traced.withColumn("inside", (F.coalesce(forced, F.lit(0)) + flips) % 2 == 1)
     records = F.when(inside, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
-    unterminated = F.lead("split_start").over(in_file).isNull() & _ends_inside("inside_if_closed")
+    unterminated = F.lead("split_start").over(in_file).isNull() & _ends_inside(inside)
     failure = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), "file_name"))
-    return _trace_quotes(splits, in_file).select(
+    return traced.select(
         *_SPLIT,
         F.when(unterminated, failure).otherwise(inside).alias("split_inside"),
         (F.sum(records).over(in_file) - records).alias("records_before"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,26 +31,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file; empty text if it does not exist."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return ""
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Set the content of a small file and return its full address."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(bytearray(content))
-    finally:
-        stream.close()
     return system.makeQualified(location).toUri().toString()
 
 

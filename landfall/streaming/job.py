@@ -5,23 +5,31 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
 
+# By default Spark silently skips a file dated a week before the newest one, and a moved file keeps its date.
+_ANY_AGE = "365000d"
+
+
+def file_stream(spark: SparkSession, **options: str | int) -> DataStreamReader:
+    """A reader that takes every new file in a folder, however old. Options such as ``maxBytesPerTrigger`` apply."""
+    return spark.readStream.option("maxFileAge", _ANY_AGE).options(**options)
+
 
 def staged_stream(spark: SparkSession, folder: str, entity: Entity, **options: str | int) -> DataFrame:
-    """An entity's staged records as Parquet files appear in a folder. Options such as ``maxBytesPerTrigger`` apply."""
-    return spark.readStream.schema(entity.staging_schema).options(**options).parquet(folder)
+    """An entity's staged records as Parquet files appear in a folder, with the options of ``file_stream``."""
+    return file_stream(spark, **options).schema(entity.staging_schema).parquet(folder)
 
 
 class StreamingJob(ABC):
     """A job whose tables and progress live together in one section of a warehouse.
 
     Batch ``n`` reads its tables as they were before commit ``n`` and writes commit ``n``. When Spark repeats
-    a batch after a stop, the same commit is written again, so every record counts exactly once. No
+    a batch after a stop, it makes the same commit again, so every record counts exactly once. No
     watermark is set, because no record of a migration is ever too late to count.
     """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,17 @@ from landfall.sources.csv_records import read_lines
 from landfall.sources.tables import local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Run
-from landfall.streaming.job import StreamingJob
+from landfall.streaming.job import StreamingJob, file_stream
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 
 class ContinuousLanding(StreamingJob):
-    """Appends each new file's records to its entity's ``staging`` table. Files must appear whole."""
+    """Appends each new file's records to its entity's ``staging`` table. Files must appear whole.
+
+    The stream carries only the names of new files, so that each is read and split just as in a full run.
+    """
 
     def __init__(self, warehouse: Warehouse, entities: Sequence[Entity]):
         super().__init__(warehouse, "landing")
@@ -26,7 +33,8 @@ class ContinuousLanding(StreamingJob):
 
     def watch(self, folder: str, interval: str | None = None, **options: str | int) -> StreamingQuery:
         """Start on a drop folder. Options such as ``maxBytesPerTrigger`` bound a batch."""
-        return self.start(read_lines(self.store.spark.readStream.options(**options), folder), interval)
+        files = file_stream(self.store.spark, **options).format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+        return self.start(files.select("path"), interval)
 
     def landed(self) -> dict[Entity, DataFrame]:
         """The staging tables so far, which are empty until the first file comes."""
@@ -36,5 +44,7 @@ class ContinuousLanding(StreamingJob):
         }
 
     def process(self, batch: DataFrame, number: int) -> None:
-        landed = Extracts(batch, list(self.staging)).staging(Run.now().started_at)
-        for_each(batch.sparkSession, landed, lambda entity: self.staging[entity].commit(landed[entity], number))
+        spark = batch.sparkSession
+        if paths := [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for (path,) in batch.collect()]:
+            landed = Extracts(read_lines(spark, *paths), list(self.staging)).staging(Run.now().started_at)
+            for_each(spark, landed, lambda entity: self.staging[entity].commit(landed[entity], number))

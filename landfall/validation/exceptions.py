@@ -21,6 +21,7 @@ from landfall.spec.entities import FIRST_POSITION, POSITION
 from landfall.validation.rules import VIOLATION_COLUMNS, CheckedRows, check_staging
 
 EXCEPTIONS = "exceptions"
+EXCEPTION_REPORT = "exception_report"
 REPORT_COLUMNS = (
     "entity",
     "natural_key",
@@ -63,8 +64,12 @@ def stamp_exceptions(exceptions: DataFrame, run: Run) -> DataFrame:
 
 def number_exceptions(exceptions: DataFrame, run: Run, start: int = 1) -> DataFrame:
     """Gathered exceptions in the form of the exceptions table, with gap-free ids from ``start``."""
-    # A sort samples its input first, which would check every row a second time.
-    numbered = number_rows(materialize(exceptions), LOG_ORDER, "exception_id", start)
+    return number_stored_exceptions(materialize(exceptions), run, start)
+
+
+def number_stored_exceptions(exceptions: DataFrame, run: Run, start: int = 1) -> DataFrame:
+    """``number_exceptions`` for exceptions that can be read again without checking every row a second time."""
+    numbered = number_rows(exceptions, LOG_ORDER, "exception_id", start)
     return stamp_exceptions(numbered, run).select("exception_id", "run_id", *REPORT_COLUMNS)
 
 
@@ -113,12 +118,12 @@ def write_exception_report(
     in_utc = F.timestamp_add("SECOND", F.unix_seconds("detected_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
     ordered = exceptions.orderBy("severity", "entity", "rule_id", *log_order)
     report = ordered.withColumn("detected_at", in_utc.cast("string")).select(*REPORT_COLUMNS)
-    return warehouse.write_report("exception_report", report)
+    return warehouse.write_report(EXCEPTION_REPORT, report)
 
 
 def read_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """A written report with each record's place in it as ``report_row``. Empty fields read as null."""
-    records = to_records(read_lines(spark.read, folder)).where(F.col("record_no") > HEADER_ROW)
+    records = to_records(read_lines(spark, folder)).where(F.col("record_no") > HEADER_ROW)
     fields = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(REPORT_COLUMNS))
     order = [F.length("file_name"), "file_name", "record_no"]
     report = number_rows(records, order, "report_row").select("report_row", *fields)

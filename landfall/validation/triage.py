@@ -100,6 +100,7 @@ def parent_impact(staging: Tables, model: Model, date_field: str, today: date) -
             .dropna(subset=["natural_key", "problem"])
             .select("entity", "natural_key", "problem", "fact_count", control.name, "last_date")
         )
-        return number_rows(troubled, [F.desc("fact_count"), F.desc(control.name), "natural_key"], "repair_rank")
+        order = [-F.col("fact_count"), -F.col(control.name), "natural_key"]
+        return number_rows(materialize(troubled), order, "repair_rank")
 
     return union_all(for_each(usage.sparkSession, dict.fromkeys(facts.parents.values()), rank).values())

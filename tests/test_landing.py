@@ -42,7 +42,8 @@ def random_csv(seed: int) -> str:
 def test_records_equal_those_of_python_however_files_are_split(spark, tmp_path, split_bytes):
     files = {f"{seed}.csv": random_csv(seed) for seed in range(3)}
     settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
-    lines = read_lines(session_with(spark, settings).read, write_files(tmp_path, files))
+    settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = 7
+    lines = read_lines(session_with(spark, settings), write_files(tmp_path, files))
     wanted = [
         (name, number, fields)
         for name, text in files.items()
@@ -52,8 +53,18 @@ def test_records_equal_those_of_python_however_files_are_split(spark, tmp_path,
     assert_rows(to_records(lines), wanted)
 
 
+def test_a_file_whose_lines_end_in_a_bare_cr_is_split_too(spark, tmp_path):
+    records = [[str(number), "x" if number % 70 else "a\r\nb\rc\n"] for number in range(1, 301)]
+    text = "".join(f'{key},"{value}"\r' for key, value in records)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1})
+    lines = read_lines(session, write_files(tmp_path, {"old mac%.csv": text, "small.csv": "x\n"}))
+    assert lines.select("split_start").distinct().count() >= len(text) // 200
+    wanted = [("old mac%.csv", number, fields) for number, fields in enumerate(records, start=1)]
+    assert_rows(to_records(lines), [*wanted, ("small.csv", 1, ["x"])])
+
+
 def test_a_quote_that_never_closes_fails_with_the_file_name(spark, tmp_path):
-    lines = read_lines(spark.read, write_files(tmp_path, {"cut_off.csv": 'a,b\n1,"two\n3,4\n'}))
+    lines = read_lines(spark, write_files(tmp_path, {"cut_off.csv": 'a,b\n1,"two\n3,4\n'}))
     with pytest.raises(Exception, match="never closed in cut_off.csv"):
         to_records(lines).collect()
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
-from landfall.operators.joins import hot_keys, lookup_join, salted_join, with_group_totals
+from landfall.operators.joins import hot_keys, lookup_join, salted_join, sparse_join, with_group_totals
 from landfall.operators.neighbours import near_dictionary_words, within_one_edit
 from landfall.operators.numbering import number_rows
 from landfall.operators.quantiles import exact_quantiles
@@ -23,7 +23,7 @@ from tests.support import assert_rows, clusters_of, edit_distance, physical_plan
 def test_numbers_have_no_gaps_across_partitions(shuffling_spark):
     rows = shuffling_spark.range(5_000).select("id", (F.col("id") % 3 == 0).alias("hot"))
     order = sorted(range(5_000), key=lambda number: (number % 3 == 0, -number))
-    numbered = number_rows(rows, ["hot", F.desc("id")], "number", start=10)
+    numbered = number_rows(rows, ["hot", -F.col("id")], "number", start=10)
     assert_rows(numbered.select("number", "id"), enumerate(order, start=10))
 
 
@@ -37,8 +37,9 @@ def test_salting_changes_no_join(shuffling_spark, how):
     assert_rows(salted_join(rows, lookup, hot, how), rows.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_partitions(shuffling_spark):
-    rows = shuffling_spark.range(200_000).withColumn("key", F.when(F.col("id") < 190_000, 0).otherwise(F.col("id")))
+@pytest.mark.parametrize("hot", [0, None])
+def test_salting_spreads_a_hot_key_over_the_partitions(shuffling_spark, hot):
+    rows = shuffling_spark.range(200_000).withColumn("key", F.when(F.col("id") < 190_000, hot).otherwise(F.col("id")))
     joined = lookup_join(rows, shuffling_spark.range(100).toDF("key"), "key")
     assert "Broadcast" not in physical_plan(joined).split("SortMergeJoin")[0]
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 100_000
@@ -48,10 +49,18 @@ def test_group_totals_reach_every_row_without_gathering_a_hot_group(shuffling_sp
     key = F.when(F.col("id") < 190_000, -1).otherwise(F.col("id") % 9_000)
     rows = shuffling_spark.range(200_000).withColumn("key", key)
     totalled = with_group_totals(rows, "key", "size", F.min("id").alias("first"), having=F.col("size") > 1)
-    assert_rows(totalled.groupBy("size").agg(F.count("*"), F.min("first")), [(2, 2_000, 190_000), (190_000, 190_000, 0)])
+    wanted = [(2, 2_000, 190_000), (190_000, 190_000, 0)]
+    assert_rows(totalled.groupBy("size").agg(F.count("*"), F.min("first")), wanted)
     assert max(size for _, size in totalled.groupBy(F.spark_partition_id()).count().collect()) < 100_000
 
 
+def test_a_sparse_join_equals_left_joins(shuffling_spark):
+    rows = shuffling_spark.range(2_000).selectExpr("id", "nullif(id % 50, 3) AS a", "string(id % 70) AS b")
+    lookups = [rows.where(f"{key} IN (1, 3, 8)").groupBy(key).count().toDF(key, f"with_{key}") for key in "ab"]
+    wanted = rows.join(lookups[0], "a", "left").join(lookups[1], "b", "left")
+    assert_rows(sparse_join(rows, lookups, ["id"]).select(*wanted.columns), wanted)
+
+
 def test_a_small_lookup_is_broadcast(spark):
     joined = lookup_join(spark.range(10**9), spark.range(10), "id")
     assert "BroadcastHashJoin" in physical_plan(joined)
@@ -108,5 +117,4 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 300)), (500, 500), (600, 601), (601, 600)]
     edges += [(rng.randint(700, 760), rng.randint(700, 760)) for _ in range(40)]
     labels = connected_components(local_table(spark, edges, "a int, b int"))
-    found = {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
-    assert found == {cluster for cluster in clusters_of(edges) if len(cluster) > 1}
+    assert_rows(labels, [(node, min(nodes)) for nodes in clusters_of(edges) if len(nodes) > 1 for node in nodes])
