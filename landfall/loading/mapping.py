@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
+from landfall.functions.logic import any_of
 from landfall.functions.text import cleaned, column
 from landfall.loading.keys import survivors
 from landfall.operators.frames import fan_out, union_all
 from landfall.operators.joins import lookup_join
 from landfall.session import for_each
-from landfall.sources.tables import collect_settings, local_table
+from landfall.sources.tables import SETTINGS_PER_PLAN, in_batches, local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Date, Entity, Flag, Integer, Lower, Number, Tables, Text, Upper
 
@@ -60,45 +61,38 @@ def code_lookup(synonyms: DataFrame) -> DataFrame:
     )
 
 
-def _why_unusable(mapping: Row, entity: Entity | None) -> str | None:
-    if entity is None:
-        return "unknown entity"
-    if mapping.source_field not in entity.field_names:
-        return "unknown source field"
-    if mapping.conversion not in (*CONVERSIONS, *CODE_CONVERSIONS):
-        return "unknown conversion"
-    return None
+def _why_unusable(entities: Sequence[Entity]) -> Column:
+    """The reason why a mapping row cannot be applied, or null."""
+    entity, field = F.col("entity"), F.col("source_field")
+    needs = {
+        "unknown entity": entity.isin([known.name for known in entities]),
+        "unknown source field": any_of((entity == known.name) & field.isin(known.field_names) for known in entities),
+        "unknown conversion": F.col("conversion").isin(*CONVERSIONS, *CODE_CONVERSIONS),
+    }
+    return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in needs.items()))
 
 
-def _free_name(wanted: str, taken: Iterable[str]) -> str:
-    """A plain name close to ``wanted`` that differs from those taken even without regard to case."""
+def _claim_name(wanted: str, taken: set[str]) -> str:
+    """A plain name close to ``wanted`` whose lower case is not yet ``taken``, and now is."""
     name = re.sub("[^A-Za-z0-9_]", "_", wanted).lstrip("_") or "unnamed"
-    taken = {other.lower() for other in taken}
     while name.lower() in taken:
         name += "_"
+    taken.add(name.lower())
     return name
 
 
 def plan_tables(
-    mappings: DataFrame, codes: DataFrame, entities: Iterable[Entity]
-) -> tuple[list[MappedTable], DataFrame]:
-    """Sort the mapping rows into target tables, and list those that cannot be used with the reason."""
-    defaults = mappings.withColumn("default_value", cleaned("default_value"))
-    with_codes = defaults.withColumn("synonym", F.lower("default_value")).join(codes, ["code_set", "synonym"], "left")
-    rows = collect_settings(with_codes.withColumnRenamed("canonical", "default_code"), "field mapping")
-    by_name = {entity.name: entity for entity in entities}
-    grouped, unusable = defaultdict(dict), []
-    for row in sorted(rows, key=lambda row: row.mapping_id):
-        if reason := _why_unusable(row, by_name.get(row.entity)):
-            unusable.append((row.mapping_id, row.entity, row.source_field, row.conversion, reason))
-        else:
-            columns = grouped[row.entity, row.target_table]
-            columns[_free_name(row.target_field, ["natural_key", *columns])] = row
-    tables = []
-    for (entity, target), columns in grouped.items():
-        tables.append(MappedTable(_free_name(target, (table.name for table in tables)), by_name[entity], columns))
-    schema = "mapping_id long, entity string, source_field string, conversion string, reason string"
-    return tables, local_table(mappings.sparkSession, unusable, schema)
+    mappings: DataFrame, codes: DataFrame, entities: Sequence[Entity], max_columns: int = SETTINGS_PER_PLAN
+) -> Iterator[MappedTable]:
+    """Sort the usable mapping rows into target tables. Columns beyond ``max_columns`` go to ``<table>_2`` and on."""
+    usable = mappings.where(_why_unusable(entities).isNull()).withColumn("default_value", cleaned("default_value"))
+    with_codes = usable.withColumn("synonym", F.lower("default_value")).join(codes, ["code_set", "synonym"], "left")
+    ordered = with_codes.withColumnRenamed("canonical", "default_code").orderBy("entity", "target_table", "mapping_id")
+    by_name, tables = {entity.name: entity for entity in entities}, set()
+    for (entity, target), rows in groupby(ordered.toLocalIterator(), lambda row: (row.entity, row.target_table)):
+        for part, batch in enumerate(in_batches(rows, max_columns), start=1):
+            name, taken = _claim_name(target if part == 1 else f"{target}_{part}", tables), {"natural_key"}
+            yield MappedTable(name, by_name[entity], {_claim_name(row.target_field, taken): row for row in batch})
 
 
 def map_table(staged: DataFrame, table: MappedTable, codes: DataFrame) -> DataFrame:
@@ -146,13 +140,14 @@ def apply_mappings(warehouse: Warehouse, staging: Tables, mappings: DataFrame, s
     the data, so those that are not plain or that clash are adjusted in storage, and no existing
     table is ever replaced: give each run a warehouse section of its own.
     """
-    codes = code_lookup(synonyms)
-    tables, unusable = plan_tables(mappings, codes, staging)
-    warehouse.write_report("unusable_mappings", unusable.coalesce(1))
+    codes, entities = code_lookup(synonyms), list(staging)
+    reason = _why_unusable(entities).alias("reason")
+    unusable = mappings.select("mapping_id", "entity", "source_field", "conversion", reason).dropna(subset="reason")
+    warehouse.write_report("unusable_mappings", unusable.orderBy("mapping_id"))
 
     def store(table: MappedTable) -> DataFrame:
         rows = map_table(staging[table.entity], table, codes)
         return _cells(warehouse.section("mapped").create(table.name, rows), table)
 
-    stored = for_each(warehouse.spark, tables, store).values()
+    stored = for_each(warehouse.spark, plan_tables(mappings, codes, entities), store).values()
     return union_all([local_table(warehouse.spark, [], _CELL_SCHEMA), *stored])

@@ -10,7 +10,7 @@ from landfall.spec import Model
 
 def ready_statements(model: Model) -> dict[str, str]:
     """Statements for the usual first questions: ``row_counts``, ``control_total`` and ``orphans``."""
-    control, facts, parent = model.control_total, model.facts, model.orphan_parent
+    control, facts, field, parent = model.control_total, model.facts, model.orphan_field, model.orphan_parent
     return {
         "row_counts": "\nUNION ALL\n".join(
             f"SELECT '{entity.name}' AS entity, count_if(staged) AS staging_rows, count_if(NOT staged) AS target_rows "
@@ -23,8 +23,9 @@ def ready_statements(model: Model) -> dict[str, str]:
             f"FROM {facts.target_table} WHERE {control.field} = '{control.value}'"
         ),
         "orphans": (
-            f"SELECT {facts.natural_key}, {model.orphan_field} FROM {facts.target_table} AS child "
-            f"ANTI JOIN {parent.target_table} AS parent ON child.{model.orphan_field} = parent.{parent.natural_key}"
+            f"WITH unknown AS (SELECT * FROM (SELECT DISTINCT {field} FROM {facts.target_table}) AS used "
+            f"ANTI JOIN {parent.target_table} AS parent ON used.{field} = parent.{parent.natural_key}) "
+            f"SELECT {facts.natural_key}, {field} FROM {facts.target_table} SEMI JOIN unknown USING ({field})"
         ),
     }
 

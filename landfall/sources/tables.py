@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.session import for_each
+from landfall.session import Item, for_each
 
-MAX_SETTINGS_ROWS = 10_000
+# This many rows of a rule catalog or a mapping become one plan. More are applied batch by batch.
+SETTINGS_PER_PLAN = 200
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -32,9 +34,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_settings(table: DataFrame, what: str) -> list[Row]:
-    """Fetch a hand-kept table whose rows become parts of a plan, refusing one too large to be that."""
-    rows = table.limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"The {what} has more than {MAX_SETTINGS_ROWS} rows; apply it in parts")
-    return rows
+def in_batches(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
+    """Lists of at most ``size`` items. There is always a first one, even if it is empty."""
+    items = iter(items)
+    yield list(islice(items, size))
+    while batch := list(islice(items, size)):
+        yield batch

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, NumericType, StringType
 
 from landfall.loading.targets import assign_surrogate_keys, target_rows
-from landfall.sources.scratch import scratch_scope
-from landfall.sources.tables import collect_settings, local_table
+from landfall.operators.frames import union_all
+from landfall.sources.scratch import materialize, scratch_scope
+from landfall.sources.tables import SETTINGS_PER_PLAN, in_batches, local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Check, Entity, NotFuture, Pattern, Range, Reference, Required, Rule, Run, Tables
-from landfall.validation.exceptions import EXCEPTIONS, gather_exceptions, number_exceptions
+from landfall.validation.exceptions import EXCEPTIONS, gather_exceptions, number_stored_exceptions
 from landfall.validation.rules import CheckedRows, check_rows, staged_keys
 
 # The column types that each kind of check can judge.
@@ -36,7 +37,7 @@ class UnusableRule(ValueError):
 
 @dataclass(frozen=True)
 class Catalog:
-    """A catalog's usable rules per entity, the code sets they name, and its other rows with the reason."""
+    """Some rows of a catalog: the usable rules per entity, the code sets they name, and the others with the reason."""
 
     rules: dict[Entity, list[Rule]]
     code_sets: dict[str, DataFrame]
@@ -49,18 +50,22 @@ def _code_set_key(name: str | None) -> str:
 
 def _compiles(spark: SparkSession, regex: str) -> bool:
     try:
-        for form in (regex, f"(?:{regex})"):
-            spark._jvm.java.util.regex.Pattern.compile(form)
+        spark._jvm.java.util.regex.Pattern.compile(regex)
     except IllegalArgumentException:
         return False
     return True
 
 
+def _closed(spark: SparkSession, regex: str) -> str:
+    """A valid pattern with any quote or comment at its end closed, so that it can stand in a group."""
+    return next(regex + end for end in ("", r"\E", "\n", "\\E\n") if _compiles(spark, f"(?:{regex}{end})"))
+
+
 def _bound(value: float | None) -> float | None:
     return None if value is None or math.isnan(value) else value
 
 
-def _to_check(spark: SparkSession, row: Row, entities: Collection[str], code_sets: Collection[str]) -> Check:
+def _to_check(spark: SparkSession, row: Row, entities: Collection[str]) -> Check:
     null_fails = bool(row.null_fails)
     match row.check_type:
         case "required":
@@ -70,8 +75,8 @@ def _to_check(spark: SparkSession, row: Row, entities: Collection[str], code_set
         case "range":
             return Range(_bound(row.min_value), _bound(row.max_value), bool(row.min_strict), null_fails=null_fails)
         case "pattern" if row.argument is not None and _compiles(spark, row.argument):
-            return Pattern(row.argument, null_fails=null_fails)
-        case "code_set" if _code_set_key(row.argument) in code_sets:
+            return Pattern(_closed(spark, row.argument), null_fails=null_fails)
+        case "code_set" if row.names_code_set:
             return Reference(_code_set_key(row.argument), null_fails=null_fails)
         case "reference" if row.argument in entities:
             return Reference(row.argument, null_fails=null_fails)
@@ -94,47 +99,64 @@ def _column_types(staged: DataFrame, entity: Entity) -> dict[str, DataType]:
     return {entity.surrogate_key: LongType(), **{name: schema[name].dataType for name in entity.columns}}
 
 
-def read_catalog(catalog: DataFrame, synonyms: DataFrame, staging: Tables) -> Catalog:
-    """Turn catalog rows into rules. A code set becomes a reference check, so it may be of any size."""
-    spark = catalog.sparkSession
-    named = synonyms.select("code_set").intersect(catalog.select("argument"))
-    code_sets = {
-        _code_set_key(name): synonyms.where(F.col("code_set") == name).select("canonical").distinct()
-        for (name,) in collect_settings(named, "rule catalog")
-    }
-    entities = {entity.name: entity for entity in staging}
-    types = {entity.name: _column_types(staged, entity) for entity, staged in staging.items()}
-    rules, unusable = {entity: [] for entity in staging}, []
-    for row in sorted(collect_settings(catalog, "rule catalog"), key=lambda row: row.rule_id):
+def _sort_out(rows: list[Row], synonyms: DataFrame, types: dict[Entity, dict[str, DataType]]) -> Catalog:
+    spark, entities = synonyms.sparkSession, {entity.name: entity for entity in types}
+    rules, unusable = {entity: [] for entity in types}, []
+    for row in rows:
         try:
-            _require_applicable(row, types.get(row.entity))
-            check = _to_check(spark, row, entities, code_sets)
+            _require_applicable(row, types.get(entities.get(row.entity)))
+            check = _to_check(spark, row, entities)
         except UnusableRule as reason:
             unusable.append((row.rule_id, row.entity, row.field, row.check_type, str(reason)))
         else:
             message = f"Fails the catalog's {row.check_type} check"
             rules[entities[row.entity]].append(Rule(row.rule_id, row.severity, row.field, check, message))
+    code_sets = {
+        _code_set_key(name): synonyms.where(F.col("code_set") == name).select("canonical").distinct()
+        for name in {row.argument for row in rows if row.names_code_set}
+    }
     schema = "rule_id string, entity string, field string, check_type string, reason string"
     return Catalog(rules, code_sets, local_table(spark, unusable, schema))
 
 
+def read_catalog(
+    catalog: DataFrame, synonyms: DataFrame, staging: Tables, batch_size: int = SETTINGS_PER_PLAN
+) -> Iterator[Catalog]:
+    """Turn catalog rows into rules, batch by batch. A code set becomes a reference check, so it may be of any size."""
+    names = synonyms.select(F.col("code_set").alias("argument"), F.lit(True).alias("names_code_set")).distinct()
+    rows = catalog.join(names, "argument", "left").orderBy("rule_id").toLocalIterator()
+    types = {entity: _column_types(staged, entity) for entity, staged in staging.items()}
+    return (_sort_out(batch, synonyms, types) for batch in in_batches(rows, batch_size))
+
+
 def check_catalog(staging: Tables, catalog: Catalog, run: Run) -> list[CheckedRows]:
-    """Check each entity's target rows against all its catalog rules in one pass."""
+    """Check each entity's target rows against all its rules of a batch in one pass."""
     parents = {**staged_keys(staging), **catalog.code_sets}
     checked = []
     for entity, rules in catalog.rules.items():
-        fields = [rule.field for rule in rules]
-        rows = target_rows(staging[entity], entity, fields)
+        fields, staged = [rule.field for rule in rules], staging[entity].where(F.lit(bool(rules)))
+        rows = target_rows(staged, entity, fields)
         if entity.surrogate_key in fields:
-            rows = assign_surrogate_keys(rows, entity)
-        checked.append(check_rows(rows, entity, parents, run.today, rules, staging[entity]))
+            rows = assign_surrogate_keys(rows, entity, staged=staged)
+        checked.append(check_rows(rows, entity, parents, run.today, rules, staged))
     return checked
 
 
 @scratch_scope()
-def apply_catalog(warehouse: Warehouse, staging: Tables, rules: DataFrame, synonyms: DataFrame, run: Run) -> DataFrame:
+def apply_catalog(
+    warehouse: Warehouse,
+    staging: Tables,
+    rules: DataFrame,
+    synonyms: DataFrame,
+    run: Run,
+    batch_size: int = SETTINGS_PER_PLAN,
+) -> DataFrame:
     """Report the catalog's ``unusable_rules``, store the violations of the others as exceptions and return those."""
-    catalog = read_catalog(rules, synonyms, staging)
-    warehouse.write_report("unusable_rules", catalog.unusable.coalesce(1))
-    violations = gather_exceptions({}, check_catalog(staging, catalog, run))
-    return warehouse.section("catalog").write(EXCEPTIONS, number_exceptions(violations, run))
+    violations, unusable = [], []
+    for number, batch in enumerate(read_catalog(rules, synonyms, staging, batch_size)):
+        unusable.append(batch.unusable)
+        if not violations or any(batch.rules.values()):
+            found = gather_exceptions({}, check_catalog(staging, batch, run))
+            violations.append(materialize(found.withColumn("_rule_no", F.col("_rule_no") + number * batch_size)))
+    warehouse.write_report("unusable_rules", union_all(unusable).coalesce(1))
+    return warehouse.section("catalog").write(EXCEPTIONS, number_stored_exceptions(union_all(violations), run))

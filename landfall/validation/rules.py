@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from landfall.functions.logic import any_of
 from landfall.functions.numbers import double_text
-from landfall.loading.keys import NULL_TEXT, natural_keys
+from landfall.loading.keys import NULL_TEXT, keyed, natural_keys
 from landfall.loading.targets import conform, target_rows
 from landfall.operators.frames import filter_computed, union_all
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import fits_broadcast, sparse_join
+from landfall.sources.scratch import materialize
 from landfall.spec import Check, Entity, Reference, Rule, Tables
+from landfall.spec.entities import POSITION
 
 VIOLATION_COLUMNS = ("entity", "natural_key", "rule_id", "severity", "field", "bad_value", "message")
 
@@ -25,10 +27,10 @@ ParentKeys = Mapping[str, DataFrame]
 
 
 @lru_cache
-def _breach(check: Check, field: str, today: date, found: str) -> Column:
-    """Whether a row breaks a check. For a reference, the column ``found`` is null where the parent is missing."""
+def _breach(check: Check, field: str, today: date, unknown: str | None) -> Column:
+    """Whether a row breaks a check. For a reference, the column ``unknown`` is null where the parent exists."""
     value = F.col(field)
-    fails = F.col(found).isNull() if isinstance(check, Reference) else check.fails(value, today)
+    fails = F.col(unknown).isNotNull() if isinstance(check, Reference) else check.fails(value, today)
     return F.when(value.isNull(), check.null_fails).otherwise(fails)
 
 
@@ -81,17 +83,24 @@ def check_rows(
 ) -> CheckedRows:
     """Check conformed rows against the entity's rules, or against ``rules``. No row is removed or repeated.
 
-    For rows that are not stored, give the ``staged`` records behind them, where hot keys are cheaper to find.
+    A field is looked up once in each parent, however many rules ask. A parent too large to broadcast meets only the
+    field's distinct values, and the rows meet only the unknown ones. For rows that are not stored, give the ``staged``
+    records behind them, where those values are cheaper to find.
     """
-    census = rows if staged is None else conform(staged, entity)
-    broken = {}
-    for number, rule in enumerate(entity.rules if rules is None else rules):
-        found = f"_parent_found_{number}"
-        if isinstance(rule.check, Reference):
-            keys = parents[rule.check.parent].toDF(rule.field).withColumn(found, F.lit(True))
-            rows = lookup_join(rows, keys, rule.field, census=census)
-        broken[rule] = _breach(rule.check, rule.field, today, found)
-    return CheckedRows(entity, rows, broken)
+    rules = entity.rules if rules is None else rules
+    census = rows if staged is None else conform(keyed(staged, entity), entity)
+    links = {rule: (rule.field, rule.check.parent) for rule in rules if isinstance(rule.check, Reference)}
+    marks, orphans = {link: f"_unknown_{number}" for number, link in enumerate(links.values())}, []
+    for (field, parent), mark in marks.items():
+        if fits_broadcast(keys := parents[parent].toDF(field)):
+            found = rows.join(F.broadcast(keys.withColumn(mark, F.lit(True))), field, "left")
+            rows = found.withColumn(mark, F.when(F.col(mark).isNull(), True))
+        else:
+            used = census.groupBy(field).agg(F.count("*").alias(mark)).dropna()
+            orphans.append(materialize(used.join(keys, field, "left_anti")))
+    broken = {rule: _breach(rule.check, rule.field, today, marks.get(links.get(rule))) for rule in rules}
+    identity = [name for name in (entity.natural_key, *POSITION) if name in rows.columns]
+    return CheckedRows(entity, sparse_join(rows, orphans, identity), broken)
 
 
 def target_keys(targets: Tables) -> dict[str, DataFrame]:

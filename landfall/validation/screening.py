@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.logic import all_of
+from landfall.functions.logic import all_of, bit_of
 from landfall.functions.text import cleaned
+from landfall.operators.joins import lookup_join
 
 # A block is eight 64-bit words, and a key sets one bit in each: about 18 bits per key.
 WORDS = [f"word_{index}" for index in range(8)]
@@ -26,11 +27,8 @@ def _block(key: Column, blocks: int) -> Column:
 
 def _bits(key: Column) -> dict[str, Column]:
     """The bit that a key sets in each word."""
-    digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int"))
-        for index, word in enumerate(WORDS)
-    }
+    digest = F.xxhash64(F.lit("bits"), key)
+    return {word: bit_of(F.shiftright(digest, 6 * index)) for index, word in enumerate(WORDS)}
 
 
 def summarize_keys(keys: DataFrame) -> DataFrame:
@@ -44,12 +42,8 @@ def summarize_keys(keys: DataFrame) -> DataFrame:
 def screen_keys(records: DataFrame, field: str, summary: DataFrame) -> DataFrame:
     """The trimmed values of a field that the summary proves unknown, with their exact record counts."""
     size = summary.select("blocks").first()
-    key = F.col("orphan_key")
-    used = records.groupBy(cleaned(field).alias("orphan_key")).agg(F.count("*").alias("record_count")).dropna()
+    key, blocks = F.col("orphan_key"), size.blocks if size else 1
+    used = records.select(cleaned(field).alias("orphan_key")).dropna().select(key, _block(key, blocks))
     maybe_known = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
-    return (
-        used.select("*", _block(key, size.blocks if size else 1))
-        .join(summary, "block", "left")
-        .where(~maybe_known.eqNullSafe(True))
-        .select(F.lit(field).alias("field"), "orphan_key", "record_count")
-    )
+    missed = lookup_join(used, summary, "block").where(~maybe_known.eqNullSafe(True))
+    return missed.groupBy(F.lit(field).alias("field"), key).agg(F.count("*").alias("record_count"))

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from landfall.loading.keys import accepted, rejected
-from landfall.loading.mapping import apply_mappings
+from landfall.loading.mapping import apply_mappings, code_lookup, map_table, plan_tables
 from landfall.loading.previews import clean_table, text_changes
 from landfall.loading.targets import build_target
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, read_staged, read_staging
@@ -63,6 +63,19 @@ def test_mapped_tables_are_typed_and_stay_inside_the_warehouse(spark, awkward, w
     assert reasons == {"unknown entity", "unknown source field", "unknown conversion"}
 
 
+def test_a_long_mapping_is_planned_in_tables_of_bounded_width(sample):
+    fixed = "'orders' entity", "'status' source_field", "'wide' target_table", "'text' conversion"
+    rows = sample.spark.range(10_001).selectExpr("id mapping_id", "concat('f', id) target_field", *fixed)
+    mappings = read_table(*sample, "field_mappings").limit(0).unionByName(rows, allowMissingColumns=True)
+    codes = code_lookup(read_table(*sample, "code_synonyms"))
+    tables = list(plan_tables(mappings, codes, [ORDERS]))
+    assert [row.mapping_id for table in tables for row in table.mappings.values()] == list(range(10_001))
+    assert (tables[0].name, tables[-1].name, len(tables[0].mappings)) == ("wide", "wide_51", 200)
+    orders = staged(sample.spark, ORDERS, [dict.fromkeys(ORDERS.field_names, "x")])
+    (mapped,) = map_table(orders, tables[-1], codes).collect()
+    assert mapped.asDict() == dict(natural_key="x", f10000="x")
+
+
 def test_an_entity_refuses_a_rule_on_an_unknown_field():
     rule = Rule("R", ERROR, "size", Required(), "No size")
     with pytest.raises(ValueError, match="no field size"):

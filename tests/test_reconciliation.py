@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -74,6 +75,10 @@ def test_the_rehearsal_sample_is_a_tenth_with_intact_references(dataset):
     products = {row["product_id"] for row in dataset.rows("dim_products")}
     orders = [row for row in dataset.rows("fact_orders") if row["customer_id"] in sample["customers"]]
     assert sample["customers"] <= customers
-    assert abs(len(sample["customers"]) - len(customers) / 10) <= 1.5 * math.sqrt(len(customers)) + 1
+    segments = defaultdict(set)
+    for row in dataset.rows("dim_customers"):
+        segments[row["segment"]].add(row["customer_id"])
+    for group in (customers, *segments.values()):
+        assert abs(len(sample["customers"] & group) - len(group) / 10) <= 1.5 * math.sqrt(len(group)) + 1
     assert sample["orders"] == {row["order_id"] for row in orders}
     assert sample["products"] == {row["product_id"] for row in orders} & products

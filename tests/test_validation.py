@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landfall.loading.targets import target_rows
+from landfall.operators.frames import union_all
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, PRODUCTS, RETAIL, read_staging
-from landfall.sources.tables import read_table
+from landfall.sources.tables import local_table, read_table
 from landfall.spec import WARN, Predicate, Rule
 from landfall.validation import queries
-from landfall.validation.catalog import read_catalog
+from landfall.validation.catalog import apply_catalog, read_catalog
 from landfall.validation.rules import check_rows, check_staged
 from landfall.validation.screening import screen_keys, summarize_keys
-from tests.support import assert_rows, staged
+from tests.support import assert_rows, report_rows, staged
 
 TODAY = CUTOVER_RUN.today
 
@@ -106,11 +107,34 @@ def test_catalog_validation_against_brute_force(dataset):
 
 def test_unusable_rules_are_listed_with_their_reason(awkward):
     rules, synonyms = read_table(*awkward, "rule_catalog"), read_table(*awkward, "code_synonyms")
-    reasons = dict(read_catalog(rules, synonyms, read_staging(*awkward)).unusable.select("rule_id", "reason").collect())
+    (catalog,) = read_catalog(rules, synonyms, read_staging(*awkward))
+    reasons = dict(catalog.unusable.select("rule_id", "reason").collect())
     assert {name for name in reasons if name.startswith("X.")} == {f"X.{n}" for n in (0, 1, 3, 5, 7, 9, 11, 13, 14)}
     assert (reasons["X.7"], reasons["X.11"]) == ("unknown field", "unknown check type")
 
 
+def apply_patterns(sample, warehouse, patterns: list[str | None], categories: list[str]):
+    """The violations of one pattern rule each, numbered from 0, by products that are named after their category."""
+    rules = local_table(sample.spark, enumerate(patterns), "rule_id int, argument string").withColumns(
+        {"entity": F.lit("products"), "field": F.lit("category"), "check_type": F.lit("pattern")}
+    )
+    catalog = union_all([read_table(*sample, "rule_catalog").limit(0), rules.withColumn("rule_id", F.hex("rule_id"))])
+    products = staged(sample.spark, PRODUCTS, [{"product_id": name, "category": name} for name in categories])
+    found = apply_catalog(warehouse, {PRODUCTS: products}, catalog, read_table(*sample, "code_synonyms"), CUTOVER_RUN)
+    return found.select("exception_id", F.conv("rule_id", 16, 10).cast("int"), "natural_key")
+
+
+def test_patterns_that_end_in_a_quote_or_a_comment_apply(sample, warehouse):
+    found = apply_patterns(sample, warehouse, [r"\Qa.b", "(?x) [A-Z]+ # letters"], ["a.b", "AB"])
+    assert_rows(found, [(1, 1, "a.b"), (2, 0, "AB")])
+
+
+def test_a_long_catalog_is_applied_in_batches(sample, warehouse):
+    found = apply_patterns(sample, warehouse, ["a", *[None] * 10_000, "b"], ["a", "b", "c"])
+    assert_rows(found, [(1, 10_001, "a"), (2, 0, "b"), (3, 0, "c"), (4, 10_001, "c")])
+    assert len(report_rows(warehouse, "unusable_rules")) == 10_000
+
+
 def test_the_screen_reports_no_known_key_and_misses_few_unknown_ones(spark):
     ids = spark.range(40_000).select(F.concat(F.lit("K"), "id").alias("key"), "id")
     summary = summarize_keys(ids.where("id < 20000").select("key"))
