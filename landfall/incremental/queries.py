@@ -2,46 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.incremental.target import IncrementalTarget
 from landfall.loading.keys import loaded_between
 from landfall.operators.frames import union_all
-from landfall.retail import CATCH_UP_CUTOFF, CUSTOMERS, ORDERS, REHEARSAL_CUTOFF, read_staged, read_staging
+from landfall.retail import CATCH_UP_CUTOFF, CUSTOMERS, CUTOVER_RUN, ORDERS, REHEARSAL_CUTOFF, read_staged, read_staging
 from landfall.session import for_each
+from landfall.sources.scratch import materialize
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
 from landfall.spec.entities import POSITION
 
 
-def _since_first_load(target: IncrementalTarget, compared: list[str], same: str, different: str) -> DataFrame:
-    """The target's rows, with a ``merge_outcome`` that tells how they relate to those of its first commit."""
-    key, then = target.entity.natural_key, F.col("_then")
-    first_load = target.table.read(before=1).select(key, F.struct(*compared).alias("_then"))
+def _merge_after_rehearsal(
+    staged: DataFrame, entity: Entity, batches: Sequence[Column], compared: Sequence[str], same: str, different: str
+) -> DataFrame:
+    """The rows after all batches, with a ``merge_outcome`` that tells how they relate to the rehearsal's."""
+    key, then = entity.natural_key, F.col("_then")
+    target = IncrementalTarget(Warehouse.scratch(staged.sparkSession), entity)
+    target.merge(staged.where(loaded_between(None, REHEARSAL_CUTOFF)), CUTOVER_RUN)
+    rehearsal = materialize(target.read().select(key, F.struct(*compared).alias("_then")))
+    for batch in batches:
+        target.merge(staged.where(batch), CUTOVER_RUN)
     outcome = F.when(then.isNull(), "inserted").when(then == F.struct(*compared), same).otherwise(different)
-    current = target.table.read()
-    return current.join(first_load, key, "left").select(*current.columns, outcome.alias("merge_outcome"))
+    return target.read().join(rehearsal, key, "left").withColumn("merge_outcome", outcome)
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rehearsal's orders, merge the two later loads into them, and replay the first of those."""
+    catch_up, rest = loaded_between(REHEARSAL_CUTOFF, CATCH_UP_CUTOFF), loaded_between(CATCH_UP_CUTOFF, None)
     staged = read_staged(spark, data_dir, ORDERS)
-    orders = IncrementalTarget(Warehouse.scratch(spark), ORDERS, surrogate_keys=False)
-    catch_up = (REHEARSAL_CUTOFF, CATCH_UP_CUTOFF)
-    for start, end in ((None, REHEARSAL_CUTOFF), catch_up, (CATCH_UP_CUTOFF, None), catch_up):
-        orders.merge(staged.where(loaded_between(start, end)))
-    return _since_first_load(orders, list(POSITION), same="kept", different="replaced")
+    merged = _merge_after_rehearsal(staged, ORDERS, [catch_up, rest, catch_up], POSITION, "kept", "replaced")
+    return merged.select(*ORDERS.columns, *POSITION, "merge_outcome")
 
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rehearsal's customers and merge all later records, keeping the surrogate keys handed out."""
-    staged = read_staged(spark, data_dir, CUSTOMERS)
-    customers = IncrementalTarget(Warehouse.scratch(spark), CUSTOMERS)
-    customers.merge(staged.where(loaded_between(None, REHEARSAL_CUTOFF)))
-    customers.merge(staged.where(loaded_between(REHEARSAL_CUTOFF, None)))
-    merged = _since_first_load(customers, CUSTOMERS.attribute_names, same="unchanged", different="updated")
-    return merged.drop(*POSITION)
+    staged, later = read_staged(spark, data_dir, CUSTOMERS), loaded_between(REHEARSAL_CUTOFF, None)
+    merged = _merge_after_rehearsal(staged, CUSTOMERS, [later], CUSTOMERS.attribute_names, "unchanged", "updated")
+    return merged.select(CUSTOMERS.surrogate_key, *CUSTOMERS.columns, "merge_outcome")
 
 
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +53,8 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def roll_back(entity: Entity) -> DataFrame:
         target = IncrementalTarget(warehouse, entity)
-        target.merge(staging[entity])
-        changes = target.roll_back(staging[entity], loaded_between(REHEARSAL_CUTOFF, CATCH_UP_CUTOFF))
+        target.merge(staging[entity], CUTOVER_RUN)
+        changes = target.roll_back(staging[entity], loaded_between(REHEARSAL_CUTOFF, CATCH_UP_CUTOFF), CUTOVER_RUN)
         surrogate_key = F.col(entity.surrogate_key).alias("surrogate_key")
         return changes.select(*entity.identity, surrogate_key, "outcome", *POSITION)
 

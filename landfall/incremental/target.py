@@ -10,82 +10,92 @@ from landfall.loading.keys import natural_keys, rejected, survivors
 from landfall.loading.targets import assign_surrogate_keys, conform, target_rows
 from landfall.operators.joins import lookup_join
 from landfall.session import concurrently
-from landfall.sources.commits import DELETED, AppendTable, KeyedTable
+from landfall.sources.commits import DELETED, KeyedTable
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.warehouse import Warehouse
-from landfall.spec import Entity
-from landfall.spec.entities import POSITION
-
-
-def _append_new(table: AppendTable, records: DataFrame) -> None:
-    """Add the records whose position in the source the table does not hold yet."""
-    if table.commits():
-        records = records.join(table.read(), list(POSITION), "left_anti").select(*records.columns)
-    table.commit(records)
+from landfall.spec import Entity, Run
+from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
 
 
 class IncrementalTarget:
-    """An entity's target, kept with the source position of every row.
+    """An entity's target, which continues the table of a full run if the warehouse has one.
 
-    That position decides between a stored row and a new record, so batches may come in any order and any
-    number of times, and earlier staging is never read again. Surrogate keys, if kept, never change.
+    A row's source position decides between it and a new record, so batches may come in any order and any number of
+    times, and earlier staging is never read again. Surrogate keys never change. The next full run replaces all of it.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity, surrogate_keys: bool = True):
-        folder = warehouse.section("incremental")
+    def __init__(self, warehouse: Warehouse, entity: Entity):
+        folder = warehouse.annex(entity.target_table)
         self.entity = entity
-        self.table = KeyedTable(folder, entity.target_table, [entity.natural_key])
-        self.rejects = AppendTable(folder, f"{entity.name}_rejects")
-        self.backed_out = AppendTable(folder, f"{entity.name}_backed_out")
-        self._surrogate = [entity.surrogate_key] if surrogate_keys else []
-        self._columns = [*self._surrogate, *entity.columns, *POSITION]
-
-    def start_from(self, target: DataFrame) -> None:
-        """Begin with the target table of a full run."""
-        if self.table.commits():
-            raise ValueError(f"The incremental {self.entity.target_table} has already begun")
-        self.table.commit(target.select(*self._columns))
+        self.table = KeyedTable(folder, "rows", [entity.natural_key])
+        self.rejects = KeyedTable(folder, "rejects", POSITION)
+        self.backed_out = KeyedTable(folder, "backed_out", POSITION)
+        self._warehouse = warehouse
+        self._lasting = [entity.surrogate_key, *FIRST_POSITION]
+        self._columns = [entity.surrogate_key, *entity.columns, *POSITION, *FIRST_POSITION, LOADED_AT]
+
+    def read(self) -> DataFrame:
+        """The current rows, which are those of the full run until something is merged or rolled back."""
+        return self.table.read() if self.table.last_commit() else self._warehouse.read(self.entity.target_table)
+
+    def _take_over(self) -> None:
+        """Before the first change, copy the full run's table into key ranges."""
+        if not self.table.last_commit() and self._warehouse.has(self.entity.target_table):
+            self.table.commit(self.read(), last_key=self.read().count())
+
+    def _not_backed_out(self, records: DataFrame) -> DataFrame:
+        if not self.backed_out.last_commit():
+            return records
+        return records.join(self.backed_out.rows_for(records), list(POSITION), "left_anti")
 
     @scratch_scope()
-    def merge(self, records: DataFrame) -> None:
-        """Add the new keys of staged records, replace the rows that they supersede, and keep their rejects."""
-        concurrently(
-            records.sparkSession,
-            lambda: self.table.commit(conform(self._winners(records), self.entity).select(*self._columns)),
-            lambda: _append_new(self.rejects, rejected(records, self.entity)),
-        )
-
-    def _winners(self, records: DataFrame) -> DataFrame:
+    def merge(self, records: DataFrame, run: Run | None = None) -> None:
+        """Add the new keys of staged records, replace the rows that they supersede, and keep their rejects.
+
+        Those rows get the time of the ``run``, by default now. Records that were backed out are ignored.
+        """
+        self._take_over()
+        records, loaded_at = self._not_backed_out(records), F.lit((run or Run.now()).started_at)
+
+        def store_winners() -> None:
+            winners, last_key = self._winners(records)
+            rows = conform(winners, self.entity).withColumn(LOADED_AT, loaded_at)
+            self.table.commit(rows.select(*self._columns), last_key=last_key)
+
+        concurrently(records.sparkSession, store_winners, lambda: self.rejects.commit(rejected(records, self.entity)))
+
+    def _winners(self, records: DataFrame) -> tuple[DataFrame, int]:
+        """The records that become rows, with their surrogate keys, and the greatest key ever handed out."""
         entity, key = self.entity, self.entity.natural_key
-        incoming = survivors(records, entity)
-        if not self.table.commits():
-            return assign_surrogate_keys(incoming, entity) if self._surrogate else incoming
+        incoming, commit = survivors(records, entity), self.table.last_commit()
+        if not commit:
+            incoming = materialize(incoming)
+            return assign_surrogate_keys(incoming, entity), incoming.count()
         stored = self.table.rows_for(natural_keys(records, entity))
-        is_new = F.col("_stored").isNull()
-        winners = incoming.join(
-            stored.select(key, F.struct(*POSITION).alias("_stored"), *self._surrogate), key, "left"
-        ).where(is_new | (F.struct(*POSITION) > F.col("_stored")))
-        if not self._surrogate:
-            return winners
-        winners = materialize(winners)
-        # The history includes deleted rows, whose keys must not be handed out again.
-        last_key = self.table.history().agg(F.max(entity.surrogate_key)).first()[0] or 0
-        return winners.where(~is_new).unionByName(assign_surrogate_keys(winners.where(is_new), entity, last_key + 1))
+        stored = stored.select(key, F.struct(*POSITION).alias("_stored"), F.struct(*self._lasting).alias("_lasting"))
+        is_new, last_key = F.col("_stored").isNull(), commit.remarks["last_key"]
+        is_later = F.struct(*POSITION) > F.col("_stored")
+        winners = materialize(incoming.join(stored, key, "left").where(is_new | is_later))
+        replacing = winners.where(~is_new).withColumns({name: F.col("_lasting")[name] for name in self._lasting})
+        added = winners.where(is_new)
+        return replacing.unionByName(assign_surrogate_keys(added, entity, last_key + 1)), last_key + added.count()
 
     @scratch_scope()
-    def roll_back(self, staged: DataFrame, faulty: Column) -> DataFrame:
-        """Back the staged records that meet a condition out of the target, and keep them for audit.
+    def roll_back(self, staged: DataFrame, faulty: Column, run: Run | None = None) -> DataFrame:
+        """Back the staged records that meet a condition out of the target for good, and keep them for audit.
 
         A row that came from such a record is ``restored`` from its key's last remaining record, or ``deleted``
-        if there is none. Returns those rows with that ``outcome``. Records backed out earlier stay out.
+        if there is none. Returns those rows with that ``outcome``.
         """
         entity, key = self.entity, self.entity.natural_key
-        _append_new(self.backed_out, staged.where(faulty))
-        gone = self.backed_out.read().select(*POSITION)
-        affected = materialize(self.table.read().join(gone, list(POSITION), "left_semi").select(key, *self._surrogate))
+        self._take_over()
+        gone = self.backed_out.commit(staged.where(faulty))
+        stored = self.table.rows_for(natural_keys(gone, entity))
+        affected = materialize(stored.join(gone, list(POSITION), "left_semi").select(key, *self._lasting))
         history = lookup_join(staged.withColumn(key, cleaned(key)), affected.select(key), key, "left_semi")
-        restored = target_rows(history.join(gone, list(POSITION), "left_anti"), entity)
-        nothing_remains = F.col("_source_file").isNull()
-        changes = affected.join(restored, key, "left").select(*self._columns, nothing_remains.alias(DELETED))
+        restored = target_rows(self._not_backed_out(materialize(history)), entity).drop(*FIRST_POSITION)
+        changes = affected.join(restored, key, "left").withColumn(LOADED_AT, F.lit((run or Run.now()).started_at))
+        nothing_remains = F.col("_source_file").isNull().alias(DELETED)
         outcome = F.when(F.col(DELETED), "deleted").otherwise("restored")
-        return self.table.commit(changes).withColumn("outcome", outcome).drop(DELETED)
+        committed = self.table.commit(changes.select(*self._columns, nothing_remains))
+        return committed.withColumn("outcome", outcome).drop(DELETED)

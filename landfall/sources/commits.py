@@ -1,107 +1,181 @@
-"""Parquet tables that grow by numbered commits, for merges and streams.
+"""Parquet tables that take numbered commits, for merges and streams.
 
-A commit is a new folder, so a write costs as much as the change and not as the table, a stopped
-write leaves the earlier state readable, and writing the same number again does not double it.
+A stopped commit leaves the earlier state readable, and writing the same number again does not double it.
 Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
+from landfall.operators.joins import stored_lookup_join
 from landfall.sources.files import list_names
+from landfall.sources.journal import Journal
+from landfall.sources.scratch import materialize, scratch_scope
+from landfall.sources.tables import local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
 
 COMMIT = "_commit"
 DELETED = "_deleted"
+# Keys that differ only in this many last characters or digits form a range, which is stored together.
+RANGE_DIGITS = 4
 
 
 class AppendTable:
-    """A table whose rows are those of all its commits."""
+    """A table whose rows are those of all its commits, each in a folder of its own."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._folder = warehouse.section(name)
 
-    def _numbers(self, kind: str, before: int | None) -> list[int]:
+    def commits(self) -> list[int]:
+        """The numbers of the finished commits, in order."""
         names = list_names(self._folder.spark, self._folder.root)
-        numbers = sorted(int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(f"{kind}-"))
-        numbers = [number for number in numbers if before is None or number < before]
+        numbers = sorted(int(name.removeprefix("commit-")) for name in names if name.startswith("commit-"))
         # An unfinished write is redone before the next begins, so only the newest can be unfinished.
-        while numbers and not self._folder.has(f"{kind}-{numbers[-1]}"):
+        while numbers and not self._folder.has(f"commit-{numbers[-1]}"):
             numbers.pop()
         return numbers
 
-    def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished commits, in order."""
-        return self._numbers("commit", before)
-
-    def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
-
-    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Write the next commit, or the one with a stream's batch number, and return its rows as stored."""
-        return self._folder.write(f"commit-{self.next_commit() if number is None else number}", rows)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a commit."""
-        return self._read_commits(self.commits(before))
+    def commit(self, rows: DataFrame, number: int) -> DataFrame:
+        """Write the commit with a stream's batch number, and return its rows as stored."""
+        return self._folder.write(f"commit-{number}", rows)
 
-    def _read_commits(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def read(self) -> DataFrame:
+        if not (numbers := self.commits()):
             raise MissingTableError(f"There is no finished commit in {self._folder.root}")
         schema = self._folder.read(f"commit-{numbers[-1]}").schema
         paths = (self._folder.path(f"commit-{number}") for number in numbers)
         return self._folder.spark.read.schema(schema).parquet(*paths)
 
 
-class KeyedTable(AppendTable):
+class Commit(NamedTuple):
+    """A keyed table after commit ``number``: how many ``versions`` each part has had, and the writer's ``remarks``."""
+
+    number: int
+    versions: list[int]
+    compact_after: int
+    schema: dict
+    remarks: dict
+
+    def live(self, part: int) -> range:
+        """The versions that make up a part: the last one that was written whole, and the changes since."""
+        last = self.versions[part] - 1
+        return range(max(last - (last + part) % self.compact_after, 0), last + 1)
+
+    def is_due(self, part: int) -> bool:
+        """Whether a part's next version is to be written whole."""
+        return (self.versions[part] + part) % self.compact_after == 0
+
+    def slot(self, version: int) -> int:
+        return version % (self.compact_after + 1)
+
+
+class KeyedTable:
     """A table in which a committed row replaces the one with its key, or removes it if ``_deleted`` is true.
 
-    After every ``compact_after`` commits the table is written whole, and reading starts from that snapshot.
+    Ranges of neighbouring keys are dealt out to ``parts`` folders, by default as many as the session has shuffle
+    partitions when the table is made. A lookup reads only the parts of its keys, and a commit writes only its changes.
+    Every ``compact_after`` changes a part is written whole, the parts taking turns. Each part reuses a ring of
+    subfolders, so old versions are overwritten and never pile up.
+
+    Ranges and lookups go ``by`` the whole key, or by other columns whose values never change for a key.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], compact_after: int = 20):
-        super().__init__(warehouse, name)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        by: Sequence[str] | None = None,
+        parts: int | None = None,
+        compact_after: int = 20,
+    ):
         self.key = list(key)
-        self._compact_after = compact_after
-
-    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Apply changed rows, at most one per key, and return them as stored."""
-        number = self.next_commit() if number is None else number
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        stored = super().commit(rows.withColumns({COMMIT: F.lit(number).cast("long"), DELETED: deleted}), number)
-        if number - max(self._numbers("snapshot", number), default=0) >= self._compact_after:
-            self._folder.write(f"snapshot-{number}", self._current(number + 1))
-        return stored.select(*rows.columns)
-
-    def _current(self, before: int | None, keys: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-        commits, snapshots = self.commits(before), self._numbers("snapshot", before)
-        base = self._folder.read(f"snapshot-{snapshots[-1]}") if snapshots else self._read_commits(commits[:1])
-        later = [number for number in commits if number > max(snapshots, default=commits[0])]
-        rows = wanted(base)
-        if later:
-            changes = wanted(self._read_commits(later))
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))) == 1
-            latest = changes if len(later) == 1 else changes.withColumn("_newest", newest).where("_newest")
-            rows = rows.join(changes.select(*self.key), self.key, "left_anti").unionByName(latest.drop("_newest"))
-        return rows.select(*base.columns).where(~F.col(DELETED))
+        self._by = list(by or key)
+        self._spark = warehouse.spark
+        self._root = warehouse.section(name).path("parts")
+        self._journal = Journal(self._spark, warehouse.section(name).path("commit"))
+        parts = parts or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._unwritten = Commit(-1, [0] * parts, compact_after, {}, {})
+
+    def last_commit(self, before: int | None = None) -> Commit | None:
+        """The newest finished commit, if any. The one ``before`` it stays readable, so that a batch can be repeated."""
+        commits = (Commit(**entry) for entry in reversed(self._journal.entries()))
+        return next((commit for commit in commits if before is None or commit.number < before), None)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._current(before).drop(COMMIT, DELETED)
-
-    def history(self) -> DataFrame:
-        """Every row ever committed, with its ``_commit`` number and whether it was ``_deleted``."""
-        return super().read()
+        """All rows."""
+        commit = self._finished(before)
+        return self._rows(commit, range(len(commit.versions))).drop(COMMIT, DELETED)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match ``keys``, a table of some or all of the key columns.
-
-        Narrowing the table to a batch's keys first spares it the shuffle of an outer join with that batch.
-        """
-        return self._current(before, keys).drop(COMMIT, DELETED)
+        """The rows that match ``keys``, a table with distinct values of the ``by`` columns."""
+        commit, keys = self._finished(before), materialize(keys.select(*self._by))
+        rows = self._rows(commit, self._touched(keys, commit)).drop(COMMIT, DELETED)
+        if self._by == self.key:
+            return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+        return stored_lookup_join(rows, keys, self._by, "left_semi").select(*rows.columns)
+
+    @scratch_scope()
+    def commit(self, rows: DataFrame, number: int | None = None, **remarks) -> DataFrame:
+        """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns them as stored."""
+        last = self.last_commit() or self._unwritten
+        number = last.number + 1 if number is None else number
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        changes = materialize(rows.withColumns({DELETED: deleted, COMMIT: F.lit(number).cast("long")}))
+        touched = self._touched(changes, last)
+        if number > last.number:
+            self._write(changes, last, touched)
+            versions = [count + (part in touched) for part, count in enumerate(last.versions)]
+            schema = last.schema or changes.schema.jsonValue()
+            last = Commit(number, versions, last.compact_after, schema, last.remarks | remarks)
+            self._journal.add(last._asdict())
+        stored = self._scan(last, {part: last.live(part)[-1:] for part in touched})
+        return stored.where(F.col(COMMIT) == number).select(*rows.columns)
+
+    def _finished(self, before: int | None) -> Commit:
+        if not (commit := self.last_commit(before)):
+            raise MissingTableError(f"There is no finished commit in {self._root}")
+        return commit
+
+    def _part(self, rows: DataFrame, commit: Commit) -> Column:
+        *leading, last = map(F.col, self._by)
+        match rows.schema[self._by[-1]].dataType:
+            case StringType():
+                last = F.left(last, F.length(last) - RANGE_DIGITS)
+            case IntegralType():
+                last = F.floor(last / 10**RANGE_DIGITS)
+        return F.pmod(F.hash(*leading, last), F.lit(len(commit.versions)))
+
+    def _touched(self, rows: DataFrame, commit: Commit) -> set[int]:
+        return set(rows.agg(F.collect_set(self._part(rows, commit))).first()[0])
+
+    def _write(self, changes: DataFrame, last: Commit, touched: Collection[int]) -> None:
+        if due := [part for part in touched if last.is_due(part) and last.live(part)]:
+            changes = changes.unionByName(self._rows(last, due).join(changes.select(*self.key), self.key, "left_anti"))
+        part = self._part(changes, last)
+        slots = F.from_json(F.lit(json.dumps(list(map(last.slot, last.versions)))), "array<int>")
+        placed = changes.withColumns({"_part": part, "_slot": F.get(slots, part)}).hint("rebalance", "_part")
+        writer = placed.write.partitionBy("_part", "_slot").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._root)
+
+    def _scan(self, commit: Commit, versions: Mapping[int, Iterable[int]]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        paths = [f"{self._root}/_part={part}/_slot={commit.slot(one)}" for part in versions for one in versions[part]]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)
+
+    def _rows(self, commit: Commit, parts: Iterable[int]) -> DataFrame:
+        live = {part: commit.live(part) for part in parts}
+        rows = base = self._scan(commit, {part: versions[:1] for part, versions in live.items()})
+        if (longest := max(map(len, live.values()), default=0)) > 1:
+            changes = self._scan(commit, {part: versions[1:] for part, versions in live.items()})
+            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))) == 1
+            latest = changes if longest == 2 else changes.withColumn("_newest", newest).where("_newest")
+            rows = base.join(changes.select(*self.key), self.key, "left_anti").unionByName(latest.drop("_newest"))
+        return rows.select(*base.columns).where(~F.col(DELETED))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from landfall.session import for_each
 from landfall.sources.files import is_complete
 from landfall.sources.scratch import scratch_folder
+from landfall.sources.tables import local_table
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
@@ -54,6 +55,10 @@ class Warehouse:
         """A warehouse inside this one."""
         return Warehouse(self.spark, self.path(name))
 
+    def annex(self, name: str) -> Warehouse:
+        """A warehouse for later additions to a table. Plain readers skip it, and it goes when the table is replaced."""
+        return Warehouse(self.spark, f"{self.path(name)}/_later")
+
     def write(self, name: str, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Replace a table or one step's share of it, and return what was stored. No rows still keep their schema."""
         path = self.path(name, step)
@@ -86,3 +91,14 @@ class Warehouse:
         path = self.section("reports").path(name)
         rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
         return path
+
+    def empty(self, name: str, step: str | None = None) -> None:
+        """Replace a table or one step's share of it, if there is one, by its columns without any rows."""
+        if self.has(name, step):
+            self.write(name, local_table(self.spark, [], self.read(name, step).schema), step)
+
+    def empty_report(self, name: str) -> None:
+        """Replace a CSV report, if there is one, by its header."""
+        if (reports := self.section("reports")).has(name):
+            header = self.spark.read.options(**_CSV_OPTIONS).csv(reports.path(name)).schema
+            self.write_report(name, local_table(self.spark, [], header))

@@ -30,7 +30,7 @@ class LateParents(StreamingJob):
         self.field = field
         self.parent = parent
         self._known = KeyedTable(self.store, "parents", [field])
-        self._waiting = KeyedTable(self.store, "waiting", POSITION)
+        self._waiting = KeyedTable(self.store, "waiting", POSITION, by=[field])
 
     def watch(self, children: DataFrame, parents: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on the two streams of staged records."""
@@ -50,7 +50,7 @@ class LateParents(StreamingJob):
     def _note_parents(self, events: DataFrame, number: int) -> DataFrame:
         """Store the parents that are new or now known earlier, and return their ids."""
         arrivals = events.groupBy(self.field).agg(F.min("known_at").alias("known_at"))
-        if self._known.commits(before=number):
+        if self._known.last_commit(before=number):
             before = self._known.rows_for(arrivals.select(self.field), before=number).toDF(self.field, "_before")
             earlier = F.col("_before").isNull() | (F.col("known_at") < F.col("_before"))
             arrivals = arrivals.join(before, self.field, "left").where(earlier).drop("_before")
@@ -60,8 +60,8 @@ class LateParents(StreamingJob):
         is_parent = F.col("known_at").isNotNull()
         moved = self._note_parents(batch.where(is_parent), number)
         children = batch.where(~is_parent).withColumn("_listed", F.lit(False))
-        if self._waiting.commits(before=number):
-            affected = lookup_join(self._waiting.read(before=number), moved, self.field, "left_semi")
+        if self._waiting.last_commit(before=number):
+            affected = self._waiting.rows_for(moved, before=number)
             children = children.unionByName(affected.withColumn("_listed", F.lit(True)))
         parents = self._known.rows_for(children.select(self.field).distinct())
         in_time = (F.col("known_at") <= F.col(LOADED_AT)).eqNullSafe(True)

@@ -32,7 +32,7 @@ class LoadMonitor(StreamingJob):
     def __init__(self, warehouse: Warehouse, alert_percent: int = 2):
         super().__init__(warehouse, "load_monitor")
         self.alert_percent = alert_percent
-        self.files = KeyedTable(self.store, "files", [*HOUR, "_source_file"])
+        self.files = KeyedTable(self.store, "files", [*HOUR, "_source_file"], by=HOUR)
         self.hours = KeyedTable(self.store, "hours", HOUR)
 
     def watch(self, streams: Tables, interval: str | None = None) -> StreamingQuery:

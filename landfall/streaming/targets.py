@@ -13,27 +13,33 @@ from landfall.loading.targets import target_rows
 from landfall.operators.frames import union_all
 from landfall.session import concurrently
 from landfall.sources.commits import AppendTable, KeyedTable
+from landfall.sources.scratch import materialize
 from landfall.sources.warehouse import Warehouse
-from landfall.spec import Entity
-from landfall.spec.entities import POSITION
+from landfall.spec import Entity, Run
+from landfall.spec.entities import LOADED_AT, POSITION
 from landfall.streaming.job import StreamingJob
 
 
-def _advance(table: KeyedTable, batch: DataFrame, number: int, entity: Entity, columns: Sequence[str]) -> DataFrame:
-    """Commit, for each key in the batch, its last record in source order so far and its ``record_count``."""
+def _stored_before(table: KeyedTable, batch: DataFrame, number: int, entity: Entity) -> DataFrame | None:
+    """The rows that a table held for the keys of a batch, or None if it is the first."""
+    return table.rows_for(natural_keys(batch, entity), before=number) if table.last_commit(before=number) else None
+
+
+def _advanced(stored: DataFrame | None, batch: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    """For each key in the batch: its last record in source order so far, when that came, and its ``record_count``."""
     key = entity.natural_key
     values = [name for name in columns if name != key]
-    record_count = F.col("_record_count").alias("record_count")
-    rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, record_count)
-    if table.commits(before=number):
-        rows = (
-            rows.unionByName(table.rows_for(natural_keys(batch, entity), before=number))
-            .groupBy(key)
-            .agg(F.max(F.struct(*POSITION, *values)).alias("last"), F.sum("record_count").alias("record_count"))
-            .select(key, "last.*", "record_count")
-            .select(*rows.columns)
-        )
-    return table.commit(rows, number)
+    record_count, loaded_at = F.col("_record_count").alias("record_count"), F.lit(Run.now().started_at).alias(LOADED_AT)
+    rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, record_count, loaded_at)
+    if stored is None:
+        return rows
+    return (
+        rows.unionByName(stored)
+        .groupBy(key)
+        .agg(F.max(F.struct(*POSITION, *values, LOADED_AT)).alias("last"), F.sum("record_count").alias("record_count"))
+        .select(key, "last.*", "record_count")
+        .select(*rows.columns)
+    )
 
 
 class LiveTarget(StreamingJob):
@@ -46,9 +52,10 @@ class LiveTarget(StreamingJob):
         self.rejects = AppendTable(self.store, "rejects")
 
     def process(self, batch: DataFrame, number: int) -> None:
+        stored = _stored_before(self.table, batch, number, self.entity)
         concurrently(
             batch.sparkSession,
-            lambda: _advance(self.table, batch, number, self.entity, self.entity.columns),
+            lambda: self.table.commit(_advanced(stored, batch, self.entity, self.entity.columns), number),
             lambda: self.rejects.commit(rejected(batch, self.entity), number),
         )
 
@@ -67,7 +74,7 @@ class LiveTotals(StreamingJob):
         self._group = F.coalesce(field, F.lit(null_label)).alias(field)
         self._amounts = [amount.name for amount in entity.amounts]
         self._contributions = KeyedTable(self.store, "contributions", [entity.natural_key])
-        self._totals = KeyedTable(self.store, "totals", [field])
+        self._totals = KeyedTable(self.store, "totals", [field], parts=1)
 
     def totals(self) -> DataFrame:
         """The totals as published after the last batch."""
@@ -78,10 +85,11 @@ class LiveTotals(StreamingJob):
         return rows.select(self._group, F.lit(sign).alias("row_count"), *amounts)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        current = _advance(self._contributions, batch, number, self.entity, [self.field, *self._amounts])
-        entries = [self._entries(current, 1)]
-        if self._totals.commits(before=number):
-            replaced = self._contributions.rows_for(current.select(self.entity.natural_key), before=number)
-            entries += [self._entries(replaced, -1), self._totals.read(before=number)]
+        entries = []
+        if (replaced := _stored_before(self._contributions, batch, number, self.entity)) is not None:
+            replaced = materialize(replaced)
+            entries = [self._entries(replaced, -1), self._totals.read(before=number)]
+        current = _advanced(replaced, batch, self.entity, [self.field, *self._amounts])
+        entries.append(self._entries(self._contributions.commit(current, number), 1))
         sums = (total(name).alias(name) for name in ("row_count", *self._amounts))
         self._totals.commit(union_all(entries).groupBy(self.field).agg(*sums), number)

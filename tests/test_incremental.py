@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from landfall.defects.queries import defect_tracker_upsert
 from landfall.defects.tracker import sync_tracker
 from landfall.incremental.target import IncrementalTarget
-from landfall.loading.targets import build_target
+from landfall.loading.targets import store_targets
 from landfall.retail import CUTOVER_RUN, PRODUCTS, read_staging
 from landfall.sources.commits import KeyedTable
 from landfall.sources.tables import read_table
+from landfall.spec import Run
 from landfall.validation.exceptions import find_exceptions
 from tests.support import assert_rows, assert_table, staged
 
@@ -25,15 +28,16 @@ def stored(target: IncrementalTarget):
 
 def test_late_and_replayed_batches_keep_values_keys_and_rejects(spark, warehouse):
     target = IncrementalTarget(warehouse, PRODUCTS)
-    target.start_from(build_target(products(spark, "2", "B", "A"), PRODUCTS, CUTOVER_RUN))
+    store_targets(warehouse, {PRODUCTS: products(spark, "2", "B", "A")}, CUTOVER_RUN)
     batch = products(spark, "1", "A", "D", " ").union(products(spark, "3", "C", "B"))
-    for _ in range(2):
-        target.merge(batch)
+    for day in (21, 22):
+        target.merge(batch, Run(datetime(2026, 6, day, 12)))
         assert_rows(stored(target), [(1, "B", "3"), (2, "A", "2"), (3, "D", "1"), (4, "C", "3")])
+        assert_rows(target.read().select("product_id", F.day("_loaded_at")), zip("ABCD", (20, 21, 21, 21)))
         assert target.rejects.read().count() == 1
 
 
-def test_rollbacks_restore_delete_and_never_reuse_a_key(spark, warehouse):
+def test_rollbacks_restore_delete_outlast_a_replay_and_never_reuse_a_key(spark, warehouse):
     records = products(spark, "1", "A").union(products(spark, "2", "A", "B")).union(products(spark, "3", "A"))
     target = IncrementalTarget(warehouse, PRODUCTS)
     target.merge(records)
@@ -45,7 +49,7 @@ def test_rollbacks_restore_delete_and_never_reuse_a_key(spark, warehouse):
     assert_rows(roll_back("2"), [])
     assert_rows(roll_back("3"), [("A", "restored")])
     assert target.backed_out.read().count() == 3
-    target.merge(products(spark, "4", "C"))
+    target.merge(records.union(products(spark, "4", "C")))
     assert_rows(stored(target), [(1, "A", "1"), (3, "C", "4")])
 
 

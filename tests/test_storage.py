@@ -8,8 +8,9 @@ import pytest
 
 from landfall.sources.commits import AppendTable, KeyedTable
 from landfall.sources.files import exists
+from landfall.sources.journal import Journal
 from landfall.sources.scratch import materialize, scratch_folder, scratch_scope, stored_step
-from landfall.sources.tables import MAX_SETTINGS_ROWS, collect_settings, local_table
+from landfall.sources.tables import in_batches, local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_rows
 
@@ -45,16 +46,41 @@ def test_repeating_a_commit_adds_nothing(spark, warehouse):
     assert_rows(table.read(), [(0,), (1,)])
 
 
-def test_keyed_commits_replace_and_delete_across_snapshots(warehouse):
-    table = KeyedTable(warehouse, "values", ["key"], compact_after=3)
-    table.commit(changes(warehouse, ("a", 0, False), ("b", 0, False), ("c", 0, False)))
-    table.commit(changes(warehouse, ("a", 1, False), ("b", 1, True)))
-    table.commit(changes(warehouse, ("a", 2, False), ("d", 2, False)))
-    table.commit(changes(warehouse, ("d", 3, True)))
-    table.commit(changes(warehouse, ("b", 4, False)))
-    assert_rows(table.read(before=3), [("a", 2), ("c", 0), ("d", 2)])
-    assert_rows(table.read(), [("a", 2), ("b", 4), ("c", 0)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-3", "commit-4"}
+def test_keyed_commits_survive_replays_and_compactions_and_do_not_pile_up(warehouse):
+    table, before = KeyedTable(warehouse, "values", ["key"], parts=1, compact_after=2), {}
+    batches = [dict(a=0, b=0, c=0), dict(a=1, b=None), dict(a=2, d=2), dict(d=None), dict(a=None, c=None), dict(b=5)]
+    for number, batch in enumerate(batches):
+        rows = [(key, value, value is None) for key, value in batch.items()]
+        for _ in range(2):
+            assert_rows(table.commit(changes(warehouse, *rows), number), rows)
+        if number:
+            assert_rows(table.read(before=number), before.items())
+        before = {key: value for key, value in (before | batch).items() if value is not None}
+        assert_rows(table.read(), before.items())
+    assert len(list(Path(warehouse.path("values")).glob("parts/*/*"))) == 3
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_part(spark, warehouse):
+    table = KeyedTable(warehouse, "values", ["key"], parts=16)
+    rows = spark.range(0, 400_000, 50).selectExpr("concat('K', id) AS key", "0 AS value")
+    table.commit(rows)
+    files, batch = set(table.read().inputFiles()), rows.where("key LIKE 'K123___'").selectExpr("key", "1 AS value")
+    found = table.rows_for(batch)
+    assert (found.count(), len(files & set(found.inputFiles()))) == (20, 1) and len(files) > 10
+    table.commit(batch)
+    assert len(set(table.read().inputFiles()) ^ files) == 1
+    assert_rows(KeyedTable(warehouse, "values", ["key"]).read().groupBy("value").count(), [(0, 7_980), (1, 20)])
+
+
+@pytest.mark.parametrize("written", [0, 9])
+def test_a_journal_entry_that_was_cut_off_leaves_the_one_before(spark, tmp_path, written):
+    journal = Journal(spark, str(tmp_path / "note"))
+    for step in range(3):
+        journal.add({"step": step})
+    (tmp_path / "note-a.json").write_bytes((tmp_path / "note-a.json").read_bytes()[:written])
+    assert journal.entries() == [{"step": 1}]
+    journal.add({"step": 3})
+    assert journal.entries() == [{"step": 1}, {"step": 3}]
 
 
 def test_a_failed_commit_leaves_the_table_readable(spark, warehouse):
@@ -64,7 +90,7 @@ def test_a_failed_commit_leaves_the_table_readable(spark, warehouse):
         table.commit(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
     assert table.read().count() == 2
     table.commit(spark.range(3))
-    assert (table.commits(), table.read().count()) == ([0, 1], 3)
+    assert (table.last_commit().number, table.read().count()) == (1, 3)
 
 
 def test_a_scope_frees_only_its_own_scratch(spark):
@@ -90,6 +116,6 @@ def test_a_stored_step_keeps_only_its_result_and_leaves_the_settings_alone(spark
     assert spark.conf.getAll == settings
 
 
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        collect_settings(spark.range(MAX_SETTINGS_ROWS + 1), "catalog")
+def test_batches_hold_every_item_and_there_is_always_one():
+    assert list(in_batches(range(5), 2)) == [[0, 1], [2, 3], [4]]
+    assert list(in_batches([], 2)) == [[]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import timezone
@@ -33,9 +35,13 @@ def forget_last_batch(job: StreamingJob) -> None:
         checksum.unlink()
 
 
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def play(spark, awkward, tmp_path):
-    """Deliver the odd staging in three shuffled parts, with a restart for each and the second one replayed."""
+    """Deliver the odd staging in three shuffled, ever older parts, with a restart for each and the second replayed."""
 
     def run(job: StreamingJob, start: Callable[[dict], StreamingQuery]) -> None:
         for part in range(3):
@@ -43,6 +49,7 @@ def play(spark, awkward, tmp_path):
                 table = pq.read_table(f"{awkward.folder}/{entity.staging_table}.parquet")
                 (tmp_path / entity.name).mkdir(exist_ok=True)
                 pq.write_table(table[part::3], tmp_path / entity.name / f"{part}.parquet")
+                backdate(tmp_path / entity.name / f"{part}.parquet", days=30 * part)
             start({e: staged_stream(spark, str(tmp_path / e.name), e) for e in RETAIL.entities}).awaitTermination()
             if part == 1:
                 forget_last_batch(job)
@@ -64,6 +71,7 @@ def test_live_target(awkward, warehouse, play):
     assert_rows(job.table.read().select(*ORDERS.columns), pick(awkward.rows("fact_orders"), *ORDERS.columns))
     lineage = pick(order_rows(awkward, "dedupe_keep_last"), "natural_key", *POSITION, "record_count")
     assert_rows(job.table.read().select("order_id", *POSITION, "record_count"), lineage)
+    assert job.table.read().where("_loaded_at IS NULL").isEmpty()
     assert_rows(job.rejects.read().drop("message"), awkward.expected("reject_missing_key_parts"))
 
 
@@ -120,7 +128,7 @@ def test_late_parents(awkward, warehouse, play):
     assert_rows(job.waiting(), wanted)
 
 
-def test_each_file_lands_once(warehouse, tmp_path):
+def test_each_file_lands_once_whatever_its_date(warehouse, tmp_path):
     drop = write_files(tmp_path / "drop", {})
     job = ContinuousLanding(warehouse, [PRODUCTS])
     job.watch(drop).awaitTermination()
@@ -128,12 +136,13 @@ def test_each_file_lands_once(warehouse, tmp_path):
     write_files(tmp_path / "drop", {"products_2.csv": 'product_id\nB\nB\n"two\nlines"\n'})
     job.watch(drop).awaitTermination()
     forget_last_batch(job)
-    write_files(tmp_path / "drop", {"products_1.csv": "category,product_id\n,A\n", "notes.txt": "ignored"})
+    write_files(tmp_path / "drop", {"products_1 [a%].csv": "category,product_id\n,A\n", "notes.txt": "ignored"})
+    backdate(tmp_path / "drop" / "products_1 [a%].csv", days=30)
     job.watch(drop).awaitTermination()
     assert_rows(
         job.landed()[PRODUCTS].select(*POSITION, "product_id", "category"),
         [
-            ("products_1.csv", 2, "A", ""),
+            ("products_1 [a%].csv", 2, "A", ""),
             ("products_2.csv", 2, "B", None),
             ("products_2.csv", 3, "B", None),
             ("products_2.csv", 4, "two\nlines", None),
