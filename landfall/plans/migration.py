@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from threading import Lock
 
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.logic import total
+from landfall.incremental.staging import IncrementalStaging
+from landfall.incremental.target import IncrementalTarget
 from landfall.loading.landing import Extracts
 from landfall.plans import stages
 from landfall.plans.run_log import LOGGED_STEPS, RUN_LOG, read_run_log
 from landfall.profiling.columns import profile_fields, profile_files
 from landfall.profiling.values import count_values
 from landfall.session import for_each
-from landfall.sources.files import read_note, write_note
+from landfall.sources.journal import Journal
 from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ERROR, WARN, Entity, Model, Run, Tables
@@ -27,9 +29,12 @@ from landfall.validation.rules import check_targets
 
 log = logging.getLogger(__name__)
 
+SIGN_OFF = ("validate", "reconcile")
 # Each of these reads what the ones before it stored. The profile reads only the source.
-LOAD_CHAIN = ("load_staging", "transform", "validate", "reconcile")
+LOAD_CHAIN = ("load_staging", "transform", *SIGN_OFF)
 STAGES = ("profile", *LOAD_CHAIN)
+# How far a load after the full run has come.
+_BEGUN, _MERGED = "begun", "merged"
 
 # Raw CSV files, or records that have landed already.
 Source = Extracts | Tables
@@ -44,7 +49,8 @@ class Migration:
 
     The stages that have finished are noted in the warehouse. A stage is struck from that note, with the stages
     that build on it, before it starts, and entered after its last write. So whatever a crash leaves half
-    written, and whatever an earlier run left behind, is never taken as finished.
+    written is never taken as finished. What unfinished stages had stored before is emptied, so that no old
+    verdict stands beside newer tables.
     """
 
     def __init__(self, warehouse: Warehouse, model: Model, run: Run, source: Source | None = None):
@@ -53,17 +59,19 @@ class Migration:
         self.run = run
         self.source = source
         self.finished: tuple[str, ...] = ()
+        self._later_load: str | None = None
+        self._emptied: set[str | None] = set()
+        self._progress = self._journal(warehouse)
         self._progress_lock = Lock()
 
     @classmethod
     def resume(cls, warehouse: Warehouse, model: Model, source: Source | None = None) -> Migration:
         """The run that was last started in a warehouse. The source is needed only to profile and to land."""
-        note = read_note(warehouse.spark, cls._progress_path(warehouse))
-        if not note:
+        if not (entries := cls._journal(warehouse).entries()):
             raise MissingInputError(f"No run is recorded in {warehouse.root}")
-        progress = json.loads(note)
+        progress = entries[-1]
         migration = cls(warehouse, model, Run(datetime.fromisoformat(progress["started_at"])), source)
-        migration.finished = tuple(progress["finished"])
+        migration.finished, migration._later_load = tuple(progress["finished"]), progress["later_load"]
         return migration
 
     def complete(self, wanted: Sequence[str] = STAGES) -> Migration:
@@ -83,15 +91,32 @@ class Migration:
             raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
         if stage in ("profile", "load_staging") and self.source is None:
             raise MissingInputError(f"Stage {stage} needs the source")
+        if stage in SIGN_OFF and self._later_load == _BEGUN:
+            raise MissingInputError(f"{self.run.run_id} stopped within a later load; deliver that load again")
         outdated = (stage,)
         if stage in LOAD_CHAIN:
             place = LOAD_CHAIN.index(stage)
             self._require(*LOAD_CHAIN[:place])
             outdated = LOAD_CHAIN[place:]
-        self._record(without=outdated)
+        if "transform" in outdated:
+            self._later_load = None
+        self._strike(outdated, replaced=stage)
         log.info("%s: %s", self.run.run_id, stage)
-        self._execute(stage)
-        self._record(done=stage)
+        try:
+            self._execute(stage)
+            self._record(done=stage)
+        finally:
+            self._emptied.discard(stage)
+
+    @contextmanager
+    def later_load(self, run: Run) -> Iterator[None]:
+        """Continue as a new run, in whose block staging and targets change. The ``SIGN_OFF`` stages are due again."""
+        self._require("transform")
+        self.run, self._later_load = run, _BEGUN
+        self._strike(SIGN_OFF)
+        yield
+        self._later_load = _MERGED
+        self._record()
 
     def _execute(self, stage: str) -> None:
         warehouse, run, source = self.warehouse, self.run, self.source
@@ -105,6 +130,8 @@ class Migration:
             case "transform":
                 stages.transform(warehouse, self.staging(), run)
             case "validate":
+                if self._later_load:
+                    stages.recount(warehouse, self.staging(), self.targets(), run)
                 first_id = warehouse.read(EXCEPTIONS, "transform").count() + 1
                 with scratch_scope():
                     stages.validate(warehouse, list(check_targets(self.targets(), run.today).values()), run, first_id)
@@ -112,14 +139,27 @@ class Migration:
                 stages.reconcile(warehouse, self.model, self.staging(), self.targets(), self.exceptions(), run)
 
     @staticmethod
-    def _progress_path(warehouse: Warehouse) -> str:
-        return f"{warehouse.root}/progress.json"
+    def _journal(warehouse: Warehouse) -> Journal:
+        return Journal(warehouse.spark, warehouse.path("progress"))
 
     def _record(self, done: str | None = None, without: Sequence[str] = ()) -> None:
         with self._progress_lock:
             self.finished = tuple(stage for stage in STAGES if stage in (*self.finished, done) and stage not in without)
-            progress = {"started_at": self.run.started_at.isoformat(), "finished": self.finished}
-            write_note(self.warehouse.spark, self._progress_path(self.warehouse), json.dumps(progress))
+            started_at = self.run.started_at.isoformat()
+            self._progress.add({"started_at": started_at, "finished": self.finished, "later_load": self._later_load})
+
+    def _strike(self, outdated: Sequence[str], replaced: str | None = None) -> None:
+        """Note stages as unfinished, and empty the tables of all such stages but the one about to be ``replaced``.
+
+        A profile on its own costs an earlier run only its verdict.
+        """
+        self._record(without=outdated)
+        with self._progress_lock:
+            self._emptied.add(replaced)
+            for stage in ("reconcile",) if replaced == "profile" else reversed(STAGES):
+                if stage not in (*self.finished, *self._emptied):
+                    stages.withdraw(self.warehouse, stage, self.model.entities)
+                    self._emptied.add(stage)
 
     def _require(self, *needed: str) -> None:
         missing = [stage for stage in needed if stage not in self.finished]
@@ -128,11 +168,11 @@ class Migration:
 
     def staging(self) -> dict[Entity, DataFrame]:
         self._require("load_staging")
-        return {entity: self.warehouse.read(entity.staging_table) for entity in self.model.entities}
+        return {entity: IncrementalStaging(self.warehouse, entity).read() for entity in self.model.entities}
 
     def targets(self) -> dict[Entity, DataFrame]:
         self._require("transform")
-        return {entity: self.warehouse.read(entity.target_table) for entity in self.model.entities}
+        return {entity: IncrementalTarget(self.warehouse, entity).read() for entity in self.model.entities}
 
     def exceptions(self) -> DataFrame:
         self._require("validate")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from landfall.loading.keys import staged_before
 from landfall.loading.targets import build_target, store_targets
+from landfall.matching.queries import CODE_FIELDS
 from landfall.operators.frames import side_by_side, union_all
 from landfall.plans import publishing, signoff
 from landfall.plans.ad_hoc import run_sql
 from landfall.plans.migration import LOAD_CHAIN, Migration
+from landfall.plans.remediation import remediate
 from landfall.plans.run_log import LOGGED_STEPS
 from landfall.reconciliation.counts import count_rows
 from landfall.retail import (
@@ -34,17 +36,26 @@ from landfall.spec import Run, Tables
 from landfall.validation.exceptions import EXCEPTIONS, count_by_entity
 
 # Orders are summed per customer before they meet the customers, so a customer with most orders is no hot key.
+# The orders of the hottest products are cut into slices, and each slice gets its own copy of the product.
 REVENUE_BY_SEGMENT_AND_CATEGORY = """
 WITH failing AS (
     SELECT DISTINCT natural_key AS order_id, true AS failed
     FROM exceptions
     WHERE entity = 'orders' AND severity = 'ERROR' AND rule_id <> 'O-PK-01'
+), completed AS (
+    SELECT * FROM fact_orders WHERE status = 'COMPLETED'
+), hot AS (
+    SELECT product_id, least(ceil(count(*) / 10000), 10000) AS slices
+    FROM completed GROUP BY product_id HAVING slices > 1 ORDER BY slices DESC, product_id LIMIT 10000
+), sliced_orders AS (
+    SELECT /*+ BROADCAST(hot) */ *, pmod(xxhash64(order_id), coalesce(slices, 1)) AS slice
+    FROM completed LEFT JOIN failing USING (order_id) LEFT JOIN hot USING (product_id)
+), sliced_products AS (
+    SELECT /*+ BROADCAST(hot) */ product_id, category, currency, explode(sequence(0, coalesce(slices, 1) - 1)) AS slice
+    FROM dim_products LEFT JOIN hot USING (product_id)
 ), per_customer AS (
     SELECT customer_id, category, currency, count(*) AS orders, count(failed) AS failed, sum(net_amount) AS net
-    FROM fact_orders
-    LEFT JOIN failing USING (order_id)
-    LEFT JOIN dim_products USING (product_id)
-    WHERE status = 'COMPLETED'
+    FROM sliced_orders LEFT JOIN sliced_products USING (product_id, slice)
     GROUP BY customer_id, category, currency
 )
 SELECT segment, category, currency,
@@ -77,6 +88,12 @@ def sql_over_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(_migration(spark, data_dir).complete(LOGGED_STEPS), REVENUE_BY_SEGMENT_AND_CATEGORY)
 
 
+def remediation_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair unknown codes and mistyped ids, validate again, and list what was mended and what needs a person."""
+    synonyms = read_table(spark, data_dir, "code_synonyms")
+    return remediate(_migration(spark, data_dir).complete(LOAD_CHAIN[:-1]), synonyms, CODE_FIELDS)
+
+
 def _inventory(migration: Migration) -> DataFrame:
     keys = {EXCEPTIONS: "exception_id", **{entity.target_table: entity.surrogate_key for entity in RETAIL.entities}}
     return union_all(

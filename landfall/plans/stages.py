@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.loading.targets import store_targets
 from landfall.operators.frames import spread
-from landfall.plans.run_log import write_metrics
+from landfall.plans.run_log import RUN_LOG, write_metrics
 from landfall.profiling.columns import incomplete
 from landfall.reconciliation.counts import compare_counts, count_rows
 from landfall.reconciliation.summary import headline
@@ -19,6 +19,7 @@ from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Model, Run, Tables
 from landfall.spec.entities import POSITION
 from landfall.validation.exceptions import (
+    EXCEPTION_REPORT,
     EXCEPTIONS,
     count_by_rule,
     gather_exceptions,
@@ -27,6 +28,8 @@ from landfall.validation.exceptions import (
 )
 from landfall.validation.rules import CheckedRows
 
+PROFILE = "profile"
+INCOMPLETE_COLUMNS = "incomplete_columns"
 HEADLINE = "recon_summary"
 ROW_COUNTS = "recon_row_counts"
 RULE_COUNTS = "exceptions_by_rule"
@@ -34,19 +37,23 @@ RULE_COUNTS = "exceptions_by_rule"
 
 def profile(warehouse: Warehouse, columns: DataFrame, entities: Sequence[Entity], run: Run) -> DataFrame:
     """Store a profile of staged fields or of files, report it and its incomplete columns, and log the source rows."""
-    stored = warehouse.write("profile", columns)
+    stored = warehouse.write(PROFILE, columns)
     load_order = F.array_position(F.lit([entity.name for entity in entities]), F.col("entity"))
     ordered = stored.orderBy(load_order, *(name for name in ("file_name", "ordinal") if name in stored.columns))
     source_rows = stored.where(F.col("ordinal") == 1).select("entity", "total_rows")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.write_report("profile", ordered),
-        lambda: warehouse.write_report("incomplete_columns", incomplete(ordered)),
+        lambda: warehouse.write_report(PROFILE, ordered),
+        lambda: warehouse.write_report(INCOMPLETE_COLUMNS, incomplete(ordered)),
         lambda: write_metrics(warehouse, run, "profile", entities, {"source_rows": source_rows}),
     )
     return stored
 
 
+def _log_staging(warehouse: Warehouse, staging: Tables, run: Run) -> None:
+    write_metrics(warehouse, run, "load_staging", list(staging), {"rows_loaded": count_rows(staging, "rows")})
+
+
 def load_staging(warehouse: Warehouse, staging: Tables, run: Run) -> dict[Entity, DataFrame]:
     """Store the records unchanged, one table per entity, and log how many were stored."""
 
@@ -54,23 +61,36 @@ def load_staging(warehouse: Warehouse, staging: Tables, run: Run) -> dict[Entity
         return warehouse.write(entity.staging_table, spread(staging[entity], *POSITION))
 
     stored = for_each(warehouse.spark, staging, store)
-    write_metrics(warehouse, run, "load_staging", list(staging), {"rows_loaded": count_rows(stored, "rows")})
+    _log_staging(warehouse, stored, run)
     return stored
 
 
+def _store_rejects(warehouse: Warehouse, staging: Tables, run: Run) -> DataFrame:
+    return warehouse.write(EXCEPTIONS, number_exceptions(gather_exceptions(staging, []), run), "transform")
+
+
+def _log_transform(warehouse: Warehouse, targets: Tables, rejects: DataFrame, run: Run) -> None:
+    metrics = {"target_rows": count_rows(targets, "rows"), "skipped_rows": rejects.groupBy("entity").count()}
+    write_metrics(warehouse, run, "transform", list(targets), metrics)
+
+
 @scratch_scope()
 def transform(warehouse: Warehouse, staging: Tables, run: Run) -> dict[Entity, DataFrame]:
     """Store the target tables and the key rejects, and log the number of both."""
     targets, rejects = concurrently(
-        warehouse.spark,
-        lambda: store_targets(warehouse, staging, run),
-        lambda: warehouse.write(EXCEPTIONS, number_exceptions(gather_exceptions(staging, []), run), "transform"),
+        warehouse.spark, lambda: store_targets(warehouse, staging, run), lambda: _store_rejects(warehouse, staging, run)
     )
-    metrics = {"target_rows": count_rows(targets, "rows"), "skipped_rows": rejects.groupBy("entity").count()}
-    write_metrics(warehouse, run, "transform", list(staging), metrics)
+    _log_transform(warehouse, targets, rejects, run)
     return targets
 
 
+@scratch_scope()
+def recount(warehouse: Warehouse, staging: Tables, targets: Tables, run: Run) -> None:
+    """After later loads were merged, bring the key rejects and the logged row counts up to date."""
+    _log_staging(warehouse, staging, run)
+    _log_transform(warehouse, targets, _store_rejects(warehouse, staging, run), run)
+
+
 @scratch_scope()
 def validate(warehouse: Warehouse, checked: Sequence[CheckedRows], run: Run, first_id: int = 1) -> DataFrame:
     """Store the violations as exceptions numbered from ``first_id``, and log their number. Targets stay as they are."""
@@ -99,3 +119,21 @@ def reconcile(
         lambda: for_each(warehouse.spark, figures, publish),
         lambda: write_exception_report(warehouse, exceptions),
     )
+
+
+def withdraw(warehouse: Warehouse, stage: str, entities: Sequence[Entity]) -> None:
+    """Empty whatever a stage has stored, the verdict first."""
+    figures = [HEADLINE, ROW_COUNTS, RULE_COUNTS]
+    reports = {"profile": [PROFILE, INCOMPLETE_COLUMNS], "reconcile": [*figures, EXCEPTION_REPORT]}
+    tables = {
+        "profile": [PROFILE],
+        "load_staging": [entity.staging_table for entity in entities],
+        "transform": [entity.target_table for entity in entities],
+        "reconcile": figures,
+    }
+    for name in reports.get(stage, ()):
+        warehouse.empty_report(name)
+    for name in tables.get(stage, ()):
+        warehouse.empty(name)
+    for name in (EXCEPTIONS, RUN_LOG):
+        warehouse.empty(name, stage)

@@ -107,6 +107,16 @@ def test_a_stopped_run_resumes_to_the_same_tables_and_a_new_run_replaces_them(sp
     headers = [path.read_text() for path in Path(output, "reports", "exception_report").glob("*.csv")]
     assert headers == [",".join(REPORT_COLUMNS) + "\n"]
 
+    Migration(clean.warehouse, RETAIL, CUTOVER_RUN, finished.source).run_stage("load_staging")
+    assert report_rows(clean.warehouse, "recon_summary") == report_rows(clean.warehouse, "profile") == []
+    assert all(spark.read.parquet(f"{output}/{name}").isEmpty() for name in ("recon_summary", "fact_orders"))
+
+
+def test_a_stop_while_progress_is_noted_costs_only_the_last_stage(spark, finished, warehouse):
+    Migration(warehouse, RETAIL, CUTOVER_RUN, finished.source).complete(["load_staging"]).run_stage("profile")
+    max(Path(warehouse.root).glob("progress-*.json"), key=lambda path: path.stat().st_mtime_ns).write_text("")
+    assert Migration.resume(warehouse, RETAIL).finished == ("load_staging",)
+
 
 def test_a_new_run_does_not_trust_the_tables_of_an_old_one(finished):
     with pytest.raises(MissingInputError, match="load_staging"):
