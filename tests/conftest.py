@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from landfall.session import build_session
 from landfall.sources.warehouse import Warehouse
 from tests import made_up_data
-from tests.support import Dataset, session_with
+from tests.support import Dataset, record_actions, session_with
 
 # Tiny jobs end before the optimizing compiler or a large heap would pay off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
@@ -30,7 +30,9 @@ def spark() -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        record_actions(patch)
+        yield session
     session.stop()
 
 

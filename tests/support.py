@@ -6,7 +6,9 @@ import csv
 import io
 import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -14,7 +16,9 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from landfall.reference_sql import reference_sql, statements
 from landfall.sources.tables import local_table
@@ -23,6 +27,8 @@ from landfall.spec import Entity
 
 LOAD_TIME = datetime(2026, 6, 2, tzinfo=timezone.utc)
 
+_plans: ContextVar[list[str] | None] = ContextVar("recorded_plans", default=None)
+
 
 def staged(spark: SparkSession, entity: Entity, records: Iterable[dict], file: str = "a.csv") -> DataFrame:
     """Records in an entity's staging schema. Fields left out are null, and lineage defaults to the given order."""
@@ -108,10 +114,38 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scale_hazards(rows: DataFrame) -> list[str]:
-    """The steps of a plan that would not scale: cross joins, row-wise Python, and windows over a whole table."""
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plan of everything that the block writes or fetches, also in the threads that it starts."""
+    plans = []
+    token = _plans.set(plans)
+    try:
+        yield plans
+    finally:
+        _plans.reset(token)
+
+
+def record_actions(patch: pytest.MonkeyPatch) -> None:
+    """Make writes and fetches report to ``recorded_plans``."""
+
+    def recording(action: Callable) -> Callable:
+        def run(subject, *arguments, **options):
+            if (plans := _plans.get()) is not None:
+                plans.append(physical_plan(subject._df if isinstance(subject, DataFrameWriter) else subject))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    for kind, names in {DataFrameWriter: ("parquet", "csv"), ClassicDataFrame: ("collect", "toArrow")}.items():
+        for name in names:
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+
+
+def scale_hazards(plans: Iterable[str]) -> list[str]:
+    """The steps of plans that would not scale: cross joins, row-wise Python, and windows over a whole table."""
     whole_table_window = r"Window .*\n(?:.*(?:Sort|QueryStage).*\n)*.*Exchange SinglePartition"
-    return re.findall(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{whole_table_window}", physical_plan(rows))
+    hazard = re.compile(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{whole_table_window}")
+    return [found for plan in plans for found in hazard.findall(plan)]
 
 
 def _plain(value):

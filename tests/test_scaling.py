@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.loading.targets import conform, target_rows
+from landfall.loading.targets import conform, store_targets, target_rows
 from landfall.operators.numbering import number_rows
 from landfall.plans.queries import REVENUE_BY_SEGMENT_AND_CATEGORY
 from landfall.profiling.columns import profile_fields
 from landfall.profiling.values import count_values
 from landfall.retail import CUTOVER_RUN, ORDERS, read_staged, read_staging
-from landfall.sources import csv_records
+from landfall.sources.csv_records import read_lines, to_records
+from landfall.sources.scratch import materialize
 from landfall.validation.rules import check_staged
-from tests.support import physical_plan, session_with, write_files
+from landfall.validation.screening import screen_keys, summarize_keys
+from tests.support import assert_rows, physical_plan, recorded_plans, scale_hazards, session_with, write_files
 
 # The JVM does not compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -44,9 +47,42 @@ def test_a_profile_shuffles_its_values_once_and_limits_samples_before_gathering_
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_both_passes_over_csv_lines_see_the_same_splits(spark, tmp_path):
-    lines = csv_records.read_lines(spark.read, write_files(tmp_path, {"a.csv": "x\n1\n"}))
-    assert plan_as_run(csv_records._number_lines(lines.where("file_name LIKE 'a%'"))).count("FileScan") == 1
+def test_hazards_are_seen_in_what_a_job_stores(spark):
+    with recorded_plans() as plans:
+        materialize(spark.range(3).repartition(2).selectExpr("row_number() OVER (ORDER BY id) AS place")).collect()
+    assert len(scale_hazards(plans)) == 1
+
+
+def test_csv_text_is_scanned_once_and_numbered_without_a_shuffle(spark, tmp_path):
+    with recorded_plans() as plans:
+        to_records(read_lines(spark, write_files(tmp_path, {"a.csv": "x\n1\n"}))).collect()
+    (scan,) = (plan for plan in plans if "FileScan text" in plan)
+    assert scan.count("FileScan") == 1 and "Exchange" not in scan
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plans[-1]) == [("file_name", "record_no")]
+
+
+def test_a_target_is_written_once(sample, warehouse):
+    with recorded_plans() as plans:
+        store_targets(warehouse, {ORDERS: read_staged(*sample, ORDERS)}, CUTOVER_RUN)
+    assert sum("unit_price" in plan for plan in plans) == 1
+
+
+def test_without_broadcasts_only_distinct_ids_meet_the_parents_and_only_suspects_move(awkward):
+    twice = [*ORDERS.rules, *(replace(rule, rule_id="again") for rule in ORDERS.rules)]
+    with recorded_plans() as plans:
+        checked = check_staged(read_staging(*awkward), ORDERS, CUTOVER_RUN.today, rules=twice)
+    lookups = [plan for plan in plans if "LeftAnti" in plan]
+    assert len(lookups) == 2 and all("partial_count" in plan and "unit_price" not in plan for plan in lookups)
+    plan = plan_as_run(checked.violations())
+    assert len(re.findall(r"FileScan parquet \[order_id", plan)) == 1
+    assert re.search(r"partitioning\(customer_id[^\n]*_salt.*Filter[^\n]*_bits.*partitioning\(order_id", plan, re.S)
+
+
+def test_the_screen_shuffles_only_what_the_filter_misses(sample, warehouse):
+    orders = read_staged(*sample, ORDERS)
+    summary = warehouse.write("summary", summarize_keys(orders.select("customer_id")))
+    _, before_shuffle = physical_plan(screen_keys(orders, "customer_id", summary)).split("Exchange hashpartitioning")
+    assert re.search(r"Filter .*word_0", before_shuffle)
 
 
 def test_conforming_all_order_fields_stays_small_enough_to_be_compiled(sample, capsys):
@@ -62,14 +98,9 @@ def test_row_numbers_do_not_depend_on_the_partitioning(spark, shuffling_spark):
     assert numbers(spark, 1) == numbers(shuffling_spark, 7)
 
 
-def test_spark_can_split_a_hot_product_in_the_revenue_statement(spark, warehouse):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    session, key, hot_key = session_with(spark, settings), "string(id)", "string(if(id < 19000, 0, id))"
+def test_the_revenue_statement_slices_a_hot_product(spark, warehouse):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    key, hot_key = "string(id)", "string(if(id < 19000, 0, id))"
     tables = {
         "fact_orders": f"{key} order_id, 'C' customer_id, {hot_key} product_id, 'COMPLETED' status, id net_amount",
         "dim_products": f"{key} product_id, 'Toys' category, 'USD' currency",
@@ -79,4 +110,6 @@ def test_spark_can_split_a_hot_product_in_the_revenue_statement(spark, warehouse
     for name, columns in tables.items():
         warehouse.write(name, spark.sql(f"SELECT {columns} FROM range(20000)"))
         session.read.parquet(warehouse.path(name)).createTempView(name)
-    assert "skew=true" in plan_as_run(session.sql(REVENUE_BY_SEGMENT_AND_CATEGORY))
+    revenue = session.sql(REVENUE_BY_SEGMENT_AND_CATEGORY)
+    assert_rows(revenue, [(None, "Toys", "USD", 20_000, 1, 20_000, sum(range(20_000)))])
+    assert re.findall(r"SortMergeJoin \[product_id#\d+(, slice)?", plan_as_run(revenue)) == [", slice"]
