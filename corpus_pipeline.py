@@ -22,6 +22,8 @@ from landfall.sources.scratch import materialize, scratch_folder, scratch_scope
 from landfall.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Any sentence reaches this. A few words that several languages share do not.
+LANGUAGE_CONFIDENCE = 0.8
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_text_model(docs)
     if model.languages == (UNDETERMINED,):
         return _as_given(docs)
-    return _without(docs, identify_languages(document_evidence(docs), model).where(~F.col("kept")))
+    return _without(docs, identify_languages(document_evidence(docs), model, LANGUAGE_CONFIDENCE).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
