@@ -17,6 +17,8 @@ from landfall.sources.shipping import ship_library
 
 # Small enough for the working arrays to stay in the processor's cache.
 BATCH_BYTES = 1 << 19
+# A transfer to Python is held several times over outside the executor's heap, and Spark's default is 64 MB.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def slices(batch: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -30,8 +32,13 @@ def slices(batch: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.R
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to slices of a table with a ``text`` column. It returns the columns of ``schema``, in order."""
-    ship_library(rows.sparkSession)
+    """Apply ``work`` to slices of a table with a ``text`` column. It returns the columns of ``schema``, in order.
+
+    A session that has no size of its own for Arrow transfers is given a small one.
+    """
+    ship_library(spark := rows.sparkSession)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     struct = StructType.fromDDL(schema)
     wanted = to_arrow_schema(struct)
 
@@ -39,6 +46,9 @@ def map_texts(
         for batch in batches:
             for part in slices(batch, max_bytes):
                 yield pa.record_batch(list(work(part)), schema=wanted)
+        # The worker lives on after the task, and would keep its peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return spread(rows).mapInArrow(run, struct)
 

@@ -13,10 +13,11 @@ from landfall.llm.batches import binary_column
 from landfall.llm.words import is_space, text_bytes, within
 
 ID_TYPE = np.dtype("<u4")
-# Words whose ids a worker remembers, at about 150 bytes each. A long word rarely comes again and is not among them.
+# Words whose ids a worker remembers, at about 40 bytes each. A long word rarely comes again and is not among them.
 REMEMBERED_WORDS = 1_000_000
 _LONG_WORD_BYTES = 40
 _WORDS_PER_CALL = 2_000
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _TRIAL_TEXTS = ["The cat's hat, isn't it?\nIt IS:  3.14\te-mail (Déjà vu)... iPhone's #1!", " x", "", "Ünï çödé 語."]
 
 
@@ -33,7 +34,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENTRIES.empty_table()
         self.by_word = self._encode_words(pa.array(_TRIAL_TEXTS)).to_pylist() == list(map(self._whole, _TRIAL_TEXTS))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -61,28 +62,27 @@ class Encoder:
         starts = np.flatnonzero((np.roll(space, 1) | np.roll(letter, 1) & punctuation)[~space])
         packed = data[~space]
         words = binary_column(packed, np.append(starts, len(packed))).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         first_words = np.searchsorted(starts, text_offsets - np.searchsorted(np.flatnonzero(space), text_offsets))
         _, id_offsets, id_data = ids.buffers()
         return binary_column(np.frombuffer(id_data, np.uint8), np.frombuffer(id_offsets, np.int32)[first_words])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            spelled = [words[place].decode() for place in places]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
-            for place, first, end in zip(places, cuts, cuts[1:]):
-                found[place] = ids[first:end]
-                if len(words[place]) < _LONG_WORD_BYTES:
-                    self._known[words[place]] = found[place]
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        seen = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        parts = [self._tokenize(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        fresh = pa.Table.from_batches(parts, _ENTRIES).combine_chunks()
+        short = fresh.filter(pc.less(pc.binary_length(fresh["word"]), _LONG_WORD_BYTES))
+        self._known = pa.concat_tables([self._known if len(self._known) < REMEMBERED_WORDS else seen, short])
+        entries = pa.concat_tables([seen, fresh])
+        return entries["ids"].combine_chunks().take(pc.index_in(words, entries["word"]))
+
+    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        spelled = words.cast(pa.string()).to_pylist()
+        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        cuts = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        ids = binary_column(np.array(encoding.ids, ID_TYPE).view(np.uint8), cuts)
+        return pa.record_batch([words, ids], schema=_ENTRIES)
 
 
 @lru_cache(maxsize=1)
