@@ -66,7 +66,9 @@ def assign_surrogate_keys(
     For rows that are not stored, give the ``staged`` records behind them, whose positions are cheaper to sample.
     """
     census = None if staged is None else staged.select(*POSITION).toDF(*FIRST_POSITION)
-    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start, census)
+    # Counting a column of the last record makes both passes need the same aggregation, so they share its shuffle.
+    counted = "_source_row" if "_source_row" in rows.columns else "*"
+    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start, census, counted)
 
 
 def build_target(staged: DataFrame, entity: Entity, run: Run) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +22,34 @@ def _range_of(place: Column, census: DataFrame) -> Column:
     return count_up_to(F.from_json(F.lit(cuts), ArrayType(drawn.schema["place"].dataType)), place, size)
 
 
+@cache
+def _rows_before() -> Column:
+    """From the ordered ``sizes`` of all ranges, each ``_range`` with the number of rows ``_before`` it."""
+    ends = running(F.col("sizes.count").cast("array<bigint>"), lambda own, before: own + before)
+    offsets = F.zip_with("sizes", ends, lambda size, end: F.struct(size["_range"], end - size["count"]))
+    return F.inline(offsets).alias("_range", "_before")
+
+
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, census: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    census: DataFrame | None = None,
+    counted: str = "*",
 ) -> DataFrame:
     """Add a column that counts from ``start`` in ascending ``order``, which must have no ties.
 
     A window without partitions would do this in one task. Here the order is cut into ranges, the rows are ranked within
-    each, and one count per range offsets the ranks. Those counts take a second pass over the ``order`` columns alone,
-    which must come out the same each time. Nothing is written.
+    each, and one count per range offsets the ranks. Those counts take a second pass over the ``order`` columns, which
+    must come out the same each time, and over any never-null column named as ``counted``. Nothing is written.
 
     Where ``rows`` is dear to compute, give as ``census`` a table with a similar spread of those columns to choose
     the ranges by. It affects only the balance, never the result.
     """
     ranged = rows.withColumn("_range", _range_of(F.struct(*order), rows if census is None else census))
     sizes = F.sort_array(F.collect_list(F.struct("_range", "count"))).alias("sizes")
-    ends = running(F.col("sizes.count").cast("array<bigint>"), lambda own, before: own + before)
-    offsets = F.zip_with("sizes", ends, lambda size, end: F.struct(size["_range"], end - size["count"]))
-    before = ranged.groupBy("_range").count().agg(sizes).select(F.inline(offsets)).toDF("_range", "_before")
+    before = ranged.groupBy("_range").agg(F.count(counted).alias("count")).agg(sizes).select(_rows_before())
     ranked = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     number = F.col("_before") + F.col(name) + (start - 1)
     return ranked.join(F.broadcast(before), "_range", "left").withColumn(name, number).drop("_range", "_before")

@@ -10,6 +10,7 @@ which is true. Only the lines of records that span several are shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -83,7 +84,7 @@ def to_records(lines: DataFrame) -> DataFrame:
     )
     records = numbered.where("whole").select(*spanning.columns).unionByName(spanning)
     return records.withColumn("line", F.rtrim("line", F.lit("\r\n"))).select(
-        "file_name", "record_no", _split_fields(F.col("line")).alias("fields")
+        "file_name", "record_no", _split_fields("line").alias("fields")
     )
 
 
@@ -170,8 +171,9 @@ def _settle_splits(local: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(record: Column) -> Column:
-    quoted = f'(?s)\\A"({_IN_QUOTES})"(.*)'
+@cache
+def _split_fields(name: str) -> Column:
+    record, quoted = F.col(name), f'(?s)\\A"({_IN_QUOTES})"(.*)'
 
     def unquote(field: Column) -> Column:
         content = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))

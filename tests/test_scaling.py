@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.loading.targets import conform, store_targets, target_rows
+from landfall.loading.targets import build_target, conform, store_targets, target_rows
 from landfall.operators.numbering import number_rows
 from landfall.plans.queries import REVENUE_BY_SEGMENT_AND_CATEGORY
 from landfall.profiling.columns import profile_fields
@@ -61,10 +61,11 @@ def test_csv_text_is_scanned_once_and_numbered_without_a_shuffle(spark, tmp_path
     assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plans[-1]) == [("file_name", "record_no")]
 
 
-def test_a_target_is_written_once(sample, warehouse):
+def test_a_target_is_deduplicated_once_and_written_once(sample, warehouse):
     with recorded_plans() as plans:
         store_targets(warehouse, {ORDERS: read_staged(*sample, ORDERS)}, CUTOVER_RUN)
     assert sum("unit_price" in plan for plan in plans) == 1
+    assert plan_as_run(build_target(read_staged(*sample, ORDERS), ORDERS, CUTOVER_RUN)).count("FileScan") == 1
 
 
 def test_without_broadcasts_only_distinct_ids_meet_the_parents_and_only_suspects_move(awkward):
