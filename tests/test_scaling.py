@@ -76,7 +76,7 @@ def test_without_broadcasts_only_distinct_ids_meet_the_parents_and_only_suspects
     assert len(lookups) == 2 and all("partial_count" in plan and "unit_price" not in plan for plan in lookups)
     plan = plan_as_run(checked.violations())
     assert len(re.findall(r"FileScan parquet \[order_id", plan)) == 1
-    assert re.search(r"partitioning\(customer_id[^\n]*_salt.*Filter[^\n]*_bits.*partitioning\(order_id", plan, re.S)
+    assert re.search(r"hashpartitioning\(customer_id.*Filter[^\n]*_bits.*FileScan parquet \[order_id", plan, re.S)
 
 
 def test_the_screen_shuffles_only_what_the_filter_misses(sample, warehouse):
