@@ -1,4 +1,4 @@
-"""Running values and binary search within an array."""
+"""Running values within an array."""
 
 from __future__ import annotations
 
@@ -26,13 +26,3 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
         return F.transform(partial, lambda own, at: merge(own, F.coalesce(F.get(partial, at - reach), F.lit(0))))
 
     return once(values, lambda array: F.aggregate(_powers_of_two(array), array, widen))
-
-
-def count_up_to(ordered: Column, value: Column, size: int) -> Column:
-    """How many of the ``size`` elements of an ascending array are not above a value."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    steps = [1 << exponent for exponent in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)

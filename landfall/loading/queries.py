@@ -146,7 +146,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_staging(spark, data_dir)
 
     def cross_reference(entity: Entity) -> DataFrame:
-        firsts = keys.survivors(staging[entity], entity, []).drop(*POSITION)
+        firsts = keys.survivors(staging[entity], entity, []).drop(*POSITION, "_record_count")
         numbered = assign_surrogate_keys(firsts, entity, staged=staging[entity])
         return numbered.select(*entity.identity, F.col(entity.surrogate_key).alias("surrogate_key"))
 

@@ -66,14 +66,13 @@ def assign_surrogate_keys(
     For rows that are not stored, give the ``staged`` records behind them, whose positions are cheaper to sample.
     """
     census = None if staged is None else staged.select(*POSITION).toDF(*FIRST_POSITION)
-    # Counting a column of the last record makes both passes need the same aggregation, so they share its shuffle.
-    counted = "_source_row" if "_source_row" in rows.columns else "*"
-    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start, census, counted)
+    return number_rows(rows, FIRST_POSITION, entity.surrogate_key, start, census)
 
 
 def build_target(staged: DataFrame, entity: Entity, run: Run) -> DataFrame:
     """The whole target table: surrogate key, conformed columns, lineage and load time."""
-    rows = conform(assign_surrogate_keys(survivors(staged, entity), entity, staged=staged), entity)
+    kept = survivors(staged, entity).drop("_record_count")
+    rows = conform(assign_surrogate_keys(kept, entity, staged=staged), entity)
     loaded_at = F.lit(run.started_at).alias(LOADED_AT)
     return rows.select(entity.surrogate_key, *entity.columns, *POSITION, *FIRST_POSITION, loaded_at)
 

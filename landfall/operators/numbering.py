@@ -9,17 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from landfall.functions.arrays import count_up_to, running
+from landfall.functions.arrays import running
 
 _RANGES_PER_PARTITION = 8
 
 
-def _range_of(place: Column, census: DataFrame) -> Column:
-    """The number of the range that a place lies in. A few ranges per shuffle partition are cut at sampled rows."""
+def _with_range(rows: DataFrame, place: Column, census: DataFrame) -> DataFrame:
+    """Add the number of the ``_range`` that a place lies in. A few per shuffle partition are cut at sampled rows.
+
+    Each level of the binary search is a projection with only that level's cuts, so it all stays in generated code.
+    """
     wanted = _RANGES_PER_PARTITION * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = census.select(place.alias("place")).sample(wanted / max(census.count(), wanted), seed=0)
-    cuts, size = drawn.agg(F.to_json(F.sort_array(F.collect_set("place"))), F.count("*")).first()
-    return count_up_to(F.from_json(F.lit(cuts), ArrayType(drawn.schema["place"].dataType)), place, size)
+    cuts = drawn.agg(F.transform(F.sort_array(F.collect_set("place")), lambda cut: F.to_json(cut))).first()[0]
+    kind, node = ArrayType(drawn.schema["place"].dataType), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for step in (1 << level for level in reversed(range(len(cuts).bit_length()))):
+        forks = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), kind)
+        rows = rows.withColumn("_range", node + node + F.when(F.get(forks, node) <= place, 1).otherwise(0))
+    return rows
 
 
 @cache
@@ -31,25 +39,21 @@ def _rows_before() -> Column:
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    start: int = 1,
-    census: DataFrame | None = None,
-    counted: str = "*",
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, census: DataFrame | None = None
 ) -> DataFrame:
     """Add a column that counts from ``start`` in ascending ``order``, which must have no ties.
 
     A window without partitions would do this in one task. Here the order is cut into ranges, the rows are ranked within
-    each, and one count per range offsets the ranks. Those counts take a second pass over the ``order`` columns, which
-    must come out the same each time, and over any never-null column named as ``counted``. Nothing is written.
+    each, and one count per range offsets the ranks. Ranks and counts read the same shuffle, and nothing is written.
 
     Where ``rows`` is dear to compute, give as ``census`` a table with a similar spread of those columns to choose
     the ranges by. It affects only the balance, never the result.
     """
-    ranged = rows.withColumn("_range", _range_of(F.struct(*order), rows if census is None else census))
+    ranged = _with_range(rows, F.struct(*order), rows if census is None else census).repartition("_range")
+    # Counting whole rows keeps Spark from pruning this side into a shuffle of its own, which would compute them twice.
+    whole_row = F.when(F.col("_range") >= 0, F.struct("*"))
     sizes = F.sort_array(F.collect_list(F.struct("_range", "count"))).alias("sizes")
-    before = ranged.groupBy("_range").agg(F.count(counted).alias("count")).agg(sizes).select(_rows_before())
+    before = ranged.groupBy("_range").agg(F.count(whole_row).alias("count")).agg(sizes).select(_rows_before())
     ranked = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     number = F.col("_before") + F.col(name) + (start - 1)
     return ranked.join(F.broadcast(before), "_range", "left").withColumn(name, number).drop("_range", "_before")

@@ -65,7 +65,8 @@ def test_a_target_is_deduplicated_once_and_written_once(sample, warehouse):
     with recorded_plans() as plans:
         store_targets(warehouse, {ORDERS: read_staged(*sample, ORDERS)}, CUTOVER_RUN)
     assert sum("unit_price" in plan for plan in plans) == 1
-    assert plan_as_run(build_target(read_staged(*sample, ORDERS), ORDERS, CUTOVER_RUN)).count("FileScan") == 1
+    plan = plan_as_run(build_target(read_staged(*sample, ORDERS), ORDERS, CUTOVER_RUN))
+    assert plan.count("FileScan") == 1 and plan.count("functions=[max(") == 1
 
 
 def test_without_broadcasts_only_distinct_ids_meet_the_parents_and_only_suspects_move(awkward):
@@ -99,6 +100,12 @@ def test_row_numbers_do_not_depend_on_the_partitioning(spark, shuffling_spark):
     assert numbers(spark, 1) == numbers(shuffling_spark, 7)
 
 
+def test_ranks_and_their_offsets_read_one_shuffle(shuffling_spark):
+    rows = shuffling_spark.range(1_000).withColumn("payload", F.create_map("id", "id"))
+    plan = plan_as_run(number_rows(rows, [-F.col("id")], "number"))
+    assert plan.count("Range (0, 1000") == 1
+
+
 def test_the_revenue_statement_slices_a_hot_product(spark, warehouse):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     key, hot_key = "string(id)", "string(if(id < 19000, 0, id))"
