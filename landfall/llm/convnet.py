@@ -1,19 +1,20 @@
 """A convolutional text classifier in numpy: hashed word embeddings, filters of several widths, max pooling.
 
 See Kim, "Convolutional Neural Networks for Sentence Classification", EMNLP 2014. Max pooling lets one phrase decide
-however long the text is, and sends each filter's gradient to a single window, so a training step is cheap.
+however long the text is, and sends each filter's gradient to a single window, so a training step is cheap. A word's
+vector is the sum of its own embedding and those of its stems, so an unseen inflection inherits from its relatives.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from landfall.llm.words import split_terms
+from landfall.llm.words import mix, split_terms
 
 _PADDING = 0
 _WINDOWS_AT_ONCE = 1 << 14
@@ -21,10 +22,11 @@ _WINDOWS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class Design:
-    """The shape of a network and the course of its training."""
+    """The shape of a network and the course of its training. A word's stems are its first ``stem_bytes`` bytes."""
 
     buckets: int = 1 << 20
     dimensions: int = 8
+    stem_bytes: tuple[int, ...] = (4, 6, 8)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     epochs: int = 3
@@ -34,13 +36,19 @@ class Design:
     embedding_rate: float = 0.03
     seed: int = 0
 
+    @property
+    def rows_per_word(self) -> int:
+        return 1 + len(self.stem_bytes)
+
 
 def word_buckets(texts: pa.Array, design: Design) -> list[np.ndarray]:
-    """Each text's words as embedding rows, padded so that even an empty text fills the widest filter."""
+    """For each text and word, the embedding rows of the word and its stems. Padding lets any text fill a filter."""
     words = split_terms(texts)
-    rows = (words.hashes % np.uint64(design.buckets - 1)).astype(np.int32) + 1
+    stems = (replace(words, ends=np.minimum(words.ends, words.starts + size)) for size in design.stem_bytes)
+    hashes = [words.hashes, *(mix(stem.hashes + np.uint64(size)) for stem, size in zip(stems, design.stem_bytes))]
+    rows = (np.column_stack(hashes) % np.uint64(design.buckets - 1)).astype(np.int32) + 1
     padding = max(design.widths)
-    padded = np.insert(rows, np.repeat(words.offsets[1:], padding), _PADDING)
+    padded = np.insert(rows, np.repeat(words.offsets[1:], padding), _PADDING, axis=0)
     return np.split(padded, words.offsets[1:] + padding * np.arange(1, len(texts) + 1))[:-1]
 
 
@@ -67,7 +75,8 @@ class ConvNet:
         """For each filter, the embedding rows of the window where it responds most."""
         peaks, places = np.full(len(self.filters), -np.inf, np.float32), np.zeros(len(self.filters), np.int64)
         for start in range(0, len(text) - self.reach[-1], _WINDOWS_AT_ONCE):
-            vectors = self.embeddings.take(text[start : start + _WINDOWS_AT_ONCE + self.reach[-1]], axis=0)
+            stretch = text[start : start + _WINDOWS_AT_ONCE + self.reach[-1]]
+            vectors = self.embeddings.take(stretch.T, axis=0).sum(axis=0)
             shape = (len(vectors) - self.reach[-1], self.filters.shape[1])
             responses = self.filters @ np.ndarray(shape, np.float32, vectors, strides=vectors.strides).copy().T
             best = responses.argmax(axis=1)
@@ -76,8 +85,9 @@ class ConvNet:
         return text[places[:, None] + self.reach]
 
     def _forward(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        rows = np.array([self.pool(text) for text in texts], np.int32).reshape(-1, len(self.filters), len(self.reach))
-        windows = self.embeddings[rows].reshape(-1, *self.filters.shape)
+        shape = (len(texts), len(self.filters), len(self.reach), self.design.rows_per_word)
+        rows = np.array([self.pool(text) for text in texts], np.int32).reshape(shape)
+        windows = self.embeddings[rows].sum(axis=3).reshape(-1, *self.filters.shape)
         features = np.maximum((windows * self.filters).sum(axis=2) + self.filter_biases, 0)
         return rows, windows, features, sigmoid((features * self.weights).sum(axis=1, dtype=np.float64) + self.bias)
 
@@ -95,7 +105,8 @@ class ConvNet:
         pooled = errors[:, None] * self.weights * (features > 0)
         of_filters = (pooled[..., None] * windows).sum(axis=0) * self.taps
         dense = [of_filters, pooled.sum(axis=0), errors @ features, errors.sum()]
-        return dense, rows.reshape(-1), (pooled[..., None] * self.filters).reshape(-1, self.design.dimensions)
+        of_words = (pooled[..., None] * self.filters).reshape(-1, self.design.dimensions)
+        return dense, rows.reshape(-1), np.repeat(of_words, rows.shape[-1], axis=0)
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -118,7 +129,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> Co
     if labels.all() or not labels.any():
         network.weights[:] = 0
         return network
-    network.embeddings[1:, 0] = 4 * _evidence(texts, labels, design.buckets)[1:]
+    network.embeddings[1:, 0] = 4 * _evidence(texts, labels, design.buckets)[1:] / math.sqrt(design.rows_per_word)
     epochs = max(design.epochs, math.ceil(design.least_steps * design.batch_size / len(texts)))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in network.dense_parameters()]

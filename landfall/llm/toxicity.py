@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.logic import total
-from landfall.llm.batches import map_texts
+from landfall.llm.batches import map_texts, slices
 from landfall.llm.convnet import ConvNet, Design, train, word_buckets
 from landfall.llm.documents import bounded_sample, first_drawn
 from landfall.operators.joins import stored_lookup_join
@@ -34,12 +34,9 @@ def _with_language(documents: DataFrame) -> DataFrame:
 
 def fit_network(sample: DataFrame, design: Design = Design()) -> ConvNet:
     """Learn ``toxic`` (0 or 1) from the whole texts of a ``bounded_sample``."""
-
-    def encode(batch: pa.RecordBatch) -> list:
-        return [batch["draw"], batch["toxic"], word_buckets(batch["text"], design)]
-
-    encoded = map_texts(sample, encode, "draw long, toxic int, words array<int>").toArrow().sort_by("draw")
-    return train([words.values.to_numpy() for words in encoded["words"]], encoded["toxic"].to_numpy(), design)
+    examples = sample.select("draw", "toxic", "text").toArrow().sort_by("draw")
+    parts = (part["text"] for batch in examples.to_batches() for part in slices(batch))
+    return train([text for part in parts for text in word_buckets(part, design)], examples["toxic"].to_numpy(), design)
 
 
 def score_texts(documents: DataFrame, network: ConvNet) -> DataFrame:

@@ -30,7 +30,7 @@ def text_with(rng: random.Random, *phrases: str, length: int = 30) -> str:
 def test_gradients_equal_finite_differences():
     network, generator = ConvNet(Design(buckets=16)), np.random.default_rng(1)
     network.embeddings[:] = generator.normal(size=network.embeddings.shape)
-    texts, toxic = list(generator.integers(16, size=(4, 9))), np.array([0, 1, 1, 0])
+    texts, toxic = list(generator.integers(16, size=(4, 9, network.design.rows_per_word))), np.array([0, 1, 1, 0])
     dense, rows, sparse = network.gradients(texts, toxic)
     np.add.at(by_row := np.zeros_like(network.embeddings), rows, sparse)
 
@@ -51,6 +51,14 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     assert np.mean((network.scores(texts[800:]) >= 0.5) == toxic[800:]) >= 0.95
 
 
+def test_an_unseen_inflection_inherits_from_its_stem():
+    rng, toxic = random.Random(4), np.arange(400) % 2
+    phrases = [f"{'grumble' if one else 'meadow'}{rng.choice(['s', 'ish', 'ed', 'wort'])}" for one in toxic]
+    texts = word_buckets(pa.array([text_with(rng, word) for word in [*phrases, "grumblement", "meadowment"]]), SMALL)
+    rude, polite = train(texts[:-2], toxic, SMALL).scores(texts[-2:])
+    assert polite < 0.5 <= rude
+
+
 def test_unlabelled_long_and_odd_documents_are_judged(shuffling_spark):
     rng = random.Random(3)
     rows = [(n, text_with(rng, *["Grumblewort!"] * (n % 5 == 0)), rng.choice(["en", "de", None])) for n in range(600)]
