@@ -22,6 +22,8 @@ def _with_range(rows: DataFrame, place: Column, census: DataFrame) -> DataFrame:
     wanted = _RANGES_PER_PARTITION * int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = census.select(place.alias("place")).sample(wanted / max(census.count(), wanted), seed=0)
     cuts = drawn.agg(F.transform(F.sort_array(F.collect_set("place")), lambda cut: F.to_json(cut))).first()[0]
+    # Without any cut the range would be a constant, and the join on it a nested loop.
+    cuts = cuts or ["{}"]
     kind, node = ArrayType(drawn.schema["place"].dataType), F.col("_range")
     rows = rows.withColumn("_range", F.lit(0))
     for step in (1 << level for level in reversed(range(len(cuts).bit_length()))):
