@@ -18,13 +18,20 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _trim(text: Column) -> Column:
+    """Trimming slows down with the size of the character set, so ASCII text gets only the ASCII part of it."""
+    return F.btrim(text, F.when(F.octet_length(text) == F.length(text), _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+
+
 def clean_text(text: Column) -> Column:
-    """Trim white space from both ends; a blank becomes null.
+    """Trim white space from both ends; a blank becomes null."""
+    return F.nullif(_trim(text), F.lit(""))
+
 
-    Trimming slows down with the size of the character set, so ASCII text gets only the ASCII part of it.
-    """
-    padding = F.when(F.octet_length(text) == F.length(text), _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
-    return F.nullif(F.btrim(text, padding), F.lit(""))
+def is_filled(text: Column) -> Column:
+    """Whether text is neither null nor blank. One that starts with a visible ASCII character need not be trimmed."""
+    text = text.cast("string")
+    return text.isNotNull() & (text.between("!", "~") | (_trim(text) != ""))
 
 
 @cache

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.logic import all_of
-from landfall.functions.text import cleaned
+from landfall.functions.text import cleaned, column, is_filled
 from landfall.spec import ERROR, Entity, Tables
 from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
 
@@ -22,7 +22,7 @@ REJECT_MESSAGE = "A key is blank, so the record was not loaded"
 @cache
 def has_keys(entity: Entity) -> Column:
     """Whether a staged record is accepted: none of its key fields is blank."""
-    return all_of(cleaned(name).isNotNull() for name in entity.key_fields)
+    return all_of(is_filled(column(name)) for name in entity.key_fields)
 
 
 def accepted(staged: DataFrame, entity: Entity) -> DataFrame:

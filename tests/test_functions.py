@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import parse_date
 from landfall.functions.numbers import double_text, parse_number, round_exact, truncate_to_long
-from landfall.functions.text import WHITE_SPACE, clean_text, text_shape
+from landfall.functions.text import WHITE_SPACE, clean_text, is_filled, text_shape
 from landfall.sources.tables import local_table
 
 
@@ -38,6 +38,7 @@ def random_doubles(count: int) -> list[float]:
 def test_cleaning_strips_what_python_strips(spark):
     texts = random_texts([*WHITE_SPACE, *"a!~\x7f\x00é😀​﻿" * 3], 5_000, 5)
     assert evaluate(spark, clean_text, [*texts, None]) == [*(text.strip() or None for text in texts), None]
+    assert evaluate(spark, is_filled, [*texts, None]) == [*(bool(text.strip()) for text in texts), False]
 
 
 def test_numbers_parse_as_in_python(spark):
