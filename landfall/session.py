@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     # The JVM interprets longer methods instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Equal stages then share one compiled class, wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A plan is described anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
     # Capturing a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
