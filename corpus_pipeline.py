@@ -48,14 +48,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, which include null, empty and letterless texts.
 
-    The languages are those that ``lang`` labels, and a null label does not count against a document. If there are no
-    labels at all, nothing can be told apart and all documents stay.
+    The languages are those that ``lang`` labels, and a null label does not count against a document. A text whose label is
+    too rare to be learned cannot be judged and stays. If no label is learned, all documents stay.
     """
     docs = _identified(docs)
     model = fit_text_model(docs)
     if model.languages == (UNDETERMINED,):
         return _as_given(docs)
-    return _without(docs, identify_languages(document_evidence(docs), model, LANGUAGE_CONFIDENCE).where(~F.col("kept")))
+    unlearned = ~F.col("lang").cast("string").isin(*model.languages) & F.col("text").rlike(r"\p{L}")
+    evidence = document_evidence(docs.where(~unlearned.eqNullSafe(True)))
+    return _without(docs, identify_languages(evidence, model, LANGUAGE_CONFIDENCE).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import fits_broadcast, sift
 from landfall.sources.scratch import materialize, stored_step
+from landfall.sources.tables import local_table
 
 # No sampled text may take more than this share of the sample's bytes.
 _LARGEST_SAMPLED_SHARE = 1 / 16
@@ -38,12 +40,16 @@ def attach(documents: DataFrame, findings: DataFrame, on: Sequence[str] = ("doc_
     return concerned.join(findings, list(on), "left").unionByName(others, allowMissingColumns=True)
 
 
+def _draw() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 64 - _DRAW_BITS)
+
+
 def first_drawn(rows: DataFrame, max_ids: int) -> DataFrame:
     """The rows of at most ``max_ids`` values of ``doc_id``: those with the least ``draw``, which is a hash of it.
 
     Only about twice as many are ranked, however large the table is.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 64 - _DRAW_BITS)
+    draw = _draw()
     likely = rows.withColumn("draw", draw).where(draw <= (2 * max_ids << _DRAW_BITS) // max(rows.count(), 2 * max_ids))
     last = likely.select("draw").distinct().orderBy("draw").limit(max_ids).agg(F.max("draw")).first()[0]
     return likely.where(draw <= F.lit(last))
@@ -64,3 +70,47 @@ def bounded_sample(documents: DataFrame, max_rows: int, max_bytes: int) -> DataF
         if (room := room - size) < 0:
             return sample.where(F.col("draw") < draw)
     return sample
+
+
+def _last_draws(candidates: Iterable[tuple[str, int, int]], max_rows: int, max_bytes: int) -> dict[str, int]:
+    """Each group's last draw, if the group that holds least of the sample always adds its next document."""
+    rows, sizes, queue = Counter(), Counter(), []
+    for group, draw, size in sorted(candidates):
+        queue.append((max(rows[group] / max_rows, sizes[group] / max_bytes), draw, group, size))
+        rows[group] += 1
+        sizes[group] += size
+    last, room = {}, max_bytes
+    for taken, (held, draw, group, size) in enumerate(sorted(queue)):
+        room -= size
+        if held and (taken >= max_rows or room < 0):
+            break
+        last[group] = draw
+    return last
+
+
+@stored_step
+def stratified_sample(documents: DataFrame, by: str, max_rows: int, max_bytes: int, min_rows: int) -> DataFrame:
+    """Like ``bounded_sample``, but shared evenly by all values of the text column ``by`` that have ``min_rows`` texts.
+
+    What a small group leaves of its share goes to the others. Each gets one document even if that exceeds the bounds.
+    Null values are no group, and empty and passed-over texts do not count.
+    """
+    size = F.octet_length("text")
+    fitting = documents.dropna(subset=by).where(size.between(1, max_bytes * _LARGEST_SAMPLED_SHARE))
+    fitting = fitting.withColumn("draw", _draw())
+    draws = materialize(fitting.select(by, "draw", size.alias("size")))
+
+    def up_to(rows: DataFrame, last_draws: dict[str, int]) -> DataFrame:
+        limits = local_table(rows.sparkSession, list(last_draws.items()), f"{by} string, _last_draw long")
+        return rows.join(F.broadcast(limits), by).where(F.col("draw") <= F.col("_last_draw"))
+
+    census = draws.groupBy(by).agg(F.count("*").alias("texts"), F.min("draw")).where(F.col("texts") >= min_rows)
+    groups, likely, room = sorted((texts, group, first) for group, texts, first in census.collect()), {}, max_rows
+    for place, (texts, group, first) in enumerate(groups):
+        share = min(texts, room // (len(groups) - place))
+        room -= share
+        # Only about twice a group's share is ranked, however large the group is.
+        likely[group] = max(first, (min(2 * share, texts) << _DRAW_BITS) // texts)
+    candidates = up_to(draws, likely).groupBy(by, "draw").agg(F.max("size")).collect()
+    chosen = up_to(fitting, _last_draws(candidates, max_rows, max_bytes))
+    return chosen.groupBy(by, "draw").agg(F.max(F.struct(*documents.columns)).alias("row")).select("row.*")

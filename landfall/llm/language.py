@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrays import once
 from landfall.llm.batches import list_column, map_texts
-from landfall.llm.documents import bounded_sample
+from landfall.llm.documents import stratified_sample
 from landfall.llm.urls import host_of
 from landfall.llm.words import text_bytes, within
 from landfall.operators.joins import counted_join, with_group_totals
@@ -30,6 +30,8 @@ from landfall.sources.scratch import materialize, scratch_scope, stored_step
 UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 256 << 20
+# A label on fewer texts in the whole corpus is taken for a slip.
+MIN_TEXTS = 3
 MIN_CONFIDENCE = 0.5
 # How many votes a level of the hierarchy is worth to the level below it.
 PRIOR_VOTES = 5.0
@@ -92,16 +94,15 @@ class TextModel:
 
 
 @scratch_scope()
-def fit_text_model(documents: DataFrame, max_rows: int = SAMPLE_ROWS, min_share: float = 0.001) -> TextModel:
+def fit_text_model(documents: DataFrame, max_rows: int = SAMPLE_ROWS, min_texts: int = MIN_TEXTS) -> TextModel:
     """Count trigrams by ``lang`` in a sample of at most ``max_rows`` labelled documents and ``SAMPLE_BYTES`` of text.
 
-    Null labels, and stray ones on under ``min_share`` of the sample, are not learned. If nothing is, the model knows
-    only ``UNDETERMINED``.
+    The sample is drawn by language, so every label on ``min_texts`` texts is learned, however small its share of the
+    corpus. If there is none, the model knows only ``UNDETERMINED``.
     """
     labelled = documents.select("doc_id", *(F.col(name).cast("string") for name in ("text", "lang")))
-    sample = bounded_sample(labelled.dropna(subset="lang"), max_rows, SAMPLE_BYTES)
-    sizes = dict(sample.groupBy("lang").count().collect())
-    languages = sorted(name for name, size in sizes.items() if size >= min_share * sum(sizes.values()))
+    sample = stratified_sample(labelled, "lang", max_rows, SAMPLE_BYTES, min_texts)
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
         return TextModel((UNDETERMINED,), np.zeros((1, 1 << _BUCKET_BITS), np.float32))
 
@@ -110,7 +111,7 @@ def fit_text_model(documents: DataFrame, max_rows: int = SAMPLE_ROWS, min_share:
         rows = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
         return np.unique(np.repeat(rows << _BUCKET_BITS, np.diff(offsets)) + buckets, return_counts=True)
 
-    counted = map_texts(sample.where(F.col("lang").isin(languages)), count, "cell long, trigrams long")
+    counted = map_texts(sample, count, "cell long, trigrams long")
     cells, trigrams = counted.groupBy("cell").sum("trigrams").toArrow().columns
     counts = np.full((len(languages), 1 << _BUCKET_BITS), _PSEUDO_COUNT, np.float32)
     counts.reshape(-1)[cells.to_numpy()] += trigrams.to_numpy()

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall.llm.batches import slices
-from landfall.llm.documents import attach, bounded_sample
+from landfall.llm.documents import attach, bounded_sample, stratified_sample
 from landfall.llm.words import Words, split_terms, split_words
 from landfall.operators.joins import BITMAP_WORDS
 from landfall.sources.tables import local_table
@@ -55,3 +55,11 @@ def test_a_sample_keeps_both_bounds_and_does_not_depend_on_the_partitioning(spar
     by_rows = {row.doc_id for row in bounded_sample(documents, 50, 10_000).collect()}
     by_bytes = {row.doc_id for row in bounded_sample(documents.repartition(3), 50, 205).collect()}
     assert (len(by_rows), len(by_bytes)) == (50, 20) and by_bytes < by_rows
+
+
+def test_a_stratified_sample_keeps_its_bounds_and_holds_every_group(spark):
+    kind = "CASE WHEN id < 4 THEN 'rare' WHEN id < 500 THEN 'some' ELSE 'most' END AS kind"
+    documents = spark.range(5_000).selectExpr("id AS doc_id", "'ten bytes.' AS text", kind)
+    for bounds, wanted in {(50, 10_000): [4, 23, 23], (50, 205): [4, 8, 8], (2, 10_000): [1, 1, 1]}.items():
+        sample = stratified_sample(documents, "kind", *bounds, min_rows=3)
+        assert_rows(sample.groupBy("kind").count(), zip(["rare", "some", "most"], wanted))

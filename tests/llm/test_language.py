@@ -1,4 +1,4 @@
-"""Each kind of evidence decides where the text cannot. The two languages and all addresses are made up."""
+"""Each kind of evidence decides where the text cannot. The languages and all addresses are made up."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from landfall.llm.language import UNDETERMINED, document_evidence, fit_text_model, identify_languages, page_evidence
 from landfall.sources.tables import local_table
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashes
@@ -61,6 +62,24 @@ def test_texts_count_whole_and_odd_ones_are_undetermined(spark, model):
     assert_rows(judged.select("doc_id", "language", "kept"), wanted)
 
 
+def test_languages_on_one_row_in_two_thousand_are_identified_and_kept(spark):
+    rng, letters = random.Random(4), {**LETTERS, "ru": "абвгдеж", "it": "opqrstu"}
+    labels = [*LETTERS] * 14_985 + ["ru", "it"] * 15
+    docs = corpus(spark, [(n, prose(rng, 30, letters[lang]), lang, "web") for n, lang in enumerate(labels)])
+    judged = identify_languages(document_evidence(docs), fit_text_model(docs))
+    assert_rows(judged.where("kept").select("doc_id", "language"), enumerate(labels))
+    assert keep_known_languages(spark, docs, "").count() == len(labels)
+    assert fit_text_model(docs, max_rows=40).languages == tuple(sorted(letters))
+
+
+def test_a_stray_label_is_not_learned_and_its_text_is_kept(spark):
+    rng = random.Random(5)
+    rows = [*((n, prose(rng, 30, LETTERS["de"]), "de") for n in range(3_000)), (3_000, prose(rng, 30, "абвгдеж"), "ru")]
+    docs = corpus(spark, [*rows, (3_001, "12 !", "ru"), (3_002, None, "ru")])
+    assert fit_text_model(docs).languages == ("de",)
+    assert_rows(keep_known_languages(spark, docs, "").select("doc_id"), zip(range(3_001)))
+
+
 def test_a_page_of_nulls_is_undetermined(spark, model):
     assert_rows(judge(spark, model, [(None, None, None)]), [(None, UNDETERMINED, 0.0, False, UNDETERMINED, None)])
 
