@@ -14,8 +14,6 @@ from landfall.sources.scratch import materialize
 # A token's label shares are drawn towards the overall ones, as by this many examples and this share of its own.
 PRIOR_EXAMPLES = 20
 PRIOR_SHARE = 0.1
-# A label on fewer of a token's examples is noise beside that smoothing, such as a stray spelling, and gets no weight.
-NOISE_SHARE = 0.002
 
 
 def token(name: str, value: Column) -> Column:
@@ -27,10 +25,9 @@ def _fit(training: DataFrame, priors: DataFrame) -> DataFrame:
     """For each ``token`` and ``label``: the label's ``prior``, and the ``weight`` that the token adds to its log."""
     counts = materialize(training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
     counts = with_group_totals(counts, "token", "labels", F.sum("count").alias("holders"))
-    telling = counts.where(F.col("count") >= NOISE_SHARE * F.col("holders"))
-    telling = stored_lookup_join(telling, priors, "label", "inner")
+    counts = stored_lookup_join(counts, priors, "label", "inner")
     expected = (PRIOR_EXAMPLES + PRIOR_SHARE * F.col("holders")) * F.col("prior")
-    return materialize(telling.select("token", "label", "prior", F.log1p(F.col("count") / expected).alias("weight")))
+    return materialize(counts.select("token", "label", "prior", F.log1p(F.col("count") / expected).alias("weight")))
 
 
 def _best(score: str) -> Column:

@@ -79,6 +79,14 @@ def test_any_number_of_labels_can_be_learned(spark):
     assert predictions.where("predicted = actual").count() == 2_500
 
 
+def test_a_team_with_one_ticket_in_a_thousand_keeps_the_weight_of_common_words(spark):
+    common = "'the', 'order', 'is', 'wrong', 'again'"
+    label = "if(id % 1000 = 0, 'small', 'large')"
+    columns = f"array({common}, {label}) AS tokens", f"{label} AS label", "id < 100000 AS training"
+    predictions = predict_labels(spark.range(110_000).selectExpr("id", *columns), "id")
+    assert_rows(predictions.groupBy("actual", "predicted").count(), [("small", "small", 10), ("large", "large", 9_990)])
+
+
 def test_a_common_value_in_the_wrong_group_ranks_first(spark):
     rng = random.Random(1)
     rows = [(n, "shop" if n % 2 else "wholesale", rng.choice([1, 2] if n % 2 else [8, 9])) for n in range(400)]
