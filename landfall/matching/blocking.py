@@ -1,44 +1,38 @@
-"""Choosing the record pairs that are worth comparing, by blocks that are refined until they are small.
+"""Choosing the record pairs that are worth comparing, by blocks.
 
 The records with an equal value in a field form a block, and so do those whose values are a typo apart. All pairs in a
 small block are compared. A large block, such as the holders of a common name or of a placeholder, says little about
-any two of its members, so it is divided by each further field in turn, and those parts again. The number of pairs thus
-stays linear, and no record decides whether two others meet.
+any two of its members, so they are compared if they are also alike in a further field.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.frames import fan_out, spread, union_all
+from landfall.operators.frames import fan_out, spread
 from landfall.operators.joins import with_group_totals
-from landfall.operators.neighbours import typo_forms
+from landfall.operators.neighbours import near_rows, typo_forms
 from landfall.sources.scratch import materialize, stored_step
 
 BLOCK_SIZE = 40
+# Values that are more edits apart count as different.
+SIMILAR_EDITS = 2
 
 
-def _entries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each record's ``block`` keys, with hashes of the ``further`` fields that can divide them.
+def _entries(cells: DataFrame) -> DataFrame:
+    """Each record's ``block`` keys, with the ``field`` that they come from.
 
     A block matters only if it holds two of a ``variant``: two records if it is exact, else two different values.
     """
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in fields}
-
-    def cell(name: str) -> Column:
-        others = F.array(*(hashes[other] for other in fields if other != name)).cast("array<bigint>")
-        return F.struct(F.lit(name).alias("field"), F.col(name).alias("text"), F.array_compact(others).alias("further"))
-
-    cells = fan_out(spread(records), ["id"], map(cell, fields)).dropna(subset="text")
     exact = F.struct(F.xxhash64("field", "text").alias("block"), F.xxhash64("id").alias("variant"))
     tolerant = F.transform(
         typo_forms(F.col("text")),
         lambda form: F.struct(F.xxhash64("field", form).alias("block"), F.xxhash64("text").alias("variant")),
     )
-    return cells.select("id", "further", F.inline(F.concat(F.array(exact), tolerant)))
+    return cells.select("id", "field", F.inline(F.concat(F.array(exact), tolerant)))
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
@@ -48,27 +42,26 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     return placed.select("id_a", F.explode(later).alias("id_b"))
 
 
-def _divided(members: DataFrame) -> DataFrame:
-    parts = members.select("*", F.posexplode("further").alias("place", "value"))
-    further = F.slice("further", F.col("place") + 2, F.size("further"))
-    return parts.select("id", further.alias("further"), F.xxhash64("block", "value").alias("block"), "variant")
+def _alike_pairs(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The pairs in each block that are at most ``SIMILAR_EDITS`` apart in a further field."""
+    further = members.join(cells.withColumnRenamed("field", "further"), "id").where("further != field")
+    scoped = further.select(F.xxhash64("block", "further").alias("scope"), "text", "id", "variant")
+    near = near_rows(scoped, SIMILAR_EDITS).where("a.variant != b.variant")
+    return near.select(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"))
 
 
 @stored_step
 def candidate_pairs(records: DataFrame, fields: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
     """Distinct pairs ``id_a`` < ``id_b`` of records with a unique ``id``.
 
-    Two records pair up if they are equal or a typo apart in one field and equal in any number of others, and at most
-    ``block_size`` records share all that. If more share two or more fields, each also pairs with the first of them, so
-    even a crowd of copies that no field divides stays connected.
+    Two records that are equal or a typo apart in one field pair up if at most ``block_size`` records share that, if
+    there is no other field, or if they are at most ``SIMILAR_EDITS`` apart in another. So a crowd of copies gives all
+    its pairs, whose number grows with the square of its size.
     """
-    entries, pairs = _entries(records, fields), []
-    totals = F.min("id").alias("id_a"), (F.min("variant") != F.max("variant")).alias("mixed")
-    for agreeing in range(1, len(fields) + 1):
-        members = materialize(with_group_totals(materialize(entries), "block", "size", *totals, having=F.col("mixed")))
-        pairs.append(_all_pairs(members.where(F.col("size") <= block_size)))
-        crowded = members.where(F.col("size") > block_size)
-        if agreeing > 1 or len(fields) == 1:
-            pairs.append(crowded.select("id_a", F.col("id").alias("id_b")).where("id_a < id_b"))
-        entries = _divided(crowded)
-    return union_all(pairs).distinct()
+    cases = (F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in fields)
+    cells = fan_out(spread(records), ["id"], cases).dropna(subset="text")
+    mixed = (F.min("variant") != F.max("variant")).alias("mixed")
+    entries = materialize(_entries(cells))
+    members = materialize(with_group_totals(entries, "block", "size", mixed, having=F.col("mixed")))
+    crowded = (F.col("size") > block_size) & F.lit(len(fields) > 1)
+    return _all_pairs(members.where(~crowded)).union(_alike_pairs(members.where(crowded), cells)).distinct()

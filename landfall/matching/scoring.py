@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.matching.blocking import candidate_pairs
+from landfall.matching.blocking import SIMILAR_EDITS, candidate_pairs
 from landfall.operators.joins import stored_lookup_join, with_group_totals
 from landfall.sources.scratch import materialize
 
@@ -43,10 +43,10 @@ class LinkageModel:
 
 def _level(left: Column, right: Column) -> Column:
     """The place in ``LEVELS`` of two texts, or null if one is."""
-    edits = F.levenshtein(left, right, 2)
+    edits = F.levenshtein(left, right, SIMILAR_EDITS)
     swapped = F.sort_array(F.split(left, "")) == F.sort_array(F.split(right, ""))
     graded = F.when(left == right, _SAME).when(edits < 0, _DIFFERENT).when((edits == 1) | swapped, _CLOSE)
-    return graded.when(edits == 2, _SIMILAR)
+    return graded.when(edits <= SIMILAR_EDITS, _SIMILAR)
 
 
 def _stranger_shares(records: DataFrame, fields: Sequence[str], count: int) -> np.ndarray:

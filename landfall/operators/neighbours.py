@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.frames import spread
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import lookup_join, stored_lookup_join
 from landfall.sources.scratch import materialize
 
+# Results do not depend on this length. It only bounds the number of shortened forms of a long text.
+_STEM_LENGTH = 40
+
 
 def _without(text: Column, place: Column) -> Column:
     """The text less its code point at ``place``, counted from 1. Place 0 leaves it whole."""
@@ -76,6 +79,26 @@ def _shortened(texts: DataFrame, edits: int, name: str) -> DataFrame:
     return forms.drop("place")
 
 
+def near_rows(rows: DataFrame, edits: int) -> DataFrame:
+    """Every two rows of a ``scope`` whose ``text`` is at most ``edits`` apart, once, as structs ``a`` and ``b``.
+
+    Rows have an ``id`` that is unique in their scope. If two texts share a shortened form then so do their stems, the
+    first code points. So only distinct stems are shortened, and the whole texts are compared at the end.
+    """
+    stem = F.left("text", F.lit(_STEM_LENGTH))
+    keyed = materialize(rows.withColumn("key", F.xxhash64("scope", stem)))
+    forms = _shortened(materialize(keyed.select("scope", stem.alias("text")).distinct()), edits, "stem")
+    signed = forms.select(F.xxhash64("scope", "form").alias("signature"), F.xxhash64("scope", "stem").alias("key"))
+    signed = signed.repartition("signature").distinct()
+    hits = signed.toDF("signature", "key_a").join(signed.toDF("signature", "key_b").hint("merge"), "signature")
+    pairs = materialize(hits.where("key_a <= key_b").select("key_a", "key_b").distinct())
+    for side in ("a", "b"):
+        holders = keyed.select(F.col("key").alias(f"key_{side}"), F.struct(*rows.columns).alias(side))
+        pairs = stored_lookup_join(pairs, holders, f"key_{side}", "inner")
+    once = pairs.where("a.scope = b.scope AND (key_a < key_b OR a.id < b.id)")
+    return once.where(F.levenshtein("a.text", "b.text", edits) >= 0).select("a", "b")
+
+
 def near_dictionary_words(texts: DataFrame, dictionary: DataFrame, edits: int) -> DataFrame:
     """Every ``scope``, ``text``, dictionary ``word`` and ``distance`` with the two at most ``edits`` apart.
 

@@ -64,14 +64,26 @@ def test_duplicates_without_any_equal_value_are_found_and_namesakes_are_not(spar
     assert len(scores) < len(people)
 
 
-def test_a_crowded_block_is_divided_and_never_paired_in_full(shuffling_spark):
+def test_a_crowded_block_gives_exactly_the_pairs_that_share_a_further_field(shuffling_spark):
     def twins(number: int) -> str:
         return 4 * chr(0x100 + number // 2)
 
     holders = [(number, twins(number), "none@mail.example") for number in range(1_000)]
     copies = [(number, "test account", "none@mail.example") for number in range(1_000, 1_500)]
     pairs = candidate_pairs(local_table(shuffling_spark, holders + copies, CONTACTS), ["name", "email"])
-    assert_rows(pairs, [*((n, n + 1) for n in range(0, 1_000, 2)), *((1_000, n) for n in range(1_001, 1_500))])
+    assert_rows(pairs, [*((n, n + 1) for n in range(0, 1_000, 2)), *combinations(range(1_000, 1_500), 2)])
+
+
+def test_holders_of_a_common_name_meet_if_their_emails_are_within_two_edits(shuffling_spark):
+    rng = random.Random(2)
+    starts = ["", "abcdefghij" * 3 + "klmnop", "abcdefghij" * 5]
+    emails = [rng.choice(starts) + "".join(rng.choices("xyz", k=rng.randint(1, 7))) for _ in range(90)]
+    people = [(n, "common name" if n % 2 else "comon name", email) for n, email in enumerate(emails)]
+    wanted = [(a[0], b[0]) for a, b in combinations(people, 2) if edit_distance(a[2], b[2]) <= 2]
+    note = "".join(rng.choices(string.ascii_lowercase, k=5_000))
+    people += [(100, "common name", note), (101, "common name", f"#{note[:-1]}"), (102, "common name", None)]
+    pairs = candidate_pairs(local_table(shuffling_spark, people, CONTACTS), ["name", "email"])
+    assert_rows(pairs, [*wanted, (100, 101)])
 
 
 def test_records_that_share_two_common_values_meet(spark):
