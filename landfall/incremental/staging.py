@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from landfall.sources.commits import KeyedTable
+from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
 from landfall.spec.entities import POSITION
@@ -18,6 +19,7 @@ class IncrementalStaging:
         self._entity = entity
         self._later = KeyedTable(warehouse.annex(entity.staging_table), "records", POSITION)
 
+    @scratch_scope()
     def add(self, records: DataFrame) -> None:
         self._later.commit(records.select(*self._entity.staging_schema.names))
 

@@ -11,7 +11,7 @@ from landfall.loading.targets import assign_surrogate_keys, conform, target_rows
 from landfall.operators.joins import lookup_join
 from landfall.session import concurrently
 from landfall.sources.commits import DELETED, KeyedTable
-from landfall.sources.scratch import materialize, scratch_scope
+from landfall.sources.scratch import materialize, scratch_scope, stored_step
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Run
 from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
@@ -80,13 +80,19 @@ class IncrementalTarget:
         added = winners.where(is_new)
         return replacing.unionByName(assign_surrogate_keys(added, entity, last_key + 1)), last_key + added.count()
 
-    @scratch_scope()
     def roll_back(self, staged: DataFrame, faulty: Column, run: Run | None = None) -> DataFrame:
         """Back the staged records that meet a condition out of the target for good, and keep them for audit.
 
         A row that came from such a record is ``restored`` from its key's last remaining record, or ``deleted``
         if there is none. Returns those rows with that ``outcome``.
         """
+        changes = stored_step(self._back_out)(staged, faulty, run)
+        with scratch_scope():
+            self.table.commit(changes)
+        return changes.withColumn("outcome", F.when(F.col(DELETED), "deleted").otherwise("restored")).drop(DELETED)
+
+    def _back_out(self, staged: DataFrame, faulty: Column, run: Run | None) -> DataFrame:
+        """Store the faulty records, and return the changes that rid the target of them."""
         entity, key = self.entity, self.entity.natural_key
         self._take_over()
         gone = self.backed_out.commit(staged.where(faulty))
@@ -96,6 +102,4 @@ class IncrementalTarget:
         restored = target_rows(self._not_backed_out(materialize(history)), entity).drop(*FIRST_POSITION)
         changes = affected.join(restored, key, "left").withColumn(LOADED_AT, F.lit((run or Run.now()).started_at))
         nothing_remains = F.col("_source_file").isNull().alias(DELETED)
-        outcome = F.when(F.col(DELETED), "deleted").otherwise("restored")
-        committed = self.table.commit(changes.select(*self._columns, nothing_remains))
-        return committed.withColumn("outcome", outcome).drop(DELETED)
+        return changes.select(*self._columns, nothing_remains)

@@ -6,25 +6,25 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from landfall.operators.joins import stored_lookup_join
 from landfall.sources.files import list_names
 from landfall.sources.journal import Journal
-from landfall.sources.scratch import materialize, scratch_scope
+from landfall.sources.scratch import materialize
 from landfall.sources.tables import local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
 
-COMMIT = "_commit"
 DELETED = "_deleted"
 # Keys that differ only in this many last characters or digits form a range, which is stored together.
 RANGE_DIGITS = 4
+# A part's current version, the one before it for a repeated batch, and the one being written.
+_KEPT_VERSIONS = 3
 
 
 class AppendTable:
@@ -55,34 +55,21 @@ class AppendTable:
 
 
 class Commit(NamedTuple):
-    """A keyed table after commit ``number``: how many ``versions`` each part has had, and the writer's ``remarks``."""
+    """A keyed table after commit ``number``: each part's version, the parts with rows, and the writer's ``remarks``."""
 
     number: int
     versions: list[int]
-    compact_after: int
+    filled: list[int]
     schema: dict
     remarks: dict
 
-    def live(self, part: int) -> range:
-        """The versions that make up a part: the last one that was written whole, and the changes since."""
-        last = self.versions[part] - 1
-        return range(max(last - (last + part) % self.compact_after, 0), last + 1)
-
-    def is_due(self, part: int) -> bool:
-        """Whether a part's next version is to be written whole."""
-        return (self.versions[part] + part) % self.compact_after == 0
-
-    def slot(self, version: int) -> int:
-        return version % (self.compact_after + 1)
-
 
 class KeyedTable:
     """A table in which a committed row replaces the one with its key, or removes it if ``_deleted`` is true.
 
     Ranges of neighbouring keys are dealt out to ``parts`` folders, by default as many as the session has shuffle
-    partitions when the table is made. A lookup reads only the parts of its keys, and a commit writes only its changes.
-    Every ``compact_after`` changes a part is written whole, the parts taking turns. Each part reuses a ring of
-    subfolders, so old versions are overwritten and never pile up.
+    partitions when the table is made. A lookup reads only the parts of its keys, and a commit writes a new version of
+    only the parts that it changes. Each takes the place of the part's oldest version, so versions never pile up.
 
     Ranges and lookups go ``by`` the whole key, or by other columns whose values never change for a key.
     """
@@ -94,7 +81,6 @@ class KeyedTable:
         key: Sequence[str],
         by: Sequence[str] | None = None,
         parts: int | None = None,
-        compact_after: int = 20,
     ):
         self.key = list(key)
         self._by = list(by or key)
@@ -102,7 +88,7 @@ class KeyedTable:
         self._root = warehouse.section(name).path("parts")
         self._journal = Journal(self._spark, warehouse.section(name).path("commit"))
         parts = parts or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._unwritten = Commit(-1, [0] * parts, compact_after, {}, {})
+        self._unwritten = Commit(-1, [0] * parts, [], {}, {})
 
     def last_commit(self, before: int | None = None) -> Commit | None:
         """The newest finished commit, if any. The one ``before`` it stays readable, so that a batch can be repeated."""
@@ -112,32 +98,24 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """All rows."""
         commit = self._finished(before)
-        return self._rows(commit, range(len(commit.versions))).drop(COMMIT, DELETED)
+        return self._rows(commit, commit.filled)
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``keys``, a table with distinct values of the ``by`` columns."""
         commit, keys = self._finished(before), materialize(keys.select(*self._by))
-        rows = self._rows(commit, self._touched(keys, commit)).drop(COMMIT, DELETED)
+        rows = self._rows(commit, self._touched(keys, commit))
         if self._by == self.key:
             return rows.join(keys, self.key, "left_semi").select(*rows.columns)
         return stored_lookup_join(rows, keys, self._by, "left_semi").select(*rows.columns)
 
-    @scratch_scope()
     def commit(self, rows: DataFrame, number: int | None = None, **remarks) -> DataFrame:
-        """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns them as stored."""
-        last = self.last_commit() or self._unwritten
-        number = last.number + 1 if number is None else number
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = materialize(rows.withColumns({DELETED: deleted, COMMIT: F.lit(number).cast("long")}))
-        touched = self._touched(changes, last)
+        """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns a scratch copy."""
+        last = self.last_commit() or self._unwritten._replace(schema=rows.drop(DELETED).schema.jsonValue())
+        number, changes = last.number + 1 if number is None else number, materialize(rows)
         if number > last.number:
-            self._write(changes, last, touched)
-            versions = [count + (part in touched) for part, count in enumerate(last.versions)]
-            schema = last.schema or changes.schema.jsonValue()
-            last = Commit(number, versions, last.compact_after, schema, last.remarks | remarks)
-            self._journal.add(last._asdict())
-        stored = self._scan(last, {part: last.live(part)[-1:] for part in touched})
-        return stored.where(F.col(COMMIT) == number).select(*rows.columns)
+            versions, filled = self._merge(changes, last)
+            self._journal.add(Commit(number, versions, filled, last.schema, last.remarks | remarks)._asdict())
+        return changes
 
     def _finished(self, before: int | None) -> Commit:
         if not (commit := self.last_commit(before)):
@@ -156,26 +134,24 @@ class KeyedTable:
     def _touched(self, rows: DataFrame, commit: Commit) -> set[int]:
         return set(rows.agg(F.collect_set(self._part(rows, commit))).first()[0])
 
-    def _write(self, changes: DataFrame, last: Commit, touched: Collection[int]) -> None:
-        if due := [part for part in touched if last.is_due(part) and last.live(part)]:
-            changes = changes.unionByName(self._rows(last, due).join(changes.select(*self.key), self.key, "left_anti"))
-        part = self._part(changes, last)
-        slots = F.from_json(F.lit(json.dumps(list(map(last.slot, last.versions)))), "array<int>")
-        placed = changes.withColumns({"_part": part, "_slot": F.get(slots, part)}).hint("rebalance", "_part")
-        writer = placed.write.partitionBy("_part", "_slot").option("partitionOverwriteMode", "dynamic")
+    def _merge(self, changes: DataFrame, last: Commit) -> tuple[list[int], list[int]]:
+        """Write the changed parts anew. Returns the versions of all parts, and the parts that now hold rows."""
+        filled = touched = self._touched(changes, last)
+        kept = self._rows(last, touched).join(changes.select(*self.key), self.key, "left_anti")
+        if DELETED in changes.columns:
+            merged = kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+            filled = self._touched(merged, last)
+        else:
+            merged = kept.unionByName(changes)
+        versions = [(version + (part in touched)) % _KEPT_VERSIONS for part, version in enumerate(last.versions)]
+        part = self._part(merged, last)
+        version = F.get(F.from_json(F.lit(str(versions)), "array<int>"), part)
+        placed = merged.withColumns({"_part": part, "_version": version}).hint("rebalance", "_part")
+        writer = placed.write.partitionBy("_part", "_version").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._root)
-
-    def _scan(self, commit: Commit, versions: Mapping[int, Iterable[int]]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self._root}/_part={part}/_slot={commit.slot(one)}" for part in versions for one in versions[part]]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)
+        return versions, sorted((set(last.filled) - touched) | filled)
 
     def _rows(self, commit: Commit, parts: Iterable[int]) -> DataFrame:
-        live = {part: commit.live(part) for part in parts}
-        rows = base = self._scan(commit, {part: versions[:1] for part, versions in live.items()})
-        if (longest := max(map(len, live.values()), default=0)) > 1:
-            changes = self._scan(commit, {part: versions[1:] for part, versions in live.items()})
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))) == 1
-            latest = changes if longest == 2 else changes.withColumn("_newest", newest).where("_newest")
-            rows = base.join(changes.select(*self.key), self.key, "left_anti").unionByName(latest.drop("_newest"))
-        return rows.select(*base.columns).where(~F.col(DELETED))
+        schema, filled = StructType.fromJson(commit.schema), sorted(set(parts) & set(commit.filled))
+        paths = [f"{self._root}/_part={part}/_version={commit.versions[part]}" for part in filled]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)

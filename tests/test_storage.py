@@ -46,8 +46,8 @@ def test_repeating_a_commit_adds_nothing(spark, warehouse):
     assert_rows(table.read(), [(0,), (1,)])
 
 
-def test_keyed_commits_survive_replays_and_compactions_and_do_not_pile_up(warehouse):
-    table, before = KeyedTable(warehouse, "values", ["key"], parts=1, compact_after=2), {}
+def test_keyed_commits_survive_replays_and_do_not_pile_up(warehouse):
+    table, before = KeyedTable(warehouse, "values", ["key"], parts=1), {}
     batches = [dict(a=0, b=0, c=0), dict(a=1, b=None), dict(a=2, d=2), dict(d=None), dict(a=None, c=None), dict(b=5)]
     for number, batch in enumerate(batches):
         rows = [(key, value, value is None) for key, value in batch.items()]
@@ -60,6 +60,13 @@ def test_keyed_commits_survive_replays_and_compactions_and_do_not_pile_up(wareho
     assert len(list(Path(warehouse.path("values")).glob("parts/*/*"))) == 3
 
 
+def test_the_current_files_hold_just_the_current_rows(spark, warehouse):
+    table = KeyedTable(warehouse, "values", ["key"], parts=1)
+    table.commit(changes(warehouse, ("a", 0, False), ("b", 0, False), ("c", 0, False)))
+    table.commit(changes(warehouse, ("a", 1, False), ("b", None, True)))
+    assert_rows(spark.read.parquet(*table.read().inputFiles()).select("key", "value"), [("a", 1), ("c", 0)])
+
+
 def test_a_small_batch_reads_and_writes_only_its_own_part(spark, warehouse):
     table = KeyedTable(warehouse, "values", ["key"], parts=16)
     rows = spark.range(0, 400_000, 50).selectExpr("concat('K', id) AS key", "0 AS value")
@@ -68,7 +75,8 @@ def test_a_small_batch_reads_and_writes_only_its_own_part(spark, warehouse):
     found = table.rows_for(batch)
     assert (found.count(), len(files & set(found.inputFiles()))) == (20, 1) and len(files) > 10
     table.commit(batch)
-    assert len(set(table.read().inputFiles()) ^ files) == 1
+    current = set(table.read().inputFiles())
+    assert (len(current - files), len(files - current)) == (1, 1)
     assert_rows(KeyedTable(warehouse, "values", ["key"]).read().groupBy("value").count(), [(0, 7_980), (1, 20)])
 
 
