@@ -6,6 +6,8 @@ import csv
 import io
 import math
 import re
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -192,3 +194,20 @@ def assert_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _column_types(actual) == _column_types(wanted), f"{_column_types(actual)} != {_column_types(wanted)}"
     assert_rows(actual, wanted)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the numbers of rows that its jobs have ``shuffled`` and ``written``."""
+    context, work, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in filter(tracker.getStageInfo, stages):
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.update(shuffled=figures.shuffleWriteRecords(), written=figures.outputRecords())

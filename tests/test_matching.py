@@ -8,11 +8,14 @@ import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from landfall.matching import queries
 from landfall.matching.blocking import candidate_pairs
 from landfall.matching.scoring import score_pairs
+from landfall.operators import neighbours
 from landfall.sources.tables import local_table
-from tests.support import assert_rows, clusters_of, edit_distance
+from tests.support import assert_rows, clusters_of, edit_distance, measured_work
 
 CONTACTS = "id int, name string, email string"
 
@@ -109,3 +112,31 @@ def test_customer_scores_are_probabilities_of_distinct_pairs(dataset):
     scores = dataset.run(queries.customer_match_scores).collect()
     assert all(row.customer_id_a < row.customer_id_b and 0 <= row.match_probability <= 1 for row in scores)
     assert len({row[:2] for row in scores}) == len(scores) >= len(dataset.rows("email_near_matches"))
+
+
+def test_typo_forms_that_nobody_shares_are_neither_shuffled_nor_stored(spark):
+    people = spark.range(2_001).selectExpr("id", "md5(string(id % 2000)) AS name", "sha1(string(id)) AS email")
+    with measured_work(spark) as work:
+        assert_rows(candidate_pairs(people, ["name", "email"]), [(0, 2_000)])
+    assert 0 < work.total() < 5 * people.count()
+
+
+def test_a_common_name_is_searched_once_however_many_typos_it_has(spark):
+    rng, name = random.Random(3), "quick brown fox"
+    emails = ["".join(rng.sample(string.ascii_lowercase, 12)) for _ in range(600)]
+    typos = [(600 + at, name[:at] + chr(0x100 + at) + name[at + 1 :], f"##{emails[at][2:]}") for at in range(len(name))]
+    people = local_table(spark, [(number, name, email) for number, email in enumerate(emails)] + typos, CONTACTS)
+    with measured_work(spark) as work:
+        assert_rows(candidate_pairs(people, ["name", "email"]), [(at, 600 + at) for at in range(len(name))])
+    assert 0 < work["shuffled"] < 200 * len(emails)
+
+
+@pytest.mark.parametrize("small_scope", [0, 50, 1_000])
+def test_small_and_large_scopes_give_the_same_near_rows(spark, monkeypatch, small_scope):
+    rng = random.Random(4)
+    starts = ["", "abcdefghij" * 3 + "klmnop", "abcdefghij" * 5]
+    rows = [(n, n % 4 > 0, rng.choice(starts) + "".join(rng.choices("xy😀", k=rng.randint(0, 6)))) for n in range(120)]
+    wanted = [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and edit_distance(a[2], b[2]) <= 2]
+    monkeypatch.setattr(neighbours, "_SMALL_SCOPE", small_scope)
+    near = neighbours.near_rows(local_table(spark, rows, "id int, scope boolean, text string"), 2)
+    assert_rows(near.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)"), wanted)
