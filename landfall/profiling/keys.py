@@ -17,15 +17,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.repeats import flag_repeats
 from landfall.sources.scratch import materialize, scratch_scope
 from landfall.sources.tables import local_table
 
 _ESTIMATE_ROWS = 5_000
 _HASH_RANGE = 1 << 52
 _MASK_BITS = 63
-# A pass shuffles no more than a few times the table, unless it is small anyway.
+# A pass counts no more than a few times the table, unless it is small anyway.
 _TABLES_PER_PASS = 3
 _SMALL_PASS_ROWS = 8_000_000
+# Up to this many combinations are cheaper to shuffle than to screen for repeats first.
+_UNSCREENED_ROWS = 1_000_000
 _SCHEMA = "column_names string, column_count int, distinct_combinations long, total_rows long"
 
 # A set of columns is a bit mask over their places.
@@ -45,8 +48,11 @@ def _within(inner: ColumnSet, outer: ColumnSet) -> bool:
     return inner & outer == inner
 
 
-def _tally(rows: DataFrame, portions: Mapping[ColumnSet, float]) -> dict[ColumnSet, _Tally]:
-    """For each set, the rows and repeats among the given portion of its value combinations, chosen by their hash."""
+def _tally(rows: DataFrame, portions: Mapping[ColumnSet, float], row_count: int) -> dict[ColumnSet, _Tally]:
+    """For each set, the rows and repeats among the given portion of its value combinations, chosen by their hash.
+
+    A combination whose hash occurs once is no repeat. Only the others are shuffled and compared by value.
+    """
     sets, places = list(portions), range(len(rows.columns))
     masks = {f"_mask_{start // _MASK_BITS}": start for start in places[::_MASK_BITS]}
     listed = [
@@ -60,21 +66,30 @@ def _tally(rows: DataFrame, portions: Mapping[ColumnSet, float]) -> dict[ColumnS
     hashes = {f"_hash_{place}": F.xxhash64(F.lit(place), name) for place, name in enumerate(rows.columns)}
     parts = (F.when(inside, F.col(name)).otherwise(0) for inside, name in zip(member, hashes))
     combined = reduce(lambda left, right: left.bitwiseXOR(right), parts)
-    counts = (
+    chosen = (
         rows.withColumns(hashes)
         .select("*", F.inline(F.from_json(F.lit(json.dumps(listed)), kind)))
         .where(combined.bitwiseAND(_HASH_RANGE - 1) < F.col("_portion") * _HASH_RANGE)
-        .groupBy("_set", *(F.when(inside, F.col(name)) for inside, name in zip(member, rows.columns)))
+    )
+    if (expected := int(row_count * sum(min(portion, 1) for portion in portions.values()))) > _UNSCREENED_ROWS:
+        chosen = flag_repeats(chosen, F.xxhash64("_set", combined), "_suspect", expected)
+    else:
+        chosen = chosen.withColumn("_suspect", F.lit(True))
+    suspect = F.col("_suspect")
+    values = (F.when(suspect & inside, F.col(name)) for inside, name in zip(member, rows.columns))
+    counts = (
+        chosen.groupBy("_set", suspect, *values)
         .agg(F.count("*").alias("_rows"))
         .groupBy("_set")
-        .agg(F.sum("_rows"), F.sum(F.col("_rows") - 1))
+        .agg(F.sum("_rows"), F.sum(F.when(suspect, F.col("_rows") - 1).otherwise(0)))
     )
     return dict.fromkeys(sets, _Tally()) | {sets[number]: _Tally(*figures) for number, *figures in counts.collect()}
 
 
 def _estimate_repeats(rows: DataFrame, sets: set[ColumnSet], row_count: int) -> dict[ColumnSet, float]:
     """The likely share of repeats. A portion with far fewer rows than a key would give has missed frequent values."""
-    tallies, usual = _tally(rows, dict.fromkeys(sets, _ESTIMATE_ROWS / row_count)), min(_ESTIMATE_ROWS, row_count)
+    tallies = _tally(rows, dict.fromkeys(sets, _ESTIMATE_ROWS / row_count), row_count)
+    usual = min(_ESTIMATE_ROWS, row_count)
     return {columns: tally.repeat_share if 2 * tally.rows > usual else 1.0 for columns, tally in tallies.items()}
 
 
@@ -91,14 +106,12 @@ class _Search:
 
     def run(self) -> dict[ColumnSet, int]:
         """Keys with their numbers of combinations. All minimal keys are among them."""
-        portions = dict.fromkeys(self._singles, 1.0)
-        while portions:
+        while portions := self._next_pass():
             self._count(portions)
-            portions = self._next_pass()
         return self._keys
 
     def _count(self, portions: Mapping[ColumnSet, float]) -> None:
-        for columns, tally in _tally(self._rows, portions).items():
+        for columns, tally in _tally(self._rows, portions, self._row_count).items():
             self._estimates[columns] = 0.0
             if tally.repeats * 100 > self._row_count * (100 - self._percent):
                 self._non_keys.add(columns)

@@ -16,7 +16,7 @@ from landfall.profiling.columns import completeness, incomplete
 from landfall.profiling.sketches import heavy_hitters
 from landfall.retail import PRODUCTS, RETAIL
 from landfall.sources.tables import local_table
-from tests.support import assert_rows, staged
+from tests.support import assert_rows, measured_work, staged
 
 
 @pytest.fixture(params=["larger_sample", "awkward", "empty"])
@@ -118,3 +118,11 @@ def test_a_gap_that_rounds_away_can_still_be_asked_for(spark):
     products = staged(spark, PRODUCTS, [{"product_id": "P"}] * 2_500 + [{}])
     profile = completeness({PRODUCTS: products}).where("column_name = 'product_id'")
     assert (incomplete(profile).count(), incomplete(profile, any_blank=True).count()) == (0, 1)
+
+
+def test_the_key_search_shuffles_only_combinations_that_may_repeat(spark):
+    table = spark.range(1_200_000).selectExpr("id % 1199000 AS near", "id % 1000 AS low", "id div 1000 AS high")
+    with measured_work(spark) as work:
+        found = keys.minimal_keys(table, table.columns)
+    assert_rows(found, [("near", 1, 1_199_000, 1_200_000), ("high,low", 2, 1_200_000, 1_200_000)])
+    assert 0 < work["shuffled"] < 120_000
