@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from landfall.operators.joins import without_keys
 from landfall.sources.commits import KeyedTable
 from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
@@ -28,4 +29,4 @@ class IncrementalStaging:
         if not self._later.last_commit():
             return first
         later = self._later.read()
-        return first.join(later, list(POSITION), "left_anti").unionByName(later).select(*first.columns)
+        return without_keys(first, later, POSITION).unionByName(later)

@@ -41,7 +41,7 @@ class IncrementalTarget:
     def _take_over(self) -> None:
         """Before the first change, copy the full run's table into key ranges."""
         if not self.table.last_commit() and self._warehouse.has(self.entity.target_table):
-            self.table.commit(self.read(), last_key=self.read().count())
+            self.table.load(self.read(), last_key=self.read().count())
 
     def _not_backed_out(self, records: DataFrame) -> DataFrame:
         if not self.backed_out.last_commit():

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from landfall.operators.joins import stored_lookup_join
+from landfall.operators.frames import planned_bytes
+from landfall.operators.joins import fits_broadcast, key_join, split_by_keys, stored_lookup_join, with_keys
 from landfall.sources.files import list_names
 from landfall.sources.journal import Journal
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import COMPACT, materialize
 from landfall.sources.tables import local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
 
@@ -25,6 +26,8 @@ DELETED = "_deleted"
 RANGE_DIGITS = 4
 # A part's current version, the one before it for a repeated batch, and the one being written.
 _KEPT_VERSIONS = 3
+# Parts are written in one piece again once they have this many files beyond one per ``_FILE_BYTES``.
+_SPARE_FILES, _FILE_BYTES = 4, 2 << 20
 
 
 class AppendTable:
@@ -70,6 +73,7 @@ class KeyedTable:
     Ranges of neighbouring keys are dealt out to ``parts`` folders, by default as many as the session has shuffle
     partitions when the table is made. A lookup reads only the parts of its keys, and a commit writes a new version of
     only the parts that it changes. Each takes the place of the part's oldest version, so versions never pile up.
+    Unchanged rows of a large table are in their parts already, so they reach the new version without a shuffle.
 
     Ranges and lookups go ``by`` the whole key, or by other columns whose values never change for a key.
     """
@@ -105,18 +109,31 @@ class KeyedTable:
         commit, keys = self._finished(before), materialize(keys.select(*self._by))
         rows = self._rows(commit, self._touched(keys, commit))
         if self._by == self.key:
-            return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+            return with_keys(rows, keys, self.key)
         return stored_lookup_join(rows, keys, self._by, "left_semi").select(*rows.columns)
 
     def commit(self, rows: DataFrame, number: int | None = None, **remarks) -> DataFrame:
         """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns a scratch copy."""
         last = self.last_commit() or self._unwritten._replace(schema=rows.drop(DELETED).schema.jsonValue())
-        number, changes = last.number + 1 if number is None else number, materialize(rows)
+        number, changes = last.number + 1 if number is None else number, materialize(rows, **COMPACT)
         if number > last.number:
             versions, filled = self._merge(changes, last)
             self._journal.add(Commit(number, versions, filled, last.schema, last.remarks | remarks)._asdict())
         return changes
 
+    def load(self, rows: DataFrame, **remarks) -> None:
+        """Store rows with distinct keys as the first commit. Unlike ``commit``, this makes no scratch copy of them."""
+        if self.last_commit():
+            raise ValueError(f"There is a finished commit in {self._root} already")
+        if list_names(self._spark, self._root):
+            # What a stopped attempt left behind must not pass for parts of this one.
+            self.commit(rows, **remarks)
+            return
+        first = Commit(0, [1] * len(self._unwritten.versions), [], rows.schema.jsonValue(), remarks)
+        self._write(self._dealt(rows, first), first.versions)
+        folders = (name for name in list_names(self._spark, self._root) if name.startswith("_part="))
+        self._journal.add(first._replace(filled=sorted(int(name.removeprefix("_part=")) for name in folders))._asdict())
+
     def _finished(self, before: int | None) -> Commit:
         if not (commit := self.last_commit(before)):
             raise MissingTableError(f"There is no finished commit in {self._root}")
@@ -137,20 +154,36 @@ class KeyedTable:
     def _merge(self, changes: DataFrame, last: Commit) -> tuple[list[int], list[int]]:
         """Write the changed parts anew. Returns the versions of all parts, and the parts that now hold rows."""
         filled = touched = self._touched(changes, last)
-        kept = self._rows(last, touched).join(changes.select(*self.key), self.key, "left_anti")
+        moving, staying = self._rows(last, touched), None
+        if self._may_stay(moving, len(touched)):
+            moving, staying = split_by_keys(moving, changes, self.key)
+        arriving = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+        merged = key_join(moving, changes, self.key, "left_anti").unionByName(arriving)
+        placed = self._dealt(merged, last)
+        if staying is not None:
+            merged = merged.unionByName(staying)
+            placed = placed.unionByName(staying.withColumn("_part", self._part(staying, last)))
         if DELETED in changes.columns:
-            merged = kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
             filled = self._touched(merged, last)
-        else:
-            merged = kept.unionByName(changes)
         versions = [(version + (part in touched)) % _KEPT_VERSIONS for part, version in enumerate(last.versions)]
-        part = self._part(merged, last)
-        version = F.get(F.from_json(F.lit(str(versions)), "array<int>"), part)
-        placed = merged.withColumns({"_part": part, "_version": version}).hint("rebalance", "_part")
-        writer = placed.write.partitionBy("_part", "_version").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._root)
+        if touched:
+            self._write(placed, versions)
         return versions, sorted((set(last.filled) - touched) | filled)
 
+    @staticmethod
+    def _may_stay(stored: DataFrame, parts: int) -> bool:
+        """Whether to copy unchanged rows from file to file. Small or splintered parts are better shuffled whole."""
+        most_files = _SPARE_FILES * parts + planned_bytes(stored) // _FILE_BYTES
+        return not fits_broadcast(stored) and 0 < len(stored.inputFiles()) <= most_files
+
+    def _dealt(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        return rows.withColumn("_part", self._part(rows, commit)).hint("rebalance", "_part")
+
+    def _write(self, placed: DataFrame, versions: list[int]) -> None:
+        version = F.get(F.from_json(F.lit(str(versions)), "array<int>"), "_part")
+        writer = placed.withColumn("_version", version).write.partitionBy("_part", "_version")
+        writer.options(partitionOverwriteMode="dynamic", **COMPACT).mode("overwrite").parquet(self._root)
+
     def _rows(self, commit: Commit, parts: Iterable[int]) -> DataFrame:
         schema, filled = StructType.fromJson(commit.schema), sorted(set(parts) & set(commit.filled))
         paths = [f"{self._root}/_part={part}/_version={commit.versions[part]}" for part in filled]

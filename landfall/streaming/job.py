@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from landfall.session import bound_tasks
 from landfall.sources.scratch import scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
@@ -22,7 +23,7 @@ def file_stream(spark: SparkSession, **options: str | int) -> DataStreamReader:
 
 def staged_stream(spark: SparkSession, folder: str, entity: Entity, **options: str | int) -> DataFrame:
     """An entity's staged records as Parquet files appear in a folder, with the options of ``file_stream``."""
-    return file_stream(spark, **options).schema(entity.staging_schema).parquet(folder)
+    return file_stream(bound_tasks(spark), **options).schema(entity.staging_schema).parquet(folder)
 
 
 class StreamingJob(ABC):

@@ -121,3 +121,18 @@ def test_the_revenue_statement_slices_a_hot_product(spark, warehouse):
     revenue = session.sql(REVENUE_BY_SEGMENT_AND_CATEGORY)
     assert_rows(revenue, [(None, "Toys", "USD", 20_000, 1, 20_000, sum(range(20_000)))])
     assert re.findall(r"SortMergeJoin \[product_id#\d+(, slice)?", plan_as_run(revenue)) == [", slice"]
+
+
+def test_a_task_reads_no_more_of_a_larger_staging_table(spark, tmp_path):
+    session, split_size = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.unset(split_size)
+
+    def most_in_a_task(files: int) -> int:
+        rows = spark.range(0, files, 1, files).selectExpr("string(id) AS order_id")
+        rows.write.parquet(f"{tmp_path}/{files}/stg_orders.parquet")
+        orders = read_staged(session, f"{tmp_path}/{files}", ORDERS)
+        return max(size for _, size in orders.groupBy(F.spark_partition_id()).count().collect())
+
+    assert most_in_a_task(20) == most_in_a_task(60)
+    session.conf.set(split_size, "1g")
+    assert most_in_a_task(40) >= 10

@@ -12,7 +12,7 @@ from landfall.sources.journal import Journal
 from landfall.sources.scratch import materialize, scratch_folder, scratch_scope, stored_step
 from landfall.sources.tables import in_batches, local_table
 from landfall.sources.warehouse import MissingTableError, Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, measured_work
 
 
 def changes(warehouse, *rows):
@@ -127,3 +127,17 @@ def test_a_stored_step_keeps_only_its_result_and_leaves_the_settings_alone(spark
 def test_batches_hold_every_item_and_there_is_always_one():
     assert list(in_batches(range(5), 2)) == [[0, 1], [2, 3], [4]]
     assert list(in_batches([], 2)) == [[]]
+
+
+def test_scattered_changes_shuffle_no_unchanged_rows_and_files_do_not_pile_up(shuffling_spark, tmp_path):
+    table = KeyedTable(Warehouse(shuffling_spark, str(tmp_path)), "values", ["id"], parts=2)
+    table.commit(shuffling_spark.range(50_000).selectExpr("id", "0 AS value"))
+    batch = shuffling_spark.range(0, 50_000, 500)
+    with measured_work(shuffling_spark) as work:
+        assert table.rows_for(batch).count() == 100
+        table.commit(batch.selectExpr("id", "1 AS value", "id % 1000 = 0 AS _deleted"))
+    assert 0 < work["shuffled"] < 5_000
+    for shift in range(1, 7):
+        table.commit(batch.selectExpr(f"id + {shift} AS id", "2 AS value"))
+        assert len(table.read().inputFiles()) <= 12
+    assert_rows(table.read().groupBy("value").count(), [(0, 49_300), (1, 50), (2, 600)])
