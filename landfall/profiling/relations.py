@@ -3,86 +3,123 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.loading.targets import trimmed
 from landfall.operators.frames import spread, union_all
-from landfall.operators.joins import lookup_join
 from landfall.profiling.values import Frequencies
-from landfall.sources.scratch import materialize
+from landfall.sources.shipping import ship_library
 from landfall.sources.tables import local_table
 from landfall.spec import Entity
 from landfall.spec.entities import POSITION
 
-
-def _majorities(records: DataFrame, width: int) -> DataFrame:
-    """For a ``value`` of field ``from``, the most records it has with one value of field ``to``, where that is over 1.
-
-    Value pairs are counted once for both directions, and most of them, which occur once, go no further.
-    """
-    left, right, values = F.col("left"), F.col("right"), F.col("values")
-    pairs = (F.struct(F.lit(a).alias("left"), F.lit(b).alias("right")) for a, b in combinations(range(width), 2))
-    repeated = (
-        records.select(values, F.inline(F.array(*pairs)))
-        .select(left, right, values[left].alias("left_value"), values[right].alias("right_value"))
-        .dropna()
-        .groupBy("left", "right", "left_value", "right_value")
-        .count()
-        .where(F.col("count") > 1)
-    )
+# A sample of about this size orders the fields and finds their hot values. It affects the balance, never the result.
+_SAMPLE_ROWS = 50_000
+_HOT_SIGHTINGS = 50
+_BUCKET_ROWS = 200_000
+# The ``records`` that a ``value`` of field ``from`` has with field ``to`` filled, and the most that agree in it.
+# A row without a value sums that up for a number of ``groups``, of which some have ``conflicts``.
+_SHARES = pa.schema(
+    {"from": pa.int32(), "to": pa.int32(), "value": pa.string()}
+    | dict.fromkeys(["records", "majority", "groups", "conflicts"], pa.int64())
+)
+
+
+def _hot_values(staged: DataFrame, entity: Entity, row_count: int) -> dict[str, list[str]]:
+    """The values that hold about a thousandth of a field or more. The most varied field comes first."""
+    names = entity.field_names
+    drawn = trimmed(staged.sample(_SAMPLE_ROWS / max(row_count, _SAMPLE_ROWS), seed=0), entity)
+    counts = drawn.select(F.posexplode(F.array(*names))).dropna().groupBy("pos", "col").count()
+    hot = F.collect_list(F.when(F.col("count") >= _HOT_SIGHTINGS, F.col("col")))
+    fields = sorted(counts.groupBy("pos").agg(F.count("*"), hot).collect(), key=lambda row: (-row[1], row[0]))
+    seen = {names[place]: values for place, _, values in fields}
+    return seen | {name: [] for name in names if name not in seen}
+
+
+def _sums_and_maxima(codes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    sums, maxima = np.zeros((2, size), np.int64)
+    np.add.at(sums, codes, counts)
+    np.maximum.at(maxima, codes, counts)
+    return sums, maxima
+
+
+def _share_rows(source: int, target: int, **columns: Sequence) -> pa.Table:
+    size = len(columns["records"])
+    columns |= {"from": np.full(size, source, np.int32), "to": np.full(size, target, np.int32)}
+    return pa.table([columns.get(field.name, pa.nulls(size, field.type)) for field in _SHARES], _SHARES)
+
+
+def _count_bucket(records: pa.Table) -> pa.Table:
+    """``_SHARES`` between the leading field and each later one, from all records of some of its values."""
+    lead, shares = records["lead"][0].as_py(), []
+    fields = records.drop_columns(["lead", "bucket"]).columns[lead:]
+    leading, *later = (field.combine_chunks().dictionary_encode() for field in fields)
+    own = leading.indices.to_numpy().astype(np.int64)
+    for place, field in enumerate(later, start=lead + 1):
+        other = field.indices.fill_null(-1).to_numpy()
+        pairs, counts = np.unique((own << 32 | other)[other >= 0], return_counts=True)
+        sums, maxima = _sums_and_maxima(pairs >> 32, counts, len(leading.dictionary))
+        totals = {"records": sums, "majority": maxima, "groups": sums > 0, "conflicts": sums > maxima}
+        shares.append(_share_rows(lead, place, **{name: [int(each.sum())] for name, each in totals.items()}))
+        sums, maxima = _sums_and_maxima(pairs & 0xFFFFFFFF, counts, len(field.dictionary))
+        shares.append(_share_rows(place, lead, value=field.dictionary, records=sums, majority=maxima))
+    return pa.concat_tables(shares)
+
+
+def _shares_of_rare_values(led: DataFrame, fields: Sequence[str], row_count: int) -> DataFrame:
+    """Send a record's later fields to the bucket of its leading value, where all their pairs with it are counted."""
+    spark, buckets = led.sparkSession, row_count // _BUCKET_ROWS + 1
+    ship_library(spark)
+    carried = (F.when(F.col("lead") <= place, F.col(name)).alias(name) for place, name in enumerate(fields))
+    placed = led.select("lead", F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"), *carried)
+    dealt = placed.repartition(max(2 * buckets, spark.sparkContext.defaultParallelism), "lead", "bucket")
+    return dealt.groupBy("lead", "bucket").applyInArrow(_count_bucket, from_arrow_schema(_SHARES))
+
+
+def _shares_of_hot_values(led: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Count pair by pair, so that the records of a hot value never meet in one task."""
+    pairs = led.select("lead", "value", F.posexplode(F.array(*fields)).alias("place", "other")).where("place > lead")
+    counts = pairs.dropna().groupBy(*pairs.columns).count()
     directions = F.array(
-        F.struct(left.alias("from"), right.alias("to"), F.col("left_value").alias("value")),
-        F.struct(right.alias("from"), left.alias("to"), F.col("right_value").alias("value")),
+        F.struct(F.col("lead").alias("from"), F.col("place").alias("to"), "value"),
+        F.struct(F.col("place").alias("from"), F.col("lead").alias("to"), F.col("other").alias("value")),
     )
-    directed = repeated.select(F.inline(directions), "count")
-    return directed.groupBy("from", "to", "value").agg(F.max("count").alias("majority"))
-
-
-def _value_groups(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each ``value`` of each field ``from``, how many of its records have each field ``filled``."""
-    cells = rows.select(*names, F.posexplode(F.array(*names)).alias("_from", "_value"))
-    filled = F.array(*(F.count(name) for name in names))
-    return materialize(cells.groupBy("_from", "_value").agg(filled).toDF("from", "value", "filled")).dropna()
-
-
-def _without_unique_keys(rows: DataFrame, groups: DataFrame, entity: Entity) -> DataFrame:
-    """Each record's ``values``, less a natural key that occurs once. Most do, and those are in no repeated pair."""
-    names, key = entity.field_names, entity.natural_key
-    place = names.index(key)
-    repeated = groups.where((F.col("from") == place) & (F.col("filled")[place] > 1))
-    marked = lookup_join(rows, repeated.select("value", "value").toDF(key, "_repeated_key"), key)
-    return marked.select(F.array(*("_repeated_key" if name == key else name for name in names)).alias("values"))
+    return counts.select(F.inline(directions), F.col("count").alias("records"), F.col("count").alias("majority"))
 
 
 def dependencies(staged: DataFrame, entity: Entity) -> DataFrame:
     """How far each field determines each other field, over the records in which both are filled.
 
-    ``violating_records`` is the fewest records to remove for the dependency to hold. Each determinant value
-    is first booked as if all its records disagreed, and the majorities that do agree are then taken off.
+    ``violating_records`` is the fewest records to remove for the dependency to hold. Value pairs are counted once for
+    both directions, led by the more varied field. A record is shuffled once per field at most, not once per pair.
     """
-    names, records, majority = entity.field_names, F.col("records"), F.col("majority")
-    rows = trimmed(spread(staged, *POSITION), entity)
-    groups = _value_groups(rows, names)
-    booked = groups.select("from", F.posexplode("filled").alias("to", "records")).select(
-        "from",
-        "to",
+    row_count = staged.count()
+    hot = _hot_values(staged, entity, row_count)
+    names, fields = list(hot), [f"field_{place}" for place in range(len(hot))]
+    rows = trimmed(spread(staged, *POSITION), entity).select(*names).toDF(*fields)
+
+    def led(by_hot: bool) -> DataFrame:
+        leads = (F.when(F.col(field).isin(hot[name]) == by_hot, F.col(field)) for name, field in zip(names, fields))
+        each = rows.select("*", F.posexplode(F.array(*leads)).alias("lead", "value"))
+        return each.where(F.col("value").isNotNull() & (F.col("lead") < len(fields) - 1))
+
+    rare = _shares_of_rare_values(led(by_hot=False), fields, row_count)
+    shares = union_all([rare, _shares_of_hot_values(led(by_hot=True), fields)])
+    records = F.sum("records")
+    agreeing = F.when(F.col("value").isNull(), F.sum("majority")).otherwise(F.max("majority"))
+    groups = shares.groupBy("from", "to", "value").agg(
         records.alias("record_count"),
-        (records > 0).cast("int").alias("group_count"),
-        (records > 1).cast("int").alias("conflicting_groups"),
-        F.greatest(records - 1, F.lit(0)).alias("violating_records"),
-    )
-    majorities = _majorities(_without_unique_keys(rows, groups, entity), len(names))
-    taken_off = majorities.join(groups.where(F.array_max("filled") > 1), ["from", "value"]).select(
-        "from",
-        "to",
-        (-(majority == F.col("filled")[F.col("to")]).cast("int")).alias("conflicting_groups"),
-        (1 - majority).alias("violating_records"),
+        F.coalesce(F.sum("groups"), F.lit(1)).alias("group_count"),
+        F.coalesce(F.sum("conflicts"), (records > agreeing).cast("int")).alias("conflicting_groups"),
+        (records - agreeing).alias("violating_records"),
     )
-    sums = (F.sum(name).alias(name) for name in booked.columns[2:])
-    measures = union_all([booked, taken_off]).groupBy("from", "to").agg(*sums)
+    measures = groups.groupBy("from", "to").agg(*(F.sum(name).alias(name) for name in groups.columns[3:]))
     listed = local_table(
         staged.sparkSession,
         [(a, b, entity.name, names[a], names[b]) for a, b in permutations(range(len(names)), 2)],

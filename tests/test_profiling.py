@@ -6,13 +6,14 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timezone
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from landfall.operators.frames import spread
 from landfall.profiling import keys, queries
 from landfall.profiling.columns import completeness, incomplete
+from landfall.profiling.relations import dependencies
 from landfall.profiling.sketches import heavy_hitters
 from landfall.retail import PRODUCTS, RETAIL
 from landfall.sources.tables import local_table
@@ -126,3 +127,19 @@ def test_the_key_search_shuffles_only_combinations_that_may_repeat(spark):
         found = keys.minimal_keys(table, table.columns)
     assert_rows(found, [("near", 1, 1_199_000, 1_200_000), ("high,low", 2, 1_200_000, 1_200_000)])
     assert 0 < work["shuffled"] < 120_000
+
+
+def test_dependencies_shuffle_a_record_once_per_field_and_not_per_pair(spark):
+    sizes = dict(zip(PRODUCTS.field_names, [19_000, 1_009, 1_013, 1_019, 1_021, 1_031, 3]))
+    records = [{name: str(n % size) if (n - size) % 97 else " " for name, size in sizes.items()} for n in range(20_000)]
+    wanted = []
+    for a, b in permutations(sizes, 2):
+        groups = defaultdict(Counter)
+        for record in (record for record in records if " " not in (record[a], record[b])):
+            groups[record[a]][record[b]] += 1
+        excess = [group.total() - max(group.values()) for group in groups.values()]
+        counted = sum(group.total() for group in groups.values())
+        wanted.append((PRODUCTS.name, a, b, counted, len(groups), sum(map(bool, excess)), sum(excess), not any(excess)))
+    with measured_work(spark) as work:
+        assert_rows(dependencies(staged(spark, PRODUCTS, records), PRODUCTS), wanted)
+    assert 0 < work.total() < 12 * len(records)
