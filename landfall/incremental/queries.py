@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.incremental.target import IncrementalTarget
@@ -14,37 +14,44 @@ from landfall.retail import CATCH_UP_CUTOFF, CUSTOMERS, CUTOVER_RUN, ORDERS, REH
 from landfall.session import for_each
 from landfall.sources.scratch import materialize
 from landfall.sources.warehouse import Warehouse
-from landfall.spec import Entity
-from landfall.spec.entities import POSITION
+from landfall.spec import Entity, Run
+from landfall.spec.entities import LOADED_AT, POSITION
 
+REHEARSAL_RUN = Run(CUTOVER_RUN.started_at - timedelta(hours=1))
 
-def _merge_after_rehearsal(
-    staged: DataFrame, entity: Entity, batches: Sequence[Column], compared: Sequence[str], same: str, different: str
-) -> DataFrame:
-    """The rows after all batches, with a ``merge_outcome`` that tells how they relate to the rehearsal's."""
-    key, then = entity.natural_key, F.col("_then")
+
+def _rehearsed(staged: DataFrame, entity: Entity) -> IncrementalTarget:
+    """A new target that holds the rehearsal's records."""
     target = IncrementalTarget(Warehouse.scratch(staged.sparkSession), entity)
-    target.merge(staged.where(loaded_between(None, REHEARSAL_CUTOFF)), CUTOVER_RUN)
-    rehearsal = materialize(target.read().select(key, F.struct(*compared).alias("_then")))
-    for batch in batches:
-        target.merge(staged.where(batch), CUTOVER_RUN)
-    outcome = F.when(then.isNull(), "inserted").when(then == F.struct(*compared), same).otherwise(different)
-    return target.read().join(rehearsal, key, "left").withColumn("merge_outcome", outcome)
+    target.merge(staged.where(loaded_between(None, REHEARSAL_CUTOFF)), REHEARSAL_RUN)
+    return target
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rehearsal's orders, merge the two later loads into them, and replay the first of those."""
+    """Store the rehearsal's orders, merge the two later loads into them, and replay the first of those.
+
+    A row tells its own outcome: new orders get greater surrogate keys, and a replaced one the time of the later run.
+    """
     catch_up, rest = loaded_between(REHEARSAL_CUTOFF, CATCH_UP_CUTOFF), loaded_between(CATCH_UP_CUTOFF, None)
     staged = read_staged(spark, data_dir, ORDERS)
-    merged = _merge_after_rehearsal(staged, ORDERS, [catch_up, rest, catch_up], POSITION, "kept", "replaced")
-    return merged.select(*ORDERS.columns, *POSITION, "merge_outcome")
+    target = _rehearsed(staged, ORDERS)
+    is_new = F.col(ORDERS.surrogate_key) > target.read().count()
+    for batch in (catch_up, rest, catch_up):
+        target.merge(staged.where(batch), CUTOVER_RUN)
+    is_kept = F.col(LOADED_AT) == F.lit(REHEARSAL_RUN.started_at)
+    outcome = F.when(is_new, "inserted").when(is_kept, "kept").otherwise("replaced")
+    return target.read().select(*ORDERS.columns, *POSITION, outcome.alias("merge_outcome"))
 
 
 def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rehearsal's customers and merge all later records, keeping the surrogate keys handed out."""
-    staged, later = read_staged(spark, data_dir, CUSTOMERS), loaded_between(REHEARSAL_CUTOFF, None)
-    merged = _merge_after_rehearsal(staged, CUSTOMERS, [later], CUSTOMERS.attribute_names, "unchanged", "updated")
-    return merged.select(CUSTOMERS.surrogate_key, *CUSTOMERS.columns, "merge_outcome")
+    staged, key = read_staged(spark, data_dir, CUSTOMERS), CUSTOMERS.natural_key
+    target, now, then = _rehearsed(staged, CUSTOMERS), F.struct(*CUSTOMERS.attribute_names), F.col("_then")
+    rehearsal = materialize(target.read().select(key, now.alias("_then")))
+    target.merge(staged.where(loaded_between(REHEARSAL_CUTOFF, None)), CUTOVER_RUN)
+    outcome = F.when(then.isNull(), "inserted").when(then == now, "unchanged").otherwise("updated")
+    merged = target.read().join(rehearsal, key, "left")
+    return merged.select(CUSTOMERS.surrogate_key, *CUSTOMERS.columns, outcome.alias("merge_outcome"))
 
 
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:

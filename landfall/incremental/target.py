@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import cleaned
 from landfall.loading.keys import natural_keys, rejected, survivors
-from landfall.loading.targets import assign_surrogate_keys, conform, target_rows
+from landfall.loading.targets import assign_surrogate_keys, build_target, conform, target_rows
 from landfall.operators.joins import lookup_join
 from landfall.session import concurrently
 from landfall.sources.commits import DELETED, KeyedTable
-from landfall.sources.scratch import materialize, scratch_scope, stored_step
+from landfall.sources.scratch import COMPACT, materialize, scratch_scope, stored_step
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Run
 from landfall.spec.entities import FIRST_POSITION, LOADED_AT, POSITION
@@ -41,7 +41,12 @@ class IncrementalTarget:
     def _take_over(self) -> None:
         """Before the first change, copy the full run's table into key ranges."""
         if not self.table.last_commit() and self._warehouse.has(self.entity.target_table):
-            self.table.load(self.read(), last_key=self.read().count())
+            self.table.load(self.read())
+
+    def _last_key(self) -> int:
+        """The greatest surrogate key ever handed out. Until the first change, that is the number of rows."""
+        remarks = self.table.last_commit().remarks
+        return remarks["last_key"] if "last_key" in remarks else self.table.read().count()
 
     def _not_backed_out(self, records: DataFrame) -> DataFrame:
         if not self.backed_out.last_commit():
@@ -55,11 +60,14 @@ class IncrementalTarget:
         Those rows get the time of the ``run``, by default now. Records that were backed out are ignored.
         """
         self._take_over()
-        records, loaded_at = self._not_backed_out(records), F.lit((run or Run.now()).started_at)
+        records, run = self._not_backed_out(records), run or Run.now()
 
         def store_winners() -> None:
+            if not self.table.last_commit():
+                self.table.load(build_target(records, self.entity, run))
+                return
             winners, last_key = self._winners(records)
-            rows = conform(winners, self.entity).withColumn(LOADED_AT, loaded_at)
+            rows = conform(winners, self.entity).withColumn(LOADED_AT, F.lit(run.started_at))
             self.table.commit(rows.select(*self._columns), last_key=last_key)
 
         concurrently(records.sparkSession, store_winners, lambda: self.rejects.commit(rejected(records, self.entity)))
@@ -67,15 +75,12 @@ class IncrementalTarget:
     def _winners(self, records: DataFrame) -> tuple[DataFrame, int]:
         """The records that become rows, with their surrogate keys, and the greatest key ever handed out."""
         entity, key = self.entity, self.entity.natural_key
-        incoming, commit = survivors(records, entity), self.table.last_commit()
-        if not commit:
-            incoming = materialize(incoming)
-            return assign_surrogate_keys(incoming, entity), incoming.count()
+        incoming = survivors(records, entity)
         stored = self.table.rows_for(natural_keys(records, entity))
         stored = stored.select(key, F.struct(*POSITION).alias("_stored"), F.struct(*self._lasting).alias("_lasting"))
-        is_new, last_key = F.col("_stored").isNull(), commit.remarks["last_key"]
+        is_new, last_key = F.col("_stored").isNull(), self._last_key()
         is_later = F.struct(*POSITION) > F.col("_stored")
-        winners = materialize(incoming.join(stored, key, "left").where(is_new | is_later))
+        winners = materialize(incoming.join(stored.hint("merge"), key, "left").where(is_new | is_later), **COMPACT)
         replacing = winners.where(~is_new).withColumns({name: F.col("_lasting")[name] for name in self._lasting})
         added = winners.where(is_new)
         return replacing.unionByName(assign_surrogate_keys(added, entity, last_key + 1)), last_key + added.count()
@@ -88,7 +93,7 @@ class IncrementalTarget:
         """
         changes = stored_step(self._back_out)(staged, faulty, run)
         with scratch_scope():
-            self.table.commit(changes)
+            self.table.commit(changes, last_key=self._last_key())
         return changes.withColumn("outcome", F.when(F.col(DELETED), "deleted").otherwise("restored")).drop(DELETED)
 
     def _back_out(self, staged: DataFrame, faulty: Column, run: Run | None) -> DataFrame:

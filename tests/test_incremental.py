@@ -15,7 +15,7 @@ from landfall.sources.commits import KeyedTable
 from landfall.sources.tables import read_table
 from landfall.spec import Run
 from landfall.validation.exceptions import find_exceptions
-from tests.support import assert_rows, assert_table, staged
+from tests.support import assert_rows, assert_table, measured_work, staged
 
 
 def products(spark, file: str, *keys: str):
@@ -68,3 +68,10 @@ def test_a_second_sync_changes_nothing_and_other_columns_stay(sample, warehouse)
     assert sync_tracker(tracker, exceptions, CUTOVER_RUN).isEmpty()
     kept = given.drop("status", "date_resolved")
     assert kept.exceptAll(tracker.read().select(*kept.columns)).isEmpty()
+
+
+def test_a_first_load_is_written_once(spark, warehouse):
+    target = IncrementalTarget(warehouse, PRODUCTS)
+    with measured_work(spark) as work:
+        target.merge(products(spark, "1", *map(str, range(500))))
+    assert work["written"] == target.read().count() == 500

@@ -13,12 +13,21 @@ from landfall.operators.numbering import number_rows
 from landfall.plans.queries import REVENUE_BY_SEGMENT_AND_CATEGORY
 from landfall.profiling.columns import profile_fields
 from landfall.profiling.values import count_values
-from landfall.retail import CUTOVER_RUN, ORDERS, read_staged, read_staging
+from landfall.retail import CUTOVER_RUN, ORDERS, PRODUCTS, read_staged, read_staging
 from landfall.sources.csv_records import read_lines, to_records
 from landfall.sources.scratch import materialize
 from landfall.validation.rules import check_staged
 from landfall.validation.screening import screen_keys, summarize_keys
-from tests.support import assert_rows, physical_plan, recorded_plans, scale_hazards, session_with, write_files
+from tests.support import (
+    assert_rows,
+    measured_work,
+    physical_plan,
+    recorded_plans,
+    scale_hazards,
+    session_with,
+    staged,
+    write_files,
+)
 
 # The JVM does not compile methods with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -136,3 +145,12 @@ def test_a_task_reads_no_more_of_a_larger_staging_table(spark, tmp_path):
     assert most_in_a_task(20) == most_in_a_task(60)
     session.conf.set(split_size, "1g")
     assert most_in_a_task(40) >= 10
+
+
+def test_a_record_with_a_key_of_its_own_is_shuffled_once_on_its_way_to_the_target(shuffling_spark):
+    records = [{"product_id": f" {number % 4_990}", "category": str(number)} for number in range(5_000)]
+    wanted = [(key + 1, str(key), str(key + 4_990 * (key < 10))) for key in range(4_990)]
+    with measured_work(shuffling_spark) as work:
+        target = build_target(staged(shuffling_spark, PRODUCTS, [*records, {}]), PRODUCTS, CUTOVER_RUN)
+        assert_rows(target.toArrow().select(["product_key", "product_id", "category"]), wanted)
+    assert 0 < work["shuffled"] < 6_000
