@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import cleaned
-from landfall.loading.keys import natural_keys, rejected, survivors
+from landfall.loading.keys import keyed, natural_keys, rejected, survivors
 from landfall.loading.targets import assign_surrogate_keys, build_target, conform, target_rows
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import key_join, split_by_keys
 from landfall.session import concurrently
 from landfall.sources.commits import DELETED, KeyedTable
 from landfall.sources.scratch import COMPACT, materialize, scratch_scope, stored_step
@@ -51,7 +50,7 @@ class IncrementalTarget:
     def _not_backed_out(self, records: DataFrame) -> DataFrame:
         if not self.backed_out.last_commit():
             return records
-        return records.join(self.backed_out.rows_for(records), list(POSITION), "left_anti")
+        return key_join(records, self.backed_out.rows_for(records), POSITION, "left_anti")
 
     @scratch_scope()
     def merge(self, records: DataFrame, run: Run | None = None) -> None:
@@ -102,9 +101,12 @@ class IncrementalTarget:
         self._take_over()
         gone = self.backed_out.commit(staged.where(faulty))
         stored = self.table.rows_for(natural_keys(gone, entity))
-        affected = materialize(stored.join(gone, list(POSITION), "left_semi").select(key, *self._lasting))
-        history = lookup_join(staged.withColumn(key, cleaned(key)), affected.select(key), key, "left_semi")
-        restored = target_rows(self._not_backed_out(materialize(history)), entity).drop(*FIRST_POSITION)
-        changes = affected.join(restored, key, "left").withColumn(LOADED_AT, F.lit((run or Run.now()).started_at))
+        affected = materialize(key_join(stored, gone, POSITION, "left_semi").select(key, *self._lasting), **COMPACT)
+        # Most records of the affected keys are the faulty ones, which need not be shuffled only to be left out.
+        others = staged.where(~faulty.eqNullSafe(True))
+        history, _ = split_by_keys(keyed(others, entity), affected, [key])
+        restored = target_rows(self._not_backed_out(materialize(history, **COMPACT)), entity).drop(*FIRST_POSITION)
+        changes = affected.join(restored.hint("merge"), key, "left")
+        changes = changes.withColumn(LOADED_AT, F.lit((run or Run.now()).started_at))
         nothing_remains = F.col("_source_file").isNull().alias(DELETED)
         return changes.select(*self._columns, nothing_remains)

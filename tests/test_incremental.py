@@ -13,6 +13,7 @@ from landfall.loading.targets import store_targets
 from landfall.retail import CUTOVER_RUN, PRODUCTS, read_staging
 from landfall.sources.commits import KeyedTable
 from landfall.sources.tables import read_table
+from landfall.sources.warehouse import Warehouse
 from landfall.spec import Run
 from landfall.validation.exceptions import find_exceptions
 from tests.support import assert_rows, assert_table, measured_work, staged
@@ -75,3 +76,13 @@ def test_a_first_load_is_written_once(spark, warehouse):
     with measured_work(spark) as work:
         target.merge(products(spark, "1", *map(str, range(500))))
     assert work["written"] == target.read().count() == 500
+
+
+def test_a_rollback_shuffles_only_the_records_of_its_keys(shuffling_spark, tmp_path):
+    records = products(shuffling_spark, "1", *map(str, range(5_000))).union(products(shuffling_spark, "2", "7", "new"))
+    target = IncrementalTarget(Warehouse(shuffling_spark, str(tmp_path)), PRODUCTS)
+    target.merge(records)
+    with measured_work(shuffling_spark) as work:
+        changes = target.roll_back(records, F.col("_source_file") == "2")
+    assert_rows(changes.select("product_id", "outcome"), [("7", "restored"), ("new", "deleted")])
+    assert 0 < work["shuffled"] < 500
