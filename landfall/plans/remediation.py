@@ -7,18 +7,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import clean_text
+from landfall.functions.text import clean_text, cleaned
 from landfall.loading.keys import survivors
 from landfall.loading.mapping import code_lookup
 from landfall.loading.targets import conform, trimmed
 from landfall.matching.suggestions import suggest_keys
 from landfall.operators.frames import fan_out, side_by_side, union_all
-from landfall.operators.joins import lookup_join
+from landfall.operators.joins import lookup_join, sparse_join, split_by_keys
 from landfall.plans.migration import Migration
 from landfall.reconciliation.summary import headline
 from landfall.session import for_each
-from landfall.sources.scratch import materialize, scratch_scope
-from landfall.spec import Entity
+from landfall.sources.scratch import COMPACT, materialize, scratch_scope
+from landfall.spec import Entity, Tables
 from landfall.spec.entities import LOADED_AT, POSITION
 from landfall.validation.exceptions import EXCEPTIONS, gather_exceptions, number_exceptions
 from landfall.validation.rules import check_targets, target_keys
@@ -27,23 +27,35 @@ REPAIRED = "repaired"
 CELL = ["entity", "natural_key", "field"]
 
 
+def _with_meant_keys(staged: DataFrame, entity: Entity, targets: Tables) -> DataFrame:
+    """Add as ``_fix_<field>`` the parent key that a foreign key meant. Records with known parents are not shuffled."""
+    if not entity.parents:
+        return staged
+    meant = materialize(suggest_keys(targets[entity], entity, target_keys(targets)).where("unambiguous"))
+    lookups = [
+        meant.where(F.col("entity") == parent)
+        .select("orphan_key", "row_count", "candidate_key")
+        .toDF(f"_key_{name}", f"_uses_{name}", f"_fix_{name}")
+        for name, parent in entity.parents.items()
+    ]
+    keys = {f"_key_{name}": cleaned(name) for name in entity.parents}
+    return sparse_join(staged.withColumns(keys), lookups, POSITION)
+
+
 def _with_fixes(migration: Migration, entity: Entity, codes: DataFrame, code_fields: Collection[str]) -> DataFrame:
     """The trimmed survivors with their surrogate key, and as ``_fix_<field>`` any text that should replace one."""
     staged, targets, key = migration.staging()[entity], migration.targets(), entity.natural_key
     kept = targets[entity].select(key, entity.surrogate_key, LOADED_AT)
-    records = trimmed(survivors(staged, entity), entity).join(kept, key)
+    carried = [*entity.field_names, *(f"_fix_{name}" for name in entity.parents)]
+    records = survivors(_with_meant_keys(staged, entity, targets), entity, carried).join(kept.hint("merge"), key)
+    records = trimmed(records, entity)
     census = trimmed(staged, entity)
     for field in (field for field in entity.fields if field.name in code_fields):
         fix, spelling = f"_fix_{field.name}", {"_spelling": F.lower(field.name)}
         own = codes.where(F.col("code_set") == field.name).drop("code_set").toDF(*spelling, fix)
         records = lookup_join(records.withColumns(spelling), own, list(spelling), census=census.withColumns(spelling))
         records = records.withColumn(fix, F.when(~field.conversion.recognizes(F.col(field.name)), F.col(fix)))
-    if entity.parents:
-        meant = materialize(suggest_keys(targets[entity], entity, target_keys(targets)).where("unambiguous"))
-        for name, parent in entity.parents.items():
-            own = meant.where(F.col("entity") == parent).select("orphan_key", "candidate_key")
-            records = lookup_join(records, own.toDF(name, f"_fix_{name}"), name, census=census)
-    return materialize(records)
+    return materialize(records, **COMPACT)
 
 
 def _repaired_target(records: DataFrame, entity: Entity) -> DataFrame:
@@ -65,7 +77,9 @@ def _repairs(records: DataFrame, entity: Entity) -> DataFrame:
 
 def _broken_before(records: DataFrame, entity: Entity, violations: DataFrame) -> DataFrame:
     texts = F.create_map(*(part for name in entity.field_names for part in (F.lit(name), F.col(name))))
-    traced = violations.join(records.select(*entity.identity, texts.alias("texts")), CELL[:2])
+    own = violations.where(F.col("entity") == entity.name)
+    suspects, _ = split_by_keys(records, own.select("natural_key").toDF(entity.natural_key), [entity.natural_key])
+    traced = own.join(suspects.select(*entity.identity, texts.alias("texts")), CELL[:2])
     source_value = F.try_element_at("texts", "field").alias("source_value")
     return traced.select(*CELL, source_value, F.col("rule_id").alias("rule_before"))
 

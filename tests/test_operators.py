@@ -17,7 +17,7 @@ from landfall.operators.neighbours import near_dictionary_words, within_one_edit
 from landfall.operators.numbering import number_rows
 from landfall.operators.quantiles import exact_quantiles
 from landfall.sources.tables import local_table
-from tests.support import assert_rows, clusters_of, edit_distance, physical_plan
+from tests.support import assert_rows, clusters_of, edit_distance, measured_work, physical_plan
 
 
 def test_numbers_have_no_gaps_across_partitions(shuffling_spark):
@@ -118,3 +118,11 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     edges += [(rng.randint(700, 760), rng.randint(700, 760)) for _ in range(40)]
     labels = connected_components(local_table(spark, edges, "a int, b int"))
     assert_rows(labels, [(node, min(nodes)) for nodes in clusters_of(edges) if len(nodes) > 1 for node in nodes])
+
+
+def test_few_texts_meet_many_without_shuffling_all_their_forms(spark):
+    known = spark.range(3_000).selectExpr("'x' AS scope", "md5(string(id)) AS text")
+    mistyped = spark.range(5).selectExpr("'x' AS scope", "substr(md5(string(id)), 2) AS text")
+    with measured_work(spark) as work:
+        assert within_one_edit(mistyped, known).count() == 5
+    assert 0 < work["shuffled"] < 10_000
