@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from landfall.operators.frames import planned_bytes
-from landfall.operators.joins import fits_broadcast, key_join, split_by_keys, stored_lookup_join, with_keys
+from landfall.operators.joins import fits_broadcast, key_join, split_stored, stored_lookup_join, with_keys
 from landfall.sources.files import list_names
 from landfall.sources.journal import Journal
 from landfall.sources.scratch import COMPACT, materialize
@@ -156,7 +156,7 @@ class KeyedTable:
         filled = touched = self._touched(changes, last)
         moving, staying = self._rows(last, touched), None
         if self._may_stay(moving, len(touched)):
-            moving, staying = split_by_keys(moving, changes, self.key)
+            moving, staying = split_stored(moving, changes, self.key)
         arriving = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
         merged = key_join(moving, changes, self.key, "left_anti").unionByName(arriving)
         placed = self._dealt(merged, last)

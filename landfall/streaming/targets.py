@@ -33,13 +33,12 @@ def _advanced(stored: DataFrame | None, batch: DataFrame, entity: Entity, column
     rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, record_count, loaded_at)
     if stored is None:
         return rows
-    return (
-        rows.unionByName(stored)
-        .groupBy(key)
-        .agg(F.max(F.struct(*POSITION, *values, LOADED_AT)).alias("last"), F.sum("record_count").alias("record_count"))
-        .select(key, "last.*", "record_count")
-        .select(*rows.columns)
-    )
+    # The batch's rows are partitioned by their key already, so this join shuffles only the stored ones.
+    record = F.struct(*POSITION, *values, LOADED_AT)
+    before = stored.select(key, record.alias("_record"), F.col("record_count").alias("_count"))
+    counted = (F.col("record_count") + F.coalesce("_count", F.lit(0))).alias("record_count")
+    both = rows.join(before.hint("merge"), key, "left").withColumn("_last", F.greatest(record, "_record"))
+    return both.select(key, "_last.*", counted).select(*rows.columns)
 
 
 class LiveTarget(StreamingJob):

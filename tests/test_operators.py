@@ -11,6 +11,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.operators import joins
 from landfall.operators.components import connected_components
 from landfall.operators.joins import hot_keys, lookup_join, salted_join, sparse_join, with_group_totals
 from landfall.operators.neighbours import near_dictionary_words, within_one_edit
@@ -126,3 +127,13 @@ def test_few_texts_meet_many_without_shuffling_all_their_forms(spark):
     with measured_work(spark) as work:
         assert within_one_edit(mistyped, known).count() == 5
     assert 0 < work["shuffled"] < 10_000
+
+
+@pytest.mark.parametrize("crowding_keys", [0, 1_000])
+def test_key_filters_equal_joins_however_crowded_the_bitmap(shuffling_spark, monkeypatch, crowding_keys):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 4)
+    monkeypatch.setattr(joins, "_CROWDING_KEYS", crowding_keys)
+    rows = shuffling_spark.range(600).selectExpr("id", "nullif(id % 300, 8) AS key")
+    listed = shuffling_spark.range(0, 900, 4).selectExpr("int(nullif(id % 500, 12)) AS key")
+    for keep, how in ((joins.with_keys, "left_semi"), (joins.without_keys, "left_anti")):
+        assert_rows(keep(rows, listed, ["key"]), rows.join(listed, "key", how).select(*rows.columns))

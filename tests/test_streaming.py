@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, PRODUCTS, RETAIL, read_staging
+from landfall.sources.warehouse import Warehouse
 from landfall.streaming.job import StreamingJob, staged_stream
 from landfall.streaming.landing import ContinuousLanding
 from landfall.streaming.late_parents import LateParents
@@ -21,7 +22,7 @@ from landfall.streaming.monitor import LoadMonitor
 from landfall.streaming.targets import LiveTarget, LiveTotals
 from landfall.streaming.validation import ArrivalCheck
 from landfall.validation.rules import staged_keys
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, measured_work, staged, write_files
 
 POSITION = ["_source_file", "_source_row"]
 
@@ -148,3 +149,21 @@ def test_each_file_lands_once_whatever_its_date(warehouse, tmp_path):
             ("products_2.csv", 4, "two\nlines", None),
         ],
     )
+
+
+def shuffled_by_a_small_batch(job: StreamingJob) -> int:
+    def orders(file: str, keys: list[int]):
+        records = [{"order_id": str(key), "customer_id": "C", "product_id": "P"} for key in keys]
+        return staged(job.store.spark, ORDERS, records, file)
+
+    job.process(orders("1", list(range(5_000))), 0)
+    with measured_work(job.store.spark) as work:
+        job.process(orders("2", [7, 5_000]), 1)
+    return work["shuffled"]
+
+
+def test_a_batch_does_not_shuffle_the_live_target(shuffling_spark, tmp_path):
+    job = LiveTarget(Warehouse(shuffling_spark, str(tmp_path)), ORDERS)
+    assert 0 < shuffled_by_a_small_batch(job) < 500
+    counts = job.table.read().groupBy("_source_file", "record_count").count()
+    assert_rows(counts, [("1", 1, 4_999), ("2", 1, 1), ("2", 2, 1)])
