@@ -167,3 +167,9 @@ def test_a_batch_does_not_shuffle_the_live_target(shuffling_spark, tmp_path):
     assert 0 < shuffled_by_a_small_batch(job) < 500
     counts = job.table.read().groupBy("_source_file", "record_count").count()
     assert_rows(counts, [("1", 1, 4_999), ("2", 1, 1), ("2", 2, 1)])
+
+
+def test_a_batch_does_not_shuffle_all_contributions_to_the_live_totals(shuffling_spark, tmp_path):
+    job = LiveTotals(Warehouse(shuffling_spark, str(tmp_path)), ORDERS, "status")
+    assert 0 < shuffled_by_a_small_batch(job) < 500
+    assert_rows(job.totals().select("status", "row_count"), [("UNMAPPED", 5_001)])
