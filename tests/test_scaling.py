@@ -154,3 +154,12 @@ def test_a_record_with_a_key_of_its_own_is_shuffled_once_on_its_way_to_the_targe
         target = build_target(staged(shuffling_spark, PRODUCTS, [*records, {}]), PRODUCTS, CUTOVER_RUN)
         assert_rows(target.toArrow().select(["product_key", "product_id", "category"]), wanted)
     assert 0 < work["shuffled"] < 6_000
+
+
+def test_counted_values_are_not_gathered_into_one_large_task(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": False})
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    orders = spark.range(300_000).selectExpr("sha2(string(id), 512) AS order_id")
+    orders.write.parquet(f"{tmp_path}/stg_orders.parquet")
+    counts = count_values({ORDERS: read_staged(session, str(tmp_path), ORDERS)}).counts
+    assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) < 160_000
