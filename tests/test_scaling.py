@@ -163,3 +163,14 @@ def test_counted_values_are_not_gathered_into_one_large_task(spark, tmp_path):
     orders.write.parquet(f"{tmp_path}/stg_orders.parquet")
     counts = count_values({ORDERS: read_staged(session, str(tmp_path), ORDERS)}).counts
     assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) < 160_000
+
+
+def test_a_quantity_is_parsed_once(sample):
+    assert physical_plan(conform(read_staged(*sample, ORDERS).select("quantity"), ORDERS)).count("RLIKE") == 1
+
+
+def test_a_session_started_elsewhere_avoids_code_too_long_to_be_compiled(sample):
+    session, limit = sample.spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(limit)
+    read_staged(session, sample.folder, ORDERS)
+    assert int(session.conf.get(limit)) == LARGEST_COMPILED_METHOD
