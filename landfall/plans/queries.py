@@ -177,14 +177,16 @@ def recon_totals_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def cutover_signoff_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four computable sign-off gates, for the final targets and for those of the rehearsal."""
     warehouse, staging = Warehouse.scratch(spark), read_staging(spark, data_dir)
+    versions = _final_and_rehearsal(warehouse, staging)
     return signoff.evaluate_gates(
         warehouse.section("evidence"),
         staging,
-        _final_and_rehearsal(warehouse, staging),
+        versions,
         COMPLETED_NET,
         read_table(spark, data_dir, "extract_manifest"),
         read_table(spark, data_dir, "defect_tracker"),
         CUTOVER_RUN.today,
+        loaded=versions["final"],
     )
 
 

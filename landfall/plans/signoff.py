@@ -60,12 +60,16 @@ def evaluate_gates(
     manifest: DataFrame,
     tracker: DataFrame,
     today: date,
+    loaded: Tables | None = None,
 ) -> DataFrame:
-    """Store each gate's evidence table, and count its findings. A version is GO only if all its gates are."""
+    """Store each gate's evidence table, and count its findings. A version is GO only if all its gates are.
+
+    ``loaded`` is passed to ``find_exceptions``. The balances always take their source side from staging alone.
+    """
     evidence = evidence_store.write_all(
         {
             "extract_complete": check_manifest(staging, manifest),
-            "defects_closed": gate_defects(find_exceptions(staging, today), tracker),
+            "defects_closed": gate_defects(find_exceptions(staging, today, loaded), tracker),
             "rows_balanced": row_balances(staging, versions),
             "totals_matched": total_balances(staging, versions, control),
         }

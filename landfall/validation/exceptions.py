@@ -18,7 +18,7 @@ from landfall.sources.tables import local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ERROR, WARN, Entity, Run, Tables
 from landfall.spec.entities import FIRST_POSITION, POSITION
-from landfall.validation.rules import VIOLATION_COLUMNS, CheckedRows, check_staging
+from landfall.validation.rules import VIOLATION_COLUMNS, CheckedRows, check_staging, check_targets
 
 EXCEPTIONS = "exceptions"
 EXCEPTION_REPORT = "exception_report"
@@ -53,9 +53,13 @@ def gather_exceptions(staging: Tables, checked: Iterable[CheckedRows]) -> DataFr
     return union_all(rows.withColumn("_section", F.lit(number)) for number, rows in enumerate(rejects + violations))
 
 
-def find_exceptions(staging: Tables, today: date) -> DataFrame:
-    """All exceptions that loading this staging raises, not yet numbered."""
-    return gather_exceptions(staging, check_staging(staging, today).values())
+def find_exceptions(staging: Tables, today: date, loaded: Tables | None = None) -> DataFrame:
+    """All exceptions that loading this staging raises, not yet numbered.
+
+    If the targets of exactly this staging are stored, give them as ``loaded``, and their rows are not built again.
+    """
+    checked = check_staging(staging, today) if loaded is None else check_targets(loaded, today)
+    return gather_exceptions(staging, checked.values())
 
 
 def stamp_exceptions(exceptions: DataFrame, run: Run) -> DataFrame:
