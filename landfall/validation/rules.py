@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import lru_cache
 
@@ -50,11 +50,15 @@ def _describe(rules: tuple[Rule, ...], doubles: frozenset[str]) -> dict[str, Col
 
 @dataclass(frozen=True)
 class CheckedRows:
-    """Conformed rows and, for each rule, a never-null condition on them that is true where it is broken."""
+    """Conformed rows and, for each rule, a never-null condition on them that is true where it is broken.
+
+    Rows that are ``stored`` can be filtered during the scan, since that repeats no conversion.
+    """
 
     entity: Entity
     rows: DataFrame
     broken: Mapping[Rule, Column]
+    stored: bool = False
 
     def breaks(self, severity: str) -> Column:
         """Whether a row breaks any rule of that severity."""
@@ -67,7 +71,8 @@ class CheckedRows:
     def violations(self, *keep: str) -> DataFrame:
         """One row per row and broken rule: ``VIOLATION_COLUMNS``, the rule's place ``_rule_no``, and ``keep``."""
         flags = F.array(*self.broken.values()).cast("array<boolean>")
-        found = self.rows.select("*", F.posexplode(flags).alias("_rule_no", "_broken")).where("_broken")
+        rows = self.rows.where(any_of(self.broken.values())) if self.stored else self.rows
+        found = rows.select("*", F.posexplode(flags).alias("_rule_no", "_broken")).where("_broken")
         about = _describe(tuple(self.broken), frozenset(name for name, kind in self.rows.dtypes if kind == "double"))
         described = (about[name].alias(name) for name in VIOLATION_COLUMNS if name in about)
         return found.select(*self.entity.identity, *described, "_rule_no", *keep)
@@ -116,7 +121,7 @@ def staged_keys(staging: Tables) -> dict[str, DataFrame]:
 def check_targets(targets: Tables, today: date) -> dict[Entity, CheckedRows]:
     """Check stored target tables. A parent with errors of its own still counts as present."""
     parents = target_keys(targets)
-    return {entity: check_rows(rows, entity, parents, today) for entity, rows in targets.items()}
+    return {entity: replace(check_rows(rows, entity, parents, today), stored=True) for entity, rows in targets.items()}
 
 
 def check_staged(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from landfall.loading.targets import store_targets
-from landfall.retail import CUTOVER_RUN, read_staging
+from landfall.retail import CUTOVER_RUN, PRODUCTS, read_staging
 from landfall.sources.warehouse import Warehouse
 from landfall.validation.exceptions import find_exceptions
-from tests.support import assert_rows, physical_plan
+from landfall.validation.rules import check_targets
+from tests.support import assert_rows, physical_plan, staged
 
 
 def test_exceptions_are_found_in_stored_targets_without_deduplicating_again(awkward, tmp_path):
@@ -15,3 +18,11 @@ def test_exceptions_are_found_in_stored_targets_without_deduplicating_again(awkw
     found = find_exceptions(staging, CUTOVER_RUN.today, loaded)
     assert "partial_max" not in physical_plan(found)
     assert_rows(found, find_exceptions(staging, CUTOVER_RUN.today))
+
+
+def test_sound_rows_are_left_out_before_rows_are_paired_with_the_rules(spark, warehouse):
+    records = [{"product_id": "A", "unit_price": "1", "currency": "usd"}, {"product_id": "B", "unit_price": "-1"}]
+    loaded = store_targets(warehouse, {PRODUCTS: staged(spark, PRODUCTS, records)}, CUTOVER_RUN)
+    found = check_targets(loaded, CUTOVER_RUN.today)[PRODUCTS].violations()
+    assert re.search(r"Generate.*Filter [^\n]*unit_price.*FileScan", physical_plan(found), re.S)
+    assert_rows(found.select("natural_key", "rule_id"), [("B", "P-PRICE-02"), ("B", "P-CCY-01")])
