@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.loading.keys import keyed, rejected
 from landfall.loading.targets import conform
+from landfall.operators.joins import with_keys, without_keys
 from landfall.session import for_each
 from landfall.sources.commits import AppendTable
 from landfall.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ class ArrivalCheck(StreamingJob):
         found = rejected(batch, entity).unionByName(checked.violations(*POSITION).drop("_rule_no"))
         failing = self.exceptions.commit(found, number).where(F.col("severity") == ERROR).select(*POSITION)
         outputs = {
-            self.quarantine: batch.join(failing, list(POSITION), "left_semi"),
-            self.passed: batch.join(failing, list(POSITION), "left_anti"),
+            self.quarantine: with_keys(batch, failing, POSITION),
+            self.passed: without_keys(batch, failing, POSITION),
         }
         for_each(batch.sparkSession, outputs, lambda table: table.commit(outputs[table].select(*batch.columns), number))

@@ -173,3 +173,13 @@ def test_a_batch_does_not_shuffle_all_contributions_to_the_live_totals(shuffling
     job = LiveTotals(Warehouse(shuffling_spark, str(tmp_path)), ORDERS, "status")
     assert 0 < shuffled_by_a_small_batch(job) < 500
     assert_rows(job.totals().select("status", "row_count"), [("UNMAPPED", 5_001)])
+
+
+def test_records_that_pass_the_arrival_check_are_not_shuffled(shuffling_spark, tmp_path):
+    records = [{"product_id": str(key), "unit_price": str(key - 1), "currency": "USD"} for key in range(5_000)]
+    job = ArrivalCheck(Warehouse(shuffling_spark, str(tmp_path)), PRODUCTS, {}, CUTOVER_RUN.today)
+    with measured_work(shuffling_spark) as work:
+        job.process(staged(shuffling_spark, PRODUCTS, records), 0)
+    assert 0 < work["shuffled"] < 500
+    assert_rows(job.quarantine.read().select("product_id"), [("0",)])
+    assert_rows(job.passed.read().select("product_id"), [(str(key),) for key in range(1, 5_000)])
