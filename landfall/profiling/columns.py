@@ -13,12 +13,15 @@ from landfall.functions.numbers import parse_number, round_exact, truncate_to_lo
 from landfall.functions.text import cleaned, text_shape
 from landfall.loading.landing import Extracts
 from landfall.operators.frames import union_all
-from landfall.profiling.values import FIELD, Frequencies
+from landfall.operators.joins import fits_broadcast
+from landfall.profiling.values import FIELD, Frequencies, count_values
+from landfall.sources.scratch import materialize
 from landfall.spec import Entity, Flag, Tables
 
 SAMPLE_SIZE = 5
 TYPE_THRESHOLD_PCT = 95
 
+_DRAWN_SHARE = 0.002
 _COUNTS = ["total_rows", "populated", "distinct_values", "min_len", "max_len"]
 COMPLETENESS = ("total_rows", "populated", "null_blank", "populated_pct")
 MEASURES = (*COMPLETENESS, "distinct_values", "min_len", "max_len", "sample_values")
@@ -42,8 +45,26 @@ def _first_values(counts: DataFrame, by: Sequence[str], order: Sequence[Column],
     return ranked.where((F.col("value_rank") <= limit) & F.col("value").isNotNull())
 
 
-def _measure(columns: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the measures of the non-blank values, and the ``records`` seen, to a list of columns."""
+def _low_values(values: Frequencies) -> DataFrame:
+    """The counts without most of the values that cannot be among their field's smallest, so that few are sorted.
+
+    Any ``SAMPLE_SIZE`` values of a field rule out all greater ones. They come from a random draw of records, which
+    affects only how many values remain, never which are the smallest.
+    """
+    if not values.staging or all(map(fits_broadcast, values.staging.values())):
+        return values.counts
+    drawn = count_values({entity: rows.sample(_DRAWN_SHARE, seed=0) for entity, rows in values.staging.items()})
+    ranked = _first_values(drawn.counts, ["field_no"], [F.col("value")], SAMPLE_SIZE)
+    ceilings = ranked.where(F.col("value_rank") == SAMPLE_SIZE).select("field_no", F.col("value").alias("_ceiling"))
+    bounded = values.counts.join(F.broadcast(materialize(ceilings)), "field_no", "left")
+    return bounded.where(F.col("_ceiling").isNull() | (F.col("value") <= F.col("_ceiling"))).drop("_ceiling")
+
+
+def _measure(columns: DataFrame, counts: DataFrame, by: Sequence[str], low: DataFrame | None = None) -> DataFrame:
+    """Add the measures of the non-blank values, and the ``records`` seen, to a list of columns.
+
+    ``low`` is a part of the counts that is known to hold the smallest values.
+    """
     value, by = F.col("value"), list(by)
     sizes = counts.groupBy(*by).agg(
         F.sum("records").alias("records"),
@@ -53,7 +74,7 @@ def _measure(columns: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFr
         F.max(F.length(value)).alias("max_len"),
     )
     samples = (
-        _first_values(counts, by, [value, F.col("records")], SAMPLE_SIZE)
+        _first_values(counts if low is None else low, by, [value, F.col("records")], SAMPLE_SIZE)
         .groupBy(*by)
         .agg(F.array_join(F.sort_array(F.collect_list(value)), ", ").alias("sample_values"))
     )
@@ -62,7 +83,7 @@ def _measure(columns: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFr
 
 def profile_fields(values: Frequencies) -> DataFrame:
     """``MEASURES`` for every staged field, over all its records. Samples are the five smallest values."""
-    measured = _measure(values.fields, values.counts, ["field_no"])
+    measured = _measure(values.fields, values.counts, ["field_no"], _low_values(values))
     profile = _with_completeness(measured.withColumnRenamed("records", "total_rows").fillna(0, _COUNTS))
     return profile.select(*FIELD, "ordinal", *MEASURES)
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import cleaned
+from landfall.functions.text import clean_sparingly
 from landfall.operators.frames import spread, union_all
 from landfall.sources.tables import local_table
 from landfall.spec import Entity, Tables
@@ -41,7 +41,7 @@ def field_values(staging: Tables, *keep: Column | str) -> DataFrame:
     return union_all(
         spread(staging[entity], *POSITION)
         .select(F.posexplode(F.array(*entity.field_names)).alias("field_no", "value"), *keep)
-        .withColumns({"field_no": F.col("field_no") + first, "value": cleaned("value")})
+        .withColumns({"field_no": F.col("field_no") + first, "value": clean_sparingly(F.col("value"))})
         for entity, first in first_field_numbers(staging).items()
     )
 
@@ -51,8 +51,9 @@ class Frequencies(NamedTuple):
 
     fields: DataFrame
     counts: DataFrame
+    staging: Tables | None = None
 
 
 def count_values(staging: Tables) -> Frequencies:
     counts = field_values(staging).groupBy("field_no", "value").agg(F.count("*").alias("records"))
-    return Frequencies(field_list(staging), counts)
+    return Frequencies(field_list(staging), counts, staging)

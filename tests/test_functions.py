@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import parse_date
 from landfall.functions.numbers import double_text, parse_number, round_exact, truncate_to_long
-from landfall.functions.text import WHITE_SPACE, clean_text, is_filled, text_shape
+from landfall.functions.text import WHITE_SPACE, clean_sparingly, clean_text, is_filled, text_shape
 from landfall.sources.tables import local_table
 
 
@@ -41,6 +41,11 @@ def test_cleaning_strips_what_python_strips(spark):
     assert evaluate(spark, is_filled, [*texts, None]) == [*(bool(text.strip()) for text in texts), False]
 
 
+def test_sparing_cleaning_strips_the_same(spark):
+    texts = random_texts([*WHITE_SPACE, *"a!~\x7f\x00é😀" * 6], 5_000, 5)
+    assert evaluate(spark, clean_sparingly, [*texts, None]) == [*(text.strip() or None for text in texts), None]
+
+
 def test_numbers_parse_as_in_python(spark):
     def python_number(text):
         try:
