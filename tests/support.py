@@ -197,8 +197,11 @@ def assert_table(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
 
 
 @contextmanager
-def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the rows that its jobs have ``shuffled`` and ``written``, and the bytes ``held``."""
+def measured_work(spark: SparkSession, memory: bool = False) -> Iterator[Counter]:
+    """Once the block has ended, the rows that its jobs have ``shuffled`` and ``written``.
+
+    With ``memory``, also the bytes that its tasks have ``held``.
+    """
     context, work, group = spark.sparkContext, Counter(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -211,4 +214,5 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, stages):
         figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.update(shuffled=figures.shuffleWriteRecords(), written=figures.outputRecords())
-        work.update(held=figures.peakExecutionMemory())
+        if memory:
+            work.update(held=figures.peakExecutionMemory())
