@@ -97,7 +97,7 @@ def _text_proposals(targets: Tables) -> Iterator[Proposal]:
     for entity, rows in targets.items():
         fields = tuple(field for field in entity.fields if rows.schema[field.name].dataType == StringType())
         texts[replace(entity, fields=fields, amounts=(), rules=())] = rows
-    fields, counts = count_values(texts)
+    fields, counts, _ = count_values(texts)
     values = Frequencies(fields, materialize(counts))
     common = F.col("share") >= MIN_SHARE
     codes = top_values(values, round(1 / MIN_SHARE)).where(common & (F.col("record_count") > 1))
