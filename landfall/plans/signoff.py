@@ -16,7 +16,7 @@ from landfall.reconciliation.counts import account_for_staging, explain_delta
 from landfall.reconciliation.deliveries import check_manifest
 from landfall.reconciliation.totals import match_totals, source_figures
 from landfall.session import for_each
-from landfall.sources.scratch import scratch_scope
+from landfall.sources.scratch import COMPACT, scratch_scope
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import ControlTotal, Run, Tables
 from landfall.validation.exceptions import find_exceptions
@@ -30,7 +30,8 @@ Versions = Mapping[str, Tables]
 
 def store_versions(warehouse: Warehouse, stagings: Mapping[str, Tables], run: Run) -> Versions:
     """Build and store one version of the targets from each named state of staging."""
-    return for_each(warehouse.spark, stagings, lambda name: store_targets(warehouse.section(name), stagings[name], run))
+    sections = {name: warehouse.section(name, **COMPACT) for name in stagings}
+    return for_each(warehouse.spark, stagings, lambda name: store_targets(sections[name], stagings[name], run))
 
 
 def _per_version(versions: Versions, figures: Callable[[Tables], DataFrame]) -> DataFrame:

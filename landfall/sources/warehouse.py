@@ -35,9 +35,10 @@ class Warehouse:
     A table that several stages contribute to has one ``step=`` partition per stage, replaced on its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **options: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._options = options
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -51,9 +52,9 @@ class Warehouse:
             raise ValueError(f"Not a plain table name: {name!r}, step {step!r}")
         return f"{self.root}/{name}/step={step}" if step else f"{self.root}/{name}"
 
-    def section(self, name: str) -> Warehouse:
-        """A warehouse inside this one."""
-        return Warehouse(self.spark, self.path(name))
+    def section(self, name: str, **options: str) -> Warehouse:
+        """A warehouse inside this one, whose tables are written with the given Parquet ``options``."""
+        return Warehouse(self.spark, self.path(name), **options)
 
     def annex(self, name: str) -> Warehouse:
         """A warehouse for later additions to a table. Plain readers skip it, and it goes when the table is replaced."""
@@ -62,13 +63,13 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Replace a table or one step's share of it, and return what was stored. No rows still keep their schema."""
         path = self.path(name, step)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").options(**self._options).parquet(path)
         self._schemas[path] = rows.schema
         return self.read(name, step)
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that must not exist yet, and return what was stored."""
-        rows.write.parquet(self.path(name))
+        rows.write.options(**self._options).parquet(self.path(name))
         self._schemas[self.path(name)] = rows.schema
         return self.read(name)
 

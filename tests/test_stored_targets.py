@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from landfall.loading.targets import store_targets
+from landfall.plans.signoff import store_versions
 from landfall.retail import CUTOVER_RUN, PRODUCTS, read_staging
 from landfall.sources.warehouse import Warehouse
 from landfall.validation.exceptions import find_exceptions
@@ -26,3 +27,8 @@ def test_sound_rows_are_left_out_before_rows_are_paired_with_the_rules(spark, wa
     found = check_targets(loaded, CUTOVER_RUN.today)[PRODUCTS].violations()
     assert re.search(r"Generate.*Filter [^\n]*unit_price.*FileScan", physical_plan(found), re.S)
     assert_rows(found.select("natural_key", "rule_id"), [("B", "P-PRICE-02"), ("B", "P-CCY-01")])
+
+
+def test_candidate_versions_are_stored_compactly(spark, warehouse):
+    versions = store_versions(warehouse, {"a": {PRODUCTS: staged(spark, PRODUCTS, [{"product_id": "A"}])}}, CUTOVER_RUN)
+    assert {name.split(".")[-2] for name in versions["a"][PRODUCTS].inputFiles()} == {"zstd"}
