@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from landfall.operators.frames import planned_bytes
-from landfall.operators.joins import fits_broadcast, key_join, split_stored, stored_lookup_join, with_keys
+from landfall.operators.joins import (
+    fits_broadcast,
+    key_join,
+    narrowed_keys,
+    split_by_keys,
+    stored_lookup_join,
+    with_keys,
+)
 from landfall.sources.files import list_names
 from landfall.sources.journal import Journal
 from landfall.sources.scratch import COMPACT, materialize
@@ -106,18 +113,27 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``keys``, a table with distinct values of the ``by`` columns."""
-        commit, keys = self._finished(before), materialize(keys.select(*self._by))
+        return self.rows_for_stored(materialize(keys.select(*self._by)), before)
+
+    def rows_for_stored(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """``rows_for`` keys that are read straight from files, so that they need no scratch copy."""
+        commit, keys = self._finished(before), keys.select(*self._by)
         rows = self._rows(commit, self._touched(keys, commit))
         if self._by == self.key:
             return with_keys(rows, keys, self.key)
         return stored_lookup_join(rows, keys, self._by, "left_semi").select(*rows.columns)
 
-    def commit(self, rows: DataFrame, number: int | None = None, **remarks) -> DataFrame:
-        """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns a scratch copy."""
+    def commit(
+        self, rows: DataFrame, number: int | None = None, replaced: DataFrame | None = None, **remarks
+    ) -> DataFrame:
+        """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns a scratch copy.
+
+        A caller that has stored the ``rows_for`` their keys gives them as ``replaced``, which saves a second search.
+        """
         last = self.last_commit() or self._unwritten._replace(schema=rows.drop(DELETED).schema.jsonValue())
         number, changes = last.number + 1 if number is None else number, materialize(rows, **COMPACT)
         if number > last.number:
-            versions, filled = self._merge(changes, last)
+            versions, filled = self._merge(changes, last, replaced)
             self._journal.add(Commit(number, versions, filled, last.schema, last.remarks | remarks)._asdict())
         return changes
 
@@ -151,14 +167,17 @@ class KeyedTable:
     def _touched(self, rows: DataFrame, commit: Commit) -> set[int]:
         return set(rows.agg(F.collect_set(self._part(rows, commit))).first()[0])
 
-    def _merge(self, changes: DataFrame, last: Commit) -> tuple[list[int], list[int]]:
+    def _merge(self, changes: DataFrame, last: Commit, replaced: DataFrame | None) -> tuple[list[int], list[int]]:
         """Write the changed parts anew. Returns the versions of all parts, and the parts that now hold rows."""
         filled = touched = self._touched(changes, last)
         moving, staying = self._rows(last, touched), None
+        outdated = changes if replaced is None else replaced
         if self._may_stay(moving, len(touched)):
-            moving, staying = split_stored(moving, changes, self.key)
+            if replaced is None:
+                outdated = narrowed_keys(moving, changes, self.key)
+            moving, staying = split_by_keys(moving, outdated, self.key)
         arriving = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
-        merged = key_join(moving, changes, self.key, "left_anti").unionByName(arriving)
+        merged = key_join(moving, outdated, self.key, "left_anti").unionByName(arriving)
         placed = self._dealt(merged, last)
         if staying is not None:
             merged = merged.unionByName(staying)

@@ -8,37 +8,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.logic import total
-from landfall.loading.keys import natural_keys, rejected
+from landfall.functions.text import clean_sparingly
+from landfall.loading.keys import key_counts, rejected
 from landfall.loading.targets import target_rows
 from landfall.operators.frames import union_all
+from landfall.operators.joins import fits_broadcast, sift
 from landfall.session import concurrently
 from landfall.sources.commits import AppendTable, KeyedTable
-from landfall.sources.scratch import materialize
+from landfall.sources.scratch import COMPACT, materialize
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity, Run
 from landfall.spec.entities import LOADED_AT, POSITION
 from landfall.streaming.job import StreamingJob
 
 
-def _stored_before(table: KeyedTable, batch: DataFrame, number: int, entity: Entity) -> DataFrame | None:
-    """The rows that a table held for the keys of a batch, or None if it is the first."""
-    return table.rows_for(natural_keys(batch, entity), before=number) if table.last_commit(before=number) else None
+def _look_up(table: KeyedTable, batch: DataFrame, number: int, entity: Entity) -> tuple[DataFrame | None, DataFrame]:
+    """The rows that a table held for the keys of a batch, or None if it is the first, and the contested keys.
 
+    Those are the keys that have such a row or several records in the batch.
+    """
+    keys = materialize(key_counts(batch, entity), **COMPACT)
+    repeated = keys.where(F.col("_record_count") > 1).select(entity.natural_key)
+    if not table.last_commit(before=number):
+        return None, repeated
+    stored = materialize(table.rows_for_stored(keys, before=number), **COMPACT)
+    return stored, repeated.union(stored.select(entity.natural_key))
+
+
+def _advanced(
+    stored: DataFrame | None, contested: DataFrame, batch: DataFrame, entity: Entity, columns: Sequence[str]
+) -> DataFrame:
+    """For each key in the batch: its last record in source order so far, when that came, and its ``record_count``.
 
-def _advanced(stored: DataFrame | None, batch: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
-    """For each key in the batch: its last record in source order so far, when that came, and its ``record_count``."""
+    Of a large batch, only the records that may have a ``contested`` key are shuffled.
+    """
     key = entity.natural_key
     values = [name for name in columns if name != key]
     record_count, loaded_at = F.col("_record_count").alias("record_count"), F.lit(Run.now().started_at).alias(LOADED_AT)
-    rows = target_rows(batch, entity, columns).select(key, *values, *POSITION, record_count, loaded_at)
+
+    def last_of(records: DataFrame, repeats: bool = True) -> DataFrame:
+        return target_rows(records, entity, columns, repeats).select(key, *values, *POSITION, record_count, loaded_at)
+
+    fresh = []
+    if not fits_broadcast(batch):
+        marked = sift(batch, contested, F.xxhash64(clean_sparingly(F.col(key))), "_suspect")
+        batch, fresh = marked.where("_suspect"), [last_of(marked.where("NOT _suspect"), repeats=False)]
+    rows = last_of(batch)
     if stored is None:
-        return rows
-    # The batch's rows are partitioned by their key already, so this join shuffles only the stored ones.
+        return union_all([rows, *fresh])
+    # These rows are partitioned by their key already, so this join shuffles only the stored ones.
     record = F.struct(*POSITION, *values, LOADED_AT)
     before = stored.select(key, record.alias("_record"), F.col("record_count").alias("_count"))
     counted = (F.col("record_count") + F.coalesce("_count", F.lit(0))).alias("record_count")
     both = rows.join(before.hint("merge"), key, "left").withColumn("_last", F.greatest(record, "_record"))
-    return both.select(key, "_last.*", counted).select(*rows.columns)
+    return union_all([both.select(key, "_last.*", counted).select(*rows.columns), *fresh])
 
 
 class LiveTarget(StreamingJob):
@@ -51,10 +74,11 @@ class LiveTarget(StreamingJob):
         self.rejects = AppendTable(self.store, "rejects")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        stored = _stored_before(self.table, batch, number, self.entity)
+        stored, contested = _look_up(self.table, batch, number, self.entity)
+        current = _advanced(stored, contested, batch, self.entity, self.entity.columns)
         concurrently(
             batch.sparkSession,
-            lambda: self.table.commit(_advanced(stored, batch, self.entity, self.entity.columns), number),
+            lambda: self.table.commit(current, number, stored),
             lambda: self.rejects.commit(rejected(batch, self.entity), number),
         )
 
@@ -85,10 +109,10 @@ class LiveTotals(StreamingJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         entries = []
-        if (replaced := _stored_before(self._contributions, batch, number, self.entity)) is not None:
-            replaced = materialize(replaced)
+        replaced, contested = _look_up(self._contributions, batch, number, self.entity)
+        if replaced is not None:
             entries = [self._entries(replaced, -1), self._totals.read(before=number)]
-        current = _advanced(replaced, batch, self.entity, [self.field, *self._amounts])
-        entries.append(self._entries(self._contributions.commit(current, number), 1))
+        current = _advanced(replaced, contested, batch, self.entity, [self.field, *self._amounts])
+        entries.append(self._entries(self._contributions.commit(current, number, replaced), 1))
         sums = (total(name).alias(name) for name in ("row_count", *self._amounts))
         self._totals.commit(union_all(entries).groupBy(self.field).agg(*sums), number)

@@ -183,3 +183,26 @@ def test_records_that_pass_the_arrival_check_are_not_shuffled(shuffling_spark, t
     assert 0 < work["shuffled"] < 500
     assert_rows(job.quarantine.read().select("product_id"), [("0",)])
     assert_rows(job.passed.read().select("product_id"), [(str(key),) for key in range(1, 5_000)])
+
+
+def test_new_keys_reach_the_live_totals_with_one_search_and_one_shuffle_of_their_rows(shuffling_spark, tmp_path):
+    def orders(file: str, status: str, keys: list):
+        records = [{"order_id": str(key), "customer_id": "C", "product_id": "P", "status": status} for key in keys]
+        return staged(shuffling_spark, ORDERS, records, file)
+
+    job = LiveTotals(Warehouse(shuffling_spark, str(tmp_path)), ORDERS, "status")
+    job.process(orders("2", "Pending", [*range(5_000), " 3"]), 0)
+    batch = orders("3", "", [*range(4_990, 10_000), "\t9000 "]).union(orders("1", "", [5]))
+    with measured_work(shuffling_spark) as work:
+        job.process(batch, 1)
+    assert 0 < work["shuffled"] < 21_000
+    assert_rows(job.totals().select("status", "row_count"), [("PENDING", 4_990), ("UNMAPPED", 5_010)])
+
+
+def test_large_batches_of_odd_records_give_the_same_live_target(awkward, tmp_path):
+    job = LiveTarget(Warehouse(awkward.spark, str(tmp_path)), ORDERS)
+    for number in range(2):
+        job.process(read_staging(*awkward)[ORDERS].where(f"pmod(_source_row, 2) = {number}"), number)
+    assert_rows(job.table.read().select(*ORDERS.columns), pick(awkward.rows("fact_orders"), *ORDERS.columns))
+    lineage = pick(order_rows(awkward, "dedupe_keep_last"), "natural_key", *POSITION, "record_count")
+    assert_rows(job.table.read().select("order_id", *POSITION, "record_count"), lineage)
