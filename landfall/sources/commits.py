@@ -6,7 +6,7 @@ Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +74,16 @@ class Commit(NamedTuple):
     remarks: dict
 
 
+class Revision(NamedTuple):
+    """A change to the rows of a keyed table whose ``by`` values are among the stored ``keys``.
+
+    ``apply`` gets those rows and returns what is to remain of them. It may get other rows too, which it must leave be.
+    """
+
+    keys: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+
 class KeyedTable:
     """A table in which a committed row replaces the one with its key, or removes it if ``_deleted`` is true.
 
@@ -124,16 +134,22 @@ class KeyedTable:
         return stored_lookup_join(rows, keys, self._by, "left_semi").select(*rows.columns)
 
     def commit(
-        self, rows: DataFrame, number: int | None = None, replaced: DataFrame | None = None, **remarks
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        replaced: DataFrame | None = None,
+        revision: Revision | None = None,
+        **remarks,
     ) -> DataFrame:
         """Apply changed rows, at most one per key, as the next commit or a stream's batch. Returns a scratch copy.
 
         A caller that has stored the ``rows_for`` their keys gives them as ``replaced``, which saves a second search.
+        A ``revision`` changes further stored rows in the same commit, without finding each again by its key.
         """
         last = self.last_commit() or self._unwritten._replace(schema=rows.drop(DELETED).schema.jsonValue())
         number, changes = last.number + 1 if number is None else number, materialize(rows, **COMPACT)
         if number > last.number:
-            versions, filled = self._merge(changes, last, replaced)
+            versions, filled = self._merge(changes, last, replaced, revision)
             self._journal.add(Commit(number, versions, filled, last.schema, last.remarks | remarks)._asdict())
         return changes
 
@@ -167,22 +183,32 @@ class KeyedTable:
     def _touched(self, rows: DataFrame, commit: Commit) -> set[int]:
         return set(rows.agg(F.collect_set(self._part(rows, commit))).first()[0])
 
-    def _merge(self, changes: DataFrame, last: Commit, replaced: DataFrame | None) -> tuple[list[int], list[int]]:
+    def _merge(
+        self, changes: DataFrame, last: Commit, replaced: DataFrame | None, revision: Revision | None
+    ) -> tuple[list[int], list[int]]:
         """Write the changed parts anew. Returns the versions of all parts, and the parts that now hold rows."""
-        filled = touched = self._touched(changes, last)
+        filled = self._touched(changes, last)
+        revised = self._touched(revision.keys, last) & set(last.filled) if revision and last.filled else set()
+        touched = filled | revised
         moving, staying = self._rows(last, touched), None
         outdated = changes if replaced is None else replaced
         if self._may_stay(moving, len(touched)):
             if replaced is None:
                 outdated = narrowed_keys(moving, changes, self.key)
             moving, staying = split_by_keys(moving, outdated, self.key)
+        moving = key_join(moving, outdated, self.key, "left_anti")
+        if revised:
+            if staying is not None:
+                suspects, staying = split_by_keys(staying, revision.keys, self._by)
+                moving = moving.unionByName(suspects)
+            moving = materialize(revision.apply(moving), **COMPACT)
         arriving = changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
-        merged = key_join(moving, outdated, self.key, "left_anti").unionByName(arriving)
+        merged = moving.unionByName(arriving)
         placed = self._dealt(merged, last)
         if staying is not None:
             merged = merged.unionByName(staying)
             placed = placed.unionByName(staying.withColumn("_part", self._part(staying, last)))
-        if DELETED in changes.columns:
+        if DELETED in changes.columns or filled != touched:
             filled = self._touched(merged, last)
         versions = [(version + (part in touched)) % _KEPT_VERSIONS for part, version in enumerate(last.versions)]
         if touched:

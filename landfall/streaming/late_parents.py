@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.text import cleaned
 from landfall.loading.keys import accepted
 from landfall.operators.frames import union_all
-from landfall.operators.joins import lookup_join
-from landfall.sources.commits import DELETED, KeyedTable
+from landfall.operators.joins import fits_broadcast, split_by_keys, stored_lookup_join
+from landfall.sources.commits import KeyedTable, Revision
+from landfall.sources.scratch import materialize
 from landfall.sources.warehouse import Warehouse
 from landfall.spec import Entity
 from landfall.spec.entities import LOADED_AT, POSITION
 from landfall.streaming.job import StreamingJob
 
 
+def _early(children: DataFrame) -> DataFrame:
+    return children.where(F.col("known_at").isNull() | (F.col("known_at") > F.col(LOADED_AT)))
+
+
 class LateParents(StreamingJob):
     """Keeps the list of child records whose parent had not landed by the time they did.
 
@@ -48,22 +55,32 @@ class LateParents(StreamingJob):
         return self._waiting.read().select(*record, outcome.alias("outcome"), F.col("known_at").alias("resolved_at"))
 
     def _note_parents(self, events: DataFrame, number: int) -> DataFrame:
-        """Store the parents that are new or now known earlier, and return their ids."""
+        """Store the parents that are new or now known earlier, and return them."""
         arrivals = events.groupBy(self.field).agg(F.min("known_at").alias("known_at"))
         if self._known.last_commit(before=number):
             before = self._known.rows_for(arrivals.select(self.field), before=number).toDF(self.field, "_before")
             earlier = F.col("_before").isNull() | (F.col("known_at") < F.col("_before"))
             arrivals = arrivals.join(before, self.field, "left").where(earlier).drop("_before")
-        return self._known.commit(arrivals, number).select(self.field)
+        return self._known.commit(arrivals, number)
+
+    def _with_parents(self, children: DataFrame) -> DataFrame:
+        """Add ``known_at`` to new children. Those whose parent is surely unknown are not shuffled for that."""
+        parents = self._known.read()
+        # Picking out the parents of many children would shuffle more than joining all parents does.
+        if not fits_broadcast(parents) and children.count() < parents.count():
+            parents = materialize(self._known.rows_for(children.select(self.field).distinct()))
+        if fits_broadcast(parents):
+            return stored_lookup_join(children, parents, self.field)
+        suspects, orphans = split_by_keys(children, parents, [self.field])
+        return union_all([stored_lookup_join(suspects, parents, self.field, census=children), orphans])
+
+    def _still_early(self, moved: DataFrame, listed: DataFrame) -> DataFrame:
+        """Judge listed children again by the parents that have ``moved``."""
+        joined = stored_lookup_join(listed, moved.toDF(self.field, "_now"), self.field, census=self._waiting.read())
+        return _early(joined.withColumn("known_at", F.coalesce("_now", "known_at")).drop("_now"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         is_parent = F.col("known_at").isNotNull()
         moved = self._note_parents(batch.where(is_parent), number)
-        children = batch.where(~is_parent).withColumn("_listed", F.lit(False))
-        if self._waiting.last_commit(before=number):
-            affected = self._waiting.rows_for(moved, before=number)
-            children = children.unionByName(affected.withColumn("_listed", F.lit(True)))
-        parents = self._known.rows_for(children.select(self.field).distinct())
-        in_time = (F.col("known_at") <= F.col(LOADED_AT)).eqNullSafe(True)
-        judged = lookup_join(children.drop("known_at"), parents, self.field).withColumn(DELETED, in_time)
-        self._waiting.commit(judged.where(F.col("_listed") | ~F.col(DELETED)).drop("_listed"), number)
+        early = _early(self._with_parents(batch.where(~is_parent).drop("known_at")))
+        self._waiting.commit(early, number, revision=Revision(moved, partial(self._still_early, moved)))

@@ -6,7 +6,7 @@ import os
 import time
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from datetime import timezone
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.retail import CUSTOMERS, CUTOVER_RUN, ORDERS, PRODUCTS, RETAIL, read_staging
+from landfall.sources.tables import local_table
 from landfall.sources.warehouse import Warehouse
 from landfall.streaming.job import StreamingJob, staged_stream
 from landfall.streaming.landing import ContinuousLanding
@@ -22,7 +23,7 @@ from landfall.streaming.monitor import LoadMonitor
 from landfall.streaming.targets import LiveTarget, LiveTotals
 from landfall.streaming.validation import ArrivalCheck
 from landfall.validation.rules import staged_keys
-from tests.support import assert_rows, measured_work, staged, write_files
+from tests.support import LOAD_TIME, assert_rows, measured_work, staged, write_files
 
 POSITION = ["_source_file", "_source_row"]
 
@@ -206,3 +207,25 @@ def test_large_batches_of_odd_records_give_the_same_live_target(awkward, tmp_pat
     assert_rows(job.table.read().select(*ORDERS.columns), pick(awkward.rows("fact_orders"), *ORDERS.columns))
     lineage = pick(order_rows(awkward, "dedupe_keep_last"), "natural_key", *POSITION, "record_count")
     assert_rows(job.table.read().select("order_id", *POSITION, "record_count"), lineage)
+
+
+def test_waiting_children_are_judged_again_in_one_shuffle(shuffling_spark, tmp_path):
+    def events(children: dict[int, str], parents: dict):
+        rows = [("a.csv", row, "O", parent, LOAD_TIME, None) for row, parent in children.items()]
+        rows += [(None, None, None, parent, None, known_at) for parent, known_at in parents.items()]
+        schema = "_source_file string, _source_row long, order_id string, customer_id string"
+        return local_table(shuffling_spark, rows, f"{schema}, _loaded_at timestamp, known_at timestamp")
+
+    def listed():
+        return job.waiting().select("_source_row", "outcome", "resolved_at")
+
+    late, later = LOAD_TIME + timedelta(hours=1), LOAD_TIME + timedelta(hours=2)
+    job = LateParents(Warehouse(shuffling_spark, str(tmp_path)), ORDERS, "customer_id", CUSTOMERS)
+    job.process(events(dict(enumerate(["A", "B", "C", "D", *"E" * 5_000])), {"B": later, "C": later}), 0)
+    batch = events({0: "A", 3: "D", 9_000: "E"}, {"B": late, "D": late, "E": LOAD_TIME})
+    with measured_work(shuffling_spark) as work:
+        job.process(batch, 1)
+    assert_rows(listed(), [(0, "orphan", None), (1, "resolved", late), (2, "resolved", later), (3, "resolved", late)])
+    job.process(events({}, dict.fromkeys("ABCD", LOAD_TIME)), 2)
+    assert_rows(listed(), [])
+    assert 0 < work["shuffled"] < 6_000
