@@ -5,20 +5,30 @@ A field travels through shuffles as a small ``field_no`` and gets its names back
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.logic import total
 from landfall.functions.text import clean_sparingly
 from landfall.operators.frames import spread, union_all
+from landfall.operators.joins import fits_broadcast
+from landfall.sources.shipping import ship_library
 from landfall.sources.tables import local_table
 from landfall.spec import Entity, Tables
 from landfall.spec.entities import POSITION
 
 FIELD = ("entity", "column_name")
 
+# A task tallies this much text at a time before the shuffle, and adds up the tallies of this many values after it.
+_BYTES_AT_ONCE = 32 << 20
+_VALUES_PER_TASK = 1 << 21
+
 
 def first_field_numbers(staging: Tables) -> dict[Entity, int]:
     """The ``field_no`` of each entity's first field; its other fields follow in order."""
@@ -54,6 +64,49 @@ class Frequencies(NamedTuple):
     staging: Tables | None = None
 
 
+def _tallies(held: list[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
+    for field_no, texts in enumerate(pa.Table.from_batches(held).columns, start=first):
+        values, records = texts.value_counts().flatten()
+        schema = pa.schema([pa.field("field_no", pa.int32(), False), ("value", values.type), ("records", records.type)])
+        yield pa.record_batch([pa.repeat(pa.scalar(field_no, pa.int32()), len(values)), values, records], schema=schema)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
+    """The ``records`` per field and untrimmed value, in one run of records after the other."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield from _tallies(held, first)
+            held, size = [], 0
+    if held:
+        yield from _tallies(held, first)
+
+
+def _count_in_shares(staging: Tables) -> DataFrame:
+    """Exact counts in tasks of bounded size.
+
+    A plain grouping holds all distinct values of a split, and then of one of a fixed number of shuffle partitions.
+    Here the number of partitions grows with the tables, and a frequent value still reaches them only once per run.
+    """
+    spark = next(iter(staging.values())).sparkSession
+    ship_library(spark)
+    tallies = union_all(
+        staging[entity]
+        .select(*(F.col(name).cast("string") for name in entity.field_names))
+        .mapInArrow(partial(_tally, first=first), "field_no int not null, value string, records long")
+        for entity, first in first_field_numbers(staging).items()
+    )
+    value_count = sum(staged.count() * len(entity.fields) for entity, staged in staging.items())
+    tasks = max(spark.sparkContext.defaultParallelism, value_count // _VALUES_PER_TASK + 1)
+    shares = tallies.withColumn("value", clean_sparingly(F.col("value"))).repartition(tasks, "field_no", "value")
+    return shares.groupBy("field_no", "value").agg(total("records").alias("records"))
+
+
 def count_values(staging: Tables) -> Frequencies:
-    counts = field_values(staging).groupBy("field_no", "value").agg(F.count("*").alias("records"))
+    if all(map(fits_broadcast, staging.values())):
+        counts = field_values(staging).groupBy("field_no", "value").agg(F.count("*").alias("records"))
+    else:
+        counts = _count_in_shares(staging)
     return Frequencies(field_list(staging), counts, staging)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.profiling.columns import profile_fields
 from landfall.profiling.values import count_values
 from landfall.retail import PRODUCTS, read_staged
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan, session_with
 
 
 def test_only_low_values_are_sorted_and_the_smallest_stay_exact(shuffling_spark, tmp_path):
@@ -24,3 +24,13 @@ def test_only_low_values_are_sorted_and_the_smallest_stay_exact(shuffling_spark,
     plan = physical_plan(profile).split("== Initial Plan ==")[0]
     assert re.search(r"WindowGroupLimit .* Partial\n.*Sort .*\n(.*Project .*\n)?.*Filter .*<= _ceiling", plan)
     assert plan.count("FileScan parquet [product_id") == 1
+
+
+def test_more_values_are_counted_in_more_tasks_however_few_shuffle_partitions_there_are(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"})
+    fields = ["concat(if(id % 7 = 0, ' ', ''), id % 60000) product_id", "if(id % 2 = 0, ' ', null) category"]
+    spark.range(1_800_000, numPartitions=1).selectExpr(*fields).write.parquet(f"{tmp_path}/stg_products.parquet")
+    counts = count_values({PRODUCTS: read_staged(session, str(tmp_path), PRODUCTS)}).counts
+    assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+    found = counts.groupBy(F.isnull("value"), "records").count()
+    assert_rows(found, [(False, 30, 60_000), (True, 1_800_000, 6)])
